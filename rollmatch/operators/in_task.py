@@ -1,0 +1,31 @@
+"""Support for the few steps that run as Python inside Spark tasks."""
+
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+BATCH_ROWS = 10_000
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with each task, so executors need not install the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a partition, one Arrow batch in memory at a time."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def batches_of(rows: Iterable[tuple], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Rows of 64-bit integers as Arrow batches."""
+    rows = iter(rows)
+    while chunk := list(islice(rows, BATCH_ROWS)):
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], list(names))
+
+
+ship_with_tasks(__name__)
