@@ -2,10 +2,13 @@
 
 Probabilities are rounded to whole millionths before any use. As integers they add up exactly, so
 thresholds and ties come out the same however Spark orders the additions.
+
+The larger expressions are cached, since building one takes hundreds of calls into the JVM.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +18,10 @@ from rollmatch.model import BIAS, Field, MatchModel, View
 
 MILLION = 1_000_000
 FARTHEST_DAYS = 365
+SIDES = ("left_", "right_")
 
 
+@lru_cache
 def read_view(view: View) -> Column:
     """A raw field as the model sees it."""
     reader = parse_date if view.reading == "date" else lowered
@@ -35,27 +40,31 @@ def date_distance(left: Column, right: Column) -> Column:
     return F.when(days > FARTHEST_DAYS, 1.0).otherwise(days / FARTHEST_DAYS)
 
 
-def _sides(field: Field, prefixes: tuple[str, str] = ("left_", "right_")) -> list[Column]:
+def _sides(field: Field, prefixes: tuple[str, str] = SIDES) -> list[Column]:
     return [F.col(prefix + field.view.column) for prefix in prefixes]
 
 
-def pair_features(
-    fields: Sequence[Field], prefixes: tuple[str, str] = ("left_", "right_")
-) -> dict[str, Column]:
+@lru_cache
+def _distance(field: Field, prefixes: tuple[str, str]) -> Column:
+    compare = date_distance if field.comparator == "date" else text_distance
+    return F.coalesce(compare(*_sides(field, prefixes)), F.lit(0.0 if field.has_missing else 1.0))
+
+
+@lru_cache
+def _missing_flag(field: Field, prefixes: tuple[str, str]) -> Column:
+    left, right = (prefix + field.view.column for prefix in prefixes)
+    return F.expr(f"double(`{left}` IS NULL OR `{right}` IS NULL)")
+
+
+def pair_features(fields: Sequence[Field], prefixes: tuple[str, str] = SIDES) -> dict[str, Column]:
     """A distance per field, then a missing flag per optional field; none is ever null.
 
     A missing value costs the full distance in a required field. In an optional field it costs
     nothing and raises the flag, so that the model can weigh absence on its own.
     """
-    distances, flags = {}, {}
-    for field in fields:
-        left, right = _sides(field, prefixes)
-        compare = date_distance if field.comparator == "date" else text_distance
-        if_missing = F.lit(0.0 if field.has_missing else 1.0)
-        distances[field.distance_feature] = F.coalesce(compare(left, right), if_missing)
-        if field.has_missing:
-            flags[field.missing_feature] = (left.isNull() | right.isNull()).cast("double")
-    return distances | flags
+    optional = [field for field in fields if field.has_missing]
+    distances = {field.distance_feature: _distance(field, prefixes) for field in fields}
+    return distances | {field.missing_feature: _missing_flag(field, prefixes) for field in optional}
 
 
 def log_odds(weights: Mapping[str, float], features: Mapping[str, Column]) -> Column:
@@ -73,13 +82,15 @@ def to_millionths(probability: float) -> int:
     return round(probability * MILLION)
 
 
-def match_millionths(model: MatchModel, prefixes: tuple[str, str] = ("left_", "right_")) -> Column:
+@lru_cache
+def match_millionths(model: MatchModel, prefixes: tuple[str, str] = SIDES) -> Column:
     """A pair's match probability in whole millionths."""
     model.require_weights()
     probability = sigmoid(log_odds(model.weights, pair_features(model.fields, prefixes)))
     return F.floor(probability * MILLION + 0.5)
 
 
+@lru_cache
 def may_exceed(model: MatchModel, threshold: float) -> Column:
     """A cheap test that every pair scoring above ``threshold`` passes, and few others.
 

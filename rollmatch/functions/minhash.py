@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollmatch.operators.in_task import ship_with_tasks
+from rollmatch.operators.in_task import scramble, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -33,23 +33,16 @@ class Banding:
         return cls(bands, rows)
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def _minima(texts: list[str], count: int) -> np.ndarray:
     """For ``count`` hash functions, the least hash among each text's trigrams."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    grams = _scramble(points[:-2] << 42 | points[1:-1] << 21 | points[2:]).astype(np.uint32)
+    grams = scramble(points[:-2] << 42 | points[1:-1] << 21 | points[2:]).astype(np.uint32)
     ends = np.cumsum([len(text) for text in texts])
     grams = np.delete(grams, np.r_[ends[:-1] - 2, ends[:-1] - 1])
     starts = np.r_[0, ends[:-1]] - 2 * np.arange(len(texts))
     factors, offsets = np.random.default_rng(SEED).integers(1 << 32, size=(2, count), dtype="u4")
     minima = [np.minimum.reduceat(grams * (a | 1) + b, starts) for a, b in zip(factors, offsets)]
-    return _scramble(np.stack(minima, axis=1).astype(np.uint64))
+    return scramble(np.stack(minima, axis=1).astype(np.uint64))
 
 
 def signature(text: Column, banding: Banding) -> Column:

@@ -1,14 +1,14 @@
 """Blocking predicates and rules as array expressions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollmatch.functions.text import words
-from rollmatch.model import Predicate, Rule
+from rollmatch.functions.text import fold_lowered, words
+from rollmatch.model import Predicate, Rule, View
 
-# Each takes a folded text value, or a date written year first.
 _SINGLE_PIECE: dict[str, Callable[[Column], Column]] = {
     "whole": lambda value: value,
     "first3": lambda value: F.substring(value, 1, 3),
@@ -26,30 +26,40 @@ def _nothing() -> Column:
     return F.array().cast("array<string>")
 
 
-def cut(kind: str, value: Column) -> Column:
-    """A value's one piece, or the array of its pieces for ``each_word``; null gives null."""
-    return F.array_distinct(words(value)) if kind == "each_word" else _SINGLE_PIECE[kind](value)
+def folded_column(view: View) -> str:
+    """Where ``pieces`` expects the ``folded_view``."""
+    return f"{view.column}_folded"
+
 
+@lru_cache
+def folded_view(view: View) -> Column:
+    """A view as the text that predicates cut: folded, or a date written year first."""
+    value = F.col(view.column)
+    return value.cast("string") if view.reading == "date" else fold_lowered(value)
 
-def piece_array(predicate: Predicate) -> Column:
-    """A predicate's piece column as an array, which is null where there is no piece."""
-    pieces = F.col(predicate.column)
-    return pieces if predicate.has_many_pieces else F.when(pieces.isNotNull(), F.array(pieces))
+
+@lru_cache
+def pieces(predicate: Predicate) -> Column:
+    """A value's one piece, or the array of its pieces for ``each_word``; null gives null."""
+    value = F.col(folded_column(predicate.view))
+    if predicate.kind == "each_word":
+        return F.array_distinct(words(value))
+    return _SINGLE_PIECE[predicate.kind](value)
 
 
 def shares_piece(predicate: Predicate) -> Column:
     """Whether the two sides of a pair have a piece in common."""
-    left, right = F.col(f"left_{predicate.column}"), F.col(f"right_{predicate.column}")
-    shared = F.arrays_overlap(left, right) if predicate.has_many_pieces else left == right
-    return F.coalesce(shared, F.lit(False))
+    left, right = f"`left_{predicate.column}`", f"`right_{predicate.column}`"
+    test = f"arrays_overlap({left}, {right})" if predicate.has_many_pieces else f"{left} = {right}"
+    return F.expr(f"coalesce({test}, false)")
 
 
 def rule_keys(rule: Rule) -> Column:
     """The distinct keys ``rule_id:a|b`` of a record, one per combination of its pieces."""
 
-    def key(*pieces: Column) -> Column:
-        rest = [part for piece in pieces[1:] for part in (F.lit("|"), piece)]
-        return F.concat(F.lit(f"{rule.rule_id}:"), pieces[0], *rest)
+    def key(a: Column, b: Column | None = None) -> Column:
+        rest = [] if b is None else [F.lit("|"), b]
+        return F.concat(F.lit(f"{rule.rule_id}:"), a, *rest)
 
     columns = [F.col(predicate.column) for predicate in rule.predicates]
     first, last = columns[0], columns[-1]
@@ -68,6 +78,7 @@ def rule_keys(rule: Rule) -> Column:
     return F.when(first.isNotNull() & last.isNotNull(), keys).otherwise(_nothing())
 
 
-def all_keys(rules: Sequence[Rule]) -> Column:
+@lru_cache
+def all_keys(rules: tuple[Rule, ...]) -> Column:
     """A record's keys under all ``rules``, ascending by code point."""
     return F.sort_array(F.concat(_nothing(), *map(rule_keys, rules)))

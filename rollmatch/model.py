@@ -104,6 +104,12 @@ class Rule:
         return " & ".join(map(str, self.predicates))
 
 
+def usual_predicates(fields: Iterable[Field]) -> list[Predicate]:
+    """Every predicate that suits one of ``fields`` and needs no index."""
+    kinds = {"text": TEXT_KINDS, "date": DATE_KINDS}
+    return [Predicate(item.name, kind) for item in fields for kind in kinds[item.comparator]]
+
+
 def predicates_of(rules: Iterable[Rule]) -> list[Predicate]:
     """The distinct predicates that ``rules`` use."""
     return list(dict.fromkeys(predicate for rule in rules for predicate in rule.predicates))
@@ -115,7 +121,7 @@ class MatchModel:
 
     fields: tuple[Field, ...] = ()
     rules: tuple[Rule, ...] = ()
-    weights: Mapping[str, float] = field(default_factory=dict)
+    weights: Mapping[str, float] = field(default_factory=dict, hash=False)
 
     @property
     def feature_names(self) -> list[str]:

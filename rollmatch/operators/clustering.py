@@ -3,24 +3,25 @@
 The graph is built between profiles. Merging exact copies first does not change the outcome as
 long as nothing scores higher with a record than its own copy: copies then tie on every choice and
 always end in one cluster. For a model with a positive weight, each record stays its own profile.
+
+Most components are cliques: every two profiles are linked, every mean is above the threshold, and
+the component is one cluster. Only the other, loose components need the graph algorithms.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.functions.features import MILLION, match_millionths, to_millionths
 from rollmatch.model import MATCH_THRESHOLD, MatchModel
 from rollmatch.operators.components import both_directions, connected_components
-from rollmatch.operators.joins import attach_sides, lookup, with_group_totals
-from rollmatch.operators.linkage import average_linkage
+from rollmatch.operators.joins import broadcast_if_few, lookup, with_group_totals
+from rollmatch.operators.linkage import EDGE, average_linkage
 from rollmatch.operators.pairs import candidate_pairs, likely_pairs, score_pairs
 from rollmatch.operators.profiles import collapse, comparable, with_keys
-from rollmatch.session import materialize
-
-_EDGE = ["left_id", "right_id", "left_copies", "right_copies", "millionths"]
+from rollmatch.session import materialize, measure
 
 
 def copy_millionths(model: MatchModel) -> Column:
@@ -28,19 +29,51 @@ def copy_millionths(model: MatchModel) -> Column:
     return F.when(F.size("keys") > 0, match_millionths(model, ("", ""))).otherwise(0)
 
 
-def _neighbours(edges: DataFrame) -> DataFrame:
-    """Edges as seen from either end, with the records at the far end as ``others``."""
-    ends = both_directions(edges, "left_id", "left_copies", "right_copies", "millionths")
-    from_left = F.col("rec_no") == F.col("left_id")
-    others = F.when(from_left, F.col("right_copies")).otherwise(F.col("left_copies"))
-    return ends.select("rec_no", others.alias("others"), "millionths")
+def member_scores(edges: DataFrame, *group: str) -> DataFrame:
+    """Sum up each profile's edges: the records that they reach, and their total and least score.
+
+    ``reach`` is a digest of the profile together with its neighbours, and ``first_id`` the least
+    of them. Columns named in ``group`` must be the same on all edges of a profile.
+    """
+    others = "if(rec_no = left_id, right_copies, left_copies)"
+    sums = [
+        "count(*) AS degree",
+        f"sum({others}) AS reached",
+        f"sum({others} * millionths) AS total",
+        "min(millionths) AS weakest",
+        "least(rec_no, min(other_id)) AS first_id",
+        "xxhash64(rec_no) ^ bit_xor(xxhash64(other_id)) AS reach",
+    ]
+    return both_directions(edges, *EDGE, *group).groupBy("rec_no", *group).agg(*map(F.expr, sums))
+
+
+class _LinkGraph:
+    """The linked profiles, split into cliques and loose components."""
+
+    def __init__(self, links: DataFrame) -> None:
+        # Profiles with one reach all link to each other, so n of them have n(n-1)/2 links among
+        # them: this window's groups are at most the square root of the input.
+        alike = F.count("*").over(Window.partitionBy("reach", "first_id", "degree"))
+        nodes, (self.n_nodes, self.n_loose, loose_ends) = measure(
+            member_scores(links).withColumn("is_loose", alike <= F.col("degree")).drop("reach"),
+            F.count("*"),
+            F.count_if("is_loose"),
+            F.expr("sum(degree * int(is_loose))"),
+        )
+        self.nodes = nodes
+        self.cliques = nodes.where("NOT is_loose")
+        loose_ids = nodes.where("is_loose").select(F.col("rec_no").alias("left_id"))
+        loose_links = links.join(broadcast_if_few(loose_ids, self.n_loose), "left_id", "left_semi")
+        self.loose, (self.largest_loose,) = measure(
+            connected_components(loose_links, loose_ends // 2), F.max("n_nodes")
+        )
 
 
 class Resolution:
     """The matches within one table under one model. Each stage is computed when first needed.
 
     ``covered_blocks`` (``rec_no``, ``sorted_ids``) supplies stored blocks; without it the model's
-    rules are applied on the fly.
+    rules are applied on the fly. The methods' ``keep`` names record columns to carry along.
     """
 
     def __init__(
@@ -59,67 +92,34 @@ class Resolution:
 
     def components(self, keep: Sequence[str] = ()) -> DataFrame:
         """Every record with its ``component_id``: the least id that a chain of links reaches."""
-        placed = self._to_records(self._components.drop("degree"), keep)
-        return placed.select("rec_no", *keep, self._group_id("component_id"))
+        facts = self._component_ids().select("rec_no", "component_id")
+        return self._to_records(facts, keep).select("rec_no", *keep, _group_id("component_id"))
 
     def linked_records(self) -> DataFrame:
         """Records with a link: ``component_id``, ``component_size`` and their own ``n_links``."""
-        copies = self._among_copies().where(F.col("others") > 0)
-        n_links = F.sum("others").alias("n_links")
-        nodes = _neighbours(self._links).union(copies).groupBy("rec_no").agg(n_links)
-        sized = self._with_sizes(self._components, "component_id", "component_size")
-        return self._to_records(sized.join(nodes, "rec_no"), how="inner").select(
-            "rec_no", "component_id", "component_size", "n_links"
+        graph = self._graph
+        loose = broadcast_if_few(graph.loose, graph.n_loose).join(self._profiles, "rec_no")
+        sized = with_group_totals(loose, ["component_id"], F.sum("copies").alias("size"))
+        facts = self._component_ids().join(sized.select("rec_no", "size"), "rec_no", "left")
+        n_links = "coalesce(reached, 0) + other_copies"
+        return self._to_records(facts, plural_only=True).select(
+            "rec_no",
+            _group_id("component_id"),
+            F.expr(f"coalesce(size, {n_links} + 1) AS component_size"),
+            F.expr(f"{n_links} AS n_links"),
         )
 
     def clusters(self, keep: Sequence[str] = ()) -> DataFrame:
-        """Every record with its ``anchor_id``, the least id in its cluster, which may be itself."""
-        placed = self._to_records(self._anchors, keep)
-        return placed.select("rec_no", *keep, self._group_id("anchor_id"))
-
-    def plural_clusters(self, keep: Sequence[str] = ()) -> DataFrame:
-        """Records in clusters of two or more, with ``anchor_id`` and ``cluster_size``."""
-        sized = self._with_sizes(self._anchors, "anchor_id", "cluster_size")
-        placed = self._to_records(sized.where(F.col("cluster_size") > 1), keep, "inner")
-        return placed.select("rec_no", *keep, "anchor_id", "cluster_size")
-
-    def members(self, keep: Sequence[str] = ()) -> DataFrame:
-        """Records in clusters of two or more, with ``anchor_id`` and ``cluster_size``.
+        """Every record with its ``anchor_id``, the least id in its cluster, and ``cluster_size``.
 
         ``score`` is a member's mean probability with the other members and ``least_p`` its lowest,
-        where two members that share no block count as 0.
+        where two members that share no block count as 0. Both are null for a lone record.
         """
-        edges = self._links.union(
-            self._loose_pairs.where(F.col("millionths") <= self._cutoff).select(_EDGE)
-        )
-        inside = attach_sides(edges, self._anchors).where(
-            F.col("left_anchor_id") == F.col("right_anchor_id")
-        )
-        ties = (
-            _neighbours(inside)
-            .union(self._among_copies().where(F.col("others") > 0))
-            .groupBy("rec_no")
-            .agg(
-                F.sum(F.col("others") * F.col("millionths")).alias("total"),
-                F.sum("others").alias("compared"),
-                F.min("millionths").alias("weakest"),
-            )
-        )
-        others = F.col("cluster_size") - 1
-        weakest = F.when(F.col("compared") == others, F.col("weakest")).otherwise(0)
-        scored = (
-            self._with_sizes(self._anchors, "anchor_id", "cluster_size")
-            .join(ties, "rec_no")
-            .withColumn("score", F.try_divide("total", others * MILLION))
-            .withColumn("least_p", weakest / MILLION)
-        )
-        return self._to_records(scored, keep, "inner").select(
-            "rec_no", *keep, "anchor_id", "cluster_size", "score", "least_p"
-        )
+        return _with_confidence(self._to_records(self._cluster_facts, keep), keep)
 
-    @property
-    def _cutoff(self) -> int:
-        return to_millionths(self.threshold)
+    def members(self, keep: Sequence[str] = ()) -> DataFrame:
+        """As ``clusters``, but only the records in clusters of two or more."""
+        return _with_confidence(self._to_records(self._cluster_facts, keep, plural_only=True), keep)
 
     @cached_property
     def _profiles(self) -> DataFrame:
@@ -136,68 +136,65 @@ class Resolution:
         return materialize(keyed.withColumn("own_millionths", copy_millionths(self.model)))
 
     @cached_property
-    def _links(self) -> DataFrame:
+    def _graph(self) -> _LinkGraph:
         pairs = candidate_pairs(self._profiles.drop("own_millionths"))
-        return materialize(likely_pairs(pairs, self.model, self.threshold).select(_EDGE))
-
-    @cached_property
-    def _components(self) -> DataFrame:
-        return connected_components(self._links)
+        return _LinkGraph(materialize(likely_pairs(pairs, self.model, self.threshold).select(EDGE)))
 
-    @cached_property
-    def _loose_components(self) -> DataFrame:
-        """Components in which some two profiles are not linked; only these can split."""
-        shapes = self._components.groupBy("component_id").agg(
-            F.count("*").alias("n_profiles"), F.min("degree").alias("least_degree")
-        )
-        return materialize(shapes.where(F.col("least_degree") < F.col("n_profiles") - 1))
-
-    @cached_property
-    def _largest_loose(self) -> int:
-        return self._loose_components.agg(F.max("n_profiles")).first()[0] or 0
+    def _component_ids(self) -> DataFrame:
+        graph = self._graph
+        nodes = graph.nodes.join(broadcast_if_few(graph.loose, graph.n_loose), "rec_no", "left")
+        return nodes.selectExpr("rec_no", "coalesce(component_id, first_id) AS component_id", "reached")
 
     @cached_property
-    def _loose_pairs(self) -> DataFrame:
-        """All candidate pairs inside loose components, since weak pairs count towards a mean.
+    def _cluster_facts(self) -> DataFrame:
+        """The profiles that share a cluster with another, with the sums of their edges in it.
 
-        Scoring these few again spares storing the weak pairs of the whole table.
+        Weak pairs count towards a mean too. Scoring the loose components again spares storing
+        the weak pairs of the whole table.
         """
-        nodes = self._components.join(self._loose_components, "component_id", "left_semi")
-        profiles = self._profiles.drop("own_millionths").join(nodes.drop("degree"), "rec_no")
-        pairs = candidate_pairs(profiles, ["component_id"], self._largest_loose)
-        return materialize(score_pairs(pairs, self.model).select("component_id", *_EDGE))
-
-    @cached_property
-    def _anchors(self) -> DataFrame:
-        split = average_linkage(self._loose_pairs, self.threshold, self._largest_loose)
-        whole = self._components.join(self._loose_components, "component_id", "left_anti")
-        return materialize(split.union(whole.select("rec_no", "component_id")))
-
-    def _among_copies(self) -> DataFrame:
-        """Profiles whose copies link to each other, in the shape of ``_neighbours``."""
-        linked = self._profiles.where(F.col("own_millionths") > self._cutoff)
-        return linked.select("rec_no", (F.col("copies") - 1).alias("others"), "own_millionths")
-
-    def _with_sizes(self, groups: DataFrame, group: str, size: str) -> DataFrame:
-        """Profiles that are grouped or copied, with their group and its number of records."""
-        has_linked_copies = (F.col("copies") > 1) & (F.col("own_millionths") > self._cutoff)
-        placed = (
-            self._profiles.join(groups, "rec_no", "left")
-            .where(F.col(group).isNotNull() | has_linked_copies)
-            .select("rec_no", "copies", F.coalesce(group, "rec_no").alias(group))
-        )
-        return with_group_totals(placed, [group], F.sum("copies").alias(size)).drop("copies")
-
-    def _group_id(self, column: str) -> Column:
-        with_copies = F.when(F.col("own_millionths") > self._cutoff, F.col("profile_id"))
-        return F.coalesce(column, with_copies, "rec_no").alias(column)
+        graph = self._graph
+        nodes = broadcast_if_few(graph.loose.drop("n_nodes"), graph.n_loose)
+        profiles = self._profiles.drop("own_millionths").join(nodes, "rec_no")
+        pairs = candidate_pairs(profiles, ["component_id"], graph.largest_loose)
+        inside = average_linkage(score_pairs(pairs, self.model), self.threshold, graph.largest_loose)
+        sums = ["reached", "total", "weakest"]
+        refined = member_scores(inside, "anchor_id", "size").select("rec_no", "anchor_id", "size", *sums)
+        return materialize(refined).union(graph.cliques.selectExpr("rec_no", "first_id", "NULL", *sums))
 
     def _to_records(
-        self, facts: DataFrame, keep: Sequence[str] = (), how: str = "left"
+        self, facts: DataFrame, keep: Sequence[str] = (), plural_only: bool = False
     ) -> DataFrame:
-        """Hand facts about profiles to each of their records."""
+        """Hand facts about linked profiles to each of their records.
+
+        ``other_copies`` counts the copies of itself that a record is linked to.
+        """
         identity = self.model.view_columns if self.model.favours_copies else ["rec_no"]
-        known = self._profiles.select(
-            *identity, "own_millionths", F.col("rec_no").alias("profile_id")
-        ).join(facts.withColumnRenamed("rec_no", "profile_id"), "profile_id", how)
-        return lookup(comparable(self.records, self.model, keep), known, identity, how)
+        other_copies = f"if(own_millionths > {to_millionths(self.threshold)}, copies - 1, 0)"
+        facts = broadcast_if_few(facts.withColumnRenamed("rec_no", "linked_id"), self._graph.n_nodes)
+        known = self._profiles.selectExpr(
+            *identity, "rec_no AS profile_id", "own_millionths", f"{other_copies} AS other_copies"
+        ).join(facts, F.expr("profile_id = linked_id"), "left")
+        if plural_only:
+            known = known.where("linked_id IS NOT NULL OR other_copies > 0")
+        views = comparable(self.records, self.model, keep)
+        return lookup(views, known, identity, "inner" if plural_only else "left")
+
+
+def _group_id(column: str) -> Column:
+    return F.expr(f"coalesce({column}, if(other_copies > 0, profile_id, rec_no)) AS {column}")
+
+
+def _with_confidence(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Combine a record's edges to other profiles with those to its own copies."""
+    compared = "(coalesce(reached, 0) + other_copies)"
+    others = f"coalesce(size - 1, {compared})"
+    total = "coalesce(total, 0) + other_copies * own_millionths"
+    weakest = "least(weakest, if(other_copies > 0, own_millionths, NULL))"
+    return rows.select(
+        "rec_no",
+        *keep,
+        _group_id("anchor_id"),
+        F.expr(f"{others} + 1 AS cluster_size"),
+        F.expr(f"try_divide({total}, {others} * {MILLION}) AS score"),
+        F.expr(f"if({compared} = {others}, {weakest}, 0) / {MILLION} AS least_p"),
+    )

@@ -1,12 +1,12 @@
 """Connected components by repeated contraction.
 
 In each pass every node joins the first-ranked node of its neighbourhood, and the edges are redrawn
-between those leaders. The first pass ranks by id and finishes every clique, which is most of a
-match graph. Later passes rank by a fresh hash, which shrinks any graph, long chains included, by
-a constant factor in expectation (Bögeholz, Brand and Todor, "In-database connected component
+between those leaders. Ranking by a fresh hash each time shrinks any graph, long chains included,
+by a constant factor in expectation (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). Once the remainder is counted to be small, one task finishes it.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from rollmatch.operators.in_task import batches_of, rows_of, ship_with_tasks
 from rollmatch.operators.joins import attach_sides, with_group_totals
-from rollmatch.session import materialize
+from rollmatch.session import materialize, measure
 
 ship_with_tasks(__name__)
 
-REMAINDER_EDGES = 250_000
+REMAINDER_EDGES = 100_000
 MAX_PASSES = 100
 
+_LABEL = ["rec_no", "component_id", "n_nodes"]
+
 
 class UnfinishedComponents(RuntimeError):
     """Contraction ran out of passes; partial labels are never returned."""
@@ -29,11 +31,8 @@ class UnfinishedComponents(RuntimeError):
 
 def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
     """Each edge as seen from either end: ``rec_no``, ``other_id`` and the ``carried`` columns."""
-    ends = [
-        F.struct(F.col(near).alias("rec_no"), F.col(far).alias("other_id"))
-        for near, far in (("left_id", "right_id"), ("right_id", "left_id"))
-    ]
-    return edges.select(F.inline(F.array(*ends)), *carried)
+    ends = "stack(2, left_id, right_id, right_id, left_id) AS (rec_no, other_id)"
+    return edges.select(F.expr(ends), *carried)
 
 
 def relabel(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:
@@ -43,23 +42,17 @@ def relabel(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
-    nodes = both_directions(edges).groupBy("rec_no")
-    if pass_no == 0:
-        leader = F.least("rec_no", F.min("other_id"))
-    else:
-        own_rank, rank = (F.xxhash64(F.lit(pass_no), name) for name in ("rec_no", "other_id"))
-        leader = F.when(own_rank <= F.min(rank), F.col("rec_no")).otherwise(
-            F.min_by("other_id", rank)
-        )
-    return nodes.agg(leader.alias("component_id"), F.count("*").alias("degree"))
+    own_rank, rank = (F.xxhash64(F.lit(pass_no), name) for name in ("rec_no", "other_id"))
+    leader = F.when(own_rank <= F.min(rank), F.col("rec_no")).otherwise(F.min_by("other_id", rank))
+    return both_directions(edges).groupBy("rec_no").agg(leader.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    ends = ["left_component_id", "right_component_id"]
+    ends = ["left_leader", "right_leader"]
     return (
-        attach_sides(edges, leaders.drop("degree"))
+        attach_sides(edges, leaders)
         .select(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
-        .where(F.col("left_id") != F.col("right_id"))
+        .where("left_id != right_id")
         .distinct()
     )
 
@@ -76,29 +69,32 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for left, right in rows_of(batches):
         lower, higher = sorted((root(left), root(right)))
         parent[higher] = lower
-    yield from batches_of(((node, root(node)) for node in parent), ["rec_no", "component_id"])
+    sizes = Counter(map(root, parent))
+    return batches_of(((node, root(node), sizes[root(node)]) for node in parent), _LABEL)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, at_most: int | None = None) -> DataFrame:
     """One row per node of the ``left_id``, ``right_id`` edges.
 
-    Returns ``rec_no``, ``component_id`` (the least id connected to it) and ``degree``.
+    Returns ``rec_no``, ``component_id`` (the least id connected to it) and the component's
+    ``n_nodes``. ``at_most`` is a bound on the number of edges, if the caller has counted them.
     """
     edges = edges.select("left_id", "right_id")
+    if at_most is None or at_most > REMAINDER_EDGES:
+        edges, (at_most,) = measure(edges, F.count("*"))
     layers = []
-    for pass_no in range(MAX_PASSES):
-        layers.append(materialize(_leaders(edges, pass_no)))
-        edges = materialize(_contract(edges, layers[-1]))
-        if edges.count() <= REMAINDER_EDGES:
-            break
-    else:
-        raise UnfinishedComponents(f"components are still merging after {MAX_PASSES} passes")
-
-    labels = edges.coalesce(1).mapInArrow(_union_find, "rec_no bigint, component_id bigint")
-    by_id, *by_hash = layers
-    for layer in reversed(by_hash):
-        labels = materialize(relabel(layer.drop("degree"), "component_id", labels))
-    if by_hash:
-        least = F.min("rec_no").alias("least_id")
-        labels = with_group_totals(labels, ["component_id"], least).select("rec_no", "least_id")
-    return materialize(relabel(by_id, "component_id", labels))
+    while at_most > REMAINDER_EDGES:
+        if len(layers) == MAX_PASSES:
+            raise UnfinishedComponents(f"components are still merging after {MAX_PASSES} passes")
+        layers.append(materialize(_leaders(edges, len(layers))))
+        edges, (at_most,) = measure(_contract(edges, layers[-1]), F.count("*"))
+
+    schema = ", ".join(f"{name} bigint" for name in _LABEL)
+    remainder = edges.repartition(1).mapInArrow(_union_find, schema)
+    if not layers:
+        return remainder
+    leaders = remainder.drop("n_nodes")
+    for layer in reversed(layers):
+        leaders = materialize(relabel(layer, "leader", leaders))
+    totals = [F.min("rec_no").alias("component_id"), F.count("*").alias("n_nodes")]
+    return with_group_totals(leaders, ["leader"], *totals).select(_LABEL)

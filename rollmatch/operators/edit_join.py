@@ -99,7 +99,7 @@ def near_names(records: DataFrame, group: str, name: str, number: str, max_edits
         bearers = named.select("name", "holders", "rec_no", "number", "copies").toDF(
             *(f"{side}_{column}" for column in ("name", "holders", "id", "number", "copies"))
         )
-        pairs = expand(pairs, f"{side}_name", f"{side}_holders", bearers, F.col(f"{side}_id"))
+        pairs = expand(pairs, f"{side}_name", f"{side}_holders", bearers, f"{side}_id")
     namesakes = pairs_within(holders, [group, "text"]).withColumn("edits", F.lit(0))
 
     columns = ["left_id", "right_id", "left_copies", "right_copies", group, "edits"]

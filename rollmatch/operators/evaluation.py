@@ -9,7 +9,7 @@ from rollmatch.functions.arithmetic import computed_once
 from rollmatch.functions.features import MILLION, match_millionths, may_exceed
 from rollmatch.model import MATCH_THRESHOLD, MatchModel, predicates_of
 from rollmatch.operators.clustering import Resolution
-from rollmatch.operators.joins import attach_sides
+from rollmatch.operators.joins import attach_sides, for_every
 from rollmatch.operators.labels import PAIR, is_match
 from rollmatch.operators.linking import ProfiledTable, to_records
 from rollmatch.operators.pairs import score_pairs, weighted_pairs
@@ -63,7 +63,7 @@ def threshold_sweep(judged: DataFrame, percents: Sequence[int]) -> DataFrame:
         .groupBy(F.col("pct").alias("threshold_pct"))
         .agg(*confusion(accepted))
     )
-    rows = _with_rates(counts).withColumn(
+    rows = _with_rates(for_every(counts, "threshold_pct", percents)).withColumn(
         "f1", F.try_divide(2 * tp, 2 * tp + F.col("fp") + F.col("fn"))
     )
     merit = F.struct(F.coalesce("f1", F.lit(-1.0)), -F.col("threshold_pct"))
@@ -100,13 +100,10 @@ def stage_quality(pairs: DataFrame, resolution: Resolution) -> DataFrame:
     counts = (
         placed.withColumns(accepted)
         .unpivot("answer", list(accepted), "stage", "accepted")
-        .groupBy()
-        .pivot("stage", list(accepted))
-        .agg(F.struct(*confusion(F.col("accepted"))))
-        .unpivot([], list(accepted), "stage", "counts")
-        .select("stage", "counts.*")
+        .groupBy("stage")
+        .agg(*confusion(F.col("accepted")))
     )
-    return _with_rates(counts.drop("tn"))
+    return _with_rates(for_every(counts, "stage", accepted).drop("tn"))
 
 
 def link_changes(records: DataFrame, old: MatchModel, new: MatchModel) -> DataFrame:

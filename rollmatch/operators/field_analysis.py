@@ -9,6 +9,7 @@ from rollmatch.functions.arithmetic import computed_once, total
 from rollmatch.functions.features import date_distance, text_distance
 from rollmatch.functions.text import blank_to_empty, fold, is_blank, lowered, parse_date
 from rollmatch.model import Field
+from rollmatch.operators.joins import for_every
 from rollmatch.operators.labels import PAIR, is_match
 from rollmatch.operators.word_index import folded_values
 
@@ -18,12 +19,6 @@ DISTINCT_SKETCH_BITS = 14
 ITEMS_PER_SHARE = 20
 
 
-def _for_every_field(results: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Give fields without any value a row of zeros."""
-    listed = results.sparkSession.range(1).select(F.explode(F.lit(list(fields))).alias("field"))
-    return listed.join(F.broadcast(results), "field", "left").fillna(0)
-
-
 def field_profile(records: DataFrame, group: str, fields: Sequence[str]) -> DataFrame:
     """Per ``group`` and field: records, blanks, distinct folded values and the commonest one."""
     value, n = F.col("field_value"), F.col("count")
@@ -54,7 +49,7 @@ def estimate_distinct_values(records: DataFrame, fields: Sequence[str]) -> DataF
             F.hll_sketch_estimate(sketch).alias("n_values"),
         )
     )
-    return _for_every_field(counts, fields)
+    return for_every(counts, "field", fields)
 
 
 def estimate_frequent_values(
@@ -131,4 +126,4 @@ def field_agreement(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
         (F.col(f"{answer}_equal") + 1) / (F.col(f"{answer}_filled") + 2)
         for answer in ("match", "distinct")
     )
-    return _for_every_field(counts, fields).withColumn("evidence", match_rate / distinct_rate)
+    return for_every(counts, "field", fields).withColumn("evidence", match_rate / distinct_rate)

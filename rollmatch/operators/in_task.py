@@ -4,6 +4,7 @@ import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -28,4 +29,11 @@ def batches_of(rows: Iterable[tuple], names: Sequence[str]) -> Iterator[pa.Recor
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], list(names))
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit integers, with the SplitMix64 finaliser."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
 ship_with_tasks(__name__)

@@ -5,15 +5,16 @@ cannot see that a small partition yields a huge output, so the many-to-many join
 first and cut each large group into tiles of bounded size, which then spread over the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.session import materialize, task_count
+from rollmatch.functions.literals import small_table
+from rollmatch.session import measure, task_count
 
 TILE_ROWS = 1_000
-BROADCAST_ROWS = 500_000
+BROADCAST_CELLS = 4_000_000
 
 
 def side(rows: DataFrame, name: str, unprefixed: Sequence[str] = ()) -> DataFrame:
@@ -22,9 +23,17 @@ def side(rows: DataFrame, name: str, unprefixed: Sequence[str] = ()) -> DataFram
     return rows.toDF(*(special.get(column, f"{name}_{column}") for column in rows.columns))
 
 
-def attach_sides(pairs: DataFrame, records: DataFrame) -> DataFrame:
+def attach_sides(pairs: DataFrame, records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add both records' columns to pairs of ids; a pair with an unknown id is dropped."""
-    return pairs.join(side(records, "left"), "left_id").join(side(records, "right"), "right_id")
+    for name in ("left", "right"):
+        pairs = pairs.join(side(records, name, within), [f"{name}_id", *within])
+    return pairs
+
+
+def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a counted table of fixed-width columns for broadcast, if it is within some 32 MB."""
+    fits = n_rows * len(numbers.columns) <= BROADCAST_CELLS
+    return F.broadcast(numbers) if fits else numbers
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,10 +43,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     by the same keys does not. Joining on the keys' hash as well gives it a shuffle of its own.
     """
     found = {key: f"_found_{key}" for key in keys}
-    condition = F.xxhash64(*keys) == F.xxhash64(*found.values())
-    for key, other in found.items():
-        condition &= F.col(key).eqNullSafe(F.col(other))
-    return rows.join(table.withColumnsRenamed(found), condition, how).drop(*found.values())
+    own, other = ([f"`{name}`" for name in names] for names in (found, found.values()))
+    tests = [f"xxhash64({', '.join(own)}) = xxhash64({', '.join(other)})"]
+    tests += [f"{mine} <=> {theirs}" for mine, theirs in zip(own, other)]
+    joined = rows.join(table.withColumnsRenamed(found), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*found.values())
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -45,90 +55,91 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def _large_groups(slices: DataFrame) -> DataFrame | None:
-    """Fix a table of slice counts, marked for broadcast if it is small; ``None`` if empty."""
-    slices = materialize(slices)
-    count = slices.count()
-    if count == 0:
-        return None
-    return F.broadcast(slices) if count <= BROADCAST_ROWS else slices
-
+def _slices(size: Column) -> Column:
+    return F.ceil(size / TILE_ROWS)
 
-def _slice_count(column: str) -> Column:
-    return F.coalesce(F.col(column), F.lit(1))
-
-
-def _own_slice(column: str) -> Column:
-    return F.pmod(F.xxhash64("rec_no"), _slice_count(column))
 
+def _tile(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """Deal rows into the slices of their own axis, and repeat them along the other."""
+    return rows.withColumns(
+        {
+            own: F.expr(f"pmod(xxhash64(rec_no), coalesce({own}, 1))"),
+            other: F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"),
+        }
+    )
 
-def _every_slice(column: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), _slice_count(column) - 1))
 
+def _join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame | None
+) -> DataFrame:
+    """Join on ``keys``, whose hash is ``_group``.
 
-def _join_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join in a fixed number of tasks, which adaptive execution will not merge as too small."""
+    ``grids`` lists the groups that yield any pair, with their slices as ``_row`` and ``_column``.
+    If they are few enough to broadcast, all other rows are left out of the shuffle.
+    """
+    on = ["_group", *keys]
+    if grids is not None:
+        is_large = F.expr("_row > 1 OR _column > 1")
+        grids, (n_groups, n_large) = measure(grids, F.count("*"), F.count_if(is_large))
+        if n_groups <= BROADCAST_CELLS:
+            wanted = F.broadcast(grids.select("_group"))
+            left, right = (rows.join(wanted, "_group", "left_semi") for rows in (left, right))
+        if n_large:
+            large = broadcast_if_few(grids.where(is_large), n_large)
+            left = _tile(left.join(large, "_group", "left"), "_row", "_column")
+            right = _tile(right.join(large, "_group", "left"), "_column", "_row")
+            on = ["_group", "_row", "_column", *keys]
+    # A fixed number of tasks, which adaptive execution will not merge for being small.
     tasks = task_count(left.sparkSession)
     left, right = (rows.repartition(tasks, *on) for rows in (left, right))
-    return side(left, "left", on).hint("merge").join(side(right, "right", on), list(on))
+    joined = side(left, "left", on).hint("merge").join(side(right, "right", on), on)
+    return joined.drop("_group", "_row", "_column")
 
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> DataFrame:
     """Each two rows with equal, non-null ``keys``, once, with the lower ``rec_no`` on the left.
 
-    ``rows`` is read more than once. A caller that knows a bound on the group size passes it as
+    ``rows`` is read twice. A caller that knows a bound on the group size passes it as
     ``largest``, which saves the count when no group can need tiles.
     """
     rows = rows.withColumn("_group", F.xxhash64(*keys))
-    large = None
+    grids = None
     if largest is None or largest > TILE_ROWS:
-        sizes = rows.groupBy("_group").agg(F.ceil(F.count("*") / TILE_ROWS).alias("_slices"))
-        large = _large_groups(sizes.where(F.col("_slices") > 1))
-    ordered = F.col("left_id") < F.col("right_id")
-    if large is None:
-        return _join_tiles(rows, rows, ["_group", *keys]).where(ordered).drop("_group")
-
-    rows = rows.join(large, "_group", "left")
-    left = rows.withColumns({"_row": _own_slice("_slices"), "_column": _every_slice("_slices")})
-    right = rows.withColumns({"_column": _own_slice("_slices"), "_row": _every_slice("_slices")})
-    tile = ["_group", "_row", "_column"]
-    joined = _join_tiles(left.drop("_slices"), right.drop("_slices"), [*tile, *keys])
-    return joined.where(ordered).drop(*tile)
+        slices = _slices(F.col("count"))
+        plural = rows.groupBy("_group").count().where("count > 1")
+        grids = plural.select("_group", slices.alias("_row"), slices.alias("_column"))
+    return _join_groups(rows, rows, keys, grids).where("left_id < right_id")
 
 
 def pairs_across(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row of ``left`` with each row of ``right`` that has equal, non-null ``keys``."""
     left, right = (rows.withColumn("_group", F.xxhash64(*keys)) for rows in (left, right))
-    is_left = F.col("is_left")
-    sizes = (
-        left.select("_group", F.lit(True).alias("is_left"))
-        .union(right.select("_group", F.lit(False)))
+    grids = (
+        left.selectExpr("_group", "1 AS on_left", "0 AS on_right")
+        .union(right.selectExpr("_group", "0", "1"))
         .groupBy("_group")
-        .agg(
-            F.ceil(F.count_if(is_left) / TILE_ROWS).alias("_rows"),
-            F.ceil(F.count_if(~is_left) / TILE_ROWS).alias("_columns"),
-        )
+        .agg(_slices(F.sum("on_left")).alias("_row"), _slices(F.sum("on_right")).alias("_column"))
+        .where("_row > 0 AND _column > 0")
     )
-    large = _large_groups(sizes.where(F.greatest("_rows", "_columns") > 1))
-    if large is None:
-        return _join_tiles(left, right, ["_group", *keys]).drop("_group")
-
-    on_both_sides = (_slice_count("_rows") > 0) & (_slice_count("_columns") > 0)
-    left, right = (rows.join(large, "_group", "left").where(on_both_sides) for rows in (left, right))
-    left = left.withColumns({"_row": _own_slice("_rows"), "_column": _every_slice("_columns")})
-    right = right.withColumns({"_column": _own_slice("_columns"), "_row": _every_slice("_rows")})
-    left, right = (rows.drop("_rows", "_columns") for rows in (left, right))
-    tile = ["_group", "_row", "_column"]
-    return _join_tiles(left, right, [*tile, *keys]).drop(*tile)
+    return _join_groups(left, right, keys, grids)
 
 
-def expand(rows: DataFrame, group: str, size: str, members: DataFrame, seed: Column) -> DataFrame:
+def expand(rows: DataFrame, group: str, size: str, members: DataFrame, seed: str) -> DataFrame:
     """Repeat each row for every member of the group that its column ``group`` names.
 
     ``members`` has the columns ``group`` and ``size`` too, and ``seed`` tells its rows apart.
     Both sides know the group's size, so a large group is sliced without being counted again.
     """
-    slices = F.ceil(F.col(size) / TILE_ROWS)
+    slices = _slices(F.col(size))
     rows = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    members = members.withColumn("_slice", F.pmod(F.xxhash64(seed), slices))
-    return rows.hint("merge").join(members.drop(size), [group, "_slice"]).drop("_slice")
+    members = members.withColumn("_slice", F.pmod(F.xxhash64(seed), slices)).drop(size)
+    tasks, on = task_count(rows.sparkSession), [group, "_slice"]
+    joined = rows.repartition(tasks, *on).hint("merge").join(members.repartition(tasks, *on), on)
+    return joined.drop("_slice")
+
+
+def for_every(results: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """Give each of ``values`` a row, with zeros where ``results``, one row per value, has none."""
+    types = {column: dict(results.dtypes)[column]}
+    listed = small_table(results.sparkSession, [[value] for value in values], **types)
+    return listed.join(F.broadcast(results), column, "left").fillna(0)

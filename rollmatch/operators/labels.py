@@ -3,14 +3,21 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollmatch.functions.arithmetic import total
 from rollmatch.operators.components import connected_components
-from rollmatch.operators.joins import attach_sides, lookup
-from rollmatch.session import materialize
+from rollmatch.operators.joins import attach_sides
+from rollmatch.session import materialize, measure
 
 MATCH, DISTINCT, UNSURE = "match", "distinct", "unsure"
 MIN_ANSWERS_PER_CLASS = 10
 PAIR = ["left_id", "right_id"]
+LABEL_TYPES = {
+    "left_id": "bigint",
+    "right_id": "bigint",
+    "answer": "string",
+    "round_no": "int",
+    "label_id": "bigint",
+}
+LABEL_COLUMNS = list(LABEL_TYPES)
 
 
 class TooFewLabels(ValueError):
@@ -55,9 +62,8 @@ def training_pairs(labels: DataFrame, records: DataFrame) -> DataFrame:
     return attach_sides(decided_pairs(labels), records)
 
 
-def require_enough(pairs: DataFrame) -> None:
+def require_enough(matches: int, distincts: int) -> None:
     """Stop unless each answer has ``MIN_ANSWERS_PER_CLASS`` training pairs."""
-    matches, distincts = pairs.agg(F.count_if(is_match()), F.count_if(~is_match())).first()
     if min(matches, distincts) < MIN_ANSWERS_PER_CLASS:
         raise TooFewLabels(
             f"training needs {MIN_ANSWERS_PER_CLASS} pairs of each answer, "
@@ -95,14 +101,12 @@ def label_readiness(labels: DataFrame, records: DataFrame) -> DataFrame:
 
 def label_contradictions(labels: DataFrame, records: DataFrame) -> DataFrame:
     """Pairs answered distinct although a chain of match answers joins their records."""
-    pairs = materialize(training_pairs(labels, records.select("rec_no")))
-    groups = connected_components(pairs.where(is_match())).select(
-        "rec_no", F.col("component_id").alias("group_id")
+    pairs, (n_matches,) = measure(
+        training_pairs(labels, records.select("rec_no")), F.count_if(is_match())
     )
-    sizes = groups.groupBy("group_id").agg(total(F.lit(1)).alias("group_size"))
-    inside = (
+    groups = materialize(connected_components(pairs.where(is_match()), n_matches))
+    return (
         attach_sides(pairs.where(~is_match()), groups)
-        .where(F.col("left_group_id") == F.col("right_group_id"))
-        .select(*PAIR, "label_id", F.col("left_group_id").alias("group_id"))
+        .where("left_component_id = right_component_id")
+        .selectExpr(*PAIR, "label_id", "left_component_id AS group_id", "left_n_nodes AS group_size")
     )
-    return lookup(inside, sizes, ["group_id"])

@@ -10,8 +10,9 @@ ones merge all such mutual pairs with joins, pass after pass, until they fall ap
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,21 +23,30 @@ from rollmatch.functions.arithmetic import WIDE_INTEGER
 from rollmatch.functions.features import to_millionths
 from rollmatch.operators.components import both_directions, connected_components, relabel
 from rollmatch.operators.in_task import batches_of, rows_of, ship_with_tasks
-from rollmatch.operators.joins import attach_sides, lookup, side
-from rollmatch.session import materialize, task_count
+from rollmatch.operators.joins import (
+    attach_sides,
+    broadcast_if_few,
+    lookup,
+    side,
+    with_group_totals,
+)
+from rollmatch.session import materialize, measure
 
 ship_with_tasks(__name__)
 
 TASK_EDGES = 200_000
 
-_EDGE = ["component_id", "left_id", "right_id", "left_copies", "right_copies", "total"]
+_ENDS = ["left_id", "right_id", "left_copies", "right_copies"]
+EDGE = [*_ENDS, "millionths"]
+# Between merged nodes an edge carries the ``total`` of the millionths of all its record pairs.
+_SUMMED_EDGE = ["component_id", *_ENDS, "total"]
 
 
-def _merge_component(edges: Iterable[tuple], cutoff: int) -> Iterable[tuple[int, int]]:
-    """Cluster one component's edges, and return each node with its anchor."""
+def _merge_component(edges: Iterable[tuple], cutoff: int) -> tuple[dict[int, int], dict[int, int]]:
+    """Cluster one component's summed edges; return each node's anchor and each anchor's size."""
     size: dict[int, int] = {}
     totals: dict[int, dict[int, int]] = defaultdict(dict)
-    for _, left, right, left_size, right_size, total in edges:
+    for left, right, left_size, right_size, total in edges:
         size[left], size[right] = left_size, right_size
         totals[left][right] = totals[right][left] = int(total)
     queue: list[tuple] = []
@@ -67,20 +77,35 @@ def _merge_component(edges: Iterable[tuple], cutoff: int) -> Iterable[tuple[int,
             offer(min(low, other), max(low, other))
     for node, merged_into in anchors.items():
         anchors[node] = anchors[merged_into]
-    return anchors.items()
+    return anchors, size
 
 
-def _merge_in_tasks(edges: DataFrame, cutoff: int) -> DataFrame:
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors_of(summed_edges: list[tuple], cutoff: int) -> Iterable[tuple]:
+    return _merge_component(summed_edges, cutoff)[0].items()
+
+
+def _edges_inside(edges: list[tuple], cutoff: int) -> Iterator[tuple]:
+    summed = ((left, right, n, m, n * m * millionths) for left, right, n, m, millionths in edges)
+    anchors, sizes = _merge_component(summed, cutoff)
+    for left, right, *rest in edges:
+        if anchors[left] == anchors[right]:
+            yield left, right, *rest, anchors[left], sizes[anchors[left]]
+
+
+def _per_component(
+    edges: DataFrame, work: Callable[[list[tuple]], Iterable[tuple]], columns: list[str]
+) -> DataFrame:
+    """Apply ``work`` to each component's edges. Unlike a grouped UDF, a batch holds many."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         components = groupby(rows_of(batches), key=itemgetter(0))
-        placed = (row for _, rows in components for row in _merge_component(rows, cutoff))
-        return batches_of(placed, ["rec_no", "anchor_id"])
+        results = (work([row[1:] for row in rows]) for _, rows in components)
+        return batches_of(chain.from_iterable(results), columns)
 
     return (
-        edges.select(_EDGE)
-        .repartition(task_count(edges.sparkSession), "component_id")
+        edges.repartition("component_id")
         .sortWithinPartitions("component_id")
-        .mapInArrow(merge, "rec_no bigint, anchor_id bigint")
+        .mapInArrow(run, ", ".join(f"{name} bigint" for name in columns))
     )
 
 
@@ -132,12 +157,12 @@ def _contract(edges: DataFrame, merges: DataFrame, cutoff: int) -> DataFrame:
         )
         .agg(F.sum("total").alias("total"))
     )
-    components = connected_components(redrawn.where(_is_link(cutoff))).drop("degree")
+    components = connected_components(redrawn.where(_is_link(cutoff))).drop("n_nodes")
     return (
         attach_sides(redrawn, components)
         .where(F.col("left_component_id") == F.col("right_component_id"))
         .withColumnRenamed("left_component_id", "component_id")
-        .select(_EDGE)
+        .select(_SUMMED_EDGE)
     )
 
 
@@ -156,32 +181,54 @@ def _with_routes(edges: DataFrame, cutoff: int) -> DataFrame:
     return lookup(edges, nodes.groupBy("component_id").agg(route.alias("route")), ["component_id"])
 
 
+def _link_by_joins(edges: DataFrame, cutoff: int) -> DataFrame:
+    """The edges inside the clusters of components that are too large for a task."""
+    ends = "stack(2, left_id, left_copies, right_id, right_copies) AS (rec_no, weight)"
+    nodes = edges.selectExpr(ends).distinct().withColumn("anchor_id", F.col("rec_no"))
+    summed = edges.withColumn("total", _pair_count() * F.col("millionths")).select(_SUMMED_EDGE)
+    finish = partial(_anchors_of, cutoff=cutoff)
+    while True:
+        routed = materialize(_with_routes(summed, cutoff))
+        cliques, small, large = (
+            routed.where(F.col("route") == route).select(_SUMMED_EDGE)
+            for route in ("clique", "task", "joins")
+        )
+        merges, (n_merged,) = measure(_mutual_merges(large, cutoff), F.count("*"))
+        moves = (
+            _per_component(small, finish, ["rec_no", "anchor_id"])
+            .union(both_directions(cliques, "component_id").drop("other_id").distinct())
+            .union(merges.drop("joint"))
+        )
+        nodes = materialize(relabel(nodes, "anchor_id", moves))
+        if n_merged == 0:
+            break
+        summed = materialize(_contract(large, merges, cutoff))
+
+    sized = with_group_totals(nodes, ["anchor_id"], F.sum("weight").alias("size"))
+    inside = attach_sides(edges, sized).where("left_anchor_id = right_anchor_id")
+    return inside.selectExpr(*EDGE, "left_anchor_id AS anchor_id", "left_size AS size")
+
+
 def average_linkage(edges: DataFrame, threshold: float, largest: int | None = None) -> DataFrame:
-    """Give nodes their ``anchor_id``, the least id in their cluster; lone nodes may be left out.
+    """The edges that end up inside a cluster, with its least id (``anchor_id``) and ``size``.
 
     ``edges`` has ``component_id``, ``left_id < right_id``, the records behind each end as
     ``left_copies`` and ``right_copies``, and the probability in ``millionths``. ``largest`` is a
     bound on the nodes of one component, if the caller knows one.
     """
     cutoff = to_millionths(threshold)
-    edges = edges.withColumn("total", _pair_count() * F.col("millionths")).select(_EDGE)
-    if largest is not None and largest * (largest - 1) // 2 <= TASK_EDGES:
-        return _merge_in_tasks(edges, cutoff)
+    edges = edges.select("component_id", *EDGE)
 
-    anchors = edges.select(F.col("left_id").alias("rec_no"), F.col("left_id").alias("anchor_id"))
-    anchors = anchors.limit(0)
-    while True:
-        edges = materialize(_with_routes(materialize(edges), cutoff))
-        cliques, small, large = (
-            edges.where(F.col("route") == route) for route in ("clique", "task", "joins")
-        )
-        merges = materialize(_mutual_merges(large, cutoff))
-        moves = materialize(
-            _merge_in_tasks(small, cutoff)
-            .union(both_directions(cliques, "component_id").drop("other_id").distinct())
-            .union(merges.drop("joint"))
-        )
-        anchors = materialize(relabel(anchors, "anchor_id", moves).union(moves).distinct())
-        if merges.isEmpty():
-            return anchors
-        edges = _contract(large, merges, cutoff)
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        return _per_component(rows, partial(_edges_inside, cutoff=cutoff), [*EDGE, "anchor_id", "size"])
+
+    if largest is not None and largest * (largest - 1) // 2 <= TASK_EDGES:
+        return in_tasks(edges)
+    edges = materialize(edges)
+    sizes = edges.groupBy("component_id").count()
+    large, (n_large,) = measure(sizes.where(F.col("count") > TASK_EDGES), F.count("*"))
+    if n_large == 0:
+        return in_tasks(edges)
+    large = broadcast_if_few(large, n_large)
+    fitting, oversized = (edges.join(large, "component_id", how) for how in ("anti", "semi"))
+    return in_tasks(fitting).union(_link_by_joins(oversized, cutoff))

@@ -35,7 +35,7 @@ def to_records(pairs: DataFrame, name: str, members: DataFrame) -> DataFrame:
     """Repeat pairs of profiles for each record on the side ``name``, which becomes its id."""
     profile, copies = f"{name}_id", f"{name}_copies"
     records = members.select("rec_no", "profile_id", "copies").toDF("rec_no", profile, copies)
-    expanded = expand(pairs, profile, copies, records, F.col("rec_no"))
+    expanded = expand(pairs, profile, copies, records, "rec_no")
     return expanded.withColumn(profile, F.col("rec_no")).drop("rec_no", copies)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once, pairs_among
-from rollmatch.functions.features import MILLION, match_millionths, may_exceed, pair_features
+from rollmatch.functions.features import MILLION, SIDES, match_millionths, may_exceed, pair_features
 from rollmatch.model import Field, MatchModel
 from rollmatch.operators.joins import pairs_across, pairs_within
 from rollmatch.operators.profiles import keyed_records
@@ -25,18 +25,17 @@ def memberships(keyed: DataFrame) -> DataFrame:
     Earlier keys travel as 64-bit hashes, since a long text has both many and long keys. They are
     only ever compared between the two records of one pair.
     """
-    carried = [name for name in keyed.columns if name != "keys"]
     return (
-        keyed.withColumn("hashes", F.transform("keys", lambda key: F.xxhash64(key)))
-        .select(*carried, "hashes", F.posexplode("keys").alias("place", "block_key"))
-        .select(*carried, "block_key", F.slice("hashes", 1, F.col("place")).alias("earlier"))
+        keyed.selectExpr("*", "transform(keys, key -> xxhash64(key)) AS hashes")
+        .selectExpr("*", "posexplode(keys) AS (place, block_key)")
+        .selectExpr("* EXCEPT (keys, hashes, place)", "slice(hashes, 1, place) AS earlier")
     )
 
 
 def in_first_shared_block(pairs: DataFrame) -> DataFrame:
     """Of pairs formed in every block that they share, keep each in the first."""
-    met_before = F.arrays_overlap("left_earlier", "right_earlier")
-    return pairs.where(~met_before).drop("left_earlier", "right_earlier")
+    first_meetings = pairs.where("NOT arrays_overlap(left_earlier, right_earlier)")
+    return first_meetings.drop("left_earlier", "right_earlier")
 
 
 def candidate_pairs(
@@ -62,17 +61,10 @@ def weighted_pairs(profiles: DataFrame) -> DataFrame:
 
     A profile with several copies is also paired with itself.
     """
-    between = candidate_pairs(profiles).withColumn(
-        "n_pairs", F.col("left_copies") * F.col("right_copies")
-    )
-    carried = {name: "id" if name == "rec_no" else name for name in profiles.columns}
-    inside = profiles.where((F.col("copies") > 1) & (F.size("keys") > 0)).select(
-        *(
-            F.col(name).alias(f"{prefix}_{suffix}")
-            for prefix in ("left", "right")
-            for name, suffix in carried.items()
-            if name != "keys"
-        ),
+    between = candidate_pairs(profiles).selectExpr("*", "left_copies * right_copies AS n_pairs")
+    carried = {name: "id" if name == "rec_no" else name for name in profiles.drop("keys").columns}
+    inside = profiles.where("copies > 1 AND size(keys) > 0").select(
+        *(F.expr(f"`{old}` AS `{side}{new}`") for side in SIDES for old, new in carried.items()),
         F.get("keys", 0).alias("block_key"),
         pairs_among(F.col("copies")).alias("n_pairs"),
     )

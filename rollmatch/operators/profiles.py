@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.features import read_view
-from rollmatch.functions.predicates import all_keys, cut
-from rollmatch.functions.text import fold_lowered
+from rollmatch.functions.predicates import all_keys, folded_column, folded_view, pieces
 from rollmatch.model import MatchModel, Predicate, Rule, predicates_of
 from rollmatch.operators.word_index import with_similarity_pieces
 
@@ -31,20 +30,16 @@ def collapse(views: DataFrame) -> DataFrame:
 def with_pieces(views: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
     """Add each predicate's piece column. Only fields with a similarity predicate are indexed."""
     plain = [predicate for predicate in predicates if not predicate.needs_index]
-    folded = {}
-    for view in dict.fromkeys(predicate.view for predicate in plain):
-        value = F.col(view.column)
-        as_text = value.cast("string") if view.reading == "date" else fold_lowered(value)
-        folded[f"_{view.column}"] = as_text
-    pieces = {item.column: cut(item.kind, F.col(f"_{item.view.column}")) for item in plain}
+    folded = {folded_column(item.view): folded_view(item.view) for item in plain}
     indexed = with_similarity_pieces(views, [item for item in predicates if item.needs_index])
-    return indexed.withColumns(folded).withColumns(pieces).drop(*folded)
+    cut = indexed.withColumns(folded).withColumns({item.column: pieces(item) for item in plain})
+    return cut.drop(*folded)
 
 
 def with_keys(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``keys``, the ascending block keys of each row."""
     return with_pieces(views, predicates_of(rules)).select(
-        *views.columns, all_keys(rules).alias("keys")
+        *views.columns, all_keys(tuple(rules)).alias("keys")
     )
 
 

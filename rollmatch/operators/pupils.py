@@ -17,27 +17,24 @@ from rollmatch.model import Field
 from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.joins import attach_sides, lookup, pairs_within, with_group_totals
 from rollmatch.operators.labels import is_match
-from rollmatch.operators.report import duplicate_report
+from rollmatch.operators.report import with_verdict
 from rollmatch.operators.sequences import with_predecessor
 from rollmatch.session import materialize
 
 
 def duplicates_by_school(resolution: Resolution) -> DataFrame:
     """Per ``inep``: records, pupils, reported members, and those anchored at another school."""
-    held = (
-        resolution.clusters(["inep"])
-        .groupBy("inep")
-        .agg(F.count("*").alias("n_records"), F.count_distinct("anchor_id").alias("n_pupils"))
-    )
-    reported = (
-        duplicate_report(resolution, NUMBER, ["inep"])
+    is_reported = F.col("is_reported")
+    schools = (
+        with_verdict(resolution, NUMBER, ["inep"])
         .groupBy("inep")
         .agg(
-            F.count("*").alias("n_reported"),
-            F.count_if(differs("inep", "anchor_inep")).alias("n_elsewhere"),
+            F.count("*").alias("n_records"),
+            F.count_distinct("anchor_id").alias("n_pupils"),
+            F.count_if(is_reported).alias("n_reported"),
+            F.count_if(is_reported & differs("inep", "anchor_inep")).alias("n_elsewhere"),
         )
     )
-    schools = lookup(held, reported, ["inep"], "left").fillna(0)
     return schools.withColumn("reported_share", F.col("n_reported") / F.col("n_records"))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollmatch.functions.literals import constant
 from rollmatch.operators.joins import lookup
 from rollmatch.session import materialize
 
@@ -26,7 +27,7 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     starts = [1]
     for part in range(max(sizes, default=0)):
         starts.append(starts[-1] + sizes.get(part, 0))
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_part")]
+    start = constant(starts, "array<bigint>")[F.col("_part")]
     return placed.withColumn(name, start + F.col("_place")).drop("_part", "_place")
 
 

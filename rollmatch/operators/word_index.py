@@ -65,7 +65,6 @@ def _vectors(index: DataFrame) -> DataFrame:
         index.withColumn("tail", F.sum(F.col("weight") ** 2).over(onwards))
         .groupBy("field", "rec_no", "field_value")
         .agg(F.sort_array(F.collect_list(F.struct("df", "word", "weight", "tail"))).alias("terms"))
-        .drop("field")
     )
 
 
@@ -79,10 +78,11 @@ def _signatures(vectors: DataFrame, least: float) -> DataFrame:
     first, second = F.col("first"), F.col("second")
     rest = F.when(first.word == second.word, 0.0).otherwise(second.tail)
     return (
-        vectors.select("rec_no", "terms", F.posexplode("terms").alias("place", "first"))
+        vectors.select("*", F.posexplode("terms").alias("place", "first"))
         .where(first.tail >= least**2)
         .withColumn("second", F.explode(F.slice("terms", F.col("place") + 1, F.size("terms"))))
         .select(
+            "field",
             "rec_no",
             F.xxhash64(first.word, second.word).alias("signature"),
             F.sqrt(first.weight**2 + rest).alias("reach"),
@@ -97,19 +97,19 @@ def _dot_product(left: Column, right: Column) -> Column:
 
 
 def similar_values(values: DataFrame, threshold: float) -> DataFrame:
-    """Every two of one field's distinct ``values`` whose ``cosine`` is at least ``threshold``."""
+    """Every two distinct ``values`` of the same field whose ``cosine`` is at least ``threshold``."""
     least = threshold - ROUNDING_MARGIN
     vectors = materialize(_vectors(inverted_index(values)))
     candidates = (
-        pairs_within(_signatures(vectors, least), ["signature"])
+        pairs_within(_signatures(vectors, least), ["field", "signature"])
         .where(F.col("left_reach") * F.col("right_reach") >= least)
-        .select("left_id", "right_id")
+        .select("field", "left_id", "right_id")
         .distinct()
     )
     weights = F.map_from_arrays("terms.word", "terms.weight").alias("weights")
     cosine = F.round(_dot_product(F.col("left_weights"), F.col("right_weights")), 6)
     return (
-        attach_sides(candidates, vectors.select("rec_no", "field_value", weights))
+        attach_sides(candidates, vectors.select("field", "rec_no", "field_value", weights), ["field"])
         .withColumn("cosine", computed_once(cosine))
         .where(F.col("cosine") >= threshold)
         .drop("left_weights", "right_weights")
@@ -129,32 +129,35 @@ def index_block_keys(records: DataFrame, field: str, threshold: float) -> DataFr
         F.explode(F.array(*both)).alias("field_value"),
     )
     blocks, sized_holders = (rows.join(sizes, "field_value") for rows in (blocks, holders))
-    shared = expand(blocks, "field_value", "n_records", sized_holders, F.col("rec_no"))
+    shared = expand(blocks, "field_value", "n_records", sized_holders, "rec_no")
     own = holders.select("field_value", "field_value", "rec_no", F.lit(1.0))
     return shared.select("value_a", "value_b", "rec_no", "cosine").union(own)
 
 
 def with_similarity_pieces(views: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
     """Add the pieces of similarity predicates: a value's own, and one per value similar to it."""
-    result = views
-    for column in dict.fromkeys(predicate.view.column for predicate in predicates):
-        thresholds = {
-            predicate.column: SIMILARITY_KINDS[predicate.kind]
-            for predicate in predicates
-            if predicate.view.column == column
-        }
-        values = materialize(distinct_values(views, [column]))
-        shared = similar_values(values, min(thresholds.values())).select(
-            F.explode(F.array("left_field_value", "right_field_value")).alias("field_value"),
-            F.concat_ws("~", "left_id", "right_id").alias("piece"),
-            "cosine",
+    if not predicates:
+        return views
+    columns = list(dict.fromkeys(predicate.view.column for predicate in predicates))
+    thresholds = {predicate.kind: SIMILARITY_KINDS[predicate.kind] for predicate in predicates}
+    values = materialize(distinct_values(views, columns))
+    shared = similar_values(values, min(thresholds.values())).select(
+        "field",
+        F.explode(F.array("left_field_value", "right_field_value")).alias("field_value"),
+        F.concat_ws("~", "left_id", "right_id").alias("piece"),
+        "cosine",
+    )
+    own = values.select("field", "field_value", F.col("rec_no").cast("string"), F.lit(1.0))
+    lists = [
+        F.collect_list(F.when(F.col("cosine") >= least, F.col("piece"))).alias(kind)
+        for kind, least in thresholds.items()
+    ]
+    pieces = materialize(shared.union(own).groupBy("field", "field_value").agg(*lists))
+    for column in columns:
+        wanted = [item for item in predicates if item.view.column == column]
+        of_field = pieces.where(F.col("field") == column).select(
+            "field_value", *(F.col(item.kind).alias(item.column) for item in wanted)
         )
-        own = values.select("field_value", F.col("rec_no").cast("string"), F.lit(1.0))
-        lists = [
-            F.collect_list(F.when(F.col("cosine") >= least, F.col("piece"))).alias(name)
-            for name, least in thresholds.items()
-        ]
-        pieces = materialize(shared.union(own).groupBy("field_value").agg(*lists))
-        result = result.join(pieces, fold(F.col(column)) == F.col("field_value"), "left")
-        result = result.drop("field_value")
-    return result
+        joined = views.join(of_field, fold(F.col(column)) == F.col("field_value"), "left")
+        views = joined.drop("field_value")
+    return views

@@ -141,9 +141,7 @@ class StoredComponents:
         """The components of ``members``, which must include everything that they link to."""
         firsts = materialize(members.groupBy("profile").agg(F.min("rec_no").alias("first_id")))
         edges = attach_sides(links, firsts.withColumnRenamed("profile", "rec_no"))
-        found = connected_components(
-            materialize(edges.select("left_first_id", "right_first_id").toDF(*PAIR))
-        )
+        found = connected_components(edges.select("left_first_id", "right_first_id").toDF(*PAIR))
         with_copies = F.when(F.col("copies_link"), F.col("first_id"))
         placed = (
             firsts.join(profiles.select("profile", "copies_link"), "profile")

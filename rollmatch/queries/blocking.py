@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.enrolment import CORE_FIELDS, LAYOUT, PERSONAL_FIELDS
-from rollmatch.model import MatchModel
 from rollmatch.operators import blocking, blocking_analysis
 from rollmatch.operators.cleaning import match_records
 from rollmatch.operators.labels import PAIR, decided_pairs
@@ -53,7 +52,7 @@ def export_block_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two records that share a block, once, with the least key that they share."""
     data = Dataset(spark, data_dir)
-    return record_pairs(data.register(), MatchModel(rules=data.rules())).select(*PAIR, "block_key")
+    return record_pairs(data.register(), data.model("rules")).select(*PAIR, "block_key")
 
 
 def blocking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +83,5 @@ def block_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatchable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records too incomplete to be blocked or compared, with their school and what they lack."""
     data = Dataset(spark, data_dir)
-    model = MatchModel(data.fields(), data.rules())
+    model = data.model("fields", "rules")
     return blocking_analysis.unmatchable_records(data.register(), model, ["inep"])

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.enrolment import CORE_FIELDS, LAYOUT
-from rollmatch.model import MatchModel
 from rollmatch.operators import labels, sampling
 from rollmatch.operators.cleaning import match_records
 from rollmatch.operators.joins import attach_sides
@@ -66,7 +65,7 @@ def uncertain_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_labelling_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate pair under a scorer refitted on all labels, with the next 100 to ask."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark)
-    model = MatchModel(data.fields(), data.rules())
+    model = data.model("fields", "rules")
     return labelling.queue_questions(data.register(), data.labels(), model, folder)
 
 

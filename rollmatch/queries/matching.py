@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.enrolment import LAYOUT, NUMBER
-from rollmatch.model import MATCH_THRESHOLD, MatchModel
+from rollmatch.model import MATCH_THRESHOLD
 from rollmatch.operators import estimates
 from rollmatch.operators.cleaning import clean_records, lowercase
 from rollmatch.operators.clustering import Resolution
@@ -44,7 +44,7 @@ def train_then_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate pair's distances and missing-value flags."""
     data = Dataset(spark, data_dir)
-    model = MatchModel(data.fields(), data.rules())
+    model = data.model("fields", "rules")
     pairs = with_features(record_pairs(data.register(), model), model.fields)
     return pairs.select(*PAIR, *model.feature_names)
 

@@ -46,7 +46,8 @@ def shared_enrolment_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_pupil_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One best record per pupil. The map from every record to its pupil is stored beside it."""
     folder, resolution = scratch_folder(spark), _resolve(spark, data_dir)
-    anchors = StoredTable(spark, f"{folder}/record_anchors").replace(resolution.clusters())
+    clusters = resolution.clusters().select("rec_no", "anchor_id")
+    anchors = StoredTable(spark, f"{folder}/record_anchors").replace(clusters)
     fields = [compared_field(name) for name in REPORTED_FIELDS]
     merged = pupils.merged_records(anchors.join(resolution.records, "rec_no"), fields)
     return StoredTable(spark, f"{folder}/pupils").replace(merged)
@@ -54,7 +55,7 @@ def merged_pupil_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pupil_enrolment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pupil's records in time, to see at which move a new number was issued."""
-    clusters = _resolve(spark, data_dir).plural_clusters(["ano", "inep", NUMBER])
+    clusters = _resolve(spark, data_dir).members(["ano", "inep", NUMBER])
     return pupils.enrolment_history(clusters)
 
 

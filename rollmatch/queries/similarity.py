@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rollmatch.enrolment import NAME_FIELDS, NUMBER
 from rollmatch.functions.text import fold
-from rollmatch.model import MatchModel
 from rollmatch.operators.edit_join import near_names
 from rollmatch.operators.evaluation import with_candidacy
 from rollmatch.operators.labels import PAIR
@@ -43,7 +42,7 @@ def same_school_near_names(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     register = data.register()
     pairs = materialize(near_names(register, "inep", "nome", NUMBER, MAX_EDITS))
-    checked = with_candidacy(pairs, register, MatchModel(rules=data.rules()))
+    checked = with_candidacy(pairs, register, data.model("rules"))
     return checked.select(*PAIR, "inep", "edits", "is_candidate")
 
 

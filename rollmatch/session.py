@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
 }
 
 
+class MissingSetting(RuntimeError):
+    """The session lacks a setting that has no safe default."""
+
+
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that the jobs count on, and any others given."""
     chosen = {**SESSION_SETTINGS, **(settings or {})}
@@ -35,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not runs_on_one_machine(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise MissingSetting(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rollmatch-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -53,6 +57,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list[int]]:
+    """Materialize ``rows``, and take some integer aggregates on the way; 0 if there is no row."""
+    named = {f"figure{place}": figure for place, figure in enumerate(figures)}
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    taken = observation.get
+    return stored, [taken[name] or 0 for name in named]
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a file scan with too few splits over all cores, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost lies in its output rather than in its input bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

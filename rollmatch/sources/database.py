@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollmatch.session import runs_on_one_machine, scratch_folder
+from rollmatch.session import MissingSetting, runs_on_one_machine, scratch_folder
 
 SETTING_PREFIX = "spark.rollmatch.jdbc."
 BATCH_ROWS = 30_000
@@ -22,10 +22,11 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
+    def from_session(cls, spark: SparkSession, embedded_if_unset: bool = False) -> "Database":
         """Take ``url``, ``user`` and so on from the settings under ``spark.rollmatch.jdbc.``.
 
-        A local session without a URL gets a Derby database inside its own process.
+        With ``embedded_if_unset``, a local session without a URL gets a new Derby database that
+        only its own process sees.
         """
         options = {
             name.removeprefix(SETTING_PREFIX): value
@@ -34,6 +35,8 @@ class Database:
         }
         connections = int(options.pop("numPartitions", cls.connections))
         if "url" not in options:
+            if not (embedded_if_unset and runs_on_one_machine(spark)):
+                raise MissingSetting(f"set {SETTING_PREFIX}url to a database that executors reach")
             options["url"] = _embedded_url(spark)
         return cls(spark, options, connections)
 
@@ -63,8 +66,6 @@ class Database:
 
 
 def _embedded_url(spark: SparkSession) -> str:
-    if not runs_on_one_machine(spark):
-        raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
     folder = scratch_folder(spark).removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
     return f"jdbc:derby:{folder};create=true"

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.enrolment import LAYOUT
 from rollmatch.model import Field, MatchModel, Predicate, Rule
+from rollmatch.session import spread
 
 # Timestamps carry no zone and mean UTC, so results do not depend on the session's time zone.
 CHANGE_SCHEMA = (
@@ -44,7 +45,7 @@ class Dataset:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def register(self) -> DataFrame:
-        return self.table("enrolments")
+        return spread(self.table("enrolments"))
 
     def export_lines(self) -> DataFrame:
         return self.table("export_lines")
@@ -57,27 +58,35 @@ class Dataset:
 
     def predicates(self) -> dict[int, Predicate]:
         """What blocking rules may be made of, by ascending id."""
-        rows = self._settings("rule_predicates")
+        rows = sorted(self.table("rule_predicates").collect())
         return {row.predicate_id: Predicate(row.field, row.kind) for row in rows}
 
     def rules(self) -> tuple[Rule, ...]:
         """The saved blocking rules, by ascending id."""
-        return tuple(
-            Rule(rule_id, (Predicate(field_a, kind_a), Predicate(field_b, kind_b)))
-            for rule_id, field_a, kind_a, field_b, kind_b in self._settings("model_rules")
-        )
+        return self.model("rules").rules
 
     def fields(self) -> tuple[Field, ...]:
         """The compared fields, in the order of the register's columns."""
+        return self.model("fields").fields
+
+    def model(self, *parts: str) -> MatchModel:
+        """The saved model, or only some of its ``parts``: fields, rules and weights.
+
+        The three tables have no column in common, so one scan reads them all.
+        """
+        names = [f"model_{part}" for part in parts or ("fields", "rules", "weights")]
+        reader = self.spark.read.schema(", ".join(SCHEMAS[name] for name in names))
+        fields, rules, weights = [], [], {}
+        for row in reader.parquet(*map(self.path, names)).collect():
+            match row.asDict():
+                case {"field": str(name)}:
+                    fields.append(Field(name, row.comparator, row.has_missing))
+                case {"rule_id": int(rule_id)}:
+                    both = Predicate(row.field_a, row.kind_a), Predicate(row.field_b, row.kind_b)
+                    rules.append(Rule(rule_id, both))
+                case {"feature": str(name)}:
+                    weights[name] = row.weight
         place = {name: index for index, name in enumerate(LAYOUT.columns)}
-        fields = (Field(*row) for row in self._settings("model_fields"))
-        return tuple(sorted(fields, key=lambda field: place.get(field.name, len(place))))
-
-    def weights(self) -> dict[str, float]:
-        return {row.feature: row.weight for row in self._settings("model_weights")}
-
-    def model(self) -> MatchModel:
-        return MatchModel(self.fields(), self.rules(), self.weights())
-
-    def _settings(self, name: str) -> list[Row]:
-        return sorted(self.table(name).collect())
+        fields.sort(key=lambda field: place.get(field.name, len(place)))
+        rules.sort(key=lambda rule: rule.rule_id)
+        return MatchModel(tuple(fields), tuple(rules), weights)

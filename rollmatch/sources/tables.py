@@ -5,6 +5,7 @@ is overwritten or deleted, so readers and restarted jobs always find the last co
 job at a time may write to a table.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from rollmatch.operators.constraints import require_unique
 
+logger = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_COMPLETE"
 MAX_PENDING_UPSERTS = 16
 
@@ -129,6 +132,7 @@ class StoredTable:
         if unique:
             require_unique(stored, unique)
         self._mark_complete(write)
+        logger.info("stored %s", self._folder(write))
         return stored
 
     def _mark_complete(self, write: Write) -> None:
