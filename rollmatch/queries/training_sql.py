@@ -25,3 +25,25 @@ LEFT JOIN (
         ON b.rec_no = right_id AND b.field = a.field AND b.kind = a.kind AND b.piece = a.piece
     GROUP BY ALL) USING (field, kind)
 """)
+
+_RULE_PIECES = """(
+    SELECT a.predicate_id AS first_id, b.predicate_id AS second_id, rec_no,
+           a.piece AS first_piece, b.piece AS second_piece
+    FROM (pieces NATURAL JOIN rule_predicates) a
+    JOIN (pieces NATURAL JOIN rule_predicates) b USING (rec_no)
+    WHERE if(first_id = second_id, a.piece = b.piece, first_id < second_id AND a.field <> b.field))"""
+
+# The exact figures that the sketch estimates and the rule search works from. A rule of one
+# predicate has the same id twice.
+RULE_COSTS = with_tables(f"""
+SELECT first_id, second_id, sum(n * (n - 1) // 2)::BIGINT AS comparisons
+FROM (SELECT * EXCLUDE (rec_no), count(*) AS n FROM {_RULE_PIECES} GROUP BY ALL) GROUP BY ALL
+""")
+
+RULE_COVERAGE = with_tables(f"""
+SELECT DISTINCT first_id, second_id, left_id, right_id FROM (
+    SELECT * EXCLUDE (rec_no) FROM training JOIN {_RULE_PIECES} ON rec_no = left_id
+    INTERSECT
+    SELECT * EXCLUDE (rec_no) FROM training JOIN {_RULE_PIECES} ON rec_no = right_id)
+WHERE answer = 'match'
+""")

@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -8,8 +10,10 @@ import pandas as pd
 
 from rollmatch.enrolment import CORE_FIELDS, compared_field
 from rollmatch.functions.literals import small_table
+from rollmatch.layout import Layout
 from rollmatch.model import MatchModel, Predicate, Rule
 from rollmatch.sources.dataset import SCHEMAS
+from rollmatch.sources.tables import StoredTable
 
 FIELDS = tuple(map(compared_field, CORE_FIELDS))
 RULES = (
@@ -27,6 +31,48 @@ WEIGHTS = {
     "miss_m_name": -1.0,
 }
 MODEL = MatchModel(FIELDS, RULES, WEIGHTS)
+SMALL_LAYOUT = Layout(
+    integers={"rec_no": "bigint", "year": "int"},
+    widths={"name": 8, "code": 4, "note": None},
+    nullified=("name",),
+    raw_only=("note",),
+    cleaned_to_text=("year",),
+)
+
+
+class Stopped(Exception):
+    """A job was stopped on purpose."""
+
+
+def stopping_at(table_name):
+    """Stop any job after it has written the files of this table, but before they count."""
+    mark_complete = StoredTable._mark_complete
+
+    def mark_or_stop(stored, write):
+        if stored.path.endswith(f"/{table_name}"):
+            raise Stopped
+        mark_complete(stored, write)
+
+    return patch.object(StoredTable, "_mark_complete", mark_or_stop)
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for a while."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def write_csv(path, lines):
+    """An export file: a byte-order mark, a header and CRLF, with no line end after the last."""
+    path.parent.mkdir(exist_ok=True)
+    ending = "\r\n" if lines[-1] == "" else ""
+    path.write_bytes(("\r\n".join(["HEADER", *lines]) + ending).encode("utf-8-sig"))
 
 
 def table(spark, rows, schema):
