@@ -109,6 +109,6 @@ def near_names(records: DataFrame, group: str, name: str, number: str, max_edits
     members = lookup(rows, holders.withColumnRenamed("rec_no", "profile_id"), identity)
     members = materialize(members.drop(*identity))
     ids = ["left_id", "right_id"]
-    return to_records(to_records(found, "left", members), "right", members).select(
+    return to_records(found, members, members).select(
         F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"), group, "edits"
     )

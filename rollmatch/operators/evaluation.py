@@ -1,13 +1,19 @@
 """How well a model, and each stage built on it, agrees with labelled pairs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once
-from rollmatch.functions.features import MILLION, match_millionths, may_exceed
-from rollmatch.model import MATCH_THRESHOLD, MatchModel, predicates_of
+from rollmatch.functions.features import (
+    MILLION,
+    match_millionths,
+    may_exceed,
+    read_view,
+    to_millionths,
+)
+from rollmatch.model import BIAS, MATCH_THRESHOLD, MatchModel, predicates_of
 from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.joins import attach_sides, for_every
 from rollmatch.operators.labels import PAIR, is_match
@@ -106,23 +112,42 @@ def stage_quality(pairs: DataFrame, resolution: Resolution) -> DataFrame:
     return _with_rates(for_every(counts, "stage", accepted).drop("tn"))
 
 
+def _at_extreme(model: MatchModel, unseen: MatchModel, bound: Callable) -> MatchModel:
+    """``model`` without the fields of ``unseen``, whose features count as the ``bound`` says."""
+    weights = dict(model.weights)
+    weights[BIAS] += sum(bound(weights.pop(name), 0) for name in unseen.feature_names)
+    fields = tuple(field for field in model.fields if field not in unseen.fields)
+    return MatchModel(fields, model.rules, weights)
+
+
 def link_changes(records: DataFrame, old: MatchModel, new: MatchModel) -> DataFrame:
-    """The candidate pairs that are a link under just one of two models with the same rules."""
-    table = ProfiledTable(records, MatchModel((*old.fields, *new.fields), old.rules))
+    """The candidate pairs that are a link under just one of two models with the same rules.
+
+    Features lie between 0 and 1, which bounds what the fields that only ``new`` compares can add.
+    Profiles are widened to their records, and those fields read, only where that may tip a pair.
+    """
+    new.require_weights()
+    added = MatchModel(tuple(field for field in new.fields if field not in old.fields))
+    worst, best = (_at_extreme(new, added, bound) for bound in (min, max))
     was_link, is_link = (F.col(name) > MATCH_THRESHOLD for name in ("old_p", "new_p"))
-    flipped = (
+    cutoff = to_millionths(MATCH_THRESHOLD)
+    may_fall, may_rise = match_millionths(worst) <= cutoff, match_millionths(best) > cutoff
+    table = ProfiledTable(records, old)
+    borderline = (
         weighted_pairs(table.profiles)
-        .where(may_exceed(old, MATCH_THRESHOLD) | may_exceed(new, MATCH_THRESHOLD))
+        .where(may_exceed(old, MATCH_THRESHOLD) | may_exceed(best, MATCH_THRESHOLD))
         .withColumn("old_p", computed_once(match_millionths(old) / MILLION))
-        .withColumn("new_p", computed_once(match_millionths(new) / MILLION))
-        .where(was_link != is_link)
-        .select(*PAIR, "left_copies", "right_copies", "old_p", "new_p")
-        .withColumn("are_copies", F.col("left_id") == F.col("right_id"))
+        .where(F.when(was_link, may_fall).otherwise(may_rise))
+    )
+    new_views = [read_view(view) for view in added.views if view not in old.views]
+    members = materialize(
+        table.members(added.field_names).select("rec_no", "profile_id", "copies", *new_views)
     )
-    members = materialize(table.members())
     return (
-        to_records(to_records(flipped, "left", members), "right", members)
-        .where(~F.col("are_copies") | (F.col("left_id") < F.col("right_id")))
+        to_records(borderline, members, members)
+        .where("left_profile_id != right_profile_id OR left_id < right_id")
+        .withColumn("new_p", computed_once(match_millionths(new) / MILLION))
+        .where(was_link != is_link)
         .select(
             F.least(*PAIR).alias("left_id"),
             F.greatest(*PAIR).alias("right_id"),

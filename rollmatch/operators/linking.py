@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import differs
 from rollmatch.model import MATCH_THRESHOLD, MatchModel
 from rollmatch.operators.joins import expand, lookup, side
 from rollmatch.operators.pairs import candidates_across, likely_pairs, score_pairs
-from rollmatch.operators.profiles import collapse, comparable, keyed_records, with_keys
+from rollmatch.operators.profiles import comparable, keyed_profiles, keyed_records
 from rollmatch.session import materialize
 
 
@@ -21,22 +21,24 @@ class ProfiledTable:
 
     def __init__(self, records: DataFrame, model: MatchModel, keep: Sequence[str] = ()) -> None:
         model.require_standalone_keys()
-        self._identity = [*model.view_columns, *keep]
-        self._views = comparable(records, model, keep)
-        self.profiles = materialize(with_keys(collapse(self._views), model.rules))
+        self._records, self._model, self._keep = records, model, keep
+        self.profiles = materialize(keyed_profiles(records, model, keep))
 
-    def members(self) -> DataFrame:
-        """Each record's ``rec_no``, with its ``profile_id`` and that profile's ``copies``."""
-        known = self.profiles.select(*self._identity, F.col("rec_no").alias("profile_id"), "copies")
-        return lookup(self._views, known, self._identity).select("rec_no", "profile_id", "copies")
+    def members(self, carried: Sequence[str] = ()) -> DataFrame:
+        """Each record's ``rec_no`` and ``carried`` columns, with ``profile_id`` and ``copies``."""
+        views = comparable(self._records, self._model, [*self._keep, *carried])
+        identity = [*self._model.view_columns, *self._keep]
+        known = self.profiles.select(*identity, F.col("rec_no").alias("profile_id"), "copies")
+        return lookup(views, known, identity).select("rec_no", "profile_id", "copies", *carried)
 
 
-def to_records(pairs: DataFrame, name: str, members: DataFrame) -> DataFrame:
-    """Repeat pairs of profiles for each record on the side ``name``, which becomes its id."""
-    profile, copies = f"{name}_id", f"{name}_copies"
-    records = members.select("rec_no", "profile_id", "copies").toDF("rec_no", profile, copies)
-    expanded = expand(pairs, profile, copies, records, "rec_no")
-    return expanded.withColumn(profile, F.col("rec_no")).drop("rec_no", copies)
+def to_records(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Widen pairs of profiles to every pair of their members, with the members' own columns."""
+    for name, members in (("left", left), ("right", right)):
+        profile = f"{name}_profile_id"
+        pairs = pairs.withColumnRenamed(f"{name}_id", profile)
+        pairs = expand(pairs, profile, f"{name}_copies", side(members, name), f"{name}_id")
+    return pairs
 
 
 def renumbered_matches(
@@ -51,7 +53,7 @@ def renumbered_matches(
     found = likely_pairs(renumbered, model, threshold).select(
         "left_id", "right_id", "left_copies", "right_copies", "p"
     )
-    return to_records(to_records(found, "left", left.members()), "right", right.members())
+    return to_records(found, left.members(), right.members()).select("left_id", "right_id", "p")
 
 
 def best_matches(
@@ -74,7 +76,7 @@ def best_matches(
     )
     counts = scored.groupBy("left_id").agg(F.sum("n_candidates").alias("n_candidates"))
 
-    def first_two(rows: DataFrame, group: str, *order) -> DataFrame:
+    def first_two(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= 2).drop("place")
 

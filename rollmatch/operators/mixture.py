@@ -6,6 +6,8 @@ pattern of agreement levels, and expectation maximisation separates the two clas
 """
 
 from collections.abc import Sequence
+from itertools import repeat
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,16 @@ def _level(field: Field) -> Column:
     return level.alias(field.name)
 
 
+def _falling_ratios(top: np.ndarray, bottom: np.ndarray) -> list[float]:
+    """``top / bottom``, with neighbouring levels pooled wherever the ratio would rise."""
+    pools: list[tuple[float, float, int]] = []
+    for pool in zip(top, bottom, repeat(1)):
+        while pools and pools[-1][0] * pool[1] < pool[0] * pools[-1][1]:
+            pool = tuple(map(add, pools.pop(), pool))
+        pools.append(pool)
+    return [above / below for above, below, n_levels in pools for _ in range(n_levels)]
+
+
 def _fit(patterns: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
     """The prior log-odds of a match, and the evidence that each level of each field adds.
 
@@ -46,8 +58,8 @@ def _fit(patterns: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
 
     matches = others = np.zeros(len(counts))
     for _ in range(ITERATIONS):
-        ratios = np.log(level_shares(matches, near) / level_shares(others, flat))
-        evidence = np.pad(np.maximum.accumulate(ratios[:, ::-1], axis=1)[:, ::-1], ((0, 0), (0, 1)))
+        ratios = map(_falling_ratios, level_shares(matches, near), level_shares(others, flat))
+        evidence = np.log([[*by_level, 1.0] for by_level in ratios])
         # Full agreement must come out as a likely match, whatever the mix of pairs.
         prior = max(np.log((matches.sum() + 1) / (others.sum() + 1)), 1 - evidence[:, 0].sum())
         odds = prior + evidence[np.arange(len(evidence)), patterns].sum(axis=1)

@@ -20,16 +20,15 @@ class ExportIngest(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = LAYOUT) -> None:
-        super().__init__(spark, folder)
+        super().__init__(folder, StoredTable(spark, f"{folder}/lines"))
         self.layout = layout
-        self.lines = StoredTable(spark, f"{folder}/lines")
         self.clean = KeyedTable(spark, f"{folder}/clean", ["rec_no"])
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_name", "line_no"])
 
     def store(self, rows: DataFrame, batch: str) -> None:
         layout = self.layout
-        arrived = self.lines.append(export_lines.parse_lines(number_lines(rows), layout), batch)
-        related = self.lines.read().join(arrived.select("rec_no").distinct(), "rec_no", "left_semi")
+        arrived = self.landing.append(export_lines.parse_lines(number_lines(rows), layout), batch)
+        related = self.landing.read().join(arrived.select("rec_no").distinct(), "rec_no", "left_semi")
         by_key = materialize(export_lines.lines_by_key(related))
         refused = export_lines.malformed_lines(arrived, layout).union(
             export_lines.conflicting_lines(related, by_key)

@@ -20,9 +20,8 @@ class LabelMonitor(StreamJob):
     mode = "update"
 
     def __init__(self, register: DataFrame, model: MatchModel, folder: str) -> None:
-        super().__init__(register.sparkSession, folder)
+        super().__init__(folder, StoredTable(register.sparkSession, f"{folder}/answer_updates"))
         self.register, self.model = register, model
-        self.updates = StoredTable(self.spark, f"{folder}/answer_updates")
         self.verdicts = KeyedTable(self.spark, f"{folder}/verdicts", PAIR)
         self.weeks = StoredTable(self.spark, f"{folder}/weekly_agreement")
 
@@ -31,7 +30,7 @@ class LabelMonitor(StreamJob):
         return standing_answers(feed).select(*PAIR, "answer", monday.alias("week_start"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        judged = judge_pairs(self.updates.append(rows, batch), self.register, self.model)
+        judged = judge_pairs(self.landing.append(rows, batch), self.register, self.model)
         self.verdicts.upsert(judged.select(*PAIR, "answer", "week_start", "is_link"), batch=batch)
         decided = self.verdicts.read().where(F.col("answer").isin(MATCH, DISTINCT))
         self.weeks.replace(decided.groupBy("week_start").agg(*confusion(F.col("is_link"))))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.enrolment import NUMBER
@@ -52,10 +52,9 @@ class ArrivalWarnings(StreamJob):
         number: str = NUMBER,
         threshold: float = REPORT_THRESHOLD,
     ) -> None:
-        super().__init__(register.sparkSession, folder)
+        super().__init__(folder, StoredTable(register.sparkSession, f"{folder}/arrivals"))
         self.model, self.number, self.threshold = model, number, threshold
         self.register = ProfiledTable(_needed(register, model, number), model, [number])
-        self.arrivals = StoredTable(self.spark, f"{folder}/arrivals")
         self.warnings = StoredTable(self.spark, f"{folder}/warnings")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ class ArrivalWarnings(StreamJob):
         return once_per_change(entries)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        arrived = self.arrivals.append(rows, batch)
+        arrived = self.landing.append(rows, batch)
         incoming = ProfiledTable(_by_change(arrived), self.model, [self.number])
         found = renumbered_matches(incoming, self.register, self.model, self.number, self.threshold)
         warnings = (
@@ -87,17 +86,16 @@ class DoubleEntries(StreamJob):
 
     def __init__(
         self,
-        spark,
+        spark: SparkSession,
         model: MatchModel,
         folder: str,
         number: str = NUMBER,
         span: timedelta = DOUBLE_ENTRY_SPAN,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(folder, StoredTable(spark, f"{folder}/inserts"))
         model.require_standalone_keys()
         self.model, self.number = model, number
         self.span = span // timedelta(microseconds=1)
-        self.inserts = StoredTable(spark, f"{folder}/inserts")
         self.pairs = StoredTable(spark, f"{folder}/double_entries")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -107,9 +105,9 @@ class DoubleEntries(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         entries = _by_change(rows).withColumns({"micros": _micros(), "batch": F.lit(batch)})
         keep = ["record_id", self.number, "micros", "batch"]
-        arrived = self.inserts.append(keyed_records(entries, self.model, keep), batch)
+        arrived = self.landing.append(keyed_records(entries, self.model, keep), batch)
         first, last = arrived.agg(F.min("micros"), F.max("micros")).fillna(0).first()
-        nearby = self.inserts.read().where(F.col("micros").between(first - self.span, last + self.span))
+        nearby = self.landing.read().where(F.col("micros").between(first - self.span, last + self.span))
 
         slot = F.call_function("div", F.col("micros"), F.lit(self.span))
         adjacent = F.explode(F.array(slot - 1, slot, slot + 1))
@@ -150,10 +148,9 @@ class LiveReport(StreamJob):
     def __init__(
         self, register: DataFrame, model: MatchModel, folder: str, number: str = NUMBER
     ) -> None:
-        super().__init__(register.sparkSession, folder)
+        super().__init__(folder, StoredTable(register.sparkSession, f"{folder}/changes"))
         model.require_standalone_keys()
         self.model, self.number = model, number
-        self.changes = StoredTable(self.spark, f"{folder}/changes")
         self.register = StoredRegister(self.spark, f"{folder}/register")
         self.affected = StoredTable(self.spark, f"{folder}/affected")
         self.components = KeyedTable(self.spark, f"{folder}/components", ["rec_no"])
@@ -168,7 +165,7 @@ class LiveReport(StreamJob):
         return _needed(feed, self.model, self.number, "op", *VERSION)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        changes = self.changes.append(rows, batch)
+        changes = self.landing.append(rows, batch)
         self.register.merge(changes, batch)
         records = self.register.records()
         # Stored first, because a replay could not derive it from half-updated components.

@@ -26,9 +26,8 @@ class RegisterUpsert(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, fields: Sequence[str] = (NUMBER, *CORE_FIELDS)
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(folder, KeyedTable(spark, f"{folder}/edited_records", ["rec_no"]))
         self.fields = fields
-        self.table = KeyedTable(spark, f"{folder}/edited_records", ["rec_no"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         changes = once_per_change(feed.select("rec_no", "op", *VERSION, *self.fields))
@@ -42,10 +41,10 @@ class RegisterUpsert(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.table.upsert(rows, batch=batch)
+        self.landing.upsert(rows, batch=batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.landing.read()
 
 
 class DailyIntake(StreamJob):
@@ -54,8 +53,8 @@ class DailyIntake(StreamJob):
     mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/daily_intake", ["change_date", "inep"])
+        days = KeyedTable(spark, f"{folder}/daily_intake", ["change_date", "inep"])
+        super().__init__(folder, days)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         gaps = (read_view(compared_field(name).view).isNull() for name in CORE_FIELDS)
@@ -69,7 +68,7 @@ class DailyIntake(StreamJob):
         )
         return (
             once_per_change(entries)
-            .groupBy(*self.table.keys)
+            .groupBy(*self.landing.keys)
             .agg(
                 F.count_if(F.col("op") == "insert").alias("n_inserts"),
                 F.count_if(F.col("op") == "update").alias("n_updates"),
@@ -79,7 +78,7 @@ class DailyIntake(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.table.upsert(rows, batch=batch)
+        self.landing.upsert(rows, batch=batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.landing.read()

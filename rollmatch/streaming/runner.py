@@ -6,10 +6,13 @@ batch that is replayed after a stop adds nothing twice.
 """
 
 import re
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollmatch.sources.tables import StoredTable
+
 
 def parquet_feed(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -27,26 +30,27 @@ def once_per_change(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-class StreamJob:
-    """A streaming job with its tables in ``folder``. Subclasses give its three steps."""
+class StreamJob(ABC):
+    """A streaming job with its tables in ``folder``; each batch goes to ``landing`` first."""
 
     mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+    def __init__(self, folder: str, landing: StoredTable) -> None:
+        self.spark = landing.spark
         self.folder = folder
+        self.landing = landing
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming transformation, including any state that Spark keeps."""
         return feed
 
+    @abstractmethod
     def store(self, rows: DataFrame, batch: str) -> None:
         """Bring the tables up to date with one batch of prepared rows."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
-        raise NotImplementedError
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job.
@@ -58,7 +62,7 @@ class StreamJob:
         return (
             self.prepare(feed)
             .writeStream.outputMode(self.mode)
-            .foreachBatch(lambda rows, number: self.store(rows, f"batch{number}"))
+            .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -72,3 +76,10 @@ class StreamJob:
         except FileNotFoundError:
             self.store(self.prepare(self.spark.createDataFrame([], feed.schema)), "empty")
             return self.result()
+
+    def _handle(self, rows: DataFrame, number: int) -> None:
+        batch = f"batch{number}"
+        if self.landing.holds(batch):
+            # A replay is not stored again, but Spark commits state only for rows that are read.
+            rows.write.format("noop").mode("append").save()
+        self.store(rows, batch)

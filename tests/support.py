@@ -44,14 +44,16 @@ class Stopped(Exception):
     """A job was stopped on purpose."""
 
 
-def stopping_at(table_name):
-    """Stop any job after it has written the files of this table, but before they count."""
+def stopping_at(table_name, completed=False):
+    """Stop any job once it has written this table's files, before or just after they count."""
     mark_complete = StoredTable._mark_complete
 
     def mark_or_stop(stored, write):
-        if stored.path.endswith(f"/{table_name}"):
+        stops = stored.path.endswith(f"/{table_name}")
+        if completed or not stops:
+            mark_complete(stored, write)
+        if stops:
             raise Stopped
-        mark_complete(stored, write)
 
     return patch.object(StoredTable, "_mark_complete", mark_or_stop)
 

@@ -41,7 +41,7 @@ def test_pairs_across(spark, route):
 
 def test_one_huge_block_is_shared_among_the_tasks(spark):
     block = spark.range(5000).select(F.col("id").alias("rec_no"), F.lit("hot").alias("key"))
-    pairs = joins.pairs_within(block, ["key"])
+    pairs = joins.pairs_within(block.checkpoint(), ["key"])
     loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 12_497_500
     assert max(loads) < sum(loads) / 3

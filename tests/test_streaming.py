@@ -46,8 +46,9 @@ def test_resumes_to_the_right_result(spark, odd_dir, odd_sql, tmp_path, job, sou
     build(job, data, folder).catch_up(feed)
     pq.write_table(rows.take(order[40:80]), inbox / "second.parquet")
     pq.write_table(rows.take(order[70:] + order[:10]), inbox / "third.parquet")
-    with stopping_at(last_table), pytest.raises(StreamingQueryException):
-        build(job, data, folder).catch_up(feed)
+    for completed in (False, True):
+        with stopping_at(last_table, completed), pytest.raises(StreamingQueryException, match="Stopped"):
+            build(job, data, folder).catch_up(feed)
     assert_same_as_sql(build(job, data, folder).catch_up(feed), odd_sql, statement)
 
 
