@@ -31,15 +31,21 @@ def lowered(text: Column) -> Column:
     return F.lower(blank_to_null(text))
 
 
+def _without_accents(lower: Column, original: Column) -> Column:
+    """Translating is slow, and text with one byte per character has no accent to lose."""
+    is_ascii = F.octet_length(original) == F.length(original)
+    return F.when(is_ascii, lower).otherwise(F.translate(lower, ACCENTED, PLAIN))
+
+
 def fold_lowered(text: Column) -> Column:
     """Drop accents and trailing spaces from text that is already lower-cased."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.rtrim(F.when(is_ascii, text).otherwise(F.translate(text, ACCENTED, PLAIN)))
+    return F.rtrim(_without_accents(text, text))
 
 
 def fold(text: Column) -> Column:
     """Text without regard to case, accents or trailing spaces; null if blank."""
-    return fold_lowered(lowered(text))
+    trimmed = F.rtrim(text)
+    return F.when(trimmed != "", _without_accents(F.lower(trimmed), text))
 
 
 def words(text: Column) -> Column:

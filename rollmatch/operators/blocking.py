@@ -28,10 +28,13 @@ def block_keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return exploded.where(F.col("block_key").isNotNull())
 
 
-def block_sizes(blocking_map: DataFrame) -> DataFrame:
-    """One row per ``block_key``, with its ``block_size`` and a digest of its members."""
+def block_sizes(blocking_map: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row per ``block_key``, with its ``block_size`` and a digest of its members.
+
+    If the map's rows stand for several records each, ``weight`` names the column that says so.
+    """
     return blocking_map.groupBy("block_key").agg(
-        F.count("*").alias("block_size"),
+        (F.sum(weight) if weight else F.count("*")).alias("block_size"),
         F.min("rec_no").alias("first_id"),
         F.max("rec_no").alias("last_id"),
         F.bit_xor(F.xxhash64("rec_no")).alias("digest_a"),

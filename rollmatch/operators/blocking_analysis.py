@@ -52,7 +52,8 @@ def blocking_funnel(records: DataFrame, answers: DataFrame, rules: Sequence[Rule
     model = MatchModel(rules=tuple(rules))
     profiles = materialize(keyed_profiles(records, model))
     size, n_keys = F.col("block_size"), F.col("n_keys")
-    blocks = collapse_blocks(block_sizes(block_keys(records, rules))).agg(
+    keys = profiles.select("rec_no", "copies", F.explode("keys").alias("block_key"))
+    blocks = collapse_blocks(block_sizes(keys, "copies")).agg(
         total(n_keys).alias("n_blocks"),
         total(n_keys, size > 1).alias("n_plural"),
         F.count_if(size > 1).alias("n_kept"),

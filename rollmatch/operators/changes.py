@@ -20,8 +20,7 @@ def latest_changes(changes: DataFrame, *extras: Column) -> DataFrame:
 
 def newer_changes(latest: DataFrame, applied: DataFrame) -> DataFrame:
     """Those ``latest`` changes that are newer than the ``VERSION`` applied to their record."""
-    known = applied.where(F.col("change_id").isNotNull())
-    versions = known.select("rec_no", F.struct(*VERSION).alias("_applied"))
+    versions = applied.select("rec_no", F.struct(*VERSION).alias("_applied"))
     is_newer = F.coalesce(F.struct(*VERSION) > F.col("_applied"), F.lit(True))
     return latest.join(versions, "rec_no", "left").where(is_newer).drop("_applied")
 

@@ -24,6 +24,14 @@ from rollmatch.operators.profiles import collapse, comparable, with_keys
 from rollmatch.session import materialize, measure
 
 
+def graph_nodes(records: DataFrame, model: MatchModel) -> DataFrame:
+    """The profiles of ``records`` where copies may be merged first, and otherwise the records."""
+    views = comparable(records, model)
+    if model.favours_copies:
+        return collapse(views)
+    return views.withColumn("copies", F.lit(1).cast("bigint"))
+
+
 def copy_millionths(model: MatchModel) -> Column:
     """What two copies of a keyed row score; without a block key they are never compared."""
     return F.when(F.size("keys") > 0, match_millionths(model, ("", ""))).otherwise(0)
@@ -123,11 +131,7 @@ class Resolution:
 
     @cached_property
     def _profiles(self) -> DataFrame:
-        views = comparable(self.records, self.model)
-        if self.model.favours_copies:
-            profiles = collapse(views)
-        else:
-            profiles = views.withColumn("copies", F.lit(1).cast("bigint"))
+        profiles = graph_nodes(self.records, self.model)
         if self._covered_blocks is None:
             keyed = with_keys(profiles, self.model.rules)
         else:

@@ -59,13 +59,13 @@ def _signatures(
 
 def near_texts(texts: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
     """Each two rows that agree on ``within`` and whose ``text`` is at most ``max_edits`` apart."""
-    probing = _placements(max_edits)
     unmoved = [(first, 0, second, 0, 0) for first, second in combinations(range(max_edits + 2), 2)]
-    probes, index = (_signatures(texts, within, p, max_edits + 2) for p in (probing, unmoved))
+    moved = [placement for placement in _placements(max_edits) if placement not in unmoved]
+    index, probes = (_signatures(texts, within, p, max_edits + 2) for p in (unmoved, moved))
     ids = ["left_id", "right_id"]
     candidates = (
-        pairs_across(probes, index, ["signature"])
-        .where(F.col("left_id") != F.col("right_id"))
+        pairs_within(index, ["signature"])
+        .union(pairs_across(index, probes, ["signature"]).where("left_id != right_id"))
         .select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
         .distinct()
     )

@@ -15,7 +15,7 @@ from rollmatch.functions.features import (
 )
 from rollmatch.model import BIAS, MATCH_THRESHOLD, MatchModel, predicates_of
 from rollmatch.operators.clustering import Resolution
-from rollmatch.operators.joins import attach_sides, for_every
+from rollmatch.operators.joins import attach_sides, for_every, only_ids
 from rollmatch.operators.labels import PAIR, is_match
 from rollmatch.operators.linking import ProfiledTable, to_records
 from rollmatch.operators.pairs import score_pairs, weighted_pairs
@@ -28,9 +28,8 @@ def with_candidacy(
 ) -> DataFrame:
     """Pairs of known ids with both records' views, and whether they share a block."""
     if not any(predicate.needs_index for predicate in predicates_of(model.rules)):
-        paired = pairs.select(F.explode(F.array(*PAIR)).alias("rec_no"))
-        records = records.join(paired, "rec_no", "left_semi")
-    both = attach_sides(pairs, keyed_records(records, model, keep))
+        records = only_ids(records, pairs, *PAIR)
+    both = attach_sides(pairs, materialize(keyed_records(records, model, keep)))
     shared = F.arrays_overlap("left_keys", "right_keys")
     return both.withColumn("is_candidate", shared).drop("left_keys", "right_keys")
 
@@ -133,16 +132,15 @@ def link_changes(records: DataFrame, old: MatchModel, new: MatchModel) -> DataFr
     cutoff = to_millionths(MATCH_THRESHOLD)
     may_fall, may_rise = match_millionths(worst) <= cutoff, match_millionths(best) > cutoff
     table = ProfiledTable(records, old)
-    borderline = (
+    borderline = materialize(
         weighted_pairs(table.profiles)
         .where(may_exceed(old, MATCH_THRESHOLD) | may_exceed(best, MATCH_THRESHOLD))
         .withColumn("old_p", computed_once(match_millionths(old) / MILLION))
         .where(F.when(was_link, may_fall).otherwise(may_rise))
     )
     new_views = [read_view(view) for view in added.views if view not in old.views]
-    members = materialize(
-        table.members(added.field_names).select("rec_no", "profile_id", "copies", *new_views)
-    )
+    members = table.members(borderline, *PAIR, carried=added.field_names)
+    members = materialize(members.select("rec_no", "profile_id", "copies", *new_views))
     return (
         to_records(borderline, members, members)
         .where("left_profile_id != right_profile_id OR left_id < right_id")

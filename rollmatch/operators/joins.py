@@ -36,6 +36,17 @@ def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(numbers) if fits else numbers
 
 
+def only_ids(records: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """The ``records`` whose id occurs in one of the ``columns`` of ``rows``, by default ``rec_no``.
+
+    Labels and changes are few beside a register. Counting them first lets the scan drop all other
+    records before anything is computed from them or shuffled.
+    """
+    listed = rows.select(F.explode(F.array(*columns or ["rec_no"])).alias("rec_no"))
+    ids, (n_ids,) = measure(listed.distinct(), F.count("*"))
+    return records.join(broadcast_if_few(ids, n_ids), "rec_no", "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``table``, which has one row per key; a null key finds a null key.
 
@@ -112,16 +123,19 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], largest: int | None = Non
 
 
 def pairs_across(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row of ``left`` with each row of ``right`` that has equal, non-null ``keys``."""
+    """Each row of ``left`` with each row of ``right`` that has equal, non-null ``keys``.
+
+    Both are read twice. ``left`` should be the smaller: if its groups are few enough to broadcast,
+    the other groups of ``right`` are not even counted.
+    """
     left, right = (rows.withColumn("_group", F.xxhash64(*keys)) for rows in (left, right))
-    grids = (
-        left.selectExpr("_group", "1 AS on_left", "0 AS on_right")
-        .union(right.selectExpr("_group", "0", "1"))
-        .groupBy("_group")
-        .agg(_slices(F.sum("on_left")).alias("_row"), _slices(F.sum("on_right")).alias("_column"))
-        .where("_row > 0 AND _column > 0")
-    )
-    return _join_groups(left, right, keys, grids)
+    slices = _slices(F.count("*"))
+    heights, (n_groups,) = measure(left.groupBy("_group").agg(slices.alias("_row")), F.count("*"))
+    counted = right
+    if n_groups <= BROADCAST_CELLS:
+        counted = right.join(F.broadcast(heights.select("_group")), "_group", "left_semi")
+    widths = counted.groupBy("_group").agg(slices.alias("_column"))
+    return _join_groups(left, right, keys, heights.join(widths, "_group"))
 
 
 def expand(rows: DataFrame, group: str, size: str, members: DataFrame, seed: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.operators.components import connected_components
-from rollmatch.operators.joins import attach_sides
+from rollmatch.operators.joins import attach_sides, only_ids
 from rollmatch.session import materialize, measure
 
 MATCH, DISTINCT, UNSURE = "match", "distinct", "unsure"
@@ -59,7 +59,7 @@ def decided_pairs(labels: DataFrame) -> DataFrame:
 
 def training_pairs(labels: DataFrame, records: DataFrame) -> DataFrame:
     """Decided pairs of two known records, with the columns of both."""
-    return attach_sides(decided_pairs(labels), records)
+    return attach_sides(decided_pairs(labels), only_ids(records, labels, *PAIR))
 
 
 def require_enough(matches: int, distincts: int) -> None:
@@ -74,7 +74,7 @@ def require_enough(matches: int, distincts: int) -> None:
 def label_readiness(labels: DataFrame, records: DataFrame) -> DataFrame:
     """Per ``round_no``: the standing answers so far by kind, and whether they suffice to train."""
     given = (
-        attach_sides(in_id_order(labels), records.select("rec_no"))
+        attach_sides(in_id_order(labels), only_ids(records.select("rec_no"), labels, *PAIR))
         .groupBy(*PAIR, "round_no")
         .agg(F.max_by("answer", "label_id").alias("answer"))
         .withColumn("before", F.lag("answer").over(Window.partitionBy(*PAIR).orderBy("round_no")))

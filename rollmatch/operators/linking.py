@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollmatch.functions.arithmetic import differs
+from rollmatch.functions.arithmetic import computed_once, differs
+from rollmatch.functions.features import MILLION, match_millionths, may_exceed
 from rollmatch.model import MATCH_THRESHOLD, MatchModel
-from rollmatch.operators.joins import expand, lookup, side
-from rollmatch.operators.pairs import candidates_across, likely_pairs, score_pairs
+from rollmatch.operators.joins import expand, lookup, only_ids, side
+from rollmatch.operators.pairs import candidates_across, likely_pairs
 from rollmatch.operators.profiles import comparable, keyed_profiles, keyed_records
 from rollmatch.session import materialize
 
+PROFILE_PAIR = ["left_id", "right_id", "left_copies", "right_copies"]
+
 
 class ProfiledTable:
     """A table prepared for matching: its keyed profiles, and the way back to its records.
@@ -24,11 +27,15 @@ class ProfiledTable:
         self._records, self._model, self._keep = records, model, keep
         self.profiles = materialize(keyed_profiles(records, model, keep))
 
-    def members(self, carried: Sequence[str] = ()) -> DataFrame:
-        """Each record's ``rec_no`` and ``carried`` columns, with ``profile_id`` and ``copies``."""
+    def members(self, rows: DataFrame, *columns: str, carried: Sequence[str] = ()) -> DataFrame:
+        """The records of the profiles that these ``columns`` of ``rows`` name.
+
+        Returns ``rec_no``, ``profile_id``, the profile's ``copies`` and the ``carried`` columns.
+        """
         views = comparable(self._records, self._model, [*self._keep, *carried])
         identity = [*self._model.view_columns, *self._keep]
-        known = self.profiles.select(*identity, F.col("rec_no").alias("profile_id"), "copies")
+        named = only_ids(self.profiles, rows, *columns)
+        known = named.select(*identity, F.col("rec_no").alias("profile_id"), "copies")
         return lookup(views, known, identity).select("rec_no", "profile_id", "copies", *carried)
 
 
@@ -50,10 +57,39 @@ def renumbered_matches(
     """
     pairs = candidates_across(left.profiles, right.profiles)
     renumbered = pairs.where(differs(f"left_{number}", f"right_{number}"))
-    found = likely_pairs(renumbered, model, threshold).select(
-        "left_id", "right_id", "left_copies", "right_copies", "p"
+    found = materialize(likely_pairs(renumbered, model, threshold).select(*PROFILE_PAIR, "p"))
+    members = left.members(found, "left_id"), right.members(found, "right_id")
+    return to_records(found, *members).select("left_id", "right_id", "p")
+
+
+def _first_two(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
+    """Spark applies such a limit in every task before the shuffle, so a large group stays cheap."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where("place <= 2").drop("place")
+
+
+def _options(
+    left: ProfiledTable, right: ProfiledTable, model: MatchModel, threshold: float
+) -> DataFrame:
+    """The left profiles with their ``n_candidates`` and ``best``: their two best records."""
+    p_if_hopeful = F.when(may_exceed(model, threshold), match_millionths(model) / MILLION)
+    link = F.when(F.col("p") > threshold, F.struct("right_id", "p"))
+    tallied = materialize(
+        candidates_across(left.profiles, right.profiles)
+        .withColumn("p", computed_once(p_if_hopeful))
+        .groupBy(F.col("left_id").alias("rec_no"), link.alias("link"))
+        .agg(F.sum("right_copies").alias("n_candidates"))
     )
-    return to_records(found, left.members(), right.members()).select("left_id", "right_id", "p")
+    links = tallied.where("link IS NOT NULL").select("rec_no", "link.*")
+    leading = _first_two(right.members(links, "right_id"), "profile_id", "rec_no")
+    matches = links.join(leading.selectExpr("profile_id right_id", "rec_no match_id"), "right_id")
+    best = (
+        _first_two(matches, "rec_no", F.desc("p"), "match_id")
+        .groupBy("rec_no")
+        .agg(F.sort_array(F.collect_list(F.struct(-F.col("p"), "match_id", "p"))).alias("best"))
+    )
+    counts = tallied.groupBy("rec_no").agg(F.sum("n_candidates").alias("n_candidates"))
+    return left.profiles.join(counts, "rec_no", "left").join(best, "rec_no", "left").drop("rec_no")
 
 
 def best_matches(
@@ -63,40 +99,19 @@ def best_matches(
     number: str,
     threshold: float = MATCH_THRESHOLD,
 ) -> DataFrame:
-    """Each incoming record's ``n_candidates`` in the register, and its best one above ``threshold``.
+    """Each incoming record's ``n_candidates`` in the register, and the best above ``threshold``.
 
     A register record with the same ``rec_no`` is an earlier state of the record and no candidate.
     Profiles cannot know that, so each keeps its two best records, and the exception is made last.
     """
-    left, right = ProfiledTable(incoming, model), ProfiledTable(register, model)
-    scored = materialize(
-        score_pairs(candidates_across(left.profiles, right.profiles), model)
-        .groupBy("left_id", F.when(F.col("p") > threshold, F.struct("right_id", "p")).alias("link"))
-        .agg(F.sum("right_copies").alias("n_candidates"))
-    )
-    counts = scored.groupBy("left_id").agg(F.sum("n_candidates").alias("n_candidates"))
-
-    def first_two(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") <= 2).drop("place")
-
-    leading = first_two(right.members(), "profile_id", "rec_no").toDF("match_id", "right_id", "_")
-    options = scored.select("left_id", "link.*").join(leading, "right_id")
-    best_two = (
-        first_two(options, "left_id", F.desc("p"), "match_id")
-        .groupBy("left_id")
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("p"), "match_id", "p"))).alias("best"))
-    )
-
-    earlier = register.join(incoming.select("rec_no"), "rec_no", "left_semi")
-    earlier_keys = keyed_records(earlier, model).select("rec_no", F.col("keys").alias("old_keys"))
-    profiles = left.profiles.select(*model.view_columns, "keys", F.col("rec_no").alias("left_id"))
-    profiles = profiles.join(counts, "left_id", "left").join(best_two, "left_id", "left")
+    tables = ProfiledTable(incoming, model), ProfiledTable(register, model)
+    options = _options(*tables, model, threshold)
+    earlier = keyed_records(only_ids(register, incoming), model)
     counted_itself = F.coalesce(F.arrays_overlap("keys", "old_keys"), F.lit(False)).cast("int")
     chosen = F.get(F.filter("best", lambda option: option.match_id != F.col("rec_no")), 0)
-    matched = (
-        lookup(comparable(incoming, model, [number]), profiles, model.view_columns)
-        .join(earlier_keys, "rec_no", "left")
+    matched = materialize(
+        lookup(comparable(incoming, model, [number]), options, model.view_columns)
+        .join(earlier.selectExpr("rec_no", "keys AS old_keys"), "rec_no", "left")
         .select(
             "rec_no",
             number,
@@ -105,7 +120,7 @@ def best_matches(
             chosen.p.alias("p"),
         )
     )
-    numbers = side(register.select("rec_no", number), "match")
+    numbers = side(only_ids(register.select("rec_no", number), matched, "match_id"), "match")
     new_number = F.when(F.col("match_id").isNotNull(), differs(number, f"match_{number}"))
     return matched.join(numbers, "match_id", "left").select(
         "rec_no", "n_candidates", "match_id", "p", new_number.alias("new_number")

@@ -12,10 +12,10 @@ from rollmatch.functions.arithmetic import differs
 from rollmatch.functions.features import to_millionths
 from rollmatch.model import MATCH_THRESHOLD, MatchModel, Rule
 from rollmatch.operators.blocking import block_keys
-from rollmatch.operators.changes import VERSION, is_delete, latest_changes, newer_changes
+from rollmatch.operators.changes import is_delete, latest_changes, newer_changes
 from rollmatch.operators.clustering import copy_millionths
 from rollmatch.operators.components import both_directions, connected_components
-from rollmatch.operators.joins import attach_sides, lookup
+from rollmatch.operators.joins import attach_sides, lookup, only_ids
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.pairs import candidate_pairs, candidates_across, likely_pairs
 from rollmatch.operators.profiles import comparable, with_keys
@@ -45,7 +45,8 @@ class StoredRegister:
         """Apply ``changes``, in one step; they may repeat and may come in any order."""
         stored = self.table.read()
         latest = latest_changes(changes.select(stored.columns))
-        self.table.upsert(newer_changes(latest, stored.select("rec_no", *VERSION)), batch=batch)
+        applied = stored.where(F.col("change_id").isNotNull())
+        self.table.upsert(newer_changes(latest, applied), batch=batch)
 
     def records(self) -> DataFrame:
         """The records that are not deleted, each with its ``last_change_id`` if it has one."""
@@ -56,7 +57,7 @@ class StoredRegister:
 def update_blocking_map(table: KeyedTable, latest: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rekey the records with a ``latest`` change; return each key's ``effect``, added or removed."""
     MatchModel(rules=tuple(rules)).require_standalone_keys()
-    before = table.read().join(latest, "rec_no", "left_semi").withColumn("sign", F.lit(-1))
+    before = only_ids(table.read(), latest).withColumn("sign", F.lit(-1))
     after = block_keys(latest.where(~is_delete()), rules).withColumn("sign", F.lit(1))
     balance = before.unionByName(after).groupBy(*table.keys).agg(F.sum("sign").alias("sign"))
     edits = materialize(balance.where(F.col("sign") != 0))

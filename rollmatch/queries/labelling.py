@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollmatch.enrolment import CORE_FIELDS, LAYOUT
 from rollmatch.operators import labels, sampling
 from rollmatch.operators.cleaning import match_records
-from rollmatch.operators.joins import attach_sides
+from rollmatch.operators.joins import attach_sides, only_ids
 from rollmatch.operators.labels import PAIR
 from rollmatch.plans import labelling
 from rollmatch.session import materialize, scratch_folder
@@ -58,7 +58,7 @@ def uncertain_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     register = data.register()
     queue = sampling.uncertain_pairs(register, data.labels(), data.model(), labelling.QUESTIONS)
-    named = attach_sides(queue, register.select("rec_no", "nome"))
+    named = attach_sides(queue, only_ids(register.select("rec_no", "nome"), queue, *PAIR))
     return named.select("place", *PAIR, "p", "left_nome", "right_nome")
 
 

@@ -6,6 +6,7 @@ from rollmatch.enrolment import LAYOUT
 from rollmatch.layout import Layout
 from rollmatch.operators import export_lines
 from rollmatch.operators.cleaning import clean_values
+from rollmatch.operators.joins import only_ids
 from rollmatch.session import materialize
 from rollmatch.sources.export_files import number_lines
 from rollmatch.sources.tables import KeyedTable, StoredTable
@@ -28,7 +29,7 @@ class ExportIngest(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         layout = self.layout
         arrived = self.landing.append(export_lines.parse_lines(number_lines(rows), layout), batch)
-        related = self.landing.read().join(arrived.select("rec_no").distinct(), "rec_no", "left_semi")
+        related = only_ids(self.landing.read(), arrived)
         by_key = materialize(export_lines.lines_by_key(related))
         refused = export_lines.malformed_lines(arrived, layout).union(
             export_lines.conflicting_lines(related, by_key)

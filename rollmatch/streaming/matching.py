@@ -9,8 +9,8 @@ from rollmatch.enrolment import NUMBER
 from rollmatch.functions.arithmetic import differs
 from rollmatch.model import MATCH_THRESHOLD, REPORT_THRESHOLD, MatchModel
 from rollmatch.operators.changes import VERSION, is_delete
-from rollmatch.operators.clustering import Resolution
-from rollmatch.operators.joins import lookup, pairs_across
+from rollmatch.operators.clustering import Resolution, graph_nodes
+from rollmatch.operators.joins import lookup, only_ids, pairs_across
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.linking import ProfiledTable, renumbered_matches
 from rollmatch.operators.pairs import (
@@ -19,7 +19,7 @@ from rollmatch.operators.pairs import (
     likely_pairs,
     memberships,
 )
-from rollmatch.operators.profiles import keyed_records
+from rollmatch.operators.profiles import keyed_records, with_keys
 from rollmatch.operators.report import duplicate_report
 from rollmatch.plans.maintenance import StoredRegister
 from rollmatch.session import materialize
@@ -184,12 +184,14 @@ class LiveReport(StreamJob):
     def _affected_by(self, changes: DataFrame, records: DataFrame) -> DataFrame:
         """The changed records, and all others in a component that these left or now reach."""
         changed = changes.select("rec_no").distinct()
-        moved = ProfiledTable(records.join(changed, "rec_no", "left_semi"), self.model)
-        settled = ProfiledTable(records.join(changed, "rec_no", "left_anti"), self.model)
-        pairs = candidates_across(moved.profiles, settled.profiles)
-        reached = likely_pairs(pairs, self.model, MATCH_THRESHOLD).select("right_id").distinct()
-        partners = lookup(settled.members(), reached.toDF("profile_id"), ["profile_id"])
+        moved, settled = (
+            materialize(with_keys(graph_nodes(rows, self.model), self.model.rules))
+            for rows in (only_ids(records, changed), records.join(changed, "rec_no", "left_anti"))
+        )
+        pairs = candidates_across(moved, settled)
+        # A profile that links to anything links to its copies, so one record finds its component.
+        reached = likely_pairs(pairs, self.model, MATCH_THRESHOLD).select("right_id")
         components = self.components.read()
-        touched = components.join(changed.union(partners.select("rec_no")), "rec_no", "left_semi")
+        touched = only_ids(components, changed.union(reached))
         members = lookup(components, touched.select("component_id").distinct(), ["component_id"])
         return members.select("rec_no").union(changed).distinct()

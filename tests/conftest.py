@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
         }
