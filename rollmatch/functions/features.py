@@ -22,10 +22,10 @@ SIDES = ("left_", "right_")
 
 
 @lru_cache
-def read_view(view: View) -> Column:
-    """A raw field as the model sees it."""
+def read_view(view: View, prefix: str = "") -> Column:
+    """A raw field as the model sees it; ``prefix`` picks one side of a pair."""
     reader = parse_date if view.reading == "date" else lowered
-    return reader(F.col(view.field)).alias(view.column)
+    return reader(F.col(prefix + view.field)).alias(prefix + view.column)
 
 
 def text_distance(left: Column, right: Column) -> Column:
@@ -110,6 +110,7 @@ def may_exceed(model: MatchModel, threshold: float) -> Column:
     heaviest = min(texts, key=weight_of.get)
     left, right = _sides(heaviest)
     affordable_share = F.least(slack / -weight_of[heaviest], F.lit(1.0))
-    affordable = affordable_share * F.greatest(F.octet_length(left), F.octet_length(right))
-    edits = F.call_function("levenshtein", left, right, affordable.cast("int"))
+    longer = F.greatest(F.octet_length(left), F.octet_length(right))
+    affordable = F.greatest((affordable_share * longer).cast("int"), F.lit(0))
+    edits = F.call_function("levenshtein", left, right, affordable)
     return (slack > 0) & F.coalesce((left == right) | (edits >= 0), F.lit(True))

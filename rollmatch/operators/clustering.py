@@ -37,20 +37,20 @@ def copy_millionths(model: MatchModel) -> Column:
     return F.when(F.size("keys") > 0, match_millionths(model, ("", ""))).otherwise(0)
 
 
-def member_scores(edges: DataFrame, *group: str) -> DataFrame:
-    """Sum up each profile's edges: the records that they reach, and their total and least score.
+def edge_sums(edges: DataFrame, *group: str) -> DataFrame:
+    """Per profile: its ``degree``, the records ``reached``, and their ``total`` and ``weakest``.
 
-    ``reach`` is a digest of the profile together with its neighbours, and ``first_id`` the least
+    ``circle`` is a digest of the profile together with its neighbours, and ``first_id`` the least
     of them. Columns named in ``group`` must be the same on all edges of a profile.
     """
-    others = "if(rec_no = left_id, right_copies, left_copies)"
+    far_records = "if(rec_no = left_id, right_copies, left_copies)"
     sums = [
         "count(*) AS degree",
-        f"sum({others}) AS reached",
-        f"sum({others} * millionths) AS total",
+        f"sum({far_records}) AS reached",
+        f"sum({far_records} * millionths) AS total",
         "min(millionths) AS weakest",
         "least(rec_no, min(other_id)) AS first_id",
-        "xxhash64(rec_no) ^ bit_xor(xxhash64(other_id)) AS reach",
+        "xxhash64(rec_no) ^ bit_xor(xxhash64(other_id)) AS circle",
     ]
     return both_directions(edges, *EDGE, *group).groupBy("rec_no", *group).agg(*map(F.expr, sums))
 
@@ -59,21 +59,27 @@ class _LinkGraph:
     """The linked profiles, split into cliques and loose components."""
 
     def __init__(self, links: DataFrame) -> None:
-        # Profiles with one reach all link to each other, so n of them have n(n-1)/2 links among
-        # them: this window's groups are at most the square root of the input.
-        alike = F.count("*").over(Window.partitionBy("reach", "first_id", "degree"))
-        nodes, (self.n_nodes, self.n_loose, loose_ends) = measure(
-            member_scores(links).withColumn("is_loose", alike <= F.col("degree")).drop("reach"),
+        # A clique is a circle that all of its profiles have. They link to each other, so n of them
+        # have n(n-1)/2 links, and this window's groups stay near the square root of the input.
+        alike = F.count("*").over(Window.partitionBy("circle", "first_id", "degree"))
+        self._nodes, (self.n_nodes, n_loose, n_loose_ends) = measure(
+            edge_sums(links).withColumn("is_loose", alike <= F.col("degree")).drop("circle"),
             F.count("*"),
             F.count_if("is_loose"),
-            F.expr("sum(degree * int(is_loose))"),
+            F.sum(F.when(F.col("is_loose"), F.col("degree"))),
         )
-        self.nodes = nodes
-        self.cliques = nodes.where("NOT is_loose")
-        loose_ids = nodes.where("is_loose").select(F.col("rec_no").alias("left_id"))
-        loose_links = links.join(broadcast_if_few(loose_ids, self.n_loose), "left_id", "left_semi")
-        self.loose, (self.largest_loose,) = measure(
-            connected_components(loose_links, loose_ends // 2), F.max("n_nodes")
+        loose_ids = self._nodes.where("is_loose").selectExpr("rec_no AS left_id")
+        loose_links = links.join(broadcast_if_few(loose_ids, n_loose), "left_id", "left_semi")
+        loose, (self.largest_loose,) = measure(
+            connected_components(loose_links, n_loose_ends // 2), F.max("n_nodes")
+        )
+        self.loose = broadcast_if_few(loose.drop("n_nodes"), n_loose)
+        self.cliques = self._nodes.where("NOT is_loose")
+
+    def components(self) -> DataFrame:
+        """Each linked profile with its ``component_id`` and the records ``reached`` by a link."""
+        return self._nodes.join(self.loose, "rec_no", "left").selectExpr(
+            "rec_no", "coalesce(component_id, first_id) AS component_id", "reached"
         )
 
 
@@ -100,21 +106,19 @@ class Resolution:
 
     def components(self, keep: Sequence[str] = ()) -> DataFrame:
         """Every record with its ``component_id``: the least id that a chain of links reaches."""
-        facts = self._component_ids().select("rec_no", "component_id")
-        return self._to_records(facts, keep).select("rec_no", *keep, _group_id("component_id"))
+        placed = self._to_records(self._graph.components(), keep)
+        return placed.select("rec_no", *keep, _group_id("component_id"))
 
     def linked_records(self) -> DataFrame:
         """Records with a link: ``component_id``, ``component_size`` and their own ``n_links``."""
-        graph = self._graph
-        loose = broadcast_if_few(graph.loose, graph.n_loose).join(self._profiles, "rec_no")
+        loose = self._profiles.join(self._graph.loose, "rec_no")
         sized = with_group_totals(loose, ["component_id"], F.sum("copies").alias("size"))
-        facts = self._component_ids().join(sized.select("rec_no", "size"), "rec_no", "left")
-        n_links = "coalesce(reached, 0) + other_copies"
+        facts = self._graph.components().join(sized.select("rec_no", "size"), "rec_no", "left")
         return self._to_records(facts, plural_only=True).select(
             "rec_no",
             _group_id("component_id"),
-            F.expr(f"coalesce(size, {n_links} + 1) AS component_size"),
-            F.expr(f"{n_links} AS n_links"),
+            F.expr("coalesce(size, n_tied + 1) AS component_size"),
+            F.col("n_tied").alias("n_links"),
         )
 
     def clusters(self, keep: Sequence[str] = ()) -> DataFrame:
@@ -123,11 +127,11 @@ class Resolution:
         ``score`` is a member's mean probability with the other members and ``least_p`` its lowest,
         where two members that share no block count as 0. Both are null for a lone record.
         """
-        return _with_confidence(self._to_records(self._cluster_facts, keep), keep)
+        return _member_scores(self._to_records(self._cluster_facts, keep), keep)
 
     def members(self, keep: Sequence[str] = ()) -> DataFrame:
         """As ``clusters``, but only the records in clusters of two or more."""
-        return _with_confidence(self._to_records(self._cluster_facts, keep, plural_only=True), keep)
+        return _member_scores(self._to_records(self._cluster_facts, keep, plural_only=True), keep)
 
     @cached_property
     def _profiles(self) -> DataFrame:
@@ -135,70 +139,72 @@ class Resolution:
         if self._covered_blocks is None:
             keyed = with_keys(profiles, self.model.rules)
         else:
-            stored = self._covered_blocks.select("rec_no", F.col("sorted_ids").alias("keys"))
+            stored = self._covered_blocks.selectExpr("rec_no", "sorted_ids AS keys")
             keyed = profiles.join(stored, "rec_no")
         return materialize(keyed.withColumn("own_millionths", copy_millionths(self.model)))
 
     @cached_property
     def _graph(self) -> _LinkGraph:
-        pairs = candidate_pairs(self._profiles.drop("own_millionths"))
+        pairs = candidate_pairs(self._profiles)
         return _LinkGraph(materialize(likely_pairs(pairs, self.model, self.threshold).select(EDGE)))
 
-    def _component_ids(self) -> DataFrame:
-        graph = self._graph
-        nodes = graph.nodes.join(broadcast_if_few(graph.loose, graph.n_loose), "rec_no", "left")
-        return nodes.selectExpr("rec_no", "coalesce(component_id, first_id) AS component_id", "reached")
-
     @cached_property
     def _cluster_facts(self) -> DataFrame:
         """The profiles that share a cluster with another, with the sums of their edges in it.
 
         Weak pairs count towards a mean too. Scoring the loose components again spares storing
-        the weak pairs of the whole table.
+        the weak pairs of the whole table. A clique needs no ``size``, as everyone is tied to all.
         """
         graph = self._graph
-        nodes = broadcast_if_few(graph.loose.drop("n_nodes"), graph.n_loose)
-        profiles = self._profiles.drop("own_millionths").join(nodes, "rec_no")
+        profiles = self._profiles.join(graph.loose, "rec_no")
         pairs = candidate_pairs(profiles, ["component_id"], graph.largest_loose)
-        inside = average_linkage(score_pairs(pairs, self.model), self.threshold, graph.largest_loose)
-        sums = ["reached", "total", "weakest"]
-        refined = member_scores(inside, "anchor_id", "size").select("rec_no", "anchor_id", "size", *sums)
-        return materialize(refined).union(graph.cliques.selectExpr("rec_no", "first_id", "NULL", *sums))
+        scored = score_pairs(pairs, self.model)
+        inside = average_linkage(scored, self.threshold, graph.largest_loose)
+        columns = ["rec_no", "anchor_id", "size", "reached", "total", "weakest"]
+        refined = materialize(edge_sums(inside, "anchor_id", "size").select(columns))
+        cliques = graph.cliques.selectExpr("*", "first_id AS anchor_id", "NULL AS size")
+        return refined.union(cliques.select(columns))
 
     def _to_records(
         self, facts: DataFrame, keep: Sequence[str] = (), plural_only: bool = False
     ) -> DataFrame:
         """Hand facts about linked profiles to each of their records.
 
-        ``other_copies`` counts the copies of itself that a record is linked to.
+        ``other_copies`` counts the copies of itself that a record is linked to, and ``n_tied``
+        those together with the records that its profile has ``reached``.
         """
         identity = self.model.view_columns if self.model.favours_copies else ["rec_no"]
-        other_copies = f"if(own_millionths > {to_millionths(self.threshold)}, copies - 1, 0)"
-        facts = broadcast_if_few(facts.withColumnRenamed("rec_no", "linked_id"), self._graph.n_nodes)
-        known = self._profiles.selectExpr(
-            *identity, "rec_no AS profile_id", "own_millionths", f"{other_copies} AS other_copies"
-        ).join(facts, F.expr("profile_id = linked_id"), "left")
-        if plural_only:
-            known = known.where("linked_id IS NOT NULL OR other_copies > 0")
+        cutoff = to_millionths(self.threshold)
+        profiles = self._profiles.selectExpr(
+            *identity,
+            "rec_no AS profile_id",
+            "own_millionths",
+            f"if(own_millionths > {cutoff}, copies - 1, 0) AS other_copies",
+        )
+        facts = facts.withColumnRenamed("rec_no", "linked_id")
+        known = profiles.join(
+            broadcast_if_few(facts, self._graph.n_nodes), F.expr("profile_id = linked_id"), "left"
+        ).selectExpr("*", "coalesce(reached, 0) + other_copies AS n_tied")
         views = comparable(self.records, self.model, keep)
-        return lookup(views, known, identity, "inner" if plural_only else "left")
+        how = "inner" if plural_only else "left"
+        return lookup(views, known.where("n_tied > 0"), identity, how)
 
 
 def _group_id(column: str) -> Column:
-    return F.expr(f"coalesce({column}, if(other_copies > 0, profile_id, rec_no)) AS {column}")
+    """The id in ``column``; failing that, the first of a record's linked copies, or its own."""
+    return F.coalesce(column, "profile_id", "rec_no").alias(column)
 
 
-def _with_confidence(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _member_scores(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Combine a record's edges to other profiles with those to its own copies."""
-    compared = "(coalesce(reached, 0) + other_copies)"
-    others = f"coalesce(size - 1, {compared})"
-    total = "coalesce(total, 0) + other_copies * own_millionths"
-    weakest = "least(weakest, if(other_copies > 0, own_millionths, NULL))"
+    others = F.expr("coalesce(size - 1, n_tied)")
+    total = F.expr("coalesce(total, 0) + other_copies * own_millionths")
+    weakest = F.expr("least(weakest, if(other_copies > 0, own_millionths, NULL))")
     return rows.select(
         "rec_no",
         *keep,
         _group_id("anchor_id"),
-        F.expr(f"{others} + 1 AS cluster_size"),
-        F.expr(f"try_divide({total}, {others} * {MILLION}) AS score"),
-        F.expr(f"if({compared} = {others}, {weakest}, 0) / {MILLION} AS least_p"),
+        F.coalesce(others + 1, F.lit(1)).alias("cluster_size"),
+        (total / (others * MILLION)).alias("score"),
+        (F.when(F.col("n_tied") < others, 0).otherwise(weakest) / MILLION).alias("least_p"),
     )

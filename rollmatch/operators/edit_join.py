@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.arithmetic import computed_once, differs
 from rollmatch.functions.text import fold, is_blank
 from rollmatch.operators.joins import attach_sides, expand, lookup, pairs_across, pairs_within
-from rollmatch.operators.linking import to_records
+from rollmatch.operators.linking import PROFILE_PAIR, to_records
 from rollmatch.operators.profiles import collapse
 from rollmatch.session import materialize
 
@@ -102,9 +102,9 @@ def near_names(records: DataFrame, group: str, name: str, number: str, max_edits
         pairs = expand(pairs, f"{side}_name", f"{side}_holders", bearers, f"{side}_id")
     namesakes = pairs_within(holders, [group, "text"]).withColumn("edits", F.lit(0))
 
-    columns = ["left_id", "right_id", "left_copies", "right_copies", group, "edits"]
-    renumbered = differs("left_number", "right_number")
-    found = pairs.where(renumbered).select(columns).union(namesakes.where(renumbered).select(columns))
+    numbers = ["left_number", "right_number"]
+    columns = [*PROFILE_PAIR, *numbers, group, "edits"]
+    found = pairs.select(columns).union(namesakes.select(columns)).where(differs(*numbers))
     identity = [group, "text", "number"]
     members = lookup(rows, holders.withColumnRenamed("rec_no", "profile_id"), identity)
     members = materialize(members.drop(*identity))

@@ -41,7 +41,10 @@ def shared_documents(
     Values with no digit other than zero are stand-ins and are ignored.
     """
     holders = records.select(
-        "rec_no", lowered(F.col(number)).alias("number"), fold(F.col(name)).alias("name"), *documents
+        "rec_no",
+        lowered(F.col(number)).alias("number"),
+        fold(F.col(name)).alias("name"),
+        *documents,
     )
     held = (
         holders.unpivot(["rec_no", "number", "name"], list(documents), "field", "document")

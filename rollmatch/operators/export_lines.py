@@ -91,7 +91,7 @@ def schema_violations(parsed: DataFrame, layout: Layout) -> DataFrame:
         problem = problem.when((place == index) & unreadable, "bad_integer")
     return (
         well_formed(parsed)
-        .select("line_id", "file_name", "line_no", F.posexplode(_fields()).alias("place", "raw_value"))
+        .select("*", F.posexplode(_fields()).alias("place", "raw_value"))
         .where(problem.isNotNull())
         .select(
             "line_id",

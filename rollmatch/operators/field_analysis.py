@@ -15,7 +15,7 @@ from rollmatch.operators.word_index import folded_values
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# The frequent-items sketch is off by at most 3.5 N / size; this keeps that below a fifth of a share.
+# A frequent-items sketch is off by at most 3.5 N / size; this keeps that under a fifth of a share.
 ITEMS_PER_SHARE = 20
 
 
@@ -68,7 +68,7 @@ def estimate_frequent_values(
         .groupBy("field")
         .agg(F.count("*").alias("n_filled"), top.alias("top"))
         .select("field", "n_filled", F.inline("top").alias("field_value", "n_records"))
-        .where((F.col("n_records") * one_in >= F.col("n_filled")) & (F.col("n_records") >= at_least))
+        .where(F.col("n_records") >= F.greatest(F.col("n_filled") / one_in, F.lit(at_least)))
         .drop("n_filled")
     )
 

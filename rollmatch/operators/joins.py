@@ -66,6 +66,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def _without_other_groups(rows: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
+    """Drop the rows outside ``groups`` if that takes no shuffle; otherwise keep them all."""
+    if n_groups > BROADCAST_CELLS:
+        return rows
+    return rows.join(F.broadcast(groups.select("_group")), "_group", "left_semi")
+
+
 def _slices(size: Column) -> Column:
     return F.ceil(size / TILE_ROWS)
 
@@ -80,31 +87,30 @@ def _tile(rows: DataFrame, own: str, other: str) -> DataFrame:
     )
 
 
+def _merge(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    joined = side(left, "left", on).hint("merge").join(side(right, "right", on), on)
+    return joined.drop("_group", "_row", "_column")
+
+
 def _join_groups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame | None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame
 ) -> DataFrame:
     """Join on ``keys``, whose hash is ``_group``.
 
     ``grids`` lists the groups that yield any pair, with their slices as ``_row`` and ``_column``.
     If they are few enough to broadcast, all other rows are left out of the shuffle.
     """
-    on = ["_group", *keys]
-    if grids is not None:
-        is_large = F.expr("_row > 1 OR _column > 1")
-        grids, (n_groups, n_large) = measure(grids, F.count("*"), F.count_if(is_large))
-        if n_groups <= BROADCAST_CELLS:
-            wanted = F.broadcast(grids.select("_group"))
-            left, right = (rows.join(wanted, "_group", "left_semi") for rows in (left, right))
-        if n_large:
-            large = broadcast_if_few(grids.where(is_large), n_large)
-            left = _tile(left.join(large, "_group", "left"), "_row", "_column")
-            right = _tile(right.join(large, "_group", "left"), "_column", "_row")
-            on = ["_group", "_row", "_column", *keys]
-    # A fixed number of tasks, which adaptive execution will not merge for being small.
-    tasks = task_count(left.sparkSession)
-    left, right = (rows.repartition(tasks, *on) for rows in (left, right))
-    joined = side(left, "left", on).hint("merge").join(side(right, "right", on), on)
-    return joined.drop("_group", "_row", "_column")
+    is_large = F.expr("_row > 1 OR _column > 1")
+    grids, (n_groups, n_large) = measure(grids, F.count("*"), F.count_if(is_large))
+    left, right = (_without_other_groups(rows, grids, n_groups) for rows in (left, right))
+    if n_large == 0:
+        return _merge(left, right, ["_group", *keys])
+
+    large = broadcast_if_few(grids.where(is_large), n_large)
+    left = _tile(left.join(large, "_group", "left"), "_row", "_column")
+    right = _tile(right.join(large, "_group", "left"), "_column", "_row")
+    tasks, on = task_count(left.sparkSession), ["_group", "_row", "_column", *keys]
+    return _merge(left.repartition(tasks, *on), right.repartition(tasks, *on), on)
 
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> DataFrame:
@@ -114,11 +120,11 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], largest: int | None = Non
     ``largest``, which saves the count when no group can need tiles.
     """
     rows = rows.withColumn("_group", F.xxhash64(*keys))
-    grids = None
-    if largest is None or largest > TILE_ROWS:
-        slices = _slices(F.col("count"))
-        plural = rows.groupBy("_group").count().where("count > 1")
-        grids = plural.select("_group", slices.alias("_row"), slices.alias("_column"))
+    if largest is not None and largest <= TILE_ROWS:
+        return _merge(rows, rows, ["_group", *keys]).where("left_id < right_id")
+    slices = _slices(F.col("count"))
+    plural = rows.groupBy("_group").count().where("count > 1")
+    grids = plural.select("_group", slices.alias("_row"), slices.alias("_column"))
     return _join_groups(rows, rows, keys, grids).where("left_id < right_id")
 
 
@@ -131,9 +137,7 @@ def pairs_across(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     left, right = (rows.withColumn("_group", F.xxhash64(*keys)) for rows in (left, right))
     slices = _slices(F.count("*"))
     heights, (n_groups,) = measure(left.groupBy("_group").agg(slices.alias("_row")), F.count("*"))
-    counted = right
-    if n_groups <= BROADCAST_CELLS:
-        counted = right.join(F.broadcast(heights.select("_group")), "_group", "left_semi")
+    counted = _without_other_groups(right, heights, n_groups)
     widths = counted.groupBy("_group").agg(slices.alias("_column"))
     return _join_groups(left, right, keys, heights.join(widths, "_group"))
 

@@ -108,5 +108,6 @@ def label_contradictions(labels: DataFrame, records: DataFrame) -> DataFrame:
     return (
         attach_sides(pairs.where(~is_match()), groups)
         .where("left_component_id = right_component_id")
-        .selectExpr(*PAIR, "label_id", "left_component_id AS group_id", "left_n_nodes AS group_size")
+        .withColumnsRenamed({"left_component_id": "group_id", "left_n_nodes": "group_size"})
+        .select(*PAIR, "label_id", "group_id", "group_size")
     )

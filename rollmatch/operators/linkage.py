@@ -220,7 +220,8 @@ def average_linkage(edges: DataFrame, threshold: float, largest: int | None = No
     edges = edges.select("component_id", *EDGE)
 
     def in_tasks(rows: DataFrame) -> DataFrame:
-        return _per_component(rows, partial(_edges_inside, cutoff=cutoff), [*EDGE, "anchor_id", "size"])
+        work = partial(_edges_inside, cutoff=cutoff)
+        return _per_component(rows, work, [*EDGE, "anchor_id", "size"])
 
     if largest is not None and largest * (largest - 1) // 2 <= TASK_EDGES:
         return in_tasks(edges)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.functions.features import read_view
+from rollmatch.functions.features import SIDES, read_view
 from rollmatch.functions.predicates import all_keys, folded_column, folded_view, pieces
 from rollmatch.model import MatchModel, Predicate, Rule, predicates_of
 from rollmatch.operators.word_index import with_similarity_pieces
@@ -21,6 +21,11 @@ def comparable(records: DataFrame, model: MatchModel, keep: Sequence[str] = ())
     return records.select("rec_no", *map(read_view, model.views), *keep)
 
 
+def with_pair_views(pairs: DataFrame, model: MatchModel) -> DataFrame:
+    """Add the model's views to pairs that hold both records' raw fields."""
+    return pairs.select("*", *(read_view(view, side) for side in SIDES for view in model.views))
+
+
 def collapse(views: DataFrame) -> DataFrame:
     """One row per group equal in all but ``rec_no``: its least ``rec_no``, and its ``copies``."""
     values = [name for name in views.columns if name != "rec_no"]

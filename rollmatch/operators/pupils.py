@@ -44,7 +44,9 @@ def cross_school_duplicates(clusters: DataFrame) -> DataFrame:
     stays = materialize(
         clusters.where(F.col("ano").isNotNull() & ~is_blank(F.col("inep")))
         .groupBy("anchor_id", "ano", "inep")
-        .agg(F.min("rec_no").alias("rec_no"), F.min(number).alias("low"), F.max(number).alias("high"))
+        .agg(
+            F.min("rec_no").alias("rec_no"), F.min(number).alias("low"), F.max(number).alias("high")
+        )
     )
     schools = ["left_inep", "right_inep"]
     two_numbers = F.least("left_low", "right_low") != F.greatest("left_high", "right_high")
@@ -108,7 +110,8 @@ def merged_records(clusters: DataFrame, fields: Sequence[Field]) -> DataFrame:
         winner = F.max(F.when(counts, F.struct("votes", "newest", "value"))).value
         winners.append(winner.cast("date" if field.comparator == "date" else "string"))
     n_records = F.sum(F.when(F.col("field") == names[0], F.col("votes")))
-    return votes.groupBy("anchor_id").agg(n_records, *winners).toDF("anchor_id", "n_records", *names)
+    merged = votes.groupBy("anchor_id").agg(n_records, *winners)
+    return merged.toDF("anchor_id", "n_records", *names)
 
 
 def enrolment_history(members: DataFrame) -> DataFrame:

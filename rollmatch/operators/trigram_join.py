@@ -40,7 +40,8 @@ def _measure(proposed: DataFrame, left: DataFrame, right: DataFrame, threshold:
         .distinct()
         .join(side(left.drop("signed"), "left"), "left_id")
         .join(side(right.drop("signed"), "right"), "right_id")
-        .withColumns({f"{name}_grams": trigrams(F.col(f"{name}_text")) for name in ("left", "right")})
+        .withColumn("left_grams", trigrams(F.col("left_text")))
+        .withColumn("right_grams", trigrams(F.col("right_text")))
         .withColumn("similarity", computed_once(similarity))
         .where(F.col("similarity") >= threshold)
         .drop("left_grams", "right_grams")

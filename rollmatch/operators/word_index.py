@@ -97,7 +97,7 @@ def _dot_product(left: Column, right: Column) -> Column:
 
 
 def similar_values(values: DataFrame, threshold: float) -> DataFrame:
-    """Every two distinct ``values`` of the same field whose ``cosine`` is at least ``threshold``."""
+    """Every two distinct ``values`` of one field whose ``cosine`` is at least ``threshold``."""
     least = threshold - ROUNDING_MARGIN
     vectors = materialize(_vectors(inverted_index(values)))
     candidates = (
@@ -109,7 +109,7 @@ def similar_values(values: DataFrame, threshold: float) -> DataFrame:
     weights = F.map_from_arrays("terms.word", "terms.weight").alias("weights")
     cosine = F.round(_dot_product(F.col("left_weights"), F.col("right_weights")), 6)
     return (
-        attach_sides(candidates, vectors.select("field", "rec_no", "field_value", weights), ["field"])
+        attach_sides(candidates, vectors.select("*", weights).drop("terms"), ["field"])
         .withColumn("cosine", computed_once(cosine))
         .where(F.col("cosine") >= threshold)
         .drop("left_weights", "right_weights")

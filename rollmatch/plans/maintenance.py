@@ -55,7 +55,7 @@ class StoredRegister:
 
 
 def update_blocking_map(table: KeyedTable, latest: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rekey the records with a ``latest`` change; return each key's ``effect``, added or removed."""
+    """Rekey the records with a ``latest`` change; return the keys added or removed (``effect``)."""
     MatchModel(rules=tuple(rules)).require_standalone_keys()
     before = only_ids(table.read(), latest).withColumn("sign", F.lit(-1))
     after = block_keys(latest.where(~is_delete()), rules).withColumn("sign", F.lit(1))
@@ -75,7 +75,11 @@ class StoredComponents:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, model: MatchModel, threshold: float = MATCH_THRESHOLD
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: MatchModel,
+        threshold: float = MATCH_THRESHOLD,
     ) -> None:
         model.require_standalone_keys()
         self.model = model
@@ -93,32 +97,37 @@ class StoredComponents:
 
     def update(self, latest: DataFrame) -> DataFrame:
         """Apply each record's ``latest`` change, and return the records whose component changed."""
-        stored, old_profiles = self.components.read(), self.profiles.read()
-        changed = materialize(latest.select("rec_no"))
         arrivals = materialize(self._with_profile(latest.where(~is_delete())))
-        fresh = materialize(self._keyed(arrivals.join(old_profiles, "profile", "left_anti")))
-        everyone = self._as_nodes(old_profiles.unionByName(fresh))
-        self.links.upsert(self._links_in(candidates_across(self._as_nodes(fresh), everyone)))
-        self.profiles.upsert(fresh)
+        self._link_new_profiles(arrivals)
         links = self.links.read()
-
-        neighbours = both_directions(links).toDF("profile", "neighbour")
-        reached = neighbours.join(arrivals, "profile", "left_semi").select("neighbour")
-        reached = arrivals.select("profile").union(reached).distinct()
-        touched = stored.join(changed, "rec_no", "left_semi").unionByName(
-            stored.join(reached, "profile", "left_semi")
-        )
-        before = materialize(lookup(stored, touched.select("component_id").distinct(), ["component_id"]))
-        staying = before.join(changed, "rec_no", "left_anti").select("rec_no", "profile")
+        before = materialize(self._affected(latest, arrivals, links))
+        staying = before.join(latest, "rec_no", "left_anti").select("rec_no", "profile")
         members = materialize(staying.union(arrivals.select("rec_no", "profile")))
         after = materialize(self._connect(members, self.profiles.read(), links))
-        self.components.upsert(after, removed=changed)
+        self.components.upsert(after, removed=latest)
         self._forget(before.join(after, "profile", "left_anti").select("profile").distinct(), links)
 
         old = before.select("rec_no", F.col("component_id").alias("old_component"))
         new = after.select("rec_no", F.col("component_id").alias("new_component"))
         return old.join(new, "rec_no", "full").where(differs("old_component", "new_component"))
 
+    def _link_new_profiles(self, arrivals: DataFrame) -> None:
+        """Score the profiles that are not stored yet; their links are stored before they are."""
+        stored = self.profiles.read()
+        fresh = materialize(self._keyed(arrivals.join(stored, "profile", "left_anti")))
+        everyone = self._as_nodes(stored.unionByName(fresh))
+        self.links.upsert(self._links_in(candidates_across(self._as_nodes(fresh), everyone)))
+        self.profiles.upsert(fresh)
+
+    def _affected(self, latest: DataFrame, arrivals: DataFrame, links: DataFrame) -> DataFrame:
+        """The stored rows of each component that a changed record leaves, copies or links to."""
+        stored = self.components.read()
+        neighbours = both_directions(links).toDF("profile", "neighbour")
+        linked = neighbours.join(arrivals, "profile", "left_semi").select("neighbour")
+        reached = stored.join(arrivals.select("profile").union(linked), "profile", "left_semi")
+        touched = stored.join(latest, "rec_no", "left_semi").unionByName(reached)
+        return lookup(stored, touched.select("component_id").distinct(), ["component_id"])
+
     def _with_profile(self, records: DataFrame) -> DataFrame:
         values = F.to_json(F.struct(*self.model.view_columns))
         return comparable(records, self.model).withColumn("profile", F.unhex(F.sha2(values, 224)))

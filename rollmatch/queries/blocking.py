@@ -38,7 +38,9 @@ def build_blocking_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tables = jobs.build_blocking_tables(data.register(), data.rules(), scratch_folder(spark))
     coverage = tables["smaller_coverage"].join(tables["plural_key"], "block_id")
-    return coverage.select("block_key", "rec_no", "block_id", "block_size", "n_blocks", "smaller_ids")
+    return coverage.select(
+        "block_key", "rec_no", "block_id", "block_size", "n_blocks", "smaller_ids"
+    )
 
 
 def export_block_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def export_block_records(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     records = match_records(data.register(), LAYOUT, PERSONAL_FIELDS)
     rows = jobs.export_blocks(records, data.rules(), scratch_folder(spark))
-    return blocking.group_blocks(rows, ["block_key"], F.struct("rec_no", *CORE_FIELDS, "smaller_keys"))
+    member = F.struct("rec_no", *CORE_FIELDS, "smaller_keys")
+    return blocking.group_blocks(rows, ["block_key"], member)
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

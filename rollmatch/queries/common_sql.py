@@ -5,6 +5,7 @@ hold its results against them. The data folder's tables must be views under thei
 """
 
 import re
+from string import ascii_uppercase
 
 from rollmatch.enrolment import LAYOUT
 from rollmatch.functions.text import ACCENTED, PLAIN
@@ -53,7 +54,7 @@ def edits(left: str, right: str) -> str:
         f"array_to_string(list_sort(list_distinct("
         f"regexp_extract_all({left} || {right}, '[^[:ascii:]]'))), '')"
     )
-    sides = (f"translate({text}, {unusual}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')" for text in (left, right))
+    sides = (f"translate({text}, {unusual}, '{ascii_uppercase}')" for text in (left, right))
     return f"levenshtein({', '.join(sides)})"
 
 
@@ -89,7 +90,8 @@ def _compared(pairs: str) -> str:
 
 def _export_field(place: int, name: str) -> str:
     value = f"cells[{place}]"
-    return f"{integer(value, LAYOUT.integers[name]) if name in LAYOUT.integers else value} AS {name}"
+    typed = integer(value, LAYOUT.integers[name]) if name in LAYOUT.integers else value
+    return f"{typed} AS {name}"
 
 
 def _components(prefix: str) -> dict[str, str]:
@@ -109,7 +111,8 @@ def _components(prefix: str) -> dict[str, str]:
 _TABLES = {
     "data_lines": f"""
         SELECT *, string_split(line_text, ',') AS cells, len(cells)::INTEGER AS n_fields,
-               if(n_fields = {len(LAYOUT.columns)}, {integer("cells[1]", "BIGINT")}, NULL) AS line_key
+               if(n_fields = {len(LAYOUT.columns)}, {integer("cells[1]", "BIGINT")}, NULL)
+                   AS line_key
         FROM export_lines WHERE line_no <> 1""",
     "export_records": f"""
         SELECT {", ".join(_export_field(*item) for item in enumerate(LAYOUT.columns, 1))}, n_lines
@@ -169,7 +172,8 @@ _TABLES = {
     "meetings": """
         SELECT a.rec_no AS left_id, b.rec_no AS right_id, block_key, a.rule_id
         FROM block_keys a JOIN block_keys b USING (block_key) WHERE a.rec_no < b.rec_no""",
-    "candidates": "SELECT left_id, right_id, min(block_key) AS block_key FROM meetings GROUP BY ALL",
+    "candidates": """
+        SELECT left_id, right_id, min(block_key) AS block_key FROM meetings GROUP BY ALL""",
     "scored": _compared("candidates"),
     "neighbours": """
         SELECT unnest([left_id, right_id]) AS rec_no, unnest([right_id, left_id]) AS other_id

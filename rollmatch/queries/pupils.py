@@ -22,7 +22,8 @@ def _resolve(spark: SparkSession, data_dir: str) -> Resolution:
 def duplicates_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, real pupils and double registrations per school; blank codes form one school."""
     data = Dataset(spark, data_dir)
-    register = lowercase(data.register(), [NUMBER]).withColumn("inep", blank_to_empty(F.col("inep")))
+    school = blank_to_empty(F.col("inep"))
+    register = lowercase(data.register(), [NUMBER]).withColumn("inep", school)
     return pupils.duplicates_by_school(Resolution(register, data.model()))
 
 

@@ -28,7 +28,8 @@ WHERE is_match <> is_link
 STAGE_QUALITY = with_tables(f"""
 SELECT * EXCLUDE (tn), {_RATES} FROM (
     SELECT stage, {CONFUSION("accepted[place]")}
-    FROM (VALUES (1, 'candidates'), (2, 'links'), (3, 'components'), (4, 'clusters')) s(place, stage)
+    FROM (VALUES (1, 'candidates'), (2, 'links'), (3, 'components'), (4, 'clusters'))
+        stages(place, stage)
     LEFT JOIN (
         SELECT is_match, [is_candidate, is_link, coalesce(a.component_id = b.component_id, false),
                           c.anchor_id = d.anchor_id] AS accepted
@@ -41,7 +42,8 @@ SELECT * EXCLUDE (tn), {_RATES} FROM (
 LINK_CHANGES = with_tables(f"""
 SELECT *, if(new_p > 0.5, 'gained', 'lost') AS effect FROM (
     SELECT left_id, right_id, p AS old_p, round(1 / (1 + exp(
-               -(z + 0.5 - coalesce(4 * {text_distance("a.p_name", "b.p_name")}, 0.5)))), 6) AS new_p
+               -(z + 0.5 - coalesce(4 * {text_distance("a.p_name", "b.p_name")}, 0.5))
+           )), 6) AS new_p
     FROM scored
     JOIN compared_values a ON a.rec_no = left_id JOIN compared_values b ON b.rec_no = right_id)
 WHERE (old_p > 0.5) <> (new_p > 0.5)

@@ -27,7 +27,8 @@ def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings about entered pupils whom the register already holds under another number."""
     data = Dataset(spark, data_dir)
-    return ArrivalWarnings(data.register(), data.model(), scratch_folder(spark)).catch_up(_feed(data))
+    warnings = ArrivalWarnings(data.register(), data.model(), scratch_folder(spark))
+    return warnings.catch_up(_feed(data))
 
 
 def stream_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from rollmatch.queries.quality_sql import CONFUSION
 EDITED_RECORDS = with_tables(f"""
 SELECT c.rec_no, c.n_changes, c.change_id AS last_change_id, c.op = 'delete' AS is_deleted,
        {clean_columns([NUMBER, *CORE_FIELDS], "kept")}
-FROM latest_changes c LEFT JOIN latest_changes kept ON kept.rec_no = c.rec_no AND kept.op <> 'delete'
+FROM latest_changes c
+LEFT JOIN latest_changes kept ON kept.rec_no = c.rec_no AND kept.op <> 'delete'
 """)
 
 DAILY_INTAKE = with_tables(f"""

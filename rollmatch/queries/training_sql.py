@@ -31,7 +31,8 @@ _RULE_PIECES = """(
            a.piece AS first_piece, b.piece AS second_piece
     FROM (pieces NATURAL JOIN rule_predicates) a
     JOIN (pieces NATURAL JOIN rule_predicates) b USING (rec_no)
-    WHERE if(first_id = second_id, a.piece = b.piece, first_id < second_id AND a.field <> b.field))"""
+    WHERE if(first_id = second_id, a.piece = b.piece, first_id < second_id AND a.field <> b.field)
+)"""
 
 # The exact figures that the sketch estimates and the rule search works from. A rule of one
 # predicate has the same id twice.

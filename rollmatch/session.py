@@ -16,6 +16,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -71,10 +74,14 @@ def measure(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list[int]]:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a file scan with too few splits over all cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = scan.select().rdd.getNumPartitions()
+    return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose cost lies in its output rather than in its input bytes."""
+    """Partitions for a stage whose cost lies in its output.
+
+    Left to adaptive execution, which sees only input bytes, such a stage would get too few.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)

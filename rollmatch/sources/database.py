@@ -6,11 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollmatch.session import MissingSetting, runs_on_one_machine, scratch_folder
+from rollmatch.session import MissingSetting, measure, runs_on_one_machine, scratch_folder
 
 SETTING_PREFIX = "spark.rollmatch.jdbc."
 BATCH_ROWS = 30_000
 FETCH_ROWS = 10_000
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -41,28 +42,40 @@ class Database:
         return cls(spark, options, connections)
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Drop and recreate ``table`` from ``rows``. Any failed insert raises."""
-        self._write(rows, table, "overwrite")
+        """Drop and recreate ``table`` from ``rows``. Any failed insert raises.
+
+        An executor that is lost just after its commit has its share inserted again, so the rows
+        are counted afterwards, and the table is written anew if there are too many.
+        """
+        rows, (n_rows,) = measure(rows.repartition(self.connections), F.count("*"))
+        for _ in range(WRITE_ATTEMPTS):
+            self._write(rows, table, "overwrite")
+            if self._scan(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0] == n_rows:
+                return
+        raise RuntimeError(f"{table} does not hold the {n_rows} rows that were written to it")
 
     def append_table(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` in batches, each connection's share in one transaction."""
-        self._write(rows, table, "append")
+        self._write(rows.repartition(self.connections), table, "append")
 
     def read_table(self, table: str, key: str = "rec_no") -> DataFrame:
-        """Scan ``table`` in parallel, with the range of its integer ``key`` split evenly."""
-        low, high = self._reader(table).load().agg(F.min(key), F.max(key)).first()
-        if low == high:
-            return self._reader(table).load()
-        split = {"partitionColumn": key, "lowerBound": low, "upperBound": high}
-        return self._reader(table).options(numPartitions=self.connections, **split).load()
+        """Scan all of ``table`` in parallel.
+
+        Rows are dealt to the connections by the remainder of their integer ``key``, which stays
+        even where ids come in far-apart runs and equal ranges would not.
+        """
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        remainder = f"{{fn MOD({dialect.quoteIdentifier(key)}, {self.connections})}}"
+        return self._scan(table, [f"{remainder} IN ({n}, {-n})" for n in range(self.connections)])
 
-    def _reader(self, table: str):
-        options = {"fetchsize": FETCH_ROWS, **self.options, "dbtable": table}
-        return self.spark.read.format("jdbc").options(**options)
+    def _scan(self, table: str, shares: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": str(FETCH_ROWS), **self.options}
+        url = properties.pop("url")
+        return self.spark.read.jdbc(url, table, predicates=shares, properties=properties)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {"batchsize": BATCH_ROWS, **self.options, "dbtable": table}
-        rows.repartition(self.connections).write.format("jdbc").options(**options).save(mode=mode)
+        properties = {"batchsize": str(BATCH_ROWS), **self.options}
+        rows.write.jdbc(properties.pop("url"), table, mode, properties)
 
 
 def _embedded_url(spark: SparkSession) -> str:

@@ -43,7 +43,9 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(_with_origin(spark.read.text(path, recursiveFileLookup=True)))
 
 
-def stream_export(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_export(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The text of files as they land in ``folder``; pass each batch to ``number_lines``."""
     reader = spark.readStream
     if files_per_batch:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollmatch.enrolment import NUMBER
 from rollmatch.functions.arithmetic import differs
 from rollmatch.model import MATCH_THRESHOLD, REPORT_THRESHOLD, MatchModel
+from rollmatch.operators.blocking import near_records
 from rollmatch.operators.changes import VERSION, is_delete
 from rollmatch.operators.clustering import Resolution, graph_nodes
 from rollmatch.operators.joins import lookup, only_ids, pairs_across
@@ -107,7 +108,8 @@ class DoubleEntries(StreamJob):
         keep = ["record_id", self.number, "micros", "batch"]
         arrived = self.landing.append(keyed_records(entries, self.model, keep), batch)
         first, last = arrived.agg(F.min("micros"), F.max("micros")).fillna(0).first()
-        nearby = self.landing.read().where(F.col("micros").between(first - self.span, last + self.span))
+        in_period = F.col("micros").between(first - self.span, last + self.span)
+        nearby = self.landing.read().where(in_period)
 
         slot = F.call_function("div", F.col("micros"), F.lit(self.span))
         adjacent = F.explode(F.array(slot - 1, slot, slot + 1))
@@ -181,14 +183,15 @@ class LiveReport(StreamJob):
     def _report_of(self, resolution: Resolution) -> DataFrame:
         return duplicate_report(resolution, self.number).select("anchor_id", "rec_no", "score")
 
+    def _keyed_nodes(self, records: DataFrame) -> DataFrame:
+        return materialize(with_keys(graph_nodes(records, self.model), self.model.rules))
+
     def _affected_by(self, changes: DataFrame, records: DataFrame) -> DataFrame:
         """The changed records, and all others in a component that these left or now reach."""
         changed = changes.select("rec_no").distinct()
-        moved, settled = (
-            materialize(with_keys(graph_nodes(rows, self.model), self.model.rules))
-            for rows in (only_ids(records, changed), records.join(changed, "rec_no", "left_anti"))
-        )
-        pairs = candidates_across(moved, settled)
+        moved = materialize(only_ids(records, changed))
+        near = near_records(records, moved, self.model.rules).join(changed, "rec_no", "left_anti")
+        pairs = candidates_across(self._keyed_nodes(moved), self._keyed_nodes(near))
         # A profile that links to anything links to its copies, so one record finds its component.
         reached = likely_pairs(pairs, self.model, MATCH_THRESHOLD).select("right_id")
         components = self.components.read()

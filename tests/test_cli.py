@@ -34,7 +34,7 @@ def test_load_train_and_report(spark, folder, small_dir, capsys):
     assert "left_change_id" in capsys.readouterr().out
 
 
-def test_labelling_at_the_console_continues_where_it_stopped(spark, small_dir, tmp_path, monkeypatch):
+def test_console_labelling_continues_where_it_stopped(spark, small_dir, tmp_path, monkeypatch):
     command = ["label", str(tmp_path), "--register", f"{small_dir}/enrolments.parquet"]
     for typed in ("y\nwhat\nn\nu\nf\n", "Y\n"):
         monkeypatch.setattr("sys.stdin", io.StringIO(typed))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollmatch.operators import components, linkage
-from rollmatch.operators.clustering import Resolution, member_scores
+from rollmatch.operators.clustering import Resolution, edge_sums
 from rollmatch.operators.pairs import record_pairs, score_pairs
 from rollmatch.operators.report import confident_members, duplicate_count, duplicate_report
 from tests import brute_force
@@ -56,7 +56,7 @@ def test_unfinished_components_fail(spark, monkeypatch):
 def test_a_weak_chain_is_cut(spark):
     scores = {(1, 2): 900_000, (1, 3): 800_000, (2, 3): 700_000, (3, 4): 600_000, (5, 6): 700_000}
     inside = linkage.average_linkage(weighted_edges(spark, scores), 0.5)
-    members = member_scores(inside, "anchor_id", "size").selectExpr(
+    members = edge_sums(inside, "anchor_id", "size").selectExpr(
         "rec_no", "anchor_id", "total / ((size - 1) * 1000000) AS score"
     )
     assert bag(members) == bag([(1, 1, 0.85), (2, 1, 0.8), (3, 1, 0.75), (5, 5, 0.7), (6, 5, 0.7)])
@@ -77,7 +77,7 @@ def test_linkage_with_many_ties_is_exact_on_every_route(spark, monkeypatch, task
         for cluster in brute_force.average_linkage(group, own):
             expected |= {(node, cluster[0], len(cluster)) for node in cluster if len(cluster) > 1}
     inside = linkage.average_linkage(weighted_edges(spark, scores), 0.5)
-    found = member_scores(inside, "anchor_id", "size").select("rec_no", "anchor_id", "size")
+    found = edge_sums(inside, "anchor_id", "size").select("rec_no", "anchor_id", "size")
     assert bag(found) == bag(expected)
 
 
@@ -119,5 +119,6 @@ def test_the_report_compares_numbers_with_the_anchor_and_null_equals_null(spark)
     numbers += [(5, xeno, None), (6, xeno, None), (7, xeno, "9")]
     records = people(spark, [(rec_no, *person, number) for rec_no, person, number in numbers])
     report = duplicate_report(Resolution(records, MODEL), "matricula")
-    assert bag(report.drop("score")) == bag([(1, 3, "7", "8"), (1, 4, "7", None), (5, 7, None, "9")])
+    expected = [(1, 3, "7", "8"), (1, 4, "7", None), (5, 7, None, "9")]
+    assert bag(report.drop("score")) == bag(expected)
     assert bag(duplicate_count(report)) == bag([(3, 2)])

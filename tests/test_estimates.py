@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from rollmatch.operators.cleaning import lowercase
 from rollmatch.operators.estimates import doubled_shares
 from rollmatch.operators.field_analysis import estimate_frequent_values
+from rollmatch.operators.labels import PAIR
 from rollmatch.operators.pairs import record_pairs, score_pairs
 from rollmatch.operators.sampling import sample_pairs, uncertain_pairs
 from rollmatch.queries import fields, labelling, matching, similarity, training
+from rollmatch.queries.blocking_sql import CANDIDATE_PAIRS
 from rollmatch.queries.common_sql import with_tables
 from rollmatch.queries.fields_sql import FOLDED_CELLS
 from rollmatch.queries.training_sql import RULE_COSTS
@@ -94,12 +96,12 @@ def test_duplicate_rate_from_a_draw_is_within_tolerance(spark, medium_dir, mediu
 
 def test_the_sample_mirrors_both_populations(spark, medium_dir, medium_sql):
     drawn = labelling.sample_training_pairs(spark, medium_dir).collect()
-    candidates = set(medium_sql.sql(with_tables("SELECT left_id, right_id FROM candidates")).fetchall())
+    candidates = {row[:2] for row in medium_sql.sql(CANDIDATE_PAIRS).fetchall()}
     assert len({row[:2] for row in drawn}) == 10_000
     assert all(a < b and ((a, b) in candidates) == (origin == "blocked") for a, b, origin in drawn)
     for column in ("ano", "inep"):
         value_of = dict(medium_sql.sql(f"SELECT rec_no, {column} FROM enrolments").fetchall())
-        populations = {"blocked": [n for pair in candidates for n in pair], "random": list(value_of)}
+        populations = {"blocked": [n for pair in candidates for n in pair], "random": value_of}
         for origin, population in populations.items():
             sampled = Counter(value_of[n] for row in drawn if row.origin == origin for n in row[:2])
             assert sampled.total() == 10_000
@@ -128,9 +130,9 @@ def test_thinning_copies_does_not_change_the_uncertain_pairs(spark):
     labels = table(spark, answered, "right_id bigint, left_id bigint")
     scored = score_pairs(record_pairs(records, MODEL), MODEL)
     ranked = scored.orderBy(F.abs(F.col("millionths") - 500_000), "left_id", "right_id")
-    expected = [pair for pair in ranked.select("left_id", "right_id").collect() if pair not in answered]
+    expected = [pair for pair in ranked.select(PAIR).collect() if pair not in answered]
     found = uncertain_pairs(records, labels, MODEL, 5).orderBy("place")
-    assert found.select("left_id", "right_id").collect() == expected[:5]
+    assert found.select(PAIR).collect() == expected[:5]
 
 
 @pytest.mark.parametrize(

@@ -100,7 +100,8 @@ def test_the_cheap_test_loses_no_likely_pair(spark, threshold, changed):
 
 
 def test_exactly_one_half_is_not_above_the_threshold(spark):
-    twins = people(spark, [(1, "abc eeeeee", "1/1/2011", "f", "m"), (2, "xyz eeeeee", "1/1/2011", "f", "m")])
+    family = ("1/1/2011", "f", "florusa")
+    twins = people(spark, [(1, "abc eeeeee", *family), (2, "xyz eeeeee", *family)])
     pairs = record_pairs(twins, MODEL)
     assert score_pairs(pairs, MODEL).agg(F.max("p")).first()[0] == 0.5
     assert likely_pairs(pairs, MODEL, 0.5).isEmpty()
@@ -115,7 +116,7 @@ def test_exactly_one_half_is_not_above_the_threshold(spark):
         lambda: replace(MODEL, weights={"bias": 1.0}).require_weights(),
         lambda: replace(MODEL, weights=WEIGHTS | {"bias": math.nan}).require_weights(),
         lambda: MODEL.require_columns(["rec_no", "nome"]),
-        lambda: MatchModel(rules=(Rule(1, (Predicate("a", "cosine80"),)),)).require_standalone_keys(),
+        lambda: MatchModel((), (Rule(1, (Predicate("a", "cosine80"),)),)).require_standalone_keys(),
         lambda: MatchModel.from_json(MODEL.to_json()[:-9]),
     ],
 )

@@ -63,7 +63,8 @@ def test_an_append_happens_only_without_violations(spark, tmp_path):
 
 
 def test_cleaning_twice_changes_nothing(spark):
-    raw = table(spark, [(1, 5, " ", " ", "N"), (2, None, "ΟΔΟΣ İ\t", None, "")], SMALL_LAYOUT.schema)
+    rows = [(1, 5, " ", " ", "N"), (2, None, "ΟΔΟΣ İ\t", None, "")]
+    raw = table(spark, rows, SMALL_LAYOUT.schema)
     clean = clean_records(raw, SMALL_LAYOUT)
     assert bag(clean) == bag([(1, "5", None, " "), (2, None, "ΟΔΟΣ İ\t".lower(), None)])
     assert bag(clean_values(clean, SMALL_LAYOUT)) == bag(clean)

@@ -27,7 +27,9 @@ def random_texts(count, alphabet, longest, seed, joiner=""):
 def test_edit_join_misses_nothing(spark, max_edits):
     texts = random_texts(250, "a \U0001d400", 11, seed=max_edits)
     found = near_texts(table(spark, texts, "rec_no bigint, text string"), [], max_edits)
-    measured = [(i, j, brute_force.edit_distance(a, b)) for (i, a), (j, b) in combinations(texts, 2)]
+    measured = [
+        (i, j, brute_force.edit_distance(a, b)) for (i, a), (j, b) in combinations(texts, 2)
+    ]
     assert bag(found.select("left_id", "right_id", "edits")) == bag(
         pair for pair in measured if pair[2] <= max_edits
     )
@@ -37,7 +39,8 @@ def test_near_names_widen_to_all_records_through_slices(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 2)
     pick = random.Random(1)
     names = ["zulara", "zulira", "xelira", "bretelo"]
-    rows = [(n, pick.choice("ab"), pick.choice(names), pick.choice([*"1123", None])) for n in range(70)]
+    numbers = ["1", "1", "2", "3", None]
+    rows = [(n, pick.choice("ab"), pick.choice(names), pick.choice(numbers)) for n in range(70)]
     records = table(spark, rows, "rec_no bigint, school string, name string, number string")
     expected = [
         (a[0], b[0], a[1], edits)
@@ -103,7 +106,10 @@ def test_similar_names_are_all_true_and_nearly_complete(spark, data):
     folder, sql = data
     names = Names(sql)
     truth = bag(
-        (a, b, value) for a in names.first_id for b, value in names.close_to(a, 0.7).items() if a < b
+        (a, b, value)
+        for a in names.first_id
+        for b, value in names.close_to(a, 0.7).items()
+        if a < b
     )
     found = bag(similarity.approx_similar_names(spark, folder))
     assert found <= truth
@@ -114,7 +120,8 @@ def test_nearest_names_are_nearly_always_the_best_three(spark, data):
     folder, sql = data
     names = Names(sql)
     inserts = f"SELECT change_id, {folded('nome')} AS n FROM enrolment_changes WHERE op = 'insert'"
-    close = {change: names.close_to(name or "", 0.5) for change, name in sql.sql(inserts).fetchall()}
+    entered = sql.sql(inserts).fetchall()
+    close = {change: names.close_to(name or "", 0.5) for change, name in entered}
     best = {change: sorted(values.values())[-3:] for change, values in close.items()}
     found = similarity.approx_nearest_names(spark, folder).collect()
     assert max(bag((row.change_id,) for row in found).values()) <= 3

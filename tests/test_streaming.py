@@ -35,7 +35,9 @@ def build(job, data, folder):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_resumes_to_the_right_result(spark, odd_dir, odd_sql, tmp_path, job, source, last_table, statement):
+def test_resumes_to_the_right_result(
+    spark, odd_dir, odd_sql, tmp_path, job, source, last_table, statement
+):
     data, inbox, folder = Dataset(spark, odd_dir), tmp_path / "inbox", f"{tmp_path}/state"
     inbox.mkdir()
     rows = pq.read_table(data.path(source))
@@ -47,7 +49,8 @@ def test_resumes_to_the_right_result(spark, odd_dir, odd_sql, tmp_path, job, sou
     pq.write_table(rows.take(order[40:80]), inbox / "second.parquet")
     pq.write_table(rows.take(order[70:] + order[:10]), inbox / "third.parquet")
     for completed in (False, True):
-        with stopping_at(last_table, completed), pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="Stopped")
+        with stopping_at(last_table, completed), stopped:
             build(job, data, folder).catch_up(feed)
     assert_same_as_sql(build(job, data, folder).catch_up(feed), odd_sql, statement)
 

@@ -1,6 +1,7 @@
 """Learned scorers and rules: optimality, held-out accuracy, and the jobs around them."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.model import usual_predicates
 from rollmatch.operators import logistic, rule_learning
-from rollmatch.operators.labels import TooFewLabels, decided_pairs
+from rollmatch.operators.labels import TooFewLabels, decided_pairs, training_pairs
 from rollmatch.operators.rule_costs import piece_table
 from rollmatch.plans import training as jobs
 from rollmatch.plans.deduplication import train_and_deduplicate
@@ -41,7 +42,7 @@ def rule_facts(medium_sql):
 @pytest.fixture(scope="module")
 def examples(spark, medium_dir):
     data = Dataset(spark, medium_dir)
-    return jobs.labelled_features(data.register(), decided_pairs(data.labels()), FIELDS)
+    return jobs.labelled_features(training_pairs(data.labels(), data.register()), FIELDS)
 
 
 def test_weights_equal_those_of_mllib_however_the_pairs_are_split(spark, medium_dir, examples):
@@ -90,13 +91,14 @@ def test_nine_matches_are_too_few(spark, small_dir):
 
 
 def test_unsupervised_scores_agree_with_the_labels(spark, medium_dir, medium_sql, judged):
-    found = {row[:2]: row[2] for row in training.unsupervised_match_scores(spark, medium_dir).collect()}
+    rows = training.unsupervised_match_scores(spark, medium_dir).collect()
+    found = {row[:2]: row.probability for row in rows}
     features = " + ".join(MODEL.feature_names)
     candidates = medium_sql.sql(with_tables(f"SELECT left_id, right_id, {features} FROM scored"))
     distances = {row[:2]: row[2] for row in candidates.fetchall()}
     assert found.keys() == distances.keys()
     assert all(found[pair] > 0.5 for pair, distance in distances.items() if distance == 0)
-    scores, truths = np.array([(found[pair], judged[pair][0]) for pair in judged if pair in found]).T
+    scores, truths = np.array([(found[ids], judged[ids][0]) for ids in judged if ids in found]).T
     assert area_under_roc(scores, truths) >= 0.85
     assert np.mean((scores > 0.5) == truths) >= 0.8
 
@@ -108,7 +110,7 @@ def test_learned_rules_reach_the_recall_about_as_cheaply_as_an_exact_greedy_sear
     wanted = math.ceil(0.9 * sum(is_match for is_match, *_ in judged.values()))
     covered, yardstick = set(), 0
     while len(covered) < wanted:
-        best = max(sorted(costs), key=lambda rule: len(covers[rule] - covered) / max(costs[rule], 1))
+        best = max(sorted(costs), key=lambda ids: len(covers[ids] - covered) / max(costs[ids], 1))
         covered, yardstick = covered | covers[best], yardstick + costs[best]
 
     chosen = training.learn_blocking_rules(spark, medium_dir).collect()
@@ -179,6 +181,22 @@ def test_a_second_run_needs_no_labels_and_gives_the_same_report(spark, small_dir
     assert bag(train_and_deduplicate(data.register(), data.labels().limit(0), *settings)) == first
 
 
+def test_training_files_outlive_their_records(spark, small_dir, tmp_path):
+    data = Dataset(spark, small_dir)
+    settings = FIELDS, list(data.predicates().values()), str(tmp_path)
+    first = jobs.train_model(data.register(), data.labels(), *settings)
+    next_year = data.register().withColumn("rec_no", -F.col("rec_no"))
+    second = jobs.train_model(next_year, data.labels().limit(0), *settings)
+    assert second.weights == pytest.approx(first.weights, abs=1e-3)
+
+
+def test_a_feature_that_would_raise_the_score_gets_no_weight(examples):
+    flipped = examples.withColumn("d_sexo", 1 - F.col("d_sexo"))
+    assert logistic.train_scorer(flipped, MODEL.feature_names)["d_sexo"] > 0
+    weights = logistic.train_monotone_scorer(flipped, MODEL.feature_names)
+    assert weights["d_sexo"] == 0 and replace(MODEL, weights=weights).favours_copies
+
+
 def test_the_next_questions_are_the_least_certain_unanswered_pairs(spark, medium_dir, medium_sql):
     rows = labelling.next_labelling_round(spark, medium_dir).collect()
     listed = "SELECT left_id, right_id, answer FROM candidates NATURAL LEFT JOIN standing"
