@@ -147,7 +147,12 @@ class MatchModel:
         """Whether no record can score higher with another than with an exact copy of itself."""
         return all(weight <= 0 for name, weight in self.weights.items() if name != BIAS)
 
-    def extended(self, added: Field, weight_changes: Mapping[str, float]) -> "MatchModel":
+    def with_rule(self, *predicates: Predicate) -> "MatchModel":
+        """This model with one more blocking rule."""
+        rule_id = max((rule.rule_id for rule in self.rules), default=0) + 1
+        return replace(self, rules=(*self.rules, Rule(rule_id, predicates)))
+
+    def with_field(self, added: Field, weight_changes: Mapping[str, float]) -> "MatchModel":
         """This model with one more field, and ``weight_changes`` added to its weights."""
         changed = {name: self.weights.get(name, 0.0) + by for name, by in weight_changes.items()}
         return replace(self, fields=(*self.fields, added), weights={**self.weights, **changed})

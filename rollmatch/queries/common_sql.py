@@ -239,9 +239,14 @@ _TABLES = {
 }
 
 
-def with_tables(statement: str, register: str = "enrolments") -> str:
-    """Put before ``statement`` the shared tables that it names, built on the given register."""
+def with_tables(statement: str, register: str = "enrolments", more_keys: str = "") -> str:
+    """Put before ``statement`` the shared tables that it names, built on the given register.
+
+    ``more_keys`` may select further rows for ``block_keys``.
+    """
     tables = _TABLES | {"register": f"SELECT * FROM {register}"}
+    if more_keys:
+        tables["block_keys"] += f" UNION ALL {more_keys}"
     used: list[str] = []
     for name, body in reversed(tables.items()):
         if re.search(rf"\b{name}\b", " ".join([statement, *used])):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.enrolment import LAYOUT, NUMBER
-from rollmatch.model import MATCH_THRESHOLD
+from rollmatch.model import MATCH_THRESHOLD, Predicate
 from rollmatch.operators import estimates
 from rollmatch.operators.cleaning import clean_records, lowercase
 from rollmatch.operators.clustering import Resolution
@@ -28,6 +28,17 @@ def deduplicate_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
     return deduplicate(clean_records(data.register(), LAYOUT), data.model(), scratch_folder(spark))
 
 
+def deduplicate_with_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report when records whose names have a word cosine of 0.8 are compared as well.
+
+    That reaches pupils who lost or gained a word of their name and share no exact key.
+    """
+    data = Dataset(spark, data_dir)
+    model = data.model().with_rule(Predicate("nome", "cosine80"))
+    records = clean_records(data.register(), LAYOUT)
+    return deduplicate(records, model, scratch_folder(spark), shown=())
+
+
 def train_then_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first run: train a model from the labels, save it, and report duplicates with it."""
     data = Dataset(spark, data_dir)

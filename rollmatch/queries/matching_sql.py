@@ -3,6 +3,7 @@
 from rollmatch.enrolment import REPORTED_FIELDS
 from rollmatch.queries.common_sql import with_tables
 from rollmatch.queries.loading_sql import clean_columns
+from rollmatch.queries.similarity_sql import SIMILARITY_BLOCKS
 
 _MATCHED = "matricula, nome, birth_date, sexo, m_name, p_name"
 
@@ -49,6 +50,11 @@ SELECT anchor_id, r.rec_no, anchor_matricula, r.matricula, score,
 FROM reported r JOIN enrolments a ON a.rec_no = anchor_id JOIN enrolments m ON m.rec_no = r.rec_no
 """)
 
+REPORT_WITH_SIMILAR_NAMES = with_tables(
+    "SELECT anchor_id, rec_no, anchor_matricula, matricula, score FROM reported",
+    more_keys=f"SELECT [value_a, value_b]::VARCHAR, rec_no, NULL FROM ({SIMILARITY_BLOCKS})",
+)
+
 DUPLICATE_TOTALS = with_tables("""
 SELECT count(*) AS n_records, count(DISTINCT anchor_id) AS n_pupils,
        count(DISTINCT anchor_id) FILTER (cluster_size > 1) AS n_clusters,

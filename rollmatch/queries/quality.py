@@ -42,5 +42,5 @@ def model_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links gained and lost if the father's name is compared too."""
     data = Dataset(spark, data_dir)
     saved = data.model()
-    wider = saved.extended(compared_field("p_name"), FATHER_WEIGHT_CHANGES)
+    wider = saved.with_field(compared_field("p_name"), FATHER_WEIGHT_CHANGES)
     return evaluation.link_changes(data.register(), saved, wider)
