@@ -22,6 +22,11 @@ def differs(first: str, second: str) -> Column:
     return ~F.col(first).eqNullSafe(F.col(second))
 
 
+def lower_id_first(first: str = "left_id", second: str = "right_id") -> list[Column]:
+    """Two id columns as ``left_id`` and ``right_id``, in ascending order."""
+    return [F.least(first, second).alias("left_id"), F.greatest(first, second).alias("right_id")]
+
+
 def computed_once(value: Column) -> Column:
     """Keep a costly value from being inlined into, and recomputed by, later filters."""
     return F.explode(F.array(value))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollmatch.operators.in_task import scramble, ship_with_tasks
+from rollmatch.in_task import scramble, ship_with_tasks
 
 ship_with_tasks(__name__)
 

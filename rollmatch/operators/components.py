@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.in_task import batches_of, rows_of, ship_with_tasks
+from rollmatch.functions.arithmetic import lower_id_first
+from rollmatch.in_task import batches_of, rows_of, ship_with_tasks
 from rollmatch.operators.joins import attach_sides, with_group_totals
 from rollmatch.session import materialize, measure
 
@@ -48,10 +49,9 @@ def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    ends = ["left_leader", "right_leader"]
     return (
         attach_sides(edges, leaders)
-        .select(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
+        .select(*lower_id_first("left_leader", "right_leader"))
         .where("left_id != right_id")
         .distinct()
     )

@@ -12,15 +12,14 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.functions.arithmetic import computed_once, differs
+from rollmatch.functions.arithmetic import computed_once, differs, lower_id_first
+from rollmatch.functions.literals import each_of
 from rollmatch.functions.text import fold, is_blank
 from rollmatch.operators.joins import attach_sides, expand, lookup, pairs_across, pairs_within
 from rollmatch.operators.linking import PROFILE_PAIR, to_records
 from rollmatch.operators.profiles import collapse
 from rollmatch.session import materialize
 
-_PLACEMENT = "array<struct<first:int, first_shift:int, second:int, second_shift:int, longer:int>>"
-
 
 def _placements(max_edits: int) -> list[tuple[int, ...]]:
     """Two whole segments, how far each has moved, and by how much the other text is longer."""
@@ -41,7 +40,8 @@ def _placements(max_edits: int) -> list[tuple[int, ...]]:
 def _signatures(
     texts: DataFrame, within: Sequence[str], placements: Sequence[tuple], n_segments: int
 ) -> DataFrame:
-    listed = F.expr(f"array({', '.join(map(str, placements))})").cast(_PLACEMENT)
+    """Per text and placement, a hash of the two segments that the shorter text would have."""
+    parts = ["first", "first_shift", "second", "second_shift", "longer"]
     length = F.col("length") - F.col("longer")
 
     def segment(name: str) -> Column:
@@ -52,7 +52,7 @@ def _signatures(
     signature = F.xxhash64(*within, length, "first", "second", segment("first"), segment("second"))
     return (
         texts.select("*", F.length("text").alias("length"))
-        .select("*", F.inline(listed))
+        .select("*", each_of(placements, **dict.fromkeys(parts, "int")))
         .select("rec_no", signature.alias("signature"))
     )
 
@@ -62,11 +62,10 @@ def near_texts(texts: DataFrame, within: Sequence[str], max_edits: int) -> DataF
     unmoved = [(first, 0, second, 0, 0) for first, second in combinations(range(max_edits + 2), 2)]
     moved = [placement for placement in _placements(max_edits) if placement not in unmoved]
     index, probes = (_signatures(texts, within, p, max_edits + 2) for p in (unmoved, moved))
-    ids = ["left_id", "right_id"]
     candidates = (
         pairs_within(index, ["signature"])
         .union(pairs_across(index, probes, ["signature"]).where("left_id != right_id"))
-        .select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
+        .select(*lower_id_first())
         .distinct()
     )
     pairs = attach_sides(candidates, texts)
@@ -108,7 +107,4 @@ def near_names(records: DataFrame, group: str, name: str, number: str, max_edits
     identity = [group, "text", "number"]
     members = lookup(rows, holders.withColumnRenamed("rec_no", "profile_id"), identity)
     members = materialize(members.drop(*identity))
-    ids = ["left_id", "right_id"]
-    return to_records(found, members, members).select(
-        F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"), group, "edits"
-    )
+    return to_records(found, members, members).select(*lower_id_first(), group, "edits")

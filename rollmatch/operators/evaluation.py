@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.functions.arithmetic import computed_once
+from rollmatch.functions.arithmetic import computed_once, lower_id_first
 from rollmatch.functions.features import (
     MILLION,
     match_millionths,
@@ -147,8 +147,7 @@ def link_changes(records: DataFrame, old: MatchModel, new: MatchModel) -> DataFr
         .withColumn("new_p", computed_once(match_millionths(new) / MILLION))
         .where(was_link != is_link)
         .select(
-            F.least(*PAIR).alias("left_id"),
-            F.greatest(*PAIR).alias("right_id"),
+            *lower_id_first(),
             "old_p",
             "new_p",
             F.when(is_link, "gained").otherwise("lost").alias("effect"),

@@ -2,7 +2,7 @@
 
 Adaptive execution splits a join partition by its input bytes, which is enough for ``lookup``. It
 cannot see that a small partition yields a huge output, so the many-to-many joins count their keys
-first and cut each large group into tiles of bounded size, which then spread over the cluster.
+first and cut each large group into tiles, which then spread over the cluster.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,6 +14,7 @@ from rollmatch.functions.literals import small_table
 from rollmatch.session import measure, task_count
 
 TILE_ROWS = 1_000
+SLICES_PER_TASK = 4
 BROADCAST_CELLS = 4_000_000
 
 
@@ -73,8 +74,9 @@ def _without_other_groups(rows: DataFrame, groups: DataFrame, n_groups: int) ->
     return rows.join(F.broadcast(groups.select("_group")), "_group", "left_semi")
 
 
-def _slices(size: Column) -> Column:
-    return F.ceil(size / TILE_ROWS)
+def _slices(size: Column, rows: DataFrame) -> Column:
+    """A slice per ``TILE_ROWS``; beyond a few for each task, more would only repeat more rows."""
+    return F.least(F.ceil(size / TILE_ROWS), F.lit(SLICES_PER_TASK * task_count(rows.sparkSession)))
 
 
 def _tile(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -122,7 +124,7 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], largest: int | None = Non
     rows = rows.withColumn("_group", F.xxhash64(*keys))
     if largest is not None and largest <= TILE_ROWS:
         return _merge(rows, rows, ["_group", *keys]).where("left_id < right_id")
-    slices = _slices(F.col("count"))
+    slices = _slices(F.col("count"), rows)
     plural = rows.groupBy("_group").count().where("count > 1")
     grids = plural.select("_group", slices.alias("_row"), slices.alias("_column"))
     return _join_groups(rows, rows, keys, grids).where("left_id < right_id")
@@ -135,7 +137,7 @@ def pairs_across(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     the other groups of ``right`` are not even counted.
     """
     left, right = (rows.withColumn("_group", F.xxhash64(*keys)) for rows in (left, right))
-    slices = _slices(F.count("*"))
+    slices = _slices(F.count("*"), left)
     heights, (n_groups,) = measure(left.groupBy("_group").agg(slices.alias("_row")), F.count("*"))
     counted = _without_other_groups(right, heights, n_groups)
     widths = counted.groupBy("_group").agg(slices.alias("_column"))
@@ -148,7 +150,7 @@ def expand(rows: DataFrame, group: str, size: str, members: DataFrame, seed: str
     ``members`` has the columns ``group`` and ``size`` too, and ``seed`` tells its rows apart.
     Both sides know the group's size, so a large group is sliced without being counted again.
     """
-    slices = _slices(F.col(size))
+    slices = _slices(F.col(size), rows)
     rows = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     members = members.withColumn("_slice", F.pmod(F.xxhash64(seed), slices)).drop(size)
     tasks, on = task_count(rows.sparkSession), [group, "_slice"]

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import WIDE_INTEGER
-from rollmatch.functions.features import to_millionths
+from rollmatch.functions.features import MILLION, to_millionths
+from rollmatch.in_task import batches_of, rows_of, ship_with_tasks
 from rollmatch.operators.components import both_directions, connected_components, relabel
-from rollmatch.operators.in_task import batches_of, rows_of, ship_with_tasks
 from rollmatch.operators.joins import (
     attach_sides,
     broadcast_if_few,
@@ -34,7 +34,8 @@ from rollmatch.session import materialize, measure
 
 ship_with_tasks(__name__)
 
-TASK_EDGES = 200_000
+# A dense component of this many edges takes a Python worker about 15 seconds and 300 MB.
+TASK_EDGES = 500_000
 
 _ENDS = ["left_id", "right_id", "left_copies", "right_copies"]
 EDGE = [*_ENDS, "millionths"]
@@ -65,7 +66,8 @@ def _merge_component(edges: Iterable[tuple], cutoff: int) -> tuple[dict[int, int
     anchors = {node: node for node in sorted(size)}
     while queue:
         _, low, high, n_pairs = heapq.heappop(queue)
-        if size.get(low, 0) * size.get(high, 0) != n_pairs:
+        is_outdated = size.get(low, 0) * size.get(high, 0) != n_pairs
+        if is_outdated:
             continue
         anchors[high] = low
         size[low] += size.pop(high)
@@ -118,7 +120,10 @@ def _is_link(cutoff: int) -> Column:
 
 
 def _mutual_merges(edges: DataFrame, cutoff: int) -> DataFrame:
-    """Both nodes of every two that prefer each other, with their joint anchor and size."""
+    """Both nodes of every two that prefer each other, with their joint anchor and size.
+
+    A mean is split into its whole millionths and the rest, so that no rounding hides a difference.
+    """
     links = edges.where(_is_link(cutoff)).withColumns(
         {
             "whole": F.call_function("div", F.col("total"), _pair_count()),
@@ -167,14 +172,27 @@ def _contract(edges: DataFrame, merges: DataFrame, cutoff: int) -> DataFrame:
 
 
 def _with_routes(edges: DataFrame, cutoff: int) -> DataFrame:
-    """Mark each edge by its component: one ``clique``, fit for a ``task``, or left to ``joins``."""
+    """Mark each edge by its component: surely ``whole``, fit for a ``task``, or left to ``joins``.
+
+    A component ends as one cluster if every way to cut it has a mean above the threshold. That
+    holds in a clique, and also where each node's mean with the whole component is over halfway
+    from the threshold to 1, since a cut can gather a node's shortfall on no less than half of it.
+    """
+    own = F.expr("if(rec_no = left_id, left_copies, right_copies)")
     nodes = (
-        both_directions(edges.withColumn("is_link", _is_link(cutoff)), "component_id", "is_link")
-        .groupBy("component_id", "rec_no")
-        .agg(F.count("*").alias("n_edges"), F.count_if("is_link").alias("n_links"))
+        both_directions(edges.withColumn("is_link", _is_link(cutoff)), *_SUMMED_EDGE, "is_link")
+        .groupBy("component_id", "rec_no", own.alias("copies"))
+        .agg(
+            F.count("*").alias("n_edges"),
+            F.count_if("is_link").alias("n_links"),
+            F.sum("total").cast("double").alias("total"),
+        )
     )
+    per_record = F.col("total") / F.col("copies") + F.col("copies") * MILLION
+    least_mean = F.min(per_record) / F.sum("copies")
+    is_clique = F.min("n_links") == F.count("*") - 1
     route = (
-        F.when(F.min("n_links") == F.count("*") - 1, "clique")
+        F.when(is_clique | (least_mean > (cutoff + MILLION) / 2 + 1), "whole")
         .when(F.sum("n_edges") <= 2 * TASK_EDGES, "task")
         .otherwise("joins")
     )
@@ -189,14 +207,14 @@ def _link_by_joins(edges: DataFrame, cutoff: int) -> DataFrame:
     finish = partial(_anchors_of, cutoff=cutoff)
     while True:
         routed = materialize(_with_routes(summed, cutoff))
-        cliques, small, large = (
+        whole, small, large = (
             routed.where(F.col("route") == route).select(_SUMMED_EDGE)
-            for route in ("clique", "task", "joins")
+            for route in ("whole", "task", "joins")
         )
         merges, (n_merged,) = measure(_mutual_merges(large, cutoff), F.count("*"))
         moves = (
             _per_component(small, finish, ["rec_no", "anchor_id"])
-            .union(both_directions(cliques, "component_id").drop("other_id").distinct())
+            .union(both_directions(whole, "component_id").drop("other_id").distinct())
             .union(merges.drop("joint"))
         )
         nodes = materialize(relabel(nodes, "anchor_id", moves))

@@ -59,7 +59,8 @@ def nearest_texts(
 ) -> DataFrame:
     """For each value of ``probes`` (``left_text``), its ``count`` closest in the ``register``.
 
-    ``right_id`` is the least ``rec_no`` that bears ``right_text``.
+    ``right_id`` is the least ``rec_no`` that bears ``right_text``. In either table, rows with the
+    same ``rec_no`` must have the same value.
     """
     banding = Banding.for_threshold(threshold)
     left, right = (_signed_values(rows, field, banding) for rows in (probes, register))

@@ -40,6 +40,7 @@ def inverted_index(values: DataFrame) -> DataFrame:
         .withColumn("word", F.explode(F.array_distinct("words")))
         .select(*value, "word", (F.size("words") - others).alias("tf"))
     )
+    # One row per indexed field.
     documents = values.groupBy("field").agg(F.count("*").alias("n_values"))
     rarity = (
         postings.groupBy("field", "word")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollmatch.functions.arithmetic import differs
+from rollmatch.functions.arithmetic import differs, lower_id_first
 from rollmatch.functions.features import to_millionths
 from rollmatch.model import MATCH_THRESHOLD, MatchModel, Rule
 from rollmatch.operators.blocking import block_keys
@@ -144,7 +144,7 @@ class StoredComponents:
     def _links_in(self, pairs: DataFrame) -> DataFrame:
         different = pairs.where(F.col("left_id") != F.col("right_id"))
         links = likely_pairs(different, self.model, self.threshold)
-        return links.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR)
+        return links.select(*lower_id_first())
 
     @staticmethod
     def _connect(members: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def approx_nearest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inserted pupil, the three closest names that the register already holds."""
     data = Dataset(spark, data_dir)
     inserts = data.changes().where(F.col("op") == "insert")
-    nearest = nearest_texts(inserts, data.register(), "nome", SUGGESTION_SIMILARITY, SUGGESTIONS)
+    probes = inserts.select(F.col("change_id").alias("rec_no"), "nome")
+    nearest = nearest_texts(probes, data.register(), "nome", SUGGESTION_SIMILARITY, SUGGESTIONS)
     entries = inserts.select("change_id", fold(F.col("nome")).alias("left_text")).distinct()
     return entries.join(nearest, "left_text").select(
         "change_id",

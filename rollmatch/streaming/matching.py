@@ -42,6 +42,12 @@ def _by_change(changes: DataFrame) -> DataFrame:
     return changes.withColumnRenamed("rec_no", "record_id").withColumnRenamed("change_id", "rec_no")
 
 
+def _micros() -> Column:
+    """When a change was made, in microseconds since 1970 and free of the session's time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col("changed_at"))
+
+
 class ArrivalWarnings(StreamJob):
     """Warns when an insert or update matches a ``register`` record under another number."""
 
@@ -135,11 +141,6 @@ class DoubleEntries(StreamJob):
         return self.pairs.read()
 
 
-def _micros() -> Column:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col("changed_at"))
-
-
 class LiveReport(StreamJob):
     """Keeps the duplicate report equal to that of the register after all changes so far.
 

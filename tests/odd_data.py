@@ -88,6 +88,7 @@ def _changes():
         ("insert", FIRST_ID + 201, noon + day, day + tick, {**ZULA, "matricula": "D1"}),
         ("insert", FIRST_ID + 202, noon + day + tick, tick, {**ZULA, "inep": " "}),
         ("insert", FIRST_ID + 202, noon + day + tick, tick, {**ZULA, "matricula": None}),
+        ("insert", FIRST_ID + 200, noon + 2 * day, tick, {"nome": "SEM CHAVES"}),
         ("delete", FIRST_ID, noon, tick, {}),
         ("update", FIRST_ID, noon - day, 30 * day, ZULA),
         ("delete", FIRST_ID + 3, noon, tick, {}),

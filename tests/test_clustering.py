@@ -81,6 +81,15 @@ def test_linkage_with_many_ties_is_exact_on_every_route(spark, monkeypatch, task
     assert bag(found) == bag(expected)
 
 
+def test_a_large_dense_component_needs_no_merging_pass(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "TASK_EDGES", 0)
+    monkeypatch.delattr(linkage, "_contract")
+    scores = {(a, b): 950_000 for a, b in combinations(range(30), 2) if (a + b) % 10}
+    assert brute_force.average_linkage(range(30), scores) == [list(range(30))]
+    inside = linkage.average_linkage(weighted_edges(spark, scores), 0.5)
+    assert bag(inside.groupBy("anchor_id", "size").count()) == bag([(0, 30, len(scores))])
+
+
 @pytest.mark.parametrize(
     "seed, changed", [(1, {}), (2, {}), (3, {"bias": 4.0}), (4, {"miss_birth_date": 1.5})]
 )

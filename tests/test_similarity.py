@@ -131,3 +131,5 @@ def test_nearest_names_are_nearly_always_the_best_three(spark, data):
         assert row.first_id == names.first_id[row.register_name]
     good = sum(row.similarity >= best[row.change_id][0] for row in found)
     assert good >= 0.9 * sum(map(len, best.values()))
+    sure_finds = {change for change, values in best.items() if max(values, default=0) > 0.8}
+    assert sure_finds <= {row.change_id for row in found}

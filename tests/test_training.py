@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from rollmatch.model import usual_predicates
+from rollmatch.model import Predicate, usual_predicates
 from rollmatch.operators import logistic, rule_learning
 from rollmatch.operators.labels import TooFewLabels, decided_pairs, training_pairs
 from rollmatch.operators.rule_costs import piece_table
@@ -137,6 +137,17 @@ def test_an_unreachable_recall_gives_all_coverable_matches(spark):
     assert (len(learned.rules), learned.recall) == (1, 0.5)
 
 
+def test_wrong_labels_need_not_force_a_rule_that_hardly_blocks(spark):
+    records = spark.range(20_000).selectExpr("id rec_no", "string(id div 2) nome", "'f' sexo")
+    predicates = [Predicate("nome", "whole"), Predicate("sexo", "whole")]
+    answers = [(0, 1, "match"), (2, 9, "match")]
+    pairs = table(spark, answers, "left_id bigint, right_id bigint, answer string")
+    inputs = piece_table(records, predicates).checkpoint(), pairs, predicates
+    assert rule_learning.learn_blocking(*inputs).recall == 1
+    frugal = rule_learning.learn_blocking(*inputs, at_any_cost=False)
+    assert (frugal.recall, frugal.rated[0].comparisons) == (0.5, 10_000)
+
+
 def test_rules_learned_with_similarity_block_the_labelled_matches(spark, odd_dir, odd_sql):
     keys = {}
     for row in training.learn_similarity_rules(spark, odd_dir).collect():
