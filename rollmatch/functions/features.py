@@ -6,7 +6,6 @@ thresholds and ties come out the same however Spark orders the additions.
 The larger expressions are cached, since building one takes hundreds of calls into the JVM.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
@@ -40,14 +39,16 @@ def date_distance(left: Column, right: Column) -> Column:
     return F.when(days > FARTHEST_DAYS, 1.0).otherwise(days / FARTHEST_DAYS)
 
 
-def _sides(field: Field, prefixes: tuple[str, str] = SIDES) -> list[Column]:
+def both_sides(field: Field, prefixes: tuple[str, str] = SIDES) -> list[Column]:
+    """A field's two views in a table of pairs."""
     return [F.col(prefix + field.view.column) for prefix in prefixes]
 
 
 @lru_cache
 def _distance(field: Field, prefixes: tuple[str, str]) -> Column:
     compare = date_distance if field.comparator == "date" else text_distance
-    return F.coalesce(compare(*_sides(field, prefixes)), F.lit(0.0 if field.has_missing else 1.0))
+    if_missing = 0.0 if field.has_missing else 1.0
+    return F.coalesce(compare(*both_sides(field, prefixes)), F.lit(if_missing))
 
 
 @lru_cache
@@ -88,29 +89,3 @@ def match_millionths(model: MatchModel, prefixes: tuple[str, str] = SIDES) -> Co
     model.require_weights()
     probability = sigmoid(log_odds(model.weights, pair_features(model.fields, prefixes)))
     return F.floor(probability * MILLION + 0.5)
-
-
-@lru_cache
-def may_exceed(model: MatchModel, threshold: float) -> Column:
-    """A cheap test that every pair scoring above ``threshold`` passes, and few others.
-
-    Dates and missing flags cost next to nothing. What they leave of the log-odds limits the edits
-    that the heaviest text field can afford, and a bounded edit distance gives up early.
-    """
-    model.require_weights()
-    texts = [field for field in model.fields if field.comparator == "text"]
-    weight_of = {field: model.weights[field.distance_feature] for field in texts}
-    if not 0 < threshold < 1 or min(weight_of.values(), default=0) >= 0:
-        return F.lit(True)
-    costly = {field.distance_feature for field in texts}
-    cheap = {name: col for name, col in pair_features(model.fields).items() if name not in costly}
-    best_gain = sum(max(weight, 0) for weight in weight_of.values())
-    slack = log_odds(model.weights, cheap) + (best_gain - math.log(threshold / (1 - threshold)))
-
-    heaviest = min(texts, key=weight_of.get)
-    left, right = _sides(heaviest)
-    affordable_share = F.least(slack / -weight_of[heaviest], F.lit(1.0))
-    longer = F.greatest(F.octet_length(left), F.octet_length(right))
-    affordable = F.greatest((affordable_share * longer).cast("int"), F.lit(0))
-    edits = F.call_function("levenshtein", left, right, affordable)
-    return (slack > 0) & F.coalesce((left == right) | (edits >= 0), F.lit(True))

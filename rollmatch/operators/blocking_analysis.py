@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once, pairs_among, total
-from rollmatch.functions.features import match_millionths, may_exceed, to_millionths
+from rollmatch.functions.features import match_millionths, to_millionths
+from rollmatch.functions.screening import may_exceed
 from rollmatch.model import MATCH_THRESHOLD, MatchModel, Rule
 from rollmatch.operators.blocking import block_keys, block_sizes, collapse_blocks, rule_of
 from rollmatch.operators.evaluation import with_candidacy

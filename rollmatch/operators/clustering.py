@@ -19,7 +19,7 @@ from rollmatch.model import MATCH_THRESHOLD, MatchModel
 from rollmatch.operators.components import both_directions, connected_components
 from rollmatch.operators.joins import broadcast_if_few, lookup, with_group_totals
 from rollmatch.operators.linkage import EDGE, average_linkage
-from rollmatch.operators.pairs import candidate_pairs, likely_pairs, score_pairs
+from rollmatch.operators.pairs import candidate_pairs, find_links, score_pairs
 from rollmatch.operators.profiles import collapse, comparable, with_keys
 from rollmatch.session import materialize, measure
 
@@ -145,8 +145,8 @@ class Resolution:
 
     @cached_property
     def _graph(self) -> _LinkGraph:
-        pairs = candidate_pairs(self._profiles)
-        return _LinkGraph(materialize(likely_pairs(pairs, self.model, self.threshold).select(EDGE)))
+        links = find_links(self._profiles, self.model, self.threshold)
+        return _LinkGraph(materialize(links.select(EDGE)))
 
     @cached_property
     def _cluster_facts(self) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from rollmatch.functions.arithmetic import computed_once, differs, lower_id_first
 from rollmatch.functions.literals import each_of
 from rollmatch.functions.text import fold, is_blank
-from rollmatch.operators.joins import attach_sides, expand, lookup, pairs_across, pairs_within
+from rollmatch.operators.joins import attach_sides, lookup
 from rollmatch.operators.linking import PROFILE_PAIR, to_records
 from rollmatch.operators.profiles import collapse
+from rollmatch.operators.tiling import expand, pairs_across, pairs_within
 from rollmatch.session import materialize
 
 

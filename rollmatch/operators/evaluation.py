@@ -6,13 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once, lower_id_first
-from rollmatch.functions.features import (
-    MILLION,
-    match_millionths,
-    may_exceed,
-    read_view,
-    to_millionths,
-)
+from rollmatch.functions.features import MILLION, match_millionths, read_view, to_millionths
+from rollmatch.functions.screening import may_exceed
 from rollmatch.model import BIAS, MATCH_THRESHOLD, MatchModel, predicates_of
 from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.joins import attach_sides, for_every, only_ids

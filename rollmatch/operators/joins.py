@@ -1,9 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
-
-Adaptive execution splits a join partition by its input bytes, which is enough for ``lookup``. It
-cannot see that a small partition yields a huge output, so the many-to-many joins count their keys
-first and cut each large group into tiles, which then spread over the cluster.
-"""
+"""Joins that add one row's columns to many, and the size check that guards every broadcast."""
 
 from collections.abc import Iterable, Sequence
 
@@ -11,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.literals import small_table
-from rollmatch.session import measure, task_count
+from rollmatch.session import measure
 
-TILE_ROWS = 1_000
-SLICES_PER_TASK = 4
 BROADCAST_CELLS = 4_000_000
 
 
@@ -31,10 +24,14 @@ def attach_sides(pairs: DataFrame, records: DataFrame, within: Sequence[str] = (
     return pairs
 
 
+def fits_broadcast(numbers: DataFrame, n_rows: int) -> bool:
+    """Whether a counted table of fixed-width columns is within some 32 MB."""
+    return n_rows * len(numbers.columns) <= BROADCAST_CELLS
+
+
 def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a counted table of fixed-width columns for broadcast, if it is within some 32 MB."""
-    fits = n_rows * len(numbers.columns) <= BROADCAST_CELLS
-    return F.broadcast(numbers) if fits else numbers
+    """Mark such a table for broadcast if it fits; a larger one is shuffled as usual."""
+    return F.broadcast(numbers) if fits_broadcast(numbers, n_rows) else numbers
 
 
 def only_ids(records: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
@@ -67,97 +64,6 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def _without_other_groups(rows: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
-    """Drop the rows outside ``groups`` if that takes no shuffle; otherwise keep them all."""
-    if n_groups > BROADCAST_CELLS:
-        return rows
-    return rows.join(F.broadcast(groups.select("_group")), "_group", "left_semi")
-
-
-def _slices(size: Column, rows: DataFrame) -> Column:
-    """A slice per ``TILE_ROWS``; beyond a few for each task, more would only repeat more rows."""
-    return F.least(F.ceil(size / TILE_ROWS), F.lit(SLICES_PER_TASK * task_count(rows.sparkSession)))
-
-
-def _tile(rows: DataFrame, own: str, other: str) -> DataFrame:
-    """Deal rows into the slices of their own axis, and repeat them along the other."""
-    return rows.withColumns(
-        {
-            own: F.expr(f"pmod(xxhash64(rec_no), coalesce({own}, 1))"),
-            other: F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"),
-        }
-    )
-
-
-def _merge(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    joined = side(left, "left", on).hint("merge").join(side(right, "right", on), on)
-    return joined.drop("_group", "_row", "_column")
-
-
-def _join_groups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame
-) -> DataFrame:
-    """Join on ``keys``, whose hash is ``_group``.
-
-    ``grids`` lists the groups that yield any pair, with their slices as ``_row`` and ``_column``.
-    If they are few enough to broadcast, all other rows are left out of the shuffle.
-    """
-    is_large = F.expr("_row > 1 OR _column > 1")
-    grids, (n_groups, n_large) = measure(grids, F.count("*"), F.count_if(is_large))
-    left, right = (_without_other_groups(rows, grids, n_groups) for rows in (left, right))
-    if n_large == 0:
-        return _merge(left, right, ["_group", *keys])
-
-    large = broadcast_if_few(grids.where(is_large), n_large)
-    left = _tile(left.join(large, "_group", "left"), "_row", "_column")
-    right = _tile(right.join(large, "_group", "left"), "_column", "_row")
-    tasks, on = task_count(left.sparkSession), ["_group", "_row", "_column", *keys]
-    return _merge(left.repartition(tasks, *on), right.repartition(tasks, *on), on)
-
-
-def pairs_within(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> DataFrame:
-    """Each two rows with equal, non-null ``keys``, once, with the lower ``rec_no`` on the left.
-
-    ``rows`` is read twice. A caller that knows a bound on the group size passes it as
-    ``largest``, which saves the count when no group can need tiles.
-    """
-    rows = rows.withColumn("_group", F.xxhash64(*keys))
-    if largest is not None and largest <= TILE_ROWS:
-        return _merge(rows, rows, ["_group", *keys]).where("left_id < right_id")
-    slices = _slices(F.col("count"), rows)
-    plural = rows.groupBy("_group").count().where("count > 1")
-    grids = plural.select("_group", slices.alias("_row"), slices.alias("_column"))
-    return _join_groups(rows, rows, keys, grids).where("left_id < right_id")
-
-
-def pairs_across(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row of ``left`` with each row of ``right`` that has equal, non-null ``keys``.
-
-    Both are read twice. ``left`` should be the smaller: if its groups are few enough to broadcast,
-    the other groups of ``right`` are not even counted.
-    """
-    left, right = (rows.withColumn("_group", F.xxhash64(*keys)) for rows in (left, right))
-    slices = _slices(F.count("*"), left)
-    heights, (n_groups,) = measure(left.groupBy("_group").agg(slices.alias("_row")), F.count("*"))
-    counted = _without_other_groups(right, heights, n_groups)
-    widths = counted.groupBy("_group").agg(slices.alias("_column"))
-    return _join_groups(left, right, keys, heights.join(widths, "_group"))
-
-
-def expand(rows: DataFrame, group: str, size: str, members: DataFrame, seed: str) -> DataFrame:
-    """Repeat each row for every member of the group that its column ``group`` names.
-
-    ``members`` has the columns ``group`` and ``size`` too, and ``seed`` tells its rows apart.
-    Both sides know the group's size, so a large group is sliced without being counted again.
-    """
-    slices = _slices(F.col(size), rows)
-    rows = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    members = members.withColumn("_slice", F.pmod(F.xxhash64(seed), slices)).drop(size)
-    tasks, on = task_count(rows.sparkSession), [group, "_slice"]
-    joined = rows.repartition(tasks, *on).hint("merge").join(members.repartition(tasks, *on), on)
-    return joined.drop("_slice")
-
-
 def for_every(results: DataFrame, column: str, values: Iterable) -> DataFrame:
     """Give each of ``values`` a row, with zeros where ``results``, one row per value, has none."""
     types = {column: dict(results.dtypes)[column]}

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once, differs
-from rollmatch.functions.features import MILLION, match_millionths, may_exceed
+from rollmatch.functions.features import MILLION, match_millionths
+from rollmatch.functions.screening import may_exceed
 from rollmatch.model import MATCH_THRESHOLD, MatchModel
-from rollmatch.operators.joins import expand, lookup, only_ids, side
+from rollmatch.operators.joins import lookup, only_ids, side
 from rollmatch.operators.pairs import candidates_across, likely_pairs
 from rollmatch.operators.profiles import comparable, keyed_profiles, keyed_records
+from rollmatch.operators.tiling import expand
 from rollmatch.session import materialize
 
 PROFILE_PAIR = ["left_id", "right_id", "left_copies", "right_copies"]

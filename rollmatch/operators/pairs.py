@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once, pairs_among
-from rollmatch.functions.features import MILLION, SIDES, match_millionths, may_exceed, pair_features
+from rollmatch.functions.features import MILLION, SIDES, match_millionths, pair_features
+from rollmatch.functions.screening import may_exceed, passes_sieve, with_sieve
 from rollmatch.model import Field, MatchModel
-from rollmatch.operators.joins import pairs_across, pairs_within
 from rollmatch.operators.profiles import keyed_records
+from rollmatch.operators.tiling import Tiling, pairs_across, pairs_within
 from rollmatch.session import materialize
 
 
@@ -86,3 +87,17 @@ def likely_pairs(pairs: DataFrame, model: MatchModel, threshold: float) -> DataF
     """The pairs with ``p`` above ``threshold``; hopeless ones are not scored in full."""
     hopeful = pairs.where(may_exceed(model, threshold))
     return score_pairs(hopeful, model).where(F.col("p") > threshold)
+
+
+def find_links(keyed: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
+    """The ``likely_pairs`` among the ``candidate_pairs``.
+
+    The sieve costs something per record and saves much per pair, so only large blocks call for it.
+    """
+    tiling = Tiling.within(memberships(keyed), ["block_key"])
+    if tiling.has_large_groups:
+        formed = tiling.self_join(memberships(with_sieve(keyed, model, threshold)))
+        formed = formed.where(passes_sieve(model, threshold))
+    else:
+        formed = tiling.self_join(memberships(keyed))
+    return likely_pairs(in_first_shared_block(formed), model, threshold)

@@ -15,10 +15,11 @@ from rollmatch.functions.features import read_view
 from rollmatch.functions.text import is_blank, parse_date
 from rollmatch.model import Field
 from rollmatch.operators.clustering import Resolution
-from rollmatch.operators.joins import attach_sides, lookup, pairs_within, with_group_totals
+from rollmatch.operators.joins import attach_sides, lookup, with_group_totals
 from rollmatch.operators.labels import is_match
 from rollmatch.operators.report import with_verdict
 from rollmatch.operators.sequences import with_predecessor
+from rollmatch.operators.tiling import pairs_within
 from rollmatch.session import materialize
 
 

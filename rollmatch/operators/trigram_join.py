@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rollmatch.functions.arithmetic import computed_once
 from rollmatch.functions.minhash import SKETCH_WORDS, Banding, may_reach, signature
 from rollmatch.functions.text import trigrams
-from rollmatch.operators.joins import pairs_across, pairs_within, side
+from rollmatch.operators.joins import side
+from rollmatch.operators.tiling import pairs_across, pairs_within
 from rollmatch.operators.word_index import distinct_values
 from rollmatch.session import materialize
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rollmatch.functions.arithmetic import computed_once
 from rollmatch.functions.text import fold, words
 from rollmatch.model import SIMILARITY_KINDS, Predicate
-from rollmatch.operators.joins import attach_sides, expand, lookup, pairs_within
+from rollmatch.operators.joins import attach_sides, lookup
+from rollmatch.operators.tiling import expand, pairs_within
 from rollmatch.session import materialize
 
 # Cosines are rounded to 6 decimals, so the filters must let slightly lower ones through.

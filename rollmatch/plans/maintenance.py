@@ -17,7 +17,7 @@ from rollmatch.operators.clustering import copy_millionths
 from rollmatch.operators.components import both_directions, connected_components
 from rollmatch.operators.joins import attach_sides, lookup, only_ids
 from rollmatch.operators.labels import PAIR
-from rollmatch.operators.pairs import candidate_pairs, candidates_across, likely_pairs
+from rollmatch.operators.pairs import candidates_across, find_links, likely_pairs
 from rollmatch.operators.profiles import comparable, with_keys
 from rollmatch.session import materialize
 from rollmatch.sources.tables import KeyedTable
@@ -92,7 +92,8 @@ class StoredComponents:
         """Replace the tables with the links and components of ``records``."""
         members = materialize(self._with_profile(records))
         profiles = self.profiles.replace(self._keyed(members))
-        links = self.links.replace(self._links_in(candidate_pairs(self._as_nodes(profiles))))
+        found = find_links(self._as_nodes(profiles), self.model, self.threshold)
+        links = self.links.replace(found.select(PAIR))
         self.components.replace(self._connect(members, profiles, links))
 
     def update(self, latest: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ class StoredComponents:
         stored = self.profiles.read()
         fresh = materialize(self._keyed(arrivals.join(stored, "profile", "left_anti")))
         everyone = self._as_nodes(stored.unionByName(fresh))
-        self.links.upsert(self._links_in(candidates_across(self._as_nodes(fresh), everyone)))
+        pairs = candidates_across(self._as_nodes(fresh), everyone).where("left_id != right_id")
+        self.links.upsert(likely_pairs(pairs, self.model, self.threshold).select(*lower_id_first()))
         self.profiles.upsert(fresh)
 
     def _affected(self, latest: DataFrame, arrivals: DataFrame, links: DataFrame) -> DataFrame:
@@ -141,11 +143,6 @@ class StoredComponents:
     def _as_nodes(profiles: DataFrame) -> DataFrame:
         return profiles.drop("copies_link").withColumnRenamed("profile", "rec_no")
 
-    def _links_in(self, pairs: DataFrame) -> DataFrame:
-        different = pairs.where(F.col("left_id") != F.col("right_id"))
-        links = likely_pairs(different, self.model, self.threshold)
-        return links.select(*lower_id_first())
-
     @staticmethod
     def _connect(members: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
         """The components of ``members``, which must include everything that they link to."""

@@ -11,7 +11,7 @@ from rollmatch.model import MATCH_THRESHOLD, REPORT_THRESHOLD, MatchModel
 from rollmatch.operators.blocking import near_records
 from rollmatch.operators.changes import VERSION, is_delete
 from rollmatch.operators.clustering import Resolution, graph_nodes
-from rollmatch.operators.joins import lookup, only_ids, pairs_across
+from rollmatch.operators.joins import lookup, only_ids
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.linking import ProfiledTable, renumbered_matches
 from rollmatch.operators.pairs import (
@@ -22,6 +22,7 @@ from rollmatch.operators.pairs import (
 )
 from rollmatch.operators.profiles import keyed_records, with_keys
 from rollmatch.operators.report import duplicate_report
+from rollmatch.operators.tiling import pairs_across
 from rollmatch.plans.maintenance import StoredRegister
 from rollmatch.session import materialize
 from rollmatch.sources.tables import KeyedTable, StoredTable

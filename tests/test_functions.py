@@ -1,6 +1,7 @@
 """Text handling, block keys and pair features on hand-worked cases."""
 
 import math
+import random
 from dataclasses import replace
 from datetime import date
 
@@ -10,10 +11,18 @@ from pyspark.sql import functions as F
 from rollmatch.functions import text
 from rollmatch.functions.arithmetic import pairs_among
 from rollmatch.model import Field, MatchModel, ModelError, Predicate, Rule
+from rollmatch.operators import tiling
 from rollmatch.operators.blocking import block_keys
 from rollmatch.operators.joins import attach_sides
-from rollmatch.operators.pairs import likely_pairs, record_pairs, score_pairs, with_features
-from rollmatch.operators.profiles import comparable
+from rollmatch.operators.pairs import (
+    candidate_pairs,
+    find_links,
+    likely_pairs,
+    record_pairs,
+    score_pairs,
+    with_features,
+)
+from rollmatch.operators.profiles import comparable, keyed_records
 from tests import brute_force
 from tests.support import FIELDS, MODEL, WEIGHTS, bag, people, table
 
@@ -92,11 +101,17 @@ def test_features_and_probability(spark):
 
 @pytest.mark.parametrize("threshold", [0.0, 0.1, 0.5, 0.9])
 @pytest.mark.parametrize("changed", [{}, {"d_sexo": 4.0, "miss_m_name": 2.0}, {"d_nome": -0.001}])
-def test_the_cheap_test_loses_no_likely_pair(spark, threshold, changed):
+def test_screening_loses_no_likely_pair(spark, monkeypatch, threshold, changed):
+    monkeypatch.setattr(tiling, "TILE_ROWS", 30)
     model = replace(MODEL, weights=WEIGHTS | changed)
-    pairs = record_pairs(people(spark, brute_force.tangled_people(60, seed=1)), model)
-    expected = [row for row in score_pairs(pairs, model).collect() if row.p > threshold]
-    assert bag(likely_pairs(pairs, model, threshold)) == bag(expected)
+    pick = random.Random(1)
+    names = ["".join(pick.choices("abé", k=pick.randint(1, 9))) for _ in range(60)]
+    rows = [(2000 + n, f"{name} x", "1/1/2011", "f", "m") for n, name in enumerate(names)]
+    records = people(spark, rows + brute_force.tangled_people(60, seed=1))
+    keyed = keyed_records(records, model).checkpoint()
+    scored = score_pairs(candidate_pairs(keyed), model).select("left_id", "right_id", "p")
+    found = find_links(keyed, model, threshold).select(scored.columns)
+    assert bag(found) == bag(row for row in scored.collect() if row.p > threshold)
 
 
 def test_exactly_one_half_is_not_above_the_threshold(spark):

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.operators import joins
+from rollmatch.operators import joins, tiling
 from rollmatch.operators.sequences import number_rows, with_predecessor
 from tests.support import bag, plan_of, settings, table
 
@@ -21,27 +21,27 @@ def keyed_rows(count, seed):
 @pytest.fixture(params=["whole", "tiled", "tiled without broadcast"])
 def route(request, monkeypatch):
     if "tiled" in request.param:
-        monkeypatch.setattr(joins, "TILE_ROWS", 4)
+        monkeypatch.setattr(tiling, "TILE_ROWS", 4)
     if "without broadcast" in request.param:
         monkeypatch.setattr(joins, "BROADCAST_CELLS", 0)
 
 
 def test_pairs_within(spark, route):
     rows = keyed_rows(90, seed=1)
-    found = joins.pairs_within(table(spark, rows, SCHEMA), ["key"])
+    found = tiling.pairs_within(table(spark, rows, SCHEMA), ["key"])
     expected = [(a[1], a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1]]
     assert bag(found) == bag(expected)
 
 
 def test_pairs_across(spark, route):
     left, right = keyed_rows(20, seed=2), keyed_rows(70, seed=3)
-    found = joins.pairs_across(table(spark, left, SCHEMA), table(spark, right, SCHEMA), ["key"])
+    found = tiling.pairs_across(table(spark, left, SCHEMA), table(spark, right, SCHEMA), ["key"])
     assert bag(found) == bag([(a[1], a[0], b[0]) for a in left for b in right if a[1] == b[1]])
 
 
 def test_one_huge_block_is_shared_among_the_tasks(spark):
     block = spark.range(5000).select(F.col("id").alias("rec_no"), F.lit("hot").alias("key"))
-    pairs = joins.pairs_within(block.checkpoint(), ["key"])
+    pairs = tiling.pairs_within(block.checkpoint(), ["key"])
     loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 12_497_500
     assert max(loads) < sum(loads) / 3

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from rollmatch.model import MatchModel, Predicate, Rule
-from rollmatch.operators import joins
+from rollmatch.operators import tiling
 from rollmatch.operators.edit_join import near_names, near_texts
 from rollmatch.operators.pairs import record_pairs
 from rollmatch.operators.word_index import distinct_values, similar_values
@@ -36,7 +36,7 @@ def test_edit_join_misses_nothing(spark, max_edits):
 
 
 def test_near_names_widen_to_all_records_through_slices(spark, monkeypatch):
-    monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    monkeypatch.setattr(tiling, "TILE_ROWS", 2)
     pick = random.Random(1)
     names = ["zulara", "zulira", "xelira", "bretelo"]
     numbers = ["1", "1", "2", "3", None]
