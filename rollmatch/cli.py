@@ -177,6 +177,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rollmatch", description="Find duplicates in a register.")
     parser.add_argument("-v", "--verbose", action="store_true", help="log each stored table")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     load, label, train, dedupe, stream, query = subparsers = [
         commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -220,8 +223,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rollmatch").setLevel(logging.INFO if args.verbose else logging.WARNING)
+    settings = {name: value for name, _, value in (item.partition("=") for item in args.conf)}
     try:
-        args.run(SparkSession.getActiveSession() or start_session(), args)
+        args.run(SparkSession.getActiveSession() or start_session(settings), args)
     except (FileNotFoundError, KeyViolation, MissingSetting, ModelError, TooFewLabels) as error:
         print(f"rollmatch: {error}", file=sys.stderr)
         return 1

@@ -26,9 +26,14 @@ def blank_to_empty(text: Column) -> Column:
     return F.coalesce(blank_to_null(text), F.lit(""))
 
 
+def lower_case(value: Column) -> Column:
+    """Lower-cased text by Unicode rules; a plain ``lower`` would follow the JVM's locale."""
+    return F.lower(F.collate(value.cast("string"), "UNICODE")).cast("string")
+
+
 def lowered(text: Column) -> Column:
     """Lower-cased and untrimmed; null if blank."""
-    return F.lower(blank_to_null(text))
+    return lower_case(blank_to_null(text))
 
 
 def _without_accents(lower: Column, original: Column) -> Column:
@@ -45,7 +50,7 @@ def fold_lowered(text: Column) -> Column:
 def fold(text: Column) -> Column:
     """Text without regard to case, accents or trailing spaces; null if blank."""
     trimmed = F.rtrim(text)
-    return F.when(trimmed != "", _without_accents(F.lower(trimmed), text))
+    return F.when(trimmed != "", _without_accents(lower_case(trimmed), text))
 
 
 def words(text: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.functions.text import blank_to_null
+from rollmatch.functions.text import blank_to_null, lower_case
 from rollmatch.layout import Layout
 
 
@@ -16,7 +16,7 @@ def nullify_empty(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def lowercase(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Lower-case ``columns``; a number among them becomes its decimal text."""
-    return records.withColumns({name: F.lower(name) for name in columns})
+    return records.withColumns({name: lower_case(F.col(name)) for name in columns})
 
 
 def clean_values(records: DataFrame, layout: Layout) -> DataFrame:

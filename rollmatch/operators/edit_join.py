@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once, differs, lower_id_first
 from rollmatch.functions.literals import each_of
-from rollmatch.functions.text import fold, is_blank
+from rollmatch.functions.text import fold, is_blank, lower_case
 from rollmatch.operators.joins import attach_sides, lookup
 from rollmatch.operators.linking import PROFILE_PAIR, to_records
 from rollmatch.operators.profiles import collapse
@@ -83,7 +83,10 @@ def near_names(records: DataFrame, group: str, name: str, number: str, max_edits
     pairs of different numbers widen to records, so the work stays in step with the result.
     """
     rows = records.where(~is_blank(F.col(group)) & ~is_blank(F.col(name))).select(
-        "rec_no", group, fold(F.col(name)).alias("text"), F.lower(number).alias("number")
+        "rec_no",
+        group,
+        fold(F.col(name)).alias("text"),
+        lower_case(F.col(number)).alias("number"),
     )
     holders = materialize(collapse(rows))
     names = materialize(collapse(holders.select("rec_no", group, "text")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import differs
-from rollmatch.functions.text import digits, fold, lowered, parse_date
+from rollmatch.functions.text import digits, fold, lower_case, lowered, parse_date
 from rollmatch.model import Field
 from rollmatch.operators.joins import lookup
 
@@ -22,7 +22,7 @@ def identical_records(records: DataFrame, fields: Sequence[Field], number: str)
         (parse_date if field.comparator == "date" else fold)(F.col(field.name)).alias(field.name)
         for field in fields
     ]
-    rows = records.select("rec_no", F.lower(number).alias("number"), *values)
+    rows = records.select("rec_no", lower_case(F.col(number)).alias("number"), *values)
     groups = rows.groupBy(*names).agg(
         F.min("rec_no").alias("first_id"),
         F.count("*").alias("group_size"),

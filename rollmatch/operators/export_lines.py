@@ -13,8 +13,6 @@ from rollmatch.functions.text import is_blank, parse_integer
 from rollmatch.layout import Layout
 from rollmatch.operators.joins import lookup
 
-LINE_COLUMNS = ["line_id", "file_name", "line_no", "line_text"]
-
 
 def _fields() -> Column:
     return F.split("line_text", ",")
@@ -65,14 +63,14 @@ def malformed_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
     """Lines refused on their own, for ``field_count`` or ``bad_key``."""
     reason = F.when(F.col("n_fields") != len(layout.columns), "field_count").otherwise("bad_key")
     refused = parsed.where(F.col("rec_no").isNull())
-    return refused.select(*LINE_COLUMNS, "n_fields", reason.alias("reason"))
+    return refused.drop("rec_no").withColumn("reason", reason)
 
 
 def conflicting_lines(parsed: DataFrame, by_key: DataFrame) -> DataFrame:
     """All lines of the keys in conflict, refused for ``key_conflict``."""
     keys = by_key.where("in_conflict").select("rec_no")
     refused = lookup(well_formed(parsed), keys, ["rec_no"])
-    return refused.select(*LINE_COLUMNS, "n_fields", F.lit("key_conflict").alias("reason"))
+    return refused.drop("rec_no").withColumn("reason", F.lit("key_conflict"))
 
 
 def refused_lines(parsed: DataFrame, by_key: DataFrame, layout: Layout) -> DataFrame:

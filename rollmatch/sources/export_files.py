@@ -35,7 +35,8 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select(*split, (so_far - F.col("last_id")).alias("shift"))
     )
     line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    return lookup(lines, shifts, split).select("line_id", "file_name", line_no, "line_text")
+    numbered = lookup(lines, shifts, split)
+    return numbered.select("line_id", "file_path", "file_name", line_no, "line_text")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ class ExportIngest(StreamJob):
         super().__init__(folder, StoredTable(spark, f"{folder}/lines"))
         self.layout = layout
         self.clean = KeyedTable(spark, f"{folder}/clean", ["rec_no"])
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_name", "line_no"])
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_path", "line_no"])
 
     def store(self, rows: DataFrame, batch: str) -> None:
         layout = self.layout

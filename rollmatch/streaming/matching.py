@@ -10,6 +10,7 @@ from rollmatch.functions.arithmetic import differs
 from rollmatch.model import MATCH_THRESHOLD, REPORT_THRESHOLD, MatchModel
 from rollmatch.operators.blocking import near_records
 from rollmatch.operators.changes import VERSION, is_delete
+from rollmatch.operators.cleaning import lowercase
 from rollmatch.operators.clustering import Resolution, graph_nodes
 from rollmatch.operators.joins import lookup, only_ids
 from rollmatch.operators.labels import PAIR
@@ -35,7 +36,7 @@ def _needed(rows: DataFrame, model: MatchModel, number: str, *others: str) -> Da
     """The columns that matching reads, with the number in lower case."""
     model.require_columns(rows.columns)
     fields = [name for name in model.field_names if name != number]
-    return rows.select("rec_no", F.lower(number).alias(number), *fields, *others)
+    return lowercase(rows.select("rec_no", number, *fields, *others), [number])
 
 
 def _by_change(changes: DataFrame) -> DataFrame:

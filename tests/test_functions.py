@@ -37,6 +37,18 @@ def test_folding_ignores_case_accents_and_trailing_spaces_only(spark):
     assert apply(spark, text.fold, cases) == cases
 
 
+def test_lower_case_does_not_follow_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    text_only = spark.range(1).selectExpr("explode(array('ÍRIS')) AS name")
+    lowered = text_only.select(text.lower_case(F.col("name")))
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert lowered.first()[0] == "íris"
+    finally:
+        locale.setDefault(usual)
+
+
 def test_dates_are_day_first_and_must_exist(spark):
     valid = {" 3/4/2011 ": date(2011, 4, 3), "29/02/2012": date(2012, 2, 29), "1/1/0001": date.min}
     invalid = ["31/02/2009", "4/13/2011", "2011-04-03", "1/1/0000", "1/1/11", "1/1/2011\n", ""]
