@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rollmatch import queries
 from rollmatch.console import ConsoleLabeller
 from rollmatch.enrolment import CORE_FIELDS, LAYOUT, compared_field
-from rollmatch.functions.literals import small_table
 from rollmatch.model import (
     MATCH_THRESHOLD,
     RECALL_TARGET,
@@ -26,7 +25,7 @@ from rollmatch.model import (
 )
 from rollmatch.operators.cleaning import clean_values
 from rollmatch.operators.constraints import KeyViolation
-from rollmatch.operators.labels import LABEL_COLUMNS, LABEL_TYPES, TooFewLabels
+from rollmatch.operators.labels import LABEL_COLUMNS, TooFewLabels
 from rollmatch.plans.deduplication import deduplicate, stored_or_trained_model
 from rollmatch.plans.labelling import LabelStore, draw_pool, labelling_session
 from rollmatch.plans.loading import load_export
@@ -70,8 +69,7 @@ def _records(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _labels(spark: SparkSession, args: Arguments) -> DataFrame:
-    stored = LabelStore(spark, args.folder).answers
-    labels = stored.read() if stored.exists() else small_table(spark, [], **LABEL_TYPES)
+    labels = LabelStore(spark, args.folder).read_answers()
     if args.labels:
         labels = labels.union(spark.read.parquet(args.labels).select(LABEL_COLUMNS))
     return labels
@@ -106,7 +104,7 @@ def _label(spark: SparkSession, args: Arguments) -> None:
     records, fields = _records(spark, args), _fields(args)
     pool = draw_pool(records, usual_predicates(fields))
     labelling_session(records, pool, fields, ConsoleLabeller(args.fields), args.folder, args.batch)
-    LabelStore(spark, args.folder).answers.read().groupBy("answer").count().show()
+    LabelStore(spark, args.folder).read_answers().groupBy("answer").count().show()
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
