@@ -18,14 +18,14 @@ def beside_register(table: str, key: str) -> str:
 
 # The scored pairs of such a table that join an incoming row to another record of the register.
 INCOMING_PAIRS = """(
-    SELECT * FROM (
-        SELECT a.own_id, a.record_id, b.record_id AS match_id, p,
-               lower(a.matricula) IS DISTINCT FROM lower(b.matricula) AS new_number
-        FROM scored
-        JOIN register a ON a.rec_no = if(left_id % 2 = 0, right_id, left_id)
-        JOIN register b ON b.rec_no = if(left_id % 2 = 0, left_id, right_id)
-        WHERE (left_id + right_id) % 2 <> 0 OFFSET 0)
-    WHERE record_id <> match_id)"""
+    SELECT any_value(own_id) FILTER (is_incoming) AS own_id,
+           any_value(record_id) FILTER (is_incoming) AS record_id,
+           any_value(record_id) FILTER (NOT is_incoming) AS match_id,
+           p, count(DISTINCT [lower(matricula)]) = 2 AS new_number
+    FROM (SELECT *, unnest([left_id, right_id]) AS rec_no FROM scored)
+    JOIN (SELECT *, rec_no % 2 <> 0 AS is_incoming FROM register) sides USING (rec_no)
+    GROUP BY left_id, right_id, p
+    HAVING count_if(is_incoming) = 1 AND count(DISTINCT sides.record_id) = 2)"""
 
 PAIR_FEATURES = with_tables("""
 SELECT left_id, right_id, d_nome, d_birth_date, d_sexo, d_m_name, miss_birth_date, miss_m_name

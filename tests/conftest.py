@@ -22,11 +22,10 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
-            # On tiny tables the time goes to planning and compiling, which these cut down.
+            # On tiny tables the time goes to planning and scheduling, which these cut down.
             "spark.default.parallelism": "2",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
         }
