@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.arithmetic import lower_id_first
 from rollmatch.in_task import batches_of, rows_of, ship_with_tasks
 from rollmatch.operators.joins import attach_sides, with_group_totals
-from rollmatch.session import materialize, measure
+from rollmatch.session import measure, store
 
 ship_with_tasks(__name__)
 
@@ -81,13 +81,13 @@ def connected_components(edges: DataFrame, at_most: int | None = None) -> DataFr
     """
     edges = edges.select("left_id", "right_id")
     if at_most is None or at_most > REMAINDER_EDGES:
-        edges, (at_most,) = measure(edges, F.count("*"))
+        edges, (at_most,) = measure(edges, F.count("*"), keep=store)
     layers = []
     while at_most > REMAINDER_EDGES:
         if len(layers) == MAX_PASSES:
             raise UnfinishedComponents(f"components are still merging after {MAX_PASSES} passes")
-        layers.append(materialize(_leaders(edges, len(layers))))
-        edges, (at_most,) = measure(_contract(edges, layers[-1]), F.count("*"))
+        layers.append(store(_leaders(edges, len(layers))))
+        edges, (at_most,) = measure(_contract(edges, layers[-1]), F.count("*"), keep=store)
 
     schema = ", ".join(f"{name} bigint" for name in _LABEL)
     remainder = edges.repartition(1).mapInArrow(_union_find, schema)
@@ -95,6 +95,6 @@ def connected_components(edges: DataFrame, at_most: int | None = None) -> DataFr
         return remainder
     leaders = remainder.drop("n_nodes")
     for layer in reversed(layers):
-        leaders = materialize(relabel(layer, "leader", leaders))
+        leaders = store(relabel(layer, "leader", leaders))
     totals = [F.min("rec_no").alias("component_id"), F.count("*").alias("n_nodes")]
     return with_group_totals(leaders, ["leader"], *totals).select(_LABEL)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -62,11 +62,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list[int]]:
-    """Materialize ``rows``, and take some integer aggregates on the way; 0 if there is no row."""
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet into the shared folder, and read them back.
+
+    A checkpoint keeps the size that the optimizer estimated, and every join multiplies such
+    estimates, so a loop over checkpoints soon spends its time on huge integers. A stored table has
+    its true size, and its columns can be read one by one.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measure(
+    rows: DataFrame, *figures: Column, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, list[int]]:
+    """``keep`` the rows, and take some integer aggregates on the way; 0 if there is no row."""
     named = {f"figure{place}": figure for place, figure in enumerate(figures)}
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    stored = keep(rows.observe(observation, *(named[name].alias(name) for name in named)))
     taken = observation.get
     return stored, [taken[name] or 0 for name in named]
 
