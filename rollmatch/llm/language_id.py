@@ -1,9 +1,10 @@
 """Language identification by the character model with the lowest cross-entropy.
 
-Some language always wins, so a text is also held against a limit for the winner. To calibrate it, a
-trial model is estimated without a tenth of the training texts. Those texts show the cross-entropy
-of unseen writing in the language, and read backwards, that of foreign writing in the same letters.
-The limit lies between the two medians, which junk among the training texts does not move.
+Some language always wins, so a text is also held against two limits for the winner: on its
+cross-entropy, which catches unknown languages, and on its lead over the runner-up, which catches
+mixtures. To calibrate them, trial models are estimated without a tenth of the training texts. Those
+texts show what is typical of unseen writing in the language, and read backwards, of foreign writing
+in the same letters. Only medians are used, which junk among the training texts does not move.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from rollmatch.in_task import ship_with_tasks
 from rollmatch.llm.character_models import (
@@ -31,7 +34,7 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 # The grams of all models together, at 16 to 32 bytes each: the bound on what is broadcast.
 MAX_GRAMS = 2_000_000
-# How far the limit lies from a language's own texts (0) towards foreign ones (1).
+# How far the limits lie from typical texts (0) towards foreign ones and dead heats (1).
 TOLERANCE = 0.7
 # A language with fewer set-aside texts rejects only what it predicts worse than blind guessing.
 FEWEST_TRIALS = 5
@@ -40,15 +43,21 @@ BENEFIT_SYMBOLS = 20
 
 _SET_ASIDE_ONE_IN = 10
 _FINAL, _TRIAL = "final ", "trial "
-_RESULT = "lang_pred string, score double, cross_entropy double, rejected boolean"
+_RESULT = "lang_pred string, score double, cross_entropy double, lead double, rejected boolean"
 
 
-class Language(NamedTuple):
-    """A language's model, the ``typical`` cross-entropy of its texts, and the ``limit``."""
+class Calibration(NamedTuple):
+    """A language's typical cross-entropy and lead, in bits per symbol, and the limits on both."""
+
+    entropy: float = 0.0
+    lead: float = 0.0
+    highest_entropy: float = SYMBOL_BITS
+    lowest_lead: float = 0.0
 
+
+class Language(NamedTuple):
     model: CharacterModel
-    typical: float = 0.0
-    limit: float = SYMBOL_BITS
+    calibration: Calibration = Calibration()
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,51 +74,59 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({**labels, "gram": grams, "count": counts})
 
 
+def _judge(entropies: np.ndarray, sizes: np.ndarray, calibrations: np.ndarray) -> list[np.ndarray]:
+    """Per text the winner's number, score, cross-entropy and lead, and whether it is rejected."""
+    best, ranked = entropies.argmin(1), np.sort(entropies)
+    entropy, lead = ranked[:, 0], ranked[:, :2].max(1) - ranked[:, 0]
+    # Neighbouring symbols are far from independent, so evidence counts by its root.
+    odds = np.exp2((entropy[:, None] - entropies) * np.sqrt(sizes)[:, None])
+    own, trust = Calibration(*calibrations[best].T), sizes / (sizes + BENEFIT_SYMBOLS)
+    is_foreign = own.entropy + trust * (entropy - own.entropy) > own.highest_entropy
+    is_mixed = own.lead + trust * (lead - own.lead) < own.lowest_lead
+    return [best, 1 / odds.sum(1), entropy, lead, is_foreign | is_mixed]
+
+
 def _verdicts(docs: DataFrame, languages: dict[str, Language], text: Column) -> Column:
-    names = pa.array([*languages, UNDETERMINED])
-    typical, limits = ([own[part] for own in languages.values()] for part in (1, 2))
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(own[0]) for own in languages.values()])
+    names = list(languages)
+    calibrations = np.array([own.calibration for own in languages.values()])
+    arrays = [tuple(own.model) for own in languages.values()]
+    shared = docs.sparkSession.sparkContext.broadcast(arrays)
+    result = to_arrow_type(StructType.fromDDL(_RESULT))
 
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        models, alphabet = [CharacterModel(*arrays) for arrays in shared.value], Alphabet()
+        models, alphabet = [CharacterModel(*own) for own in shared.value], Alphabet()
         for texts in (b[cut].to_pylist() for b in batches for cut in slices(b, 2 * SLICE_BYTES)):
-            best, scores = np.full(len(texts), len(models)), np.zeros(len(texts))
-            lowest, rejected = np.full(len(texts), np.nan), np.ones(len(texts), bool)
+            found = [(UNDETERMINED, 0.0, None, None, True)] * len(texts)
             rows = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
             if rows and models:
                 grams = text_grams(alphabet, [texts[row] for row in rows])
-                entropies, n = cross_entropies(models, grams), grams.sizes
-                best[rows], lowest[rows] = entropies.argmin(1), entropies.min(1)
-                # Neighbouring symbols are far from independent, so evidence counts by its root.
-                odds = np.exp2((lowest[rows, None] - entropies) * np.sqrt(n)[:, None])
-                scores[rows] = 1 / odds.sum(1)
-                bits = n * lowest[rows] + BENEFIT_SYMBOLS * np.take(typical, best[rows])
-                rejected[rows] = bits > (n + BENEFIT_SYMBOLS) * np.take(limits, best[rows])
-            yield pa.StructArray.from_arrays(
-                [names.take(best), scores, pa.array(lowest, from_pandas=True), rejected],
-                [field.split()[0] for field in _RESULT.split(",")],
-            )
+                judged = _judge(cross_entropies(models, grams), grams.sizes, calibrations)
+                for row, best, *figures in zip(rows, *(column.tolist() for column in judged)):
+                    found[row] = (names[best], *figures)
+            yield pa.array(found, result)
 
     return F.arrow_udf(verdicts, _RESULT).asNondeterministic()(text)
 
 
-def _median_entropies(aside: DataFrame, trial: dict[str, Language]) -> dict[str, list[float]]:
-    """Per language, of its set-aside texts as they are and read backwards."""
-    readings = aside.selectExpr(
-        "lang", "stack(2, false, text, true, reverse(text)) AS (back, text)"
-    )
-    entropy = F.round(_verdicts(readings, trial, F.col("text")).cross_entropy, 2)
+def _calibrations(
+    aside: DataFrame, trial: dict[str, Language], tolerance: float
+) -> dict[str, Calibration]:
+    both_ways = "stack(2, false, text, true, reverse(text)) AS (back, text)"
     medians = (
-        readings.select("lang", "back", entropy.alias("entropy"))
+        identify_languages(aside.selectExpr("lang", both_ways), trial)
         .groupBy("lang")
         .agg(
-            F.expr("median(entropy) FILTER (WHERE NOT back)"),
-            F.expr("median(entropy) FILTER (WHERE back)"),
-            F.count("entropy").alias("n_readings"),
+            F.expr("median(round(cross_entropy, 2)) FILTER (WHERE NOT back)"),
+            F.expr("median(round(cross_entropy, 2)) FILTER (WHERE back)"),
+            F.expr("median(round(lead, 2)) FILTER (WHERE NOT back)"),
+            F.expr("count(cross_entropy) FILTER (WHERE NOT back)"),
         )
-        .where(F.col("n_readings") >= 2 * FEWEST_TRIALS)
     )
-    return {lang: entropies for lang, *entropies, _ in medians.collect()}
+    return {
+        lang: Calibration(own, lead, own + tolerance * (foreign - own), (1 - tolerance) * lead)
+        for lang, own, foreign, lead, n_trials in medians.collect()
+        if n_trials >= FEWEST_TRIALS and foreign > own
+    }
 
 
 def train_languages(
@@ -134,9 +151,8 @@ def train_languages(
         for kind in (_FINAL, _TRIAL)
     )
     aside = texts.where(F.col("is_aside") & F.col("lang").isin(list(trial)))
-    for lang, (own, foreign) in _median_entropies(aside, trial).items():
-        if foreign > own:
-            final[lang] = Language(final[lang].model, own, own + tolerance * (foreign - own))
+    for lang, calibration in _calibrations(aside, trial, tolerance).items():
+        final[lang] = Language(final[lang].model, calibration)
     return final
 
 
@@ -144,10 +160,11 @@ def identify_languages(docs: DataFrame, languages: dict[str, Language]) -> DataF
     """Add the verdict on each whole ``text``, of which only the letters count, in any case.
 
     ``lang_pred`` has the lowest ``cross_entropy``, in bits per symbol; on a tie the first by name.
-    ``score``, from 0 to 1, is its chance against the other languages, and ``rejected`` says that
-    the text is too unlike even that one. A text that is null or has no letter is ``und``, with
-    score 0, and rejected; so is every text if no language was learned. Equal texts get equal
-    verdicts. Other columns pass through and are never read. An empty table stays empty.
+    ``lead`` is its distance from the runner-up, and ``score``, from 0 to 1, its chance against all
+    others. ``rejected`` says that the text is too unlike the winner, or too evenly mixed. A text
+    that is null or has no letter is ``und``, with score 0, and rejected; so is every text if no
+    language was learned. Equal texts get equal verdicts. Other columns pass through and are never
+    read. An empty table stays empty.
     """
     (name,) = spare_names(docs, "verdict")
     judged = docs.withColumn(name, _verdicts(docs, languages, whole_text()))
