@@ -38,7 +38,7 @@ def _with_new_text(rows: DataFrame, text: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without a letter, and those unlike every language that ``lang`` names.
+    """Drop the texts that are not clearly in one of the languages that ``lang`` names.
 
     If ``lang`` teaches no language at all, no text can be told foreign, and all with a letter stay.
     """
