@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.llm.bpe import Tokenizer
+from rollmatch.llm.columns import whole_text
 from rollmatch.llm.corpus import is_held_out, over_all_cores, read_table
 from rollmatch.llm.jaccard_join import drop_near_duplicates
 from rollmatch.llm.language_id import identify_languages, train_languages
@@ -66,9 +67,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in place of each text; a null text has no tokens."""
-    encoded = Tokenizer(spark).encode(over_all_cores(docs))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
+    """Add ``token_ids``, ``n_tokens`` and whether they decode to the text; null has no tokens."""
+    tokenizer = Tokenizer(spark)
+    coded = tokenizer.decode(tokenizer.encode(_inputs(docs, "text")))
+    added = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("bigint"),
+        "round_trips": F.col("decoded") == whole_text().cast("binary"),
+    }
+    kept = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
+    return coded.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 
 STAGES = [
