@@ -5,15 +5,15 @@ The ids are those of the tiktoken library without special tokens, found by the p
 """
 
 import os
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from os.path import commonprefix
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.in_task import ship_with_tasks
@@ -40,7 +40,8 @@ class _PieceIds(dict):
         self._encoder = encoder
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._encoder.tokens(self._encoder.last_tokens(piece.encode()))).tobytes()
+        tokens = self._encoder.tokens(self._encoder.last_tokens(piece.encode()))
+        ids = pack(f"<{len(tokens)}I", *tokens)
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
         if len(piece) <= LONGEST_REMEMBERED:
@@ -48,6 +49,49 @@ class _PieceIds(dict):
         return ids
 
 
+class _Codec:
+    """Encodes and decodes one slice of rows after another inside a task."""
+
+    def __init__(self, vocabulary: Vocabulary, pattern: str) -> None:
+        self._split = regex.compile(pattern).findall
+        self._piece_ids = _PieceIds(PrefixEncoder(vocabulary))
+        self._unknown = max(vocabulary.spellings) + 1
+        spellings = map(vocabulary.spellings.get, range(self._unknown + 1))
+        self._spellings = pa.array(list(spellings), pa.binary())
+
+    def pack(self, texts: pa.Array) -> list[bytes]:
+        ids_of, split = self._piece_ids.__getitem__, self._split
+        return [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
+
+    @staticmethod
+    def unpack(packed: list[bytes]) -> pa.Array:
+        sizes = np.array([len(ids) // 4 for ids in packed])
+        return Lists(np.frombuffer(b"".join(packed), "<i4"), sizes).to_arrow()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return self.unpack(self.pack(texts))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        tokens = self._spellings.take(np.where(ids < 0, self._unknown, ids.clip(max=self._unknown)))
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        joined = pc.binary_join(Lists(tokens, sizes).to_arrow(), pa.scalar(b""))
+        return pc.if_else(lists.is_valid(), joined, None)
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        packed = self.pack(texts)
+        ids = self.unpack(packed)
+        columns = [ids, pa.array(packed, pa.binary()), self.decode(ids)]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "packed_ids", "decoded"])
+
+
+def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    (name,) = spare_names(rows, "fields")
+    held = rows.withColumn(name, struct)
+    fields = held.schema[name].dataType.names
+    return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
 def edited_table(
     encoder: PrefixEncoder, old: Sequence[bytes], table: Sequence[int], new: Sequence[bytes]
 ) -> list[int]:
@@ -83,41 +127,36 @@ class Tokenizer:
             self._tables = spark.sparkContext.broadcast(tuple(Vocabulary.from_lines(lines)))
         self._pattern = pattern
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add the ``token_ids`` of each ``text``."""
+    def _apply(
+        self, step: Callable[[_Codec, pa.Array], pa.Array], to: Column, gives: str
+    ) -> Column:
         tables, pattern = self._tables, self._pattern
 
-        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split = regex.compile(pattern).findall
-            ids_of = _PieceIds(PrefixEncoder(Vocabulary(*tables.value))).__getitem__
-            for texts in (batch[cut].to_pylist() for batch in batches for cut in slices(batch)):
-                packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts]
-                sizes = np.array([len(ids) // 4 for ids in packed])
-                yield Lists(np.frombuffer(b"".join(packed), np.int32), sizes).to_arrow()
+        def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _Codec(Vocabulary(*tables.value), pattern)
+            return (step(codec, batch[cut]) for batch in batches for cut in slices(batch))
 
-        # The optimizer would otherwise repeat the call in every expression that reads the ids.
-        called_once = F.arrow_udf(token_ids, "array<int>").asNondeterministic()
-        return docs.withColumn("token_ids", called_once(whole_text()))
+        # The optimizer would otherwise repeat the call in every expression that reads its result.
+        return F.arrow_udf(coded, gives).asNondeterministic()(to)
+
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Add the ``token_ids`` of each ``text``."""
+        return docs.withColumn("token_ids", self._apply(_Codec.encode, whole_text(), "array<int>"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of the ``token_ids``; null if they are null or one is unknown.
 
         They are bytes because a run of tokens may end inside a character.
         """
-        tables = self._tables
+        return rows.withColumn("decoded", self._apply(_Codec.decode, F.col("token_ids"), "binary"))
 
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = Vocabulary(*tables.value).spellings
-            unknown = max(known) + 1
-            spellings = pa.array([known.get(token) for token in range(unknown + 1)], pa.binary())
-            for lists in (batch[cut] for batch in batches for cut in slices(batch)):
-                ids = lists.flatten().fill_null(unknown).to_numpy()
-                tokens = spellings.take(np.where(ids < 0, unknown, ids.clip(max=unknown)))
-                sizes = lists.value_lengths().fill_null(0).to_numpy()
-                joined = pc.binary_join(Lists(tokens, sizes).to_arrow(), pa.scalar(b""))
-                yield pc.if_else(lists.is_valid(), joined, None)
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and ``decode`` in one Python worker, which halves the memory of a task.
 
-        return rows.withColumn("decoded", F.arrow_udf(decoded, "binary")("token_ids"))
+        Also adds ``packed_ids``: the ids as little-endian 32-bit numbers, as token files hold them.
+        """
+        gives = "token_ids array<int>, packed_ids binary, decoded binary"
+        return _with_fields(docs, self._apply(_Codec.round_trip, whole_text(), gives))
 
     def with_prefix_tables(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``, and ``last_tokens`` with one id per byte, for use by ``reencode``."""
@@ -149,11 +188,6 @@ class Tokenizer:
                     arrays = [pa.array(found, _IDS), pa.array(map(encoder.tokens, found), _IDS)]
                     yield pa.StructArray.from_arrays(arrays, ["last_tokens", "token_ids"])
 
-        (name,) = spare_names(docs, "updated")
         schema = "last_tokens array<int>, token_ids array<int>"
         called_once = F.arrow_udf(updated, schema).asNondeterministic()
-        return (
-            docs.withColumn(name, called_once(whole_text(), whole_text(old_text), "last_tokens"))
-            .withColumns({part: F.col(name)[part] for part in ("last_tokens", "token_ids")})
-            .drop(name)
-        )
+        return _with_fields(docs, called_once(whole_text(), whole_text(old_text), "last_tokens"))

@@ -1,14 +1,11 @@
 """Each corpus operator applied to a whole table of a corpus folder, with a compact report."""
 
-import hashlib
 from collections.abc import Sequence
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollmatch.in_task import ship_with_tasks
 from rollmatch.llm.bpe import Tokenizer
 from rollmatch.llm.corpus import is_held_out, read_documents, read_table
 from rollmatch.llm.embedding_dedup import near_duplicate_vectors
@@ -18,12 +15,9 @@ from rollmatch.llm.mixing import Source, mix_sources, word_count
 from rollmatch.llm.personal_data import DETECTORS
 from rollmatch.llm.sanitisation import sanitise
 from rollmatch.llm.sharding import assign_shards, shard_of
-from rollmatch.llm.text_arrays import Lists
 from rollmatch.llm.toxicity import score_toxicity, train_toxicity
 from rollmatch.session import store
 
-ship_with_tasks(__name__)
-
 N_SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
@@ -40,19 +34,13 @@ def text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, data_dir))
 
 
-def _ids_sha256(token_ids: pa.Array) -> pa.Array:
-    lists = Lists(token_ids.flatten().to_numpy().view("<u4"), token_ids.value_lengths().to_numpy())
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in lists.split()], pa.string())
-
-
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = Tokenizer(spark)
-    encoded = tokenizer.encode(read_documents(spark, data_dir)).select("doc_id", "token_ids")
-    return tokenizer.decode(encoded).select(
+    coded = Tokenizer(spark).round_trip(read_documents(spark, data_dir))
+    return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
