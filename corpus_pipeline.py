@@ -68,8 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and whether they decode to the text; null has no tokens."""
-    tokenizer = Tokenizer(spark)
-    coded = tokenizer.decode(tokenizer.encode(_inputs(docs, "text")))
+    coded = Tokenizer(spark).round_trip(_inputs(docs, "text"))
     added = {
         "token_ids": F.col("token_ids"),
         "n_tokens": F.size("token_ids").cast("bigint"),
