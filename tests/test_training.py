@@ -19,6 +19,7 @@ from rollmatch.queries import labelling, matching, training
 from rollmatch.queries.common_sql import with_tables
 from rollmatch.queries.training_sql import RULE_COSTS, RULE_COVERAGE
 from rollmatch.sources.dataset import Dataset
+from rollmatch.sources.tables import StoredTable
 from tests.support import FIELDS, MODEL, area_under_roc, bag, table
 
 
@@ -137,15 +138,37 @@ def test_an_unreachable_recall_gives_all_coverable_matches(spark):
     assert (len(learned.rules), learned.recall) == (1, 0.5)
 
 
-def test_wrong_labels_need_not_force_a_rule_that_hardly_blocks(spark):
-    records = spark.range(20_000).selectExpr("id rec_no", "string(id div 2) nome", "'f' sexo")
+def answers_for(spark, matches, distincts):
+    given = [(*pair, "match") for pair in matches] + [(*pair, "distinct") for pair in distincts]
+    rows = [(label_id, *answer, 1) for label_id, answer in enumerate(given)]
+    schema = "label_id bigint, left_id bigint, right_id bigint, answer string, round_no int"
+    return table(spark, rows, schema)
+
+
+def test_the_main_job_keeps_its_recall_target_whatever_the_rule_costs(spark, tmp_path, caplog):
+    columns = "id rec_no", "md5(string(id div 2)) nome", "'f' sexo", "string(id) matricula"
+    records = spark.range(4_600).selectExpr(*columns)
+    matches = [(n, n + 1) for n in range(0, 40, 2)] + [(n, n + 7) for n in range(100, 105)]
+    labels = answers_for(spark, matches, [(n, n + 9) for n in range(200, 260)])
     predicates = [Predicate("nome", "whole"), Predicate("sexo", "whole")]
-    answers = [(0, 1, "match"), (2, 9, "match")]
-    pairs = table(spark, answers, "left_id bigint, right_id bigint, answer string")
-    inputs = piece_table(records, predicates).checkpoint(), pairs, predicates
-    assert rule_learning.learn_blocking(*inputs).recall == 1
-    frugal = rule_learning.learn_blocking(*inputs, at_any_cost=False)
-    assert (frugal.recall, frugal.rated[0].comparisons) == (0.5, 10_000)
+    report = train_and_deduplicate(records, labels, FIELDS[:1], predicates, str(tmp_path), shown=())
+    rules = StoredTable(spark, f"{tmp_path}/rule_report").read().collect()
+    assert rules[0].joint_recall >= 0.9 and max(rule.comparisons for rule in rules) > 10_000_000
+    assert "the target needs whole(sexo)" in caplog.text
+    assert report.count() == 2_300
+
+
+def test_a_cosine_rule_is_learned_where_it_is_cheapest_and_reaches_the_report(spark, tmp_path):
+    pupil = "left(md5(string(id div 2)), 12), right(md5(string(id div 2)), 12)"
+    name = f"concat_ws(' ', 'ana', {pupil}, if(id % 2 = 0, 'da', NULL), 'vasconcellos') nome"
+    records = spark.range(400).selectExpr("id rec_no", name, "string(id) matricula")
+    twins = [(n, n + 1) for n in range(0, 400, 2)]
+    labels = answers_for(spark, twins[:20], [(n, n + 9) for n in range(20)])
+    predicates = jobs.with_similarity_predicates(usual_predicates(FIELDS[:1]))
+    report = train_and_deduplicate(records, labels, FIELDS[:1], predicates, str(tmp_path), shown=())
+    (rule,) = StoredTable(spark, f"{tmp_path}/rule_report").read().collect()
+    assert rule.rule.startswith("cosine")
+    assert bag(report.select("anchor_id", "rec_no")) == bag(twins)
 
 
 def test_rules_learned_with_similarity_block_the_labelled_matches(spark, odd_dir, odd_sql):
