@@ -5,7 +5,8 @@ Candidate pairs are a mixture of matches and non-matches whose fields agree inde
 pattern of agreement levels, and expectation maximisation separates the two classes on those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import repeat
 from operator import add
 
@@ -14,15 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.features import sigmoid
-from rollmatch.model import Field, MatchModel, ModelError
+from rollmatch.functions.literals import constant
+from rollmatch.model import Field, MatchModel
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.pairs import record_pairs, with_features
-from rollmatch.session import materialize
+from rollmatch.session import materialize, measure
 
 # A distance's level is the number of these that it exceeds. One more level stands for missing.
 LEVEL_BOUNDS = (0.0, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 0.99)
 MISSING_LEVEL = len(LEVEL_BOUNDS) + 1
-MAX_FIELDS = 6
+# Up to this many patterns are collected. With more, every iteration takes its sums in Spark.
+LOCAL_PATTERNS = 200_000
 ITERATIONS = 200
 
 
@@ -30,7 +33,7 @@ def _level(field: Field) -> Column:
     level = sum((F.col(field.distance_feature) > bound).cast("int") for bound in LEVEL_BOUNDS)
     if field.has_missing:
         level = F.when(F.col(field.missing_feature) == 1, MISSING_LEVEL).otherwise(level)
-    return level.alias(field.name)
+    return level
 
 
 def _falling_ratios(top: np.ndarray, bottom: np.ndarray) -> list[float]:
@@ -43,7 +46,37 @@ def _falling_ratios(top: np.ndarray, bottom: np.ndarray) -> list[float]:
     return [above / below for above, below, n_levels in pools for _ in range(n_levels)]
 
 
-def _fit(patterns: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
+def _probability(levels: Column, prior: float, evidence: np.ndarray) -> Column:
+    by_field = constant(evidence.tolist(), "array<array<double>>")
+    terms = F.zip_with(by_field, levels, lambda by_level, level: by_level[level])
+    return sigmoid(F.aggregate(terms, F.lit(prior), lambda so_far, term: so_far + term))
+
+
+def _sums_in_spark(votes: DataFrame, prior: float, evidence: np.ndarray) -> np.ndarray:
+    """The expected matches and non-matches at each level of each field."""
+    matches = F.col("count") * _probability(F.col("levels"), prior, evidence)
+    cells = votes.withColumn("matches", matches).select(F.posexplode("levels"), "matches", "count")
+    sums = np.zeros((2, *evidence.shape))
+    for field, level, own, count in cells.groupBy("pos", "col").sum("matches", "count").collect():
+        sums[:, field, level] = own, count - own
+    return sums
+
+
+def _sums_here(table: np.ndarray, prior: float, evidence: np.ndarray) -> np.ndarray:
+    patterns, counts = table[:, :-1], table[:, -1]
+    odds = prior + evidence[np.arange(len(evidence)), patterns].sum(axis=1)
+    matches = counts / (1 + np.exp(-odds))
+    return np.array(
+        [
+            [np.bincount(levels, weights, MISSING_LEVEL + 1) for levels in patterns.T]
+            for weights in (matches, counts - matches)
+        ]
+    )
+
+
+def _fit(
+    sums: Callable[[float, np.ndarray], np.ndarray], n_fields: int
+) -> tuple[float, np.ndarray]:
     """The prior log-odds of a match, and the evidence that each level of each field adds.
 
     A missing value is no evidence, and a greater distance is never more evidence.
@@ -51,26 +84,19 @@ def _fit(patterns: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
     near = 0.5 ** np.arange(MISSING_LEVEL)
     flat = np.full(MISSING_LEVEL, near.mean())
 
-    def level_shares(weights: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
-        seen = [np.bincount(levels, weights, MISSING_LEVEL + 1)[:-1] for levels in patterns.T]
-        smoothed = np.array(seen) + smoothing
+    def level_shares(seen: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+        smoothed = seen[:, :-1] + smoothing
         return smoothed / smoothed.sum(axis=1, keepdims=True)
 
-    matches = others = np.zeros(len(counts))
+    matches = others = np.zeros((n_fields, MISSING_LEVEL + 1))
     for _ in range(ITERATIONS):
         ratios = map(_falling_ratios, level_shares(matches, near), level_shares(others, flat))
         evidence = np.log([[*by_level, 1.0] for by_level in ratios])
+        mix = np.log((matches[0].sum() + 1) / (others[0].sum() + 1))
         # Full agreement must come out as a likely match, whatever the mix of pairs.
-        prior = max(np.log((matches.sum() + 1) / (others.sum() + 1)), 1 - evidence[:, 0].sum())
-        odds = prior + evidence[np.arange(len(evidence)), patterns].sum(axis=1)
-        matches = counts / (1 + np.exp(-odds))
-        others = counts - matches
-    return float(prior), evidence
-
-
-def _probability(fields: Sequence[Field], prior: float, evidence: np.ndarray) -> Column:
-    terms = (F.lit(row.tolist())[F.col(field.name)] for field, row in zip(fields, evidence))
-    return sigmoid(sum(terms, F.lit(prior)))
+        prior = float(max(mix, 1 - evidence[:, 0].sum()))
+        matches, others = sums(prior, evidence)
+    return prior, evidence
 
 
 def unsupervised_scores(records: DataFrame, model: MatchModel) -> DataFrame:
@@ -79,15 +105,15 @@ def unsupervised_scores(records: DataFrame, model: MatchModel) -> DataFrame:
     A block votes once for each pattern that it shows, so that one huge block of copies or of a
     stand-in value cannot claim a class for itself.
     """
-    if len(model.fields) > MAX_FIELDS:
-        raise ModelError(f"more than {MAX_FIELDS} fields give too many patterns to fit unlabelled")
-    names = [field.name for field in model.fields]
-    pairs = materialize(
-        with_features(record_pairs(records, model), model.fields).select(
-            *PAIR, F.xxhash64("block_key").alias("block"), *map(_level, model.fields)
-        )
+    n_fields, levels = len(model.fields), F.array(*map(_level, model.fields)).alias("levels")
+    compared = with_features(record_pairs(records, model), model.fields)
+    pairs = materialize(compared.select(*PAIR, F.xxhash64("block_key").alias("block"), levels))
+    votes, (n_patterns,) = measure(
+        pairs.groupBy("levels").agg(F.count_distinct("block").alias("count")), F.count("*")
     )
-    votes = pairs.groupBy(*names).agg(F.count_distinct("block")).collect()
-    table = np.array(sorted(votes), dtype=np.int64).reshape(-1, len(names) + 1)
-    fitted = _fit(table[:, :-1], table[:, -1])
-    return pairs.select(*PAIR, _probability(model.fields, *fitted).alias("probability"))
+    sums = partial(_sums_in_spark, votes)
+    if n_patterns <= LOCAL_PATTERNS:
+        rows = sorted([*pattern, count] for pattern, count in votes.collect())
+        sums = partial(_sums_here, np.array(rows, np.int64).reshape(-1, n_fields + 1))
+    probability = _probability(F.col("levels"), *_fit(sums, n_fields))
+    return pairs.select(*PAIR, probability.alias("probability"))

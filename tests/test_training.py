@@ -9,8 +9,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from rollmatch.model import Predicate, usual_predicates
-from rollmatch.operators import logistic, rule_learning
+from rollmatch.model import Field, Predicate, usual_predicates
+from rollmatch.operators import logistic, mixture, rule_learning
 from rollmatch.operators.labels import TooFewLabels, decided_pairs, training_pairs
 from rollmatch.operators.rule_costs import piece_table
 from rollmatch.plans import training as jobs
@@ -104,6 +104,17 @@ def test_unsupervised_scores_agree_with_the_labels(spark, medium_dir, medium_sql
     assert np.mean((scores > 0.5) == truths) >= 0.8
 
 
+def test_a_wide_unsupervised_model_is_the_same_with_its_sums_in_spark(
+    spark, small_dir, monkeypatch
+):
+    more = tuple(Field(name, has_missing=True) for name in ("p_name", "address", "cep", "bairro"))
+    inputs = Dataset(spark, small_dir).register(), replace(MODEL, fields=FIELDS + more)
+    monkeypatch.setattr(mixture, "ITERATIONS", 4)
+    expected = bag(mixture.unsupervised_scores(*inputs))
+    monkeypatch.setattr(mixture, "LOCAL_PATTERNS", 0)
+    assert bag(mixture.unsupervised_scores(*inputs)) == expected
+
+
 def test_learned_rules_reach_the_recall_about_as_cheaply_as_an_exact_greedy_search(
     spark, medium_dir, judged, rule_facts
 ):
