@@ -4,11 +4,16 @@ The result is that of merging, one at a time, the two clusters with the highest
 while it is above the threshold, with ties going to the lowest ids. A merge never makes a cluster
 more attractive than the better of its two parts was, so two clusters that are each other's best
 choice may be merged at any time (Sumengen et al., "Scaling Hierarchical Agglomerative Clustering
-to Billion-sized Datasets", 2021). Components of a checked size are finished inside a task. Larger
-ones merge all such mutual pairs with joins, pass after pass, until they fall apart or shrink.
+to Billion-sized Datasets", 2021). Components of a checked size are finished inside a task.
+
+Larger ones are cut into bounded parts, pass after pass, until they fall apart or shrink. A part
+makes every merge that no edge to the outside can beat (Dhulipala et al., "TeraHAC", 2023). Parts
+are ranges of nodes in the order of their best edges. Two nodes that prefer each other thus share a
+part, and so do the links of a chain in which each merge waits for the one before it.
 """
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -30,12 +35,14 @@ from rollmatch.operators.joins import (
     side,
     with_group_totals,
 )
-from rollmatch.session import materialize, measure
+from rollmatch.session import materialize, measure, store
 
 ship_with_tasks(__name__)
 
 # A dense component of this many edges takes a Python worker about 15 seconds and 300 MB.
 TASK_EDGES = 500_000
+# A part of a larger component has about this many edge ends, and no node with more.
+PART_ENDS = 500_000
 
 _ENDS = ["left_id", "right_id", "left_copies", "right_copies"]
 EDGE = [*_ENDS, "millionths"]
@@ -43,8 +50,14 @@ EDGE = [*_ENDS, "millionths"]
 _SUMMED_EDGE = ["component_id", *_ENDS, "total"]
 
 
-def _merge_component(edges: Iterable[tuple], cutoff: int) -> tuple[dict[int, int], dict[int, int]]:
-    """Cluster one component's summed edges; return each node's anchor and each anchor's size."""
+def _merge_component(
+    edges: Iterable[tuple], cutoff: int, inside: set[int] | None = None
+) -> tuple[dict[int, int], dict[int, int]]:
+    """Cluster summed edges; return each node's anchor and each anchor's size.
+
+    If only the nodes ``inside`` have all their edges here, the others wait, and so does every
+    cluster whose best edge leads to one that waits.
+    """
     size: dict[int, int] = {}
     totals: dict[int, dict[int, int]] = defaultdict(dict)
     for left, right, left_size, right_size, total in edges:
@@ -64,11 +77,15 @@ def _merge_component(edges: Iterable[tuple], cutoff: int) -> tuple[dict[int, int
                 offer(node, other)
 
     anchors = {node: node for node in sorted(size)}
+    waiting = set() if inside is None else size.keys() - inside
     while queue:
         _, low, high, n_pairs = heapq.heappop(queue)
         is_outdated = size.get(low, 0) * size.get(high, 0) != n_pairs
         if is_outdated:
             continue
+        if low in waiting or high in waiting:
+            waiting.update((low, high))
+            continue
         anchors[high] = low
         size[low] += size.pop(high)
         for other, total in totals.pop(high).items():
@@ -119,29 +136,58 @@ def _is_link(cutoff: int) -> Column:
     return F.col("total") > _pair_count() * cutoff
 
 
-def _mutual_merges(edges: DataFrame, cutoff: int) -> DataFrame:
-    """Both nodes of every two that prefer each other, with their joint anchor and size.
+def _best_edges(edges: DataFrame) -> DataFrame:
+    """Each node with the ``rank`` of its best edge, and whether it has too many for a part.
 
     A mean is split into its whole millionths and the rest, so that no rounding hides a difference.
     """
-    links = edges.where(_is_link(cutoff)).withColumns(
-        {
-            "whole": F.call_function("div", F.col("total"), _pair_count()),
-            "fraction": (F.col("total") % _pair_count()).cast("double") / _pair_count(),
-            "joint": F.col("left_copies") + F.col("right_copies"),
-        }
+    rank = F.struct(
+        -F.call_function("div", F.col("total"), _pair_count()),
+        -(F.col("total") % _pair_count()).cast("double") / _pair_count(),
+        "left_id",
+        "right_id",
+        (F.col("left_copies") + F.col("right_copies")).alias("joint"),
     )
-    preference = F.struct(-F.col("whole"), -F.col("fraction"), "other_id", "joint")
-    ends = ["rec_no", "best.other_id"]
     return (
-        both_directions(links, "whole", "fraction", "joint")
-        .groupBy("rec_no")
-        .agg(F.min(preference).alias("best"))
-        .groupBy(F.least(*ends).alias("anchor_id"), F.greatest(*ends).alias("partner_id"))
-        .agg(F.count("*").alias("votes"), F.max("best.joint").alias("joint"))
-        .where(F.col("votes") == 2)
-        .select(F.explode(F.array("anchor_id", "partner_id")).alias("rec_no"), "anchor_id", "joint")
+        both_directions(edges.withColumn("rank", rank), "component_id", "rank")
+        .groupBy("component_id", "rec_no")
+        .agg(F.min("rank").alias("rank"), (F.count("*") > PART_ENDS).alias("is_hub"))
+    )
+
+
+def _merge_part(batches: Iterator[pa.RecordBatch], cutoff: int) -> Iterator[pa.RecordBatch]:
+    inside: set[int] = set()
+
+    def edges() -> Iterator[tuple]:
+        for node, *edge in rows_of(batches):
+            inside.add(node)
+            yield edge
+
+    anchors, sizes = _merge_component(edges(), cutoff, inside)
+    grown = {anchor for node, anchor in anchors.items() if node != anchor}
+    merges = ((node, anchor, sizes[anchor]) for node, anchor in anchors.items() if anchor in grown)
+    return batches_of(merges, ["rec_no", "anchor_id", "joint"])
+
+
+def _sure_merges(edges: DataFrame, n_edges: int, cutoff: int) -> DataFrame:
+    """The nodes that one pass merges, with their joint anchor and size."""
+    best = store(_best_edges(edges))
+    in_parts = (
+        both_directions(edges, *_ENDS, "total")
+        .join(best.where("NOT is_hub"), "rec_no")
+        .repartitionByRange(max(math.ceil(2 * n_edges / PART_ENDS), 1), "component_id", "rank")
+        .select("rec_no", *_ENDS, "total")
+        .mapInArrow(
+            partial(_merge_part, cutoff=cutoff), "rec_no bigint, anchor_id bigint, joint bigint"
+        )
+    )
+    with_hubs = (
+        best.groupBy("rank")
+        .agg(F.expr("count(*) = 2 AND bool_or(is_hub) AS is_due"))
+        .where("is_due")
+        .selectExpr("explode(array(rank.left_id, rank.right_id))", "rank.left_id", "rank.joint")
     )
+    return store(in_parts.union(with_hubs))
 
 
 def _contract(edges: DataFrame, merges: DataFrame, cutoff: int) -> DataFrame:
@@ -152,7 +198,7 @@ def _contract(edges: DataFrame, merges: DataFrame, cutoff: int) -> DataFrame:
         node = F.coalesce(f"{name}_anchor_id", f"{name}_id").alias("id")
         ends.append(F.struct(node, F.coalesce(f"{name}_joint", f"{name}_copies").alias("copies")))
     low, high = F.least(*ends), F.greatest(*ends)
-    redrawn = materialize(
+    redrawn = store(
         edges.where(low.id != high.id)
         .groupBy(
             low.id.alias("left_id"),
@@ -205,22 +251,24 @@ def _link_by_joins(edges: DataFrame, cutoff: int) -> DataFrame:
     nodes = edges.selectExpr(ends).distinct().withColumn("anchor_id", F.col("rec_no"))
     summed = edges.withColumn("total", _pair_count() * F.col("millionths")).select(_SUMMED_EDGE)
     finish = partial(_anchors_of, cutoff=cutoff)
-    while True:
-        routed = materialize(_with_routes(summed, cutoff))
+    n_large = None
+    # Every pass merges at least the best edge of each large component, so the loop ends.
+    while n_large != 0:
+        routed, (n_large,) = measure(
+            _with_routes(summed, cutoff), F.count_if(F.col("route") == "joins"), keep=store
+        )
         whole, small, large = (
             routed.where(F.col("route") == route).select(_SUMMED_EDGE)
             for route in ("whole", "task", "joins")
         )
-        merges, (n_merged,) = measure(_mutual_merges(large, cutoff), F.count("*"))
-        moves = (
-            _per_component(small, finish, ["rec_no", "anchor_id"])
-            .union(both_directions(whole, "component_id").drop("other_id").distinct())
-            .union(merges.drop("joint"))
+        moves = _per_component(small, finish, ["rec_no", "anchor_id"]).union(
+            both_directions(whole, "component_id").drop("other_id").distinct()
         )
-        nodes = materialize(relabel(nodes, "anchor_id", moves))
-        if n_merged == 0:
-            break
-        summed = materialize(_contract(large, merges, cutoff))
+        if n_large:
+            merges = _sure_merges(large, n_large, cutoff)
+            moves = moves.union(merges.drop("joint"))
+            summed = store(_contract(large, merges, cutoff))
+        nodes = store(relabel(nodes, "anchor_id", moves))
 
     sized = with_group_totals(nodes, ["anchor_id"], F.sum("weight").alias("size"))
     inside = attach_sides(edges, sized).where("left_anchor_id = right_anchor_id")

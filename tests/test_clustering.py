@@ -42,7 +42,9 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     monkeypatch.setattr(components, "REMAINDER_EDGES", 20)
     monkeypatch.setattr(components, "MAX_PASSES", 10)
     chain = spark.range(999).select("id", F.col("id") + 1).toDF("left_id", "right_id")
+    estimates = record_estimates(monkeypatch, components)
     found = components.connected_components(chain)
+    assert len(estimates) > 2 and max(estimates) < 100_000
     assert bag(found.groupBy("component_id", "n_nodes").count()) == bag([(0, 1000, 1000)])
 
 
@@ -81,6 +83,51 @@ def test_linkage_with_many_ties_is_exact_on_every_route(spark, monkeypatch, task
     assert bag(found) == bag(expected)
 
 
+def clusters_of(spark, scores):
+    inside = linkage.average_linkage(weighted_edges(spark, scores), 0.5)
+    members = edge_sums(inside, "anchor_id").groupBy("anchor_id").agg(F.collect_list("rec_no"))
+    return sorted(sorted(nodes) for _, nodes in members.collect())
+
+
+def brute_force_clusters(scores):
+    found = brute_force.average_linkage(sorted({node for pair in scores for node in pair}), scores)
+    return sorted(cluster for cluster in found if len(cluster) > 1)
+
+
+def record_estimates(monkeypatch, module):
+    """The optimizer's size estimate of the edges at each pass of a module's loop."""
+    contract, estimates = module._contract, []
+
+    def recording(edges, *others):
+        estimates.append(
+            int(str(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        )
+        return contract(edges, *others)
+
+    monkeypatch.setattr(module, "_contract", recording)
+    return estimates
+
+
+@pytest.mark.parametrize("part_ends, most_passes", [(linkage.PART_ENDS, 1), (20, 3)])
+def test_a_tied_chain_takes_a_pass_per_part(spark, monkeypatch, part_ends, most_passes):
+    monkeypatch.setattr(linkage, "TASK_EDGES", 0)
+    monkeypatch.setattr(linkage, "PART_ENDS", part_ends)
+    estimates = record_estimates(monkeypatch, linkage)
+    scores = {(node, node + 1): 900_000 for node in range(23)}
+    assert clusters_of(spark, scores) == brute_force_clusters(scores)
+    assert len(estimates) <= most_passes and max(estimates) < 100_000
+
+
+def test_parts_and_hubs_give_the_exact_clusters(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "TASK_EDGES", 12)
+    monkeypatch.setattr(linkage, "PART_ENDS", 6)
+    pick, scores = random.Random(5), {}
+    for start in range(0, 48, 8):
+        pairs = [pair for pair in combinations(range(start, start + 8), 2) if pick.random() < 0.75]
+        scores |= {pair: pick.choice([400_000, 700_000, 900_000, 900_000]) for pair in pairs}
+    assert clusters_of(spark, scores) == brute_force_clusters(scores)
+
+
 def test_a_large_dense_component_needs_no_merging_pass(spark, monkeypatch):
     monkeypatch.setattr(linkage, "TASK_EDGES", 0)
     monkeypatch.delattr(linkage, "_contract")
