@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from rollmatch.functions.features import MILLION, match_millionths, to_millionths
 from rollmatch.model import MATCH_THRESHOLD, MatchModel
 from rollmatch.operators.components import both_directions, connected_components
-from rollmatch.operators.joins import broadcast_if_few, lookup, with_group_totals
+from rollmatch.operators.joins import attach_sides, broadcast_if_few, lookup, with_group_totals
 from rollmatch.operators.linkage import EDGE, average_linkage
-from rollmatch.operators.pairs import candidate_pairs, find_links, score_pairs
+from rollmatch.operators.pairs import candidate_pairs, hopeful_pairs, score_pairs
 from rollmatch.operators.profiles import collapse, comparable, with_keys
 from rollmatch.session import materialize, measure
 
@@ -143,23 +143,37 @@ class Resolution:
             keyed = profiles.join(stored, "rec_no")
         return materialize(keyed.withColumn("own_millionths", copy_millionths(self.model)))
 
+    @cached_property
+    def _scored(self) -> tuple[DataFrame, list[int]]:
+        """The pairs that were scored in the search for links, and their number."""
+        hopeful = hopeful_pairs(self._profiles, self.model, self.threshold)
+        return measure(hopeful.select(EDGE), F.count("*"))
+
     @cached_property
     def _graph(self) -> _LinkGraph:
-        links = find_links(self._profiles, self.model, self.threshold)
-        return _LinkGraph(materialize(links.select(EDGE)))
+        return _LinkGraph(self._scored[0].where(F.col("millionths") / MILLION > self.threshold))
+
+    def _loose_edges(self) -> DataFrame:
+        """Every candidate pair inside a loose component, as weak pairs count towards a mean too.
+
+        Only those that the search for links passed over are scored now.
+        """
+        graph, (scored, (n_scored,)), pair = self._graph, self._scored, ["left_id", "right_id"]
+        profiles = self._profiles.join(graph.loose, "rec_no")
+        pairs = candidate_pairs(profiles, ["component_id"], graph.largest_loose)
+        passed_over = pairs.join(broadcast_if_few(scored.select(pair), n_scored), pair, "left_anti")
+        known = attach_sides(scored, graph.loose).where("left_component_id = right_component_id")
+        fresh = score_pairs(passed_over, self.model).select("component_id", *EDGE)
+        return fresh.union(known.select("left_component_id", *EDGE))
 
     @cached_property
     def _cluster_facts(self) -> DataFrame:
         """The profiles that share a cluster with another, with the sums of their edges in it.
 
-        Weak pairs count towards a mean too. Scoring the loose components again spares storing
-        the weak pairs of the whole table. A clique needs no ``size``, as everyone is tied to all.
+        A clique needs no ``size``, as everyone is tied to all.
         """
         graph = self._graph
-        profiles = self._profiles.join(graph.loose, "rec_no")
-        pairs = candidate_pairs(profiles, ["component_id"], graph.largest_loose)
-        scored = score_pairs(pairs, self.model)
-        inside = average_linkage(scored, self.threshold, graph.largest_loose)
+        inside = average_linkage(self._loose_edges(), self.threshold, graph.largest_loose)
         columns = ["rec_no", "anchor_id", "size", "reached", "total", "weakest"]
         refined = materialize(edge_sums(inside, "anchor_id", "size").select(columns))
         cliques = graph.cliques.selectExpr("*", "first_id AS anchor_id", "NULL AS size")

@@ -90,7 +90,12 @@ def likely_pairs(pairs: DataFrame, model: MatchModel, threshold: float) -> DataF
 
 
 def find_links(keyed: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
-    """The ``likely_pairs`` among the ``candidate_pairs``.
+    """The ``likely_pairs`` among the ``candidate_pairs``."""
+    return hopeful_pairs(keyed, model, threshold).where(F.col("p") > threshold)
+
+
+def hopeful_pairs(keyed: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
+    """The ``candidate_pairs`` that no cheap test keeps below ``threshold``, with their scores.
 
     The sieve costs something per record and saves much per pair, so only large blocks call for it.
     """
@@ -100,4 +105,4 @@ def find_links(keyed: DataFrame, model: MatchModel, threshold: float) -> DataFra
         formed = formed.where(passes_sieve(model, threshold))
     else:
         formed = tiling.self_join(memberships(keyed))
-    return likely_pairs(in_first_shared_block(formed), model, threshold)
+    return score_pairs(in_first_shared_block(formed).where(may_exceed(model, threshold)), model)

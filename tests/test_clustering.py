@@ -161,6 +161,20 @@ def test_merging_copies_first_equals_clustering_record_by_record(spark, seed, ch
     assert bag(resolution.components()) == bag((row[0], label.get(row[0], row[0])) for row in rows)
 
 
+def test_no_pair_is_scored_twice(spark, monkeypatch):
+    calls = []
+
+    def recording(formed, model):
+        calls.append(bag(formed.select("left_id", "right_id")))
+        return score_pairs(formed, model)
+
+    for module in ("pairs", "clustering"):
+        monkeypatch.setattr(f"rollmatch.operators.{module}.score_pairs", recording)
+    Resolution(people(spark, brute_force.tangled_people(45, 1)), MODEL).clusters()
+    first, second = calls
+    assert first and second and max((first + second).values()) == 1
+
+
 def test_a_huge_group_of_copies_is_never_paired_out(spark):
     one = people(spark, [(0, "zula bretelo", "1/1/2011", "f", "florusa")]).first().asDict()
     values = {name: F.lit(value).cast("string") for name, value in one.items() if name != "rec_no"}

@@ -14,20 +14,31 @@ ALL_PAIRS_OR_ROW_BY_ROW = ["CartesianProduct", "BroadcastNestedLoopJoin", "Batch
 def plans_of(spark, small_dir, monkeypatch):
     """The plan of a query's result, after those of all intermediate results that it stores."""
     frame_type = type(spark.range(1))
-    checkpoint, plans = frame_type.checkpoint, []
+    checkpoint, write, plans = frame_type.checkpoint, frame_type.write, []
 
     def record(rows):
         plans.append(plan_of(rows))
         return checkpoint(rows)
 
+    def record_write(rows):
+        plans.append(plan_of(rows))
+        return write.fget(rows)
+
     def run(query):
         plans.append(plan_of(query(spark, small_dir)))
         return "\n".join(plans)
 
     monkeypatch.setattr(frame_type, "checkpoint", record)
+    monkeypatch.setattr(frame_type, "write", property(record_write))
     return run
 
 
+def test_the_main_job_scans_the_register_once(plans_of):
+    plans = plans_of(matching.deduplicate_with_saved_model)
+    assert len(re.findall(r"FileScan.*enrolments\.parquet", plans)) == 1
+    assert not [operator for operator in ALL_PAIRS_OR_ROW_BY_ROW if operator in plans]
+
+
 @pytest.mark.parametrize(
     "query",
     [
