@@ -12,9 +12,10 @@ from rollmatch.operators.labels import PAIR
 from rollmatch.operators.linking import best_matches
 from rollmatch.operators.pairs import record_pairs, score_pairs, with_features
 from rollmatch.operators.report import is_confident, run_totals
-from rollmatch.plans.deduplication import deduplicate, train_and_deduplicate
+from rollmatch.plans.deduplication import deduplicate, deduplicate_table, train_and_deduplicate
 from rollmatch.plans.loading import Export
 from rollmatch.session import scratch_folder
+from rollmatch.sources.database import Database
 from rollmatch.sources.dataset import Dataset
 from rollmatch.sources.tables import StoredTable
 
@@ -28,6 +29,13 @@ def deduplicate_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
     return deduplicate(clean_records(data.register(), LAYOUT), data.model(), scratch_folder(spark))
 
 
+def deduplicate_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report from a register in the session's database, which gets the block keys too."""
+    data, database = Dataset(spark, data_dir), Database.from_session(spark, embedded_if_unset=True)
+    database.replace_table(clean_records(data.register(), LAYOUT), "clean_enrolments")
+    return deduplicate_table(database, "clean_enrolments", data.model(), scratch_folder(spark))
+
+
 def deduplicate_with_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report when records whose names have a word cosine of 0.8 are compared as well.
 

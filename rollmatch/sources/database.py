@@ -1,8 +1,13 @@
 """Tables in a relational database, over JDBC. Connection settings never stand in the code."""
 
-from collections.abc import Mapping
+import re
+import uuid
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,9 @@ BATCH_ROWS = 30_000
 FETCH_ROWS = 10_000
 WRITE_ATTEMPTS = 3
 
+# The class of SQLSTATE codes that a missing table raises.
+_UNKNOWN_OBJECT = "42"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -41,32 +49,109 @@ class Database:
             options["url"] = _embedded_url(spark)
         return cls(spark, options, connections)
 
-    def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Drop and recreate ``table`` from ``rows``. Any failed insert raises.
+    def replace_table(self, rows: DataFrame, table: str, key: str = "rec_no") -> None:
+        """Drop and recreate ``table`` from ``rows``, indexed by ``key``. A failed insert raises."""
+        self._fill(rows, table)
+        statements = [f"CREATE INDEX {_new_name('by_key')} ON {table} ({self._quoted(key)})"]
+        if self._exists(f"{table}_batches"):
+            statements.append(f"DELETE FROM {table}_batches")
+        self._transact(*statements)
+
+    def append_table(self, rows: DataFrame, table: str, batch: str = "") -> None:
+        """Add all of ``rows`` to ``table``, or none. A named ``batch`` is added only once.
+
+        Executors fill a staging table. One transaction then copies it and enters the batch in
+        ``<table>_batches``, so neither a repeated task nor a repeated call can double a row.
+        """
+        batch, ledger, staging = batch or _new_name("batch"), f"{table}_batches", _new_name("staged")
+        if not re.fullmatch(r"[\w.-]{1,200}", batch):
+            raise ValueError(
+                f"a batch name may hold only letters, digits, '_', '.', '-': {batch!r}"
+            )
+        if not self._exists(ledger):
+            self._transact(f"CREATE TABLE {ledger} (batch VARCHAR(200) PRIMARY KEY)")
+        if self._count(f"{ledger} WHERE batch = '{batch}'"):
+            return
+        self._fill(rows, staging)
+        columns = ", ".join(map(self._quoted, rows.columns))
+        try:
+            if not self._exists(table):
+                self._write(rows.limit(0), table, "append")
+            self._transact(
+                f"INSERT INTO {ledger} VALUES ('{batch}')",
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+            )
+        finally:
+            self._transact(f"DROP TABLE {staging}")
+
+    def read_table(self, table: str, key: str = "rec_no") -> DataFrame:
+        """Scan all of ``table`` in parallel, each connection one range of the integer ``key``.
+
+        Ids often come in far-apart runs, so the ranges are cut at quantiles of the key, which a
+        first scan of that column alone finds.
+        """
+        column = self._quoted(key)
+
+        def ranges(cuts: Iterable[int]) -> list[str]:
+            cuts = sorted(set(cuts))
+            inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+            return [f"{column} IS NULL", f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+        ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) key_ends"
+        (low, high), parts = self._scan(ends).first(), range(1, self.connections)
+        if low is None or not parts:
+            return self._scan(table)
+        keys = self._scan(table, ranges(low + (high - low) * n // self.connections for n in parts))
+        quantiles = F.percentile_approx(key, [n / self.connections for n in parts])
+        return self._scan(table, ranges(keys.agg(quantiles).first()[0]))
+
+    def _fill(self, rows: DataFrame, table: str) -> None:
+        """Write ``table`` anew.
 
         An executor that is lost just after its commit has its share inserted again, so the rows
-        are counted afterwards, and the table is written anew if there are too many.
+        are counted afterwards, and written once more if there are too many.
         """
         rows, (n_rows,) = measure(rows.repartition(self.connections), F.count("*"))
         for _ in range(WRITE_ATTEMPTS):
             self._write(rows, table, "overwrite")
-            if self._scan(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0] == n_rows:
+            if self._count(table) == n_rows:
                 return
         raise RuntimeError(f"{table} does not hold the {n_rows} rows that were written to it")
 
-    def append_table(self, rows: DataFrame, table: str) -> None:
-        """Insert ``rows`` in batches, each connection's share in one transaction."""
-        self._write(rows.repartition(self.connections), table, "append")
-
-    def read_table(self, table: str, key: str = "rec_no") -> DataFrame:
-        """Scan all of ``table`` in parallel.
-
-        Rows are dealt to the connections by the remainder of their integer ``key``, which stays
-        even where ids come in far-apart runs and equal ranges would not.
-        """
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        remainder = f"{{fn MOD({dialect.quoteIdentifier(key)}, {self.connections})}}"
-        return self._scan(table, [f"{remainder} IN ({n}, {-n})" for n in range(self.connections)])
+    def _count(self, source: str) -> int:
+        return self._scan(f"(SELECT COUNT(*) AS n FROM {source}) counted").first()[0]
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
+    def _connect(self) -> closing:
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({"dbtable": "none", **self.options})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        return closing(self._dialect().createConnectionFactory(options).apply(-1))
+
+    def _exists(self, table: str) -> bool:
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            try:
+                statement.executeQuery(self._dialect().getTableExistsQuery(table)).close()
+            except Py4JJavaError as error:
+                if str(error.java_exception.getSQLState()).startswith(_UNKNOWN_OBJECT):
+                    return False
+                raise
+        return True
+
+    def _transact(self, *statements: str) -> None:
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            connection.setAutoCommit(False)
+            try:
+                for text in statements:
+                    statement.executeUpdate(text)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _scan(self, table: str, shares: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": str(FETCH_ROWS), **self.options}
@@ -78,6 +163,10 @@ class Database:
         rows.write.jdbc(properties.pop("url"), table, mode, properties)
 
 
+def _new_name(stem: str) -> str:
+    return f"{stem}_{uuid.uuid4().hex[:16]}"
+
+
 def _embedded_url(spark: SparkSession) -> str:
     folder = scratch_folder(spark).removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")

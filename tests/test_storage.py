@@ -106,6 +106,30 @@ def test_the_database_trip_loses_nothing(spark, database):
     assert bag(database.read_table("people")) == bag(rows)
 
 
+def test_a_replayed_batch_or_task_adds_nothing(spark, database, monkeypatch):
+    write, repeats = Database._write, iter([True])
+    first, second = (table(spark, [(rec_no, "x")], SCHEMA) for rec_no in (1, None))
+
+    def write_twice_once(self, rows, name, mode):
+        write(self, rows, name, mode)
+        if next(repeats, False):
+            write(self, rows, name, "append")
+
+    monkeypatch.setattr(Database, "_write", write_twice_once)
+    for rows, batch in [(first, "a"), (first, "a"), (second, "b")]:
+        database.append_table(rows, "people", batch)
+    assert bag(database.read_table("people")) == bag([(1, "x"), (None, "x")])
+    database.replace_table(first.limit(0), "people")
+    database.append_table(first, "people", "a")
+    assert bag(database.read_table("people")) == bag([(1, "x")])
+
+
+def test_connections_read_even_ranges_of_far_apart_ids(spark, database):
+    database.replace_table(spark.range(800).selectExpr("id + id div 700 * 1000000 rec_no"), "runs")
+    shares = database.read_table("runs").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in shares) == 800 and max(n for _, n in shares) <= 110
+
+
 def test_a_failed_insert_fails_the_job(spark, database):
     database.replace_table(table(spark, [(1,)], "rec_no int"), "narrow")
     with pytest.raises(Exception, match="outside the range"):
