@@ -54,7 +54,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for listed in pkgutil.iter_modules(queries.__path__):
         module = import_module(f"{queries.__name__}.{listed.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_folder = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
             if takes_folder and not name.startswith("_"):
                 found[name] = function
     return found

@@ -9,12 +9,10 @@ from rollmatch.operators.cleaning import match_records
 from rollmatch.operators.joins import attach_sides, only_ids
 from rollmatch.operators.labels import PAIR
 from rollmatch.plans import labelling
-from rollmatch.session import materialize, scratch_folder
+from rollmatch.session import scratch_folder
 from rollmatch.sources.dataset import Dataset
 from rollmatch.sources.training_files import TrainingFiles
 
-SESSION_BATCHES = 4
-
 
 def merge_label_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standing answer per pair: the earlier labels are stored, then the newest upserted."""
@@ -69,21 +67,15 @@ def next_labelling_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.queue_questions(data.register(), data.labels(), model, folder)
 
 
-def active_labelling_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_labelling_session(
+    spark: SparkSession, data_dir: str, label_budget: int | None = labelling.LABEL_BUDGET
+) -> DataFrame:
     """An active-learning session from scratch, answered from the labels on file.
 
-    The pool is a sample of the register plus the pairs on file. A question with no answer on file
-    is answered unsure, and the labeller finishes after ``SESSION_BATCHES`` batches. Returns the
-    pool with the final probabilities, and the answer to each pair that was asked.
+    The pool is a sample of the register plus the pairs on file, and only the latter are asked. The
+    labeller finishes after ``label_budget`` decided answers, or with None when the file is used up.
+    Returns the pool with the final probabilities, and the answer to each pair that was asked.
     """
     data = Dataset(spark, data_dir)
-    register = data.register()
-    on_file = materialize(labels.standing_answers(data.labels()).select(*PAIR, "answer"))
-    pool = labelling.draw_pool(register, list(data.predicates().values()))
-    return labelling.labelling_session(
-        register,
-        pool.union(on_file.select(PAIR)),
-        data.fields(),
-        labelling.recorded_labeller(on_file, SESSION_BATCHES),
-        scratch_folder(spark),
-    )
+    settings = data.fields(), list(data.predicates().values()), scratch_folder(spark)
+    return labelling.replayed_session(data.register(), data.labels(), *settings, label_budget)

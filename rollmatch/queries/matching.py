@@ -13,7 +13,9 @@ from rollmatch.operators.linking import best_matches
 from rollmatch.operators.pairs import record_pairs, score_pairs, with_features
 from rollmatch.operators.report import is_confident, run_totals
 from rollmatch.plans.deduplication import deduplicate, deduplicate_table, train_and_deduplicate
+from rollmatch.plans.labelling import LABEL_BUDGET, LabelStore, replayed_session
 from rollmatch.plans.loading import Export
+from rollmatch.plans.training import with_similarity_predicates
 from rollmatch.session import scratch_folder
 from rollmatch.sources.database import Database
 from rollmatch.sources.dataset import Dataset
@@ -50,14 +52,31 @@ def deduplicate_with_similar_names(spark: SparkSession, data_dir: str) -> DataFr
 def train_then_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first run: train a model from the labels, save it, and report duplicates with it."""
     data = Dataset(spark, data_dir)
-    report = train_and_deduplicate(
+    return train_and_deduplicate(
         clean_records(data.register(), LAYOUT),
         data.labels(),
         data.fields(),
         list(data.predicates().values()),
         scratch_folder(spark),
+        shown=(),
     )
-    return report.select("anchor_id", "rec_no", f"anchor_{NUMBER}", NUMBER, "score")
+
+
+def label_train_and_deduplicate(
+    spark: SparkSession, data_dir: str, label_budget: int | None = LABEL_BUDGET
+) -> DataFrame:
+    """A run from nothing: a labelling session, a model from its answers alone, and the report.
+
+    The labels on file answer the session until ``label_budget`` pairs are decided. The learned
+    rules may use word similarity.
+    """
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark)
+    records, fields = clean_records(data.register(), LAYOUT), data.fields()
+    predicates = list(data.predicates().values())
+    replayed_session(records, data.labels(), fields, predicates, folder, label_budget)
+    answers = LabelStore(spark, folder).read_answers()
+    offered = with_similarity_predicates(predicates)
+    return train_and_deduplicate(records, answers, fields, offered, folder, shown=())
 
 
 def compare_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,6 +255,24 @@ def test_the_next_questions_are_the_least_certain_unanswered_pairs(spark, medium
 
 def test_a_session_learns_to_judge_pairs_that_it_never_asked_about(spark, medium_dir, judged):
     rows = labelling.active_labelling_session(spark, medium_dir).collect()
-    assert bag((row.round_no,) for row in rows if row.answer) == {(n,): 100 for n in (1, 2, 3, 4)}
+    answers = [row.answer for row in rows if row.answer]
+    assert 400 <= len(answers) - answers.count("unsure") < 500
+    assert answers.count("unsure") < 0.3 * len(answers)
     unseen = [row for row in rows if not row.answer and row[:2] in judged]
     assert np.mean([(row.probability > 0.5) == judged[row[:2]][0] for row in unseen]) >= 0.9
+
+
+def test_a_sessions_own_answers_lead_to_a_good_report(
+    spark, medium_dir, medium_sql, judged, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(matching, "scratch_folder", lambda _: str(tmp_path))
+    report = matching.label_train_and_deduplicate(spark, medium_dir).collect()
+    asked = bag(StoredTable(spark, f"{tmp_path}/answers").read().select("left_id", "right_id"))
+    unseen = {pair: facts[0] for pair, facts in judged.items() if pair not in asked}
+    assert np.mean([unseen[row[:2]] for row in report if row[:2] in unseen]) >= 0.75
+    number = dict(medium_sql.sql("SELECT rec_no, lower(matricula) FROM enrolments").fetchall())
+    renumbered = [
+        (a, b) for (a, b), is_match in unseen.items() if is_match and number[a] != number[b]
+    ]
+    reported = {rec_no for row in report for rec_no in row[:2]}
+    assert np.mean([bool(reported.intersection(pair)) for pair in renumbered]) >= 0.7
