@@ -93,7 +93,24 @@ class Tiling:
 
     def self_join(self, rows: DataFrame) -> DataFrame:
         """Each two of the rows that were counted, once, with the lower ``rec_no`` on the left."""
-        return self.join(rows, rows).where("left_id < right_id")
+        if not self.has_large_groups:
+            return self.join(rows, rows).where("left_id < right_id")
+        counted = _without_other_groups(_hashed(rows, self._keys), self._grids, self._n_groups)
+        sliced = counted.join(self._large, "_group", "left")
+        tasks, on = task_count(rows.sparkSession), ["_group", "_row", "_column", *self._keys]
+        # Only the upper triangle of the grid is formed; off its diagonal, either id may be lower.
+        left, right = (
+            _tile(sliced, *axes).where("_row <= _column").repartition(tasks, *on)
+            for axes in (("_row", "_column"), ("_column", "_row"))
+        )
+        left = left.withColumn("_is_apart", F.expr("_row < _column"))
+        pairs = _merge(left, right, on).where("left__is_apart OR left_id < right_id")
+        lefts, rights = (side(rows.drop(*self._keys), name).columns for name in ("left", "right"))
+        in_order = {
+            own: F.expr(f"if(left_id < right_id, `{own}`, `{other}`)")
+            for own, other in zip(lefts + rights, rights + lefts)
+        }
+        return pairs.drop("left__is_apart").withColumns(in_order)
 
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> DataFrame:

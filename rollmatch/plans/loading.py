@@ -26,11 +26,15 @@ class LoadedExport:
 
 
 class Export:
-    """The lines of one delivery, parsed and checked for conflicting keys."""
+    """The lines of one delivery, parsed and checked for conflicting keys.
 
-    def __init__(self, lines: DataFrame, layout: Layout = LAYOUT) -> None:
+    With ``keep_lines`` they are parsed once, for a job that wants more than the records.
+    """
+
+    def __init__(self, lines: DataFrame, layout: Layout = LAYOUT, keep_lines: bool = False) -> None:
         self.layout = layout
-        self.parsed = export_lines.parse_lines(lines, layout)
+        parsed = export_lines.parse_lines(lines, layout)
+        self.parsed = materialize(parsed) if keep_lines else parsed
         self._by_key = materialize(export_lines.lines_by_key(self.parsed))
 
     def records(self) -> DataFrame:
@@ -54,7 +58,7 @@ def load_export(
 
     Over-wide values and bad integers are flagged; the former are cut only with ``truncate``.
     """
-    export = Export(read_export(spark, source), layout)
+    export = Export(read_export(spark, source), layout, keep_lines=True)
     quarantine = export.quarantine(folder)
     violations = export_lines.schema_violations(export.parsed, layout)
     flagged = StoredTable(spark, f"{folder}/flagged_values").replace(violations)
