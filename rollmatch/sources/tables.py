@@ -50,6 +50,8 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._format = file_format
         self._schemas = {"full": schema, "part": schema}
+        # A complete write stays complete, so its marker is looked up only once.
+        self._complete: set[Write] = set()
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -106,7 +108,8 @@ class StoredTable:
         """The last complete full copy and the complete parts after it, oldest first."""
         current = []
         for write in reversed(self._writes()):
-            if self._files.exists(self._marker(write)):
+            if write in self._complete or self._files.exists(self._marker(write)):
+                self._complete.add(write)
                 current.append(write)
                 if write.kind == "full":
                     break

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from rollmatch.model import MatchModel
 from rollmatch.operators.evaluation import confusion, judge_pairs
+from rollmatch.operators.joins import only_ids
 from rollmatch.operators.labels import DISTINCT, MATCH, PAIR, standing_answers
+from rollmatch.session import materialize
 from rollmatch.sources.tables import KeyedTable, StoredTable
 from rollmatch.streaming.runner import StreamJob
 
 
+def _weekly_counts(verdicts: DataFrame) -> DataFrame:
+    decided = verdicts.where(F.col("answer").isin(MATCH, DISTINCT))
+    return decided.groupBy("week_start").agg(*confusion(F.col("is_link")))
+
+
 class LabelMonitor(StreamJob):
     """Keeps weekly counts of where the model agrees with the standing answers.
 
@@ -31,9 +38,24 @@ class LabelMonitor(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         judged = judge_pairs(self.landing.append(rows, batch), self.register, self.model)
-        self.verdicts.upsert(judged.select(*PAIR, "answer", "week_start", "is_link"), batch=batch)
-        decided = self.verdicts.read().where(F.col("answer").isin(MATCH, DISTINCT))
-        self.weeks.replace(decided.groupBy("week_start").agg(*confusion(F.col("is_link"))))
+        verdicts = materialize(judged.select(*PAIR, "answer", "week_start", "is_link"))
+        # The weeks come first, because their change is taken from the verdicts as they stood.
+        self.weeks.ensure(batch, lambda: self._weeks_after(verdicts))
+        self.verdicts.upsert(verdicts, batch=batch)
+
+    def _weeks_after(self, verdicts: DataFrame) -> DataFrame:
+        """The stored counts, plus those of the new verdicts, less those that they replace."""
+        counts = _weekly_counts(verdicts)
+        names = counts.columns[1:]
+        if self.verdicts.exists():
+            stored = self.verdicts.read().withColumn("rec_no", F.col("left_id"))
+            replaced = only_ids(stored, verdicts, "left_id").join(verdicts, PAIR, "left_semi")
+            undone = _weekly_counts(replaced).select(
+                "week_start", *(-F.col(name) for name in names)
+            )
+            counts = counts.union(undone).union(self.weeks.read())
+        totals = counts.groupBy("week_start").agg(*(F.sum(name).alias(name) for name in names))
+        return totals.where(F.greatest(*names) > 0)
 
     def result(self) -> DataFrame:
         return self.weeks.read()
