@@ -63,7 +63,8 @@ class Database:
         Executors fill a staging table. One transaction then copies it and enters the batch in
         ``<table>_batches``, so neither a repeated task nor a repeated call can double a row.
         """
-        batch, ledger, staging = batch or _new_name("batch"), f"{table}_batches", _new_name("staged")
+        batch = batch or _new_name("batch")
+        ledger, staging = f"{table}_batches", _new_name("staged")
         if not re.fullmatch(r"[\w.-]{1,200}", batch):
             raise ValueError(
                 f"a batch name may hold only letters, digits, '_', '.', '-': {batch!r}"

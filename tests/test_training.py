@@ -157,8 +157,8 @@ def answers_for(spark, matches, distincts):
 
 
 def test_the_main_job_keeps_its_recall_target_whatever_the_rule_costs(spark, tmp_path, caplog):
-    columns = "id rec_no", "md5(string(id div 2)) nome", "'f' sexo", "string(id) matricula"
-    records = spark.range(4_600).selectExpr(*columns)
+    own_letter = "decode(unhex(hex(20000 + id div 2)), 'UTF-16BE') nome"
+    records = spark.range(4_600).selectExpr("id rec_no", own_letter, "'f' sexo", "id matricula")
     matches = [(n, n + 1) for n in range(0, 40, 2)] + [(n, n + 7) for n in range(100, 105)]
     labels = answers_for(spark, matches, [(n, n + 9) for n in range(200, 260)])
     predicates = [Predicate("nome", "whole"), Predicate("sexo", "whole")]
