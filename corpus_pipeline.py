@@ -21,10 +21,23 @@ from rollmatch.llm.queries import standard_mix
 from rollmatch.llm.sanitisation import sanitise
 from rollmatch.session import start_session, store
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def _ready(docs: DataFrame) -> DataFrame:
+    """Spread a stage's input, and bound its batches for Python unless the session already does.
+
+    Workers outlive a stage and keep the memory that their largest batch took.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return over_all_cores(docs)
+
 
 def _inputs(docs: DataFrame, *names: str) -> DataFrame:
     """The columns that an operator reads, beside the whole ``row``, where no result can clash."""
-    return over_all_cores(docs).select(*names, F.struct("*").alias("row"))
+    return _ready(docs).select(*names, F.struct("*").alias("row"))
 
 
 def _with_new_text(rows: DataFrame, text: str) -> DataFrame:
@@ -52,7 +65,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact and near copies keep the least id, once. Texts without words are no copies."""
-    return drop_near_duplicates(over_all_cores(docs))
+    return drop_near_duplicates(_ready(docs))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
