@@ -179,7 +179,7 @@ def mix_sources(
     """
     if scale < 0 or min(max_repeats, n_shards, 1 if block_tokens is None else block_tokens) < 1:
         raise ValueError("the scale must not be negative; repeats, shards and blocks start at 1")
-    sized = docs.withColumn("size", F.greatest(size.cast("bigint"), F.lit(0)))
+    sized = docs.withColumn("size", computed_once(F.greatest(size.cast("bigint"), F.lit(0))))
     source, size = F.col("source").cast("string"), F.col("size")
     lineup = Lineup(sized, source, F.xxhash64(F.lit(seed), "doc_id", size), size)
     sizes = _source_sizes(lineup, n_shards)
