@@ -1,25 +1,24 @@
 """Comparing, scoring and clustering the register, and reporting its duplicates."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollmatch.enrolment import LAYOUT, NUMBER
-from rollmatch.model import MATCH_THRESHOLD, Predicate
+from rollmatch.model import Predicate
 from rollmatch.operators import estimates
 from rollmatch.operators.cleaning import clean_records, lowercase
 from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.linking import best_matches
-from rollmatch.operators.pairs import record_pairs, score_pairs, with_features
-from rollmatch.operators.report import is_confident, run_totals
+from rollmatch.operators.pairs import record_pairs, with_features
+from rollmatch.operators.report import run_totals
 from rollmatch.plans.deduplication import deduplicate, deduplicate_table, train_and_deduplicate
 from rollmatch.plans.labelling import LABEL_BUDGET, LabelStore, replayed_session
 from rollmatch.plans.loading import Export
+from rollmatch.plans.results import store_cluster_members, store_pair_scores
 from rollmatch.plans.training import with_similarity_predicates
 from rollmatch.session import scratch_folder
 from rollmatch.sources.database import Database
 from rollmatch.sources.dataset import Dataset
-from rollmatch.sources.tables import StoredTable
 
 PERCENTILES = (5, 25, 50, 75, 95)
 RATE_TOLERANCE = 0.02
@@ -90,10 +89,7 @@ def compare_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate pair's match probability, and whether that makes it a link."""
     data = Dataset(spark, data_dir)
-    model = data.model()
-    scored = score_pairs(record_pairs(data.register(), model), model)
-    table = scored.select(*PAIR, "p", (F.col("p") > MATCH_THRESHOLD).alias("is_link"))
-    return StoredTable(spark, scratch_folder(spark)).replace(table)
+    return store_pair_scores(data.register(), data.model(), scratch_folder(spark))
 
 
 def match_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +101,7 @@ def match_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of each final cluster of two or more, with their confidence."""
     data = Dataset(spark, data_dir)
-    members = Resolution(data.register(), data.model()).members().drop("least_p")
-    table = members.withColumn("confident", is_confident())
-    return StoredTable(spark, scratch_folder(spark)).replace(table)
+    return store_cluster_members(Resolution(data.register(), data.model()), scratch_folder(spark))
 
 
 def duplicate_totals(spark: SparkSession, data_dir: str) -> DataFrame:

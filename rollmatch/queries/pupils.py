@@ -9,9 +9,9 @@ from rollmatch.operators import pupils
 from rollmatch.operators.cleaning import lowercase
 from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.labels import decided_pairs
+from rollmatch.plans.results import store_number_crosswalk, store_pupils
 from rollmatch.session import scratch_folder
 from rollmatch.sources.dataset import Dataset
-from rollmatch.sources.tables import StoredTable
 
 
 def _resolve(spark: SparkSession, data_dir: str) -> Resolution:
@@ -35,8 +35,7 @@ def cross_school_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrolment_number_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each surplus enrolment number with the one that its pupil should keep."""
-    crosswalk = pupils.number_crosswalk(_resolve(spark, data_dir).clusters([NUMBER]))
-    return StoredTable(spark, scratch_folder(spark)).replace(crosswalk)
+    return store_number_crosswalk(_resolve(spark, data_dir), scratch_folder(spark))
 
 
 def shared_enrolment_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +45,8 @@ def shared_enrolment_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_pupil_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One best record per pupil. The map from every record to its pupil is stored beside it."""
-    folder, resolution = scratch_folder(spark), _resolve(spark, data_dir)
-    clusters = resolution.clusters().select("rec_no", "anchor_id")
-    anchors = StoredTable(spark, f"{folder}/record_anchors").replace(clusters)
     fields = [compared_field(name) for name in REPORTED_FIELDS]
-    merged = pupils.merged_records(anchors.join(resolution.records, "rec_no"), fields)
-    return StoredTable(spark, f"{folder}/pupils").replace(merged)
+    return store_pupils(_resolve(spark, data_dir), fields, scratch_folder(spark))
 
 
 def pupil_enrolment_history(spark: SparkSession, data_dir: str) -> DataFrame:

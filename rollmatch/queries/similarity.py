@@ -9,10 +9,10 @@ from rollmatch.operators.edit_join import near_names
 from rollmatch.operators.evaluation import with_candidacy
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.trigram_join import nearest_texts, similar_texts
-from rollmatch.operators.word_index import distinct_values, index_block_keys, inverted_index
+from rollmatch.operators.word_index import distinct_values, index_block_keys
+from rollmatch.plans.results import store_word_index
 from rollmatch.session import materialize, scratch_folder
 from rollmatch.sources.dataset import Dataset
-from rollmatch.sources.tables import StoredTable
 
 BLOCK_COSINE = 0.8
 MAX_EDITS = 2
@@ -28,8 +28,7 @@ def distinct_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored TF-IDF index of the words in pupils' and mothers' names."""
-    values = materialize(distinct_values(Dataset(spark, data_dir).register(), NAME_FIELDS))
-    return StoredTable(spark, scratch_folder(spark)).replace(inverted_index(values).drop("rec_no"))
+    return store_word_index(Dataset(spark, data_dir).register(), NAME_FIELDS, scratch_folder(spark))
 
 
 def similarity_blocking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from rollmatch.operators import components, linkage
 from rollmatch.operators.clustering import Resolution, edge_sums
 from rollmatch.operators.pairs import record_pairs, score_pairs
 from rollmatch.operators.report import confident_members, duplicate_count, duplicate_report
+from rollmatch.plans.results import store_cluster_members
+from rollmatch.sources.tables import StoredTable
 from tests import brute_force
 from tests.support import MODEL, WEIGHTS, bag, people, table
 
@@ -192,3 +194,12 @@ def test_the_report_compares_numbers_with_the_anchor_and_null_equals_null(spark)
     expected = [(1, 3, "7", "8"), (1, 4, "7", None), (5, 7, None, "9")]
     assert bag(report.drop("score")) == bag(expected)
     assert bag(duplicate_count(report)) == bag([(3, 2)])
+
+
+def test_a_second_run_replaces_the_stored_members(spark, tmp_path):
+    zula = ("zula", "1/1/2011", "f", "florusa")
+    for ids in ([1, 2], [3, 4, 5]):
+        resolution = Resolution(people(spark, [(rec_no, *zula) for rec_no in ids]), MODEL)
+        store_cluster_members(resolution, str(tmp_path))
+    stored = StoredTable(spark, f"{tmp_path}/cluster_members").read()
+    assert bag(stored.select("rec_no", "anchor_id")) == bag([(3, 3), (4, 3), (5, 3)])
