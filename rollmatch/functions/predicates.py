@@ -1,13 +1,15 @@
 """Blocking predicates and rules as array expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.text import fold_lowered, words
-from rollmatch.model import Predicate, Rule, View
+from rollmatch.model import SIMILARITY_KINDS, Predicate, Rule, View
+
+_TESTED_VECTORS = "array<struct<words: array<string>, weights: array<double>, least: double>>"
 
 _SINGLE_PIECE: dict[str, Callable[[Column], Column]] = {
     "whole": lambda value: value,
@@ -47,8 +49,22 @@ def pieces(predicate: Predicate) -> Column:
     return _SINGLE_PIECE[predicate.kind](value)
 
 
+def cosine(left: Column, right: Column) -> Column:
+    """Of two unit vectors, each given as ``words`` and ``weights``; rounded to 6 decimals."""
+
+    def product(word: Column, weight: Column) -> Column:
+        place = F.array_position(right.words, word).cast("int")
+        return weight * F.coalesce(F.get(right.weights, place - 1), F.lit(0.0))
+
+    products = F.zip_with(left.words, left.weights, product)
+    return F.round(F.aggregate(products, F.lit(0.0), lambda so_far, term: so_far + term), 6)
+
+
 def shares_piece(predicate: Predicate) -> Column:
-    """Whether the two sides of a pair have a piece in common."""
+    """Whether the two sides of a pair have a piece in common, or are as similar as is asked."""
+    if predicate.needs_index:
+        vectors = (F.col(f"{side}_{predicate.vector_column}") for side in ("left", "right"))
+        return F.coalesce(cosine(*vectors) >= SIMILARITY_KINDS[predicate.kind], F.lit(False))
     left, right = f"`left_{predicate.column}`", f"`right_{predicate.column}`"
     test = f"arrays_overlap({left}, {right})" if predicate.has_many_pieces else f"{left} = {right}"
     return F.expr(f"coalesce({test}, false)")
@@ -82,3 +98,41 @@ def rule_keys(rule: Rule) -> Column:
 def all_keys(rules: tuple[Rule, ...]) -> Column:
     """A record's keys under all ``rules``, ascending by code point."""
     return F.sort_array(F.concat(_nothing(), *map(rule_keys, rules)))
+
+
+def rule_conditions(rules: Sequence[Rule]) -> Column:
+    """Per rule, a record's hashed ``keys`` and the ``vectors`` that a partner must be close to."""
+
+    def condition(rule: Rule) -> Column:
+        vectors = [
+            F.col(item.vector_column).withField("least", F.lit(SIMILARITY_KINDS[item.kind]))
+            for item in rule.predicates
+            if item.needs_index
+        ]
+        return F.struct(
+            F.transform(rule_keys(rule), lambda key: F.xxhash64(key)).alias("keys"),
+            F.array(*vectors).cast(_TESTED_VECTORS).alias("vectors"),
+        )
+
+    return F.array(*map(condition, rules))
+
+
+def meets_conditions(pairs: DataFrame) -> Column:
+    """Whether a rule covers two records that share a key.
+
+    That is always so unless they carry ``rule_conditions``: under a similarity rule, a shared key
+    says only that two values may be similar.
+    """
+
+    def is_met(own: Column, other: Column) -> Column:
+        is_close = F.zip_with(own.vectors, other.vectors, lambda a, b: cosine(a, b) >= a.least)
+        return F.arrays_overlap(own.keys, other.keys) & F.forall(is_close, lambda close: close)
+
+    if "left_conditions" not in pairs.columns:
+        return F.lit(True)
+    return F.exists(F.zip_with("left_conditions", "right_conditions", is_met), lambda met: met)
+
+
+def is_covered(pairs: DataFrame) -> Column:
+    """Whether any two keyed records are a candidate pair."""
+    return F.arrays_overlap("left_keys", "right_keys") & meets_conditions(pairs)

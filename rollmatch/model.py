@@ -13,7 +13,7 @@ BIAS = "bias"
 COMPARATORS = ("text", "date")
 TEXT_KINDS = ("whole", "first3", "last13", "first_word", "last_word", "each_word", "sorted_words")
 DATE_KINDS = ("full_date", "year_month", "year_only")
-SIMILARITY_KINDS = {"cosine60": 0.6, "cosine70": 0.7, "cosine80": 0.8, "cosine90": 0.9}
+SIMILARITY_KINDS = {f"cosine{percent}": percent / 100 for percent in (40, 60, 70, 80, 90)}
 
 
 class ModelError(ValueError):
@@ -79,6 +79,10 @@ class Predicate:
     def column(self) -> str:
         return f"{self.field}_by_{self.kind}"
 
+    @property
+    def vector_column(self) -> str:
+        return f"{self.field}_as_vector"
+
     @property
     def needs_index(self) -> bool:
         """Whether the pieces depend on the other values that the field holds."""
@@ -103,6 +107,15 @@ class Rule:
     def __str__(self) -> str:
         return " & ".join(map(str, self.predicates))
 
+    @property
+    def name(self) -> str:
+        """The same in either order of the predicates, such as ``nome:cosine80+sexo:whole``."""
+        return "+".join(sorted(f"{item.field}:{item.kind}" for item in self.predicates))
+
+    @property
+    def needs_index(self) -> bool:
+        return any(predicate.needs_index for predicate in self.predicates)
+
 
 def usual_predicates(fields: Iterable[Field]) -> list[Predicate]:
     """Every predicate that suits one of ``fields`` and needs no index."""

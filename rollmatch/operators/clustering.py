@@ -20,7 +20,7 @@ from rollmatch.operators.components import both_directions, connected_components
 from rollmatch.operators.joins import attach_sides, broadcast_if_few, lookup, with_group_totals
 from rollmatch.operators.linkage import EDGE, average_linkage
 from rollmatch.operators.pairs import candidate_pairs, hopeful_pairs, score_pairs
-from rollmatch.operators.profiles import collapse, comparable, with_keys
+from rollmatch.operators.profiles import collapse, comparable, with_conditions, with_keys
 from rollmatch.session import materialize, measure
 
 
@@ -140,7 +140,7 @@ class Resolution:
             keyed = with_keys(profiles, self.model.rules)
         else:
             stored = self._covered_blocks.selectExpr("rec_no", "sorted_ids AS keys")
-            keyed = profiles.join(stored, "rec_no")
+            keyed = with_conditions(profiles, self.model.rules).join(stored, "rec_no")
         return materialize(keyed.withColumn("own_millionths", copy_millionths(self.model)))
 
     @cached_property

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once, lower_id_first
 from rollmatch.functions.features import MILLION, match_millionths, read_view, to_millionths
+from rollmatch.functions.predicates import is_covered
 from rollmatch.functions.screening import may_exceed
-from rollmatch.model import BIAS, MATCH_THRESHOLD, MatchModel, predicates_of
+from rollmatch.model import BIAS, MATCH_THRESHOLD, MatchModel
 from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.joins import attach_sides, for_every, only_ids
 from rollmatch.operators.labels import PAIR, is_match
@@ -22,11 +23,11 @@ def with_candidacy(
     pairs: DataFrame, records: DataFrame, model: MatchModel, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Pairs of known ids with both records' views, and whether they share a block."""
-    if not any(predicate.needs_index for predicate in predicates_of(model.rules)):
+    if not any(rule.needs_index for rule in model.rules):
         records = only_ids(records, pairs, *PAIR)
     both = attach_sides(pairs, materialize(keyed_records(records, model, keep)))
-    shared = F.arrays_overlap("left_keys", "right_keys")
-    return both.withColumn("is_candidate", shared).drop("left_keys", "right_keys")
+    spent = ["left_keys", "right_keys", "left_conditions", "right_conditions"]
+    return both.withColumn("is_candidate", is_covered(both)).drop(*spent)
 
 
 def judge_pairs(

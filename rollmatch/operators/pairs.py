@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once, pairs_among
 from rollmatch.functions.features import MILLION, SIDES, match_millionths, pair_features
+from rollmatch.functions.predicates import meets_conditions
 from rollmatch.functions.screening import may_exceed, passes_sieve, with_sieve
 from rollmatch.model import Field, MatchModel
 from rollmatch.operators.profiles import keyed_records
@@ -34,9 +35,10 @@ def memberships(keyed: DataFrame) -> DataFrame:
 
 
 def in_first_shared_block(pairs: DataFrame) -> DataFrame:
-    """Of pairs formed in every block that they share, keep each in the first."""
-    first_meetings = pairs.where("NOT arrays_overlap(left_earlier, right_earlier)")
-    return first_meetings.drop("left_earlier", "right_earlier")
+    """Of pairs formed in every block that they share, keep each covered one in the first."""
+    is_first = ~F.arrays_overlap("left_earlier", "right_earlier")
+    spent = (side + name for side in SIDES for name in ("earlier", "conditions"))
+    return pairs.where(is_first & meets_conditions(pairs)).drop(*spent)
 
 
 def candidate_pairs(
@@ -63,7 +65,8 @@ def weighted_pairs(profiles: DataFrame) -> DataFrame:
     A profile with several copies is also paired with itself.
     """
     between = candidate_pairs(profiles).selectExpr("*", "left_copies * right_copies AS n_pairs")
-    carried = {name: "id" if name == "rec_no" else name for name in profiles.drop("keys").columns}
+    columns = profiles.drop("keys", "conditions").columns
+    carried = {name: "id" if name == "rec_no" else name for name in columns}
     inside = profiles.where("copies > 1 AND size(keys) > 0").select(
         *(F.expr(f"`{old}` AS `{side}{new}`") for side in SIDES for old, new in carried.items()),
         F.get("keys", 0).alias("block_key"),

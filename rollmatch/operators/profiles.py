@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.features import SIDES, read_view
-from rollmatch.functions.predicates import all_keys, folded_column, folded_view, pieces
+from rollmatch.functions.predicates import (
+    all_keys,
+    folded_column,
+    folded_view,
+    pieces,
+    rule_conditions,
+)
 from rollmatch.model import MatchModel, Predicate, Rule, predicates_of
 from rollmatch.operators.word_index import with_similarity_pieces
 
@@ -42,10 +48,17 @@ def with_pieces(views: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
 
 
 def with_keys(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``keys``, the ascending block keys of each row."""
-    return with_pieces(views, predicates_of(rules)).select(
-        *views.columns, all_keys(tuple(rules)).alias("keys")
-    )
+    """Add each row's ascending block ``keys``, and ``conditions`` if a rule tests similarity."""
+    added = [all_keys(tuple(rules)).alias("keys")]
+    if any(rule.needs_index for rule in rules):
+        added.append(rule_conditions(rules).alias("conditions"))
+    return with_pieces(views, predicates_of(rules)).select(*views.columns, *added)
+
+
+def with_conditions(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add only the ``conditions``, for rows whose blocks are stored already."""
+    is_needed = any(rule.needs_index for rule in rules)
+    return with_keys(views, rules).drop("keys") if is_needed else views
 
 
 def keyed_records(records: DataFrame, model: MatchModel, keep: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once
+from rollmatch.functions.predicates import cosine
 from rollmatch.functions.text import fold, words
 from rollmatch.model import SIMILARITY_KINDS, Predicate
 from rollmatch.operators.joins import attach_sides, lookup
@@ -14,6 +15,8 @@ from rollmatch.session import materialize
 
 # Cosines are rounded to 6 decimals, so the filters must let slightly lower ones through.
 ROUNDING_MARGIN = 1e-6
+# A value with more distinct words than this is keyed word by word instead of by pairs of words.
+PAIRED_WORDS = 64
 
 
 def folded_values(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -33,26 +36,30 @@ def distinct_values(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def inverted_index(values: DataFrame) -> DataFrame:
-    """One row per distinct value and word, with ``tf``, ``df`` and a unit-length TF-IDF weight."""
+    """One row per distinct value and word, with ``tf``, ``df`` and a unit-length TF-IDF weight.
+
+    ``longest`` is the most distinct words that any value with this word has.
+    """
     value = ["field", "rec_no", "field_value"]
     others = F.size(F.array_remove("words", F.col("word")))
     postings = (
         values.select(*value, words(F.col("field_value")).alias("words"))
+        .withColumn("n_words", F.size(F.array_distinct("words")))
         .withColumn("word", F.explode(F.array_distinct("words")))
-        .select(*value, "word", (F.size("words") - others).alias("tf"))
+        .select(*value, "word", "n_words", (F.size("words") - others).alias("tf"))
     )
     # One row per indexed field.
     documents = values.groupBy("field").agg(F.count("*").alias("n_values"))
     rarity = (
         postings.groupBy("field", "word")
-        .agg(F.count("*").alias("df"))
+        .agg(F.count("*").alias("df"), F.max("n_words").alias("longest"))
         .join(F.broadcast(documents), "field")
-        .select("field", "word", "df", F.log(1 + F.col("n_values") / F.col("df")).alias("idf"))
+        .withColumn("idf", F.log(1 + F.col("n_values") / F.col("df")))
     )
     product = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy("field", "rec_no")))
     return lookup(postings, rarity, ["field", "word"]).select(
-        *value, "word", "tf", "df", (product / length).alias("weight")
+        *value, "word", "tf", "df", (product / length).alias("weight"), "longest"
     )
 
 
@@ -63,10 +70,11 @@ def _vectors(index: DataFrame) -> DataFrame:
         .orderBy(F.desc("df"), F.desc("word"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    term = F.struct("df", "word", "weight", "tail", "longest")
     return (
         index.withColumn("tail", F.sum(F.col("weight") ** 2).over(onwards))
         .groupBy("field", "rec_no", "field_value")
-        .agg(F.sort_array(F.collect_list(F.struct("df", "word", "weight", "tail"))).alias("terms"))
+        .agg(F.sort_array(F.collect_list(term)).alias("terms"))
     )
 
 
@@ -75,27 +83,31 @@ def _signatures(vectors: DataFrame, least: float) -> DataFrame:
 
     ``reach`` is the length of the part of the value that can then still be shared; the product of
     two reaches bounds the cosine. A word paired with itself stands for sharing that word alone.
-    Keying on two words keeps the groups small even when every single word is common.
+    Keying on two words keeps the groups small even when every single word is common. A word that
+    only one value has, or that a very long value has, stands for all of its pairs.
     """
     first, second = F.col("first"), F.col("second")
+    is_unpaired = (first.df == 1) | (first.longest > PAIRED_WORDS)
+    n_seconds = F.when(is_unpaired, 1).otherwise(F.size("terms"))
     rest = F.when(first.word == second.word, 0.0).otherwise(second.tail)
+    shareable = F.when(is_unpaired, first.tail).otherwise(first.weight**2 + rest)
     return (
         vectors.select("*", F.posexplode("terms").alias("place", "first"))
         .where(first.tail >= least**2)
-        .withColumn("second", F.explode(F.slice("terms", F.col("place") + 1, F.size("terms"))))
+        .withColumn("second", F.explode(F.slice("terms", F.col("place") + 1, n_seconds)))
         .select(
             "field",
             "rec_no",
             F.xxhash64(first.word, second.word).alias("signature"),
-            F.sqrt(first.weight**2 + rest).alias("reach"),
+            F.sqrt(shareable).alias("reach"),
         )
         .where(F.col("reach") >= least)
     )
 
 
-def _dot_product(left: Column, right: Column) -> Column:
-    products = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
-    return F.aggregate(F.map_values(products), F.lit(0.0), lambda so_far, term: so_far + term)
+def _unit_vector() -> Column:
+    parts = F.col("terms.word").alias("words"), F.col("terms.weight").alias("weights")
+    return F.struct(*parts).alias("vector")
 
 
 def similar_values(values: DataFrame, threshold: float) -> DataFrame:
@@ -108,13 +120,11 @@ def similar_values(values: DataFrame, threshold: float) -> DataFrame:
         .select("field", "left_id", "right_id")
         .distinct()
     )
-    weights = F.map_from_arrays("terms.word", "terms.weight").alias("weights")
-    cosine = F.round(_dot_product(F.col("left_weights"), F.col("right_weights")), 6)
     return (
-        attach_sides(candidates, vectors.select("*", weights).drop("terms"), ["field"])
-        .withColumn("cosine", computed_once(cosine))
+        attach_sides(candidates, vectors.select("*", _unit_vector()).drop("terms"), ["field"])
+        .withColumn("cosine", computed_once(cosine(F.col("left_vector"), F.col("right_vector"))))
         .where(F.col("cosine") >= threshold)
-        .drop("left_weights", "right_weights")
+        .drop("left_vector", "right_vector")
     )
 
 
@@ -137,28 +147,29 @@ def index_block_keys(records: DataFrame, field: str, threshold: float) -> DataFr
 
 
 def with_similarity_pieces(views: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
-    """Add the pieces of similarity predicates: a value's own, and one per value similar to it."""
+    """Add the pieces of similarity predicates, and the unit vector of each of their fields.
+
+    The pieces are a value's signatures, of which similar values always share one. Their number
+    depends on the value's own words, not on how many values resemble it, and no two values are
+    compared here. A rule's other predicate thus cuts the blocks down before any cosine is taken.
+    """
     if not predicates:
         return views
     columns = list(dict.fromkeys(predicate.view.column for predicate in predicates))
-    thresholds = {predicate.kind: SIMILARITY_KINDS[predicate.kind] for predicate in predicates}
-    values = materialize(distinct_values(views, columns))
-    shared = similar_values(values, min(thresholds.values())).select(
-        "field",
-        F.explode(F.array("left_field_value", "right_field_value")).alias("field_value"),
-        F.concat_ws("~", "left_id", "right_id").alias("piece"),
-        "cosine",
-    )
-    own = values.select("field", "field_value", F.col("rec_no").cast("string"), F.lit(1.0))
+    bounds = {item.kind: SIMILARITY_KINDS[item.kind] - ROUNDING_MARGIN for item in predicates}
+    vectors = materialize(_vectors(inverted_index(materialize(distinct_values(views, columns)))))
     lists = [
-        F.collect_list(F.when(F.col("cosine") >= least, F.col("piece"))).alias(kind)
-        for kind, least in thresholds.items()
+        F.collect_list(F.when(F.col("reach") >= least, F.hex("signature"))).alias(kind)
+        for kind, least in bounds.items()
     ]
-    pieces = materialize(shared.union(own).groupBy("field", "field_value").agg(*lists))
+    signatures = _signatures(vectors, min(bounds.values())).groupBy("field", "rec_no").agg(*lists)
+    pieces = materialize(vectors.join(signatures, ["field", "rec_no"]))
     for column in columns:
         wanted = [item for item in predicates if item.view.column == column]
         of_field = pieces.where(F.col("field") == column).select(
-            "field_value", *(F.col(item.kind).alias(item.column) for item in wanted)
+            "field_value",
+            _unit_vector().alias(wanted[0].vector_column),
+            *(F.col(item.kind).alias(item.column) for item in wanted),
         )
         joined = views.join(of_field, fold(F.col(column)) == F.col("field_value"), "left")
         views = joined.drop("field_value")

@@ -51,7 +51,7 @@ def store_pupils(resolution: Resolution, fields: Sequence[Field], folder: str) -
 def store_word_index(records: DataFrame, fields: Sequence[str], folder: str) -> DataFrame:
     """``word_index``: the TF-IDF weight of each word in each distinct value of the fields."""
     values = materialize(distinct_values(records, fields))
-    return _replace(inverted_index(values).drop("rec_no"), f"{folder}/word_index")
+    return _replace(inverted_index(values).drop("rec_no", "longest"), f"{folder}/word_index")
 
 
 def store_scorer_weights(

@@ -7,9 +7,10 @@ from itertools import combinations
 import pytest
 
 from rollmatch.model import MatchModel, Predicate, Rule
-from rollmatch.operators import tiling
+from rollmatch.operators import tiling, word_index
 from rollmatch.operators.edit_join import near_names, near_texts
 from rollmatch.operators.pairs import record_pairs
+from rollmatch.operators.profiles import keyed_records
 from rollmatch.operators.word_index import distinct_values, similar_values
 from rollmatch.queries import similarity
 from rollmatch.queries.common_sql import folded
@@ -76,6 +77,38 @@ def test_a_similarity_rule_blocks_exactly_the_similar_records(spark):
     assert bag(found.select("left_id", "right_id")) == bag(expected)
 
 
+@pytest.mark.parametrize("paired_words", [3, word_index.PAIRED_WORDS])
+def test_plain_and_similarity_rules_together_cover_each_pair_once(spark, monkeypatch, paired_words):
+    monkeypatch.setattr(word_index, "PAIRED_WORDS", paired_words)
+    pick = random.Random(2)
+    texts = [text for _, text in random_texts(45, "aaabbcdefghijklmn", 4, seed=7, joiner=" ")]
+    rows = [(n, *pick.sample(texts, 2), str(n % 30)) for n in range(80)]
+    names, mothers = (brute_force.word_cosines({row[place] for row in rows}) for place in (1, 2))
+    expected = [
+        (a[0], b[0])
+        for a, b in combinations(rows, 2)
+        if a[3] == b[3]
+        or names.get(tuple(sorted((a[1], b[1]))), 1) >= 0.4
+        and mothers.get(tuple(sorted((a[2], b[2]))), 1) >= 0.6
+    ]
+    rules = (
+        Rule(1, (Predicate("name", "cosine40"), Predicate("mother", "cosine60"))),
+        Rule(2, (Predicate("code", "whole"),)),
+    )
+    records = table(spark, rows, "rec_no bigint, name string, mother string, code string")
+    found = record_pairs(records, MatchModel(rules=rules))
+    assert bag(found.select("left_id", "right_id")) == bag(expected)
+
+
+def test_a_value_with_thousands_of_neighbours_has_few_keys(spark):
+    name = "concat(repeat('zula bretelo ', 20), id) AS name"
+    records = spark.range(5_000).selectExpr("id AS rec_no", name, "string(id div 2) AS code")
+    model = MatchModel().with_rule(Predicate("name", "cosine80"), Predicate("code", "whole"))
+    assert keyed_records(records, model).selectExpr("max(size(keys))").first()[0] <= 3
+    found = record_pairs(records, model).select("left_id", "right_id")
+    assert bag(found) == bag((n, n + 1) for n in range(0, 5_000, 2))
+
+
 class Names:
     """A register's names with their least ids, and exact similarities to them."""
 
