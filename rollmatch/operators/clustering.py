@@ -24,9 +24,12 @@ from rollmatch.operators.profiles import collapse, comparable, with_conditions,
 from rollmatch.session import materialize, measure
 
 
-def graph_nodes(records: DataFrame, model: MatchModel) -> DataFrame:
-    """The profiles of ``records`` where copies may be merged first, and otherwise the records."""
-    views = comparable(records, model)
+def graph_nodes(records: DataFrame, model: MatchModel, apart: Sequence[str] = ()) -> DataFrame:
+    """The profiles of ``records`` where copies may be merged first, and otherwise the records.
+
+    Records that differ in one of the columns ``apart`` are no copies.
+    """
+    views = comparable(records, model, apart)
     if model.favours_copies:
         return collapse(views)
     return views.withColumn("copies", F.lit(1).cast("bigint"))
@@ -90,6 +93,9 @@ class Resolution:
     rules are applied on the fly. The methods' ``keep`` names record columns to carry along.
     """
 
+    # Record columns that tell copies apart although the model does not read them.
+    _apart: Sequence[str] = ()
+
     def __init__(
         self,
         records: DataFrame,
@@ -135,7 +141,7 @@ class Resolution:
 
     @cached_property
     def _profiles(self) -> DataFrame:
-        profiles = graph_nodes(self.records, self.model)
+        profiles = graph_nodes(self.records, self.model, self._apart)
         if self._covered_blocks is None:
             keyed = with_keys(profiles, self.model.rules)
         else:
@@ -146,8 +152,11 @@ class Resolution:
     @cached_property
     def _scored(self) -> tuple[DataFrame, list[int]]:
         """The pairs that were scored in the search for links, and their number."""
-        hopeful = hopeful_pairs(self._profiles, self.model, self.threshold)
-        return measure(hopeful.select(EDGE), F.count("*"))
+        return measure(self._likely_edges(), F.count("*"))
+
+    def _likely_edges(self) -> DataFrame:
+        """Edges between profiles, among which are all links."""
+        return hopeful_pairs(self._profiles, self.model, self.threshold).select(EDGE)
 
     @cached_property
     def _graph(self) -> _LinkGraph:
@@ -187,7 +196,8 @@ class Resolution:
         ``other_copies`` counts the copies of itself that a record is linked to, and ``n_tied``
         those together with the records that its profile has ``reached``.
         """
-        identity = self.model.view_columns if self.model.favours_copies else ["rec_no"]
+        alike = [*self.model.view_columns, *self._apart]
+        identity = alike if self.model.favours_copies else ["rec_no"]
         cutoff = to_millionths(self.threshold)
         profiles = self._profiles.selectExpr(
             *identity,
@@ -199,7 +209,7 @@ class Resolution:
         known = profiles.join(
             broadcast_if_few(facts, self._graph.n_nodes), F.expr("profile_id = linked_id"), "left"
         ).selectExpr("*", "coalesce(reached, 0) + other_copies AS n_tied")
-        views = comparable(self.records, self.model, keep)
+        views = comparable(self.records, self.model, [*keep, *self._apart])
         how = "inner" if plural_only else "left"
         return lookup(views, known.where("n_tied > 0"), identity, how)
 

@@ -10,6 +10,9 @@ Larger ones are cut into bounded parts, pass after pass, until they fall apart o
 makes every merge that no edge to the outside can beat (Dhulipala et al., "TeraHAC", 2023). Parts
 are ranges of nodes in the order of their best edges. Two nodes that prefer each other thus share a
 part, and so do the links of a chain in which each merge waits for the one before it.
+
+A ``BARRED`` edge keeps the clusters of its two ends apart for good. It acts as a mean of minus
+infinity, so all of the above still holds.
 """
 
 import heapq
@@ -44,6 +47,8 @@ TASK_EDGES = 500_000
 # A part of a larger component has about this many edge ends, and no node with more.
 PART_ENDS = 500_000
 
+BARRED = -1
+
 _ENDS = ["left_id", "right_id", "left_copies", "right_copies"]
 EDGE = [*_ENDS, "millionths"]
 # Between merged nodes an edge carries the ``total`` of the millionths of all its record pairs.
@@ -91,7 +96,9 @@ def _merge_component(
         for other, total in totals.pop(high).items():
             del totals[other][high]
             if other != low:
-                totals[low][other] = totals[other][low] = totals[low].get(other, 0) + total
+                own = totals[low].get(other, 0)
+                joint = BARRED if own < 0 or total < 0 else own + total
+                totals[low][other] = totals[other][low] = joint
         for other in totals[low]:
             offer(min(low, other), max(low, other))
     for node, merged_into in anchors.items():
@@ -206,7 +213,7 @@ def _contract(edges: DataFrame, merges: DataFrame, cutoff: int) -> DataFrame:
             low.copies.alias("left_copies"),
             high.copies.alias("right_copies"),
         )
-        .agg(F.sum("total").alias("total"))
+        .agg(F.when(F.min("total") < 0, BARRED).otherwise(F.sum("total")).alias("total"))
     )
     components = connected_components(redrawn.where(_is_link(cutoff))).drop("n_nodes")
     return (
@@ -223,6 +230,7 @@ def _with_routes(edges: DataFrame, cutoff: int) -> DataFrame:
     A component ends as one cluster if every way to cut it has a mean above the threshold. That
     holds in a clique, and also where each node's mean with the whole component is over halfway
     from the threshold to 1, since a cut can gather a node's shortfall on no less than half of it.
+    It never holds with a barred edge.
     """
     own = F.expr("if(rec_no = left_id, left_copies, right_copies)")
     nodes = (
@@ -232,13 +240,15 @@ def _with_routes(edges: DataFrame, cutoff: int) -> DataFrame:
             F.count("*").alias("n_edges"),
             F.count_if("is_link").alias("n_links"),
             F.sum("total").cast("double").alias("total"),
+            (F.min("total") < 0).alias("has_bar"),
         )
     )
     per_record = F.col("total") / F.col("copies") + F.col("copies") * MILLION
     least_mean = F.min(per_record) / F.sum("copies")
     is_clique = F.min("n_links") == F.count("*") - 1
+    is_dense = (least_mean > (cutoff + MILLION) / 2 + 1) & ~F.bool_or("has_bar")
     route = (
-        F.when(is_clique | (least_mean > (cutoff + MILLION) / 2 + 1), "whole")
+        F.when(is_clique | is_dense, "whole")
         .when(F.sum("n_edges") <= 2 * TASK_EDGES, "task")
         .otherwise("joins")
     )
@@ -279,8 +289,8 @@ def average_linkage(edges: DataFrame, threshold: float, largest: int | None = No
     """The edges that end up inside a cluster, with its least id (``anchor_id``) and ``size``.
 
     ``edges`` has ``component_id``, ``left_id < right_id``, the records behind each end as
-    ``left_copies`` and ``right_copies``, and the probability in ``millionths``. ``largest`` is a
-    bound on the nodes of one component, if the caller knows one.
+    ``left_copies`` and ``right_copies``, and the probability in ``millionths``, or ``BARRED``.
+    ``largest`` is a bound on the nodes of one component, if the caller knows one.
     """
     cutoff = to_millionths(threshold)
     edges = edges.select("component_id", *EDGE)

@@ -13,6 +13,7 @@ from rollmatch.operators.labels import PAIR
 from rollmatch.operators.pairs import record_pairs, score_pairs
 from rollmatch.operators.pupils import merged_records, number_crosswalk
 from rollmatch.operators.report import is_confident
+from rollmatch.operators.verdicts import AnsweredResolution
 from rollmatch.operators.word_index import distinct_values, inverted_index
 from rollmatch.plans.training import fit_scorer
 from rollmatch.session import materialize
@@ -48,6 +49,18 @@ def store_pupils(resolution: Resolution, fields: Sequence[Field], folder: str) -
     return _replace(merged_records(records, fields), f"{folder}/pupils")
 
 
+def store_final_anchors(
+    records: DataFrame, labels: DataFrame, model: MatchModel, folder: str
+) -> DataFrame:
+    """``final_anchors``: every record's cluster once the standing answers overrule the model.
+
+    It is returned with each record's ``n_unmet`` match answers, for a person to look at again.
+    """
+    resolution = AnsweredResolution(records, labels, model)
+    clusters = resolution.clusters().select("rec_no", "anchor_id", "cluster_size")
+    return resolution.with_unmet_matches(_replace(clusters, f"{folder}/final_anchors"))
+
+
 def store_word_index(records: DataFrame, fields: Sequence[str], folder: str) -> DataFrame:
     """``word_index``: the TF-IDF weight of each word in each distinct value of the fields."""
     values = materialize(distinct_values(records, fields))

@@ -68,7 +68,7 @@ def date_distance(left: str, right: str) -> str:
     return f"if(abs({left} - {right}) > 365, 365, abs({left} - {right})) / 365"
 
 
-def _compared(pairs: str) -> str:
+def with_scores(pairs: str) -> str:
     """A table of pairs with the saved model's features, log-odds and probability."""
     features = {
         "d_nome": f"coalesce({text_distance('a.nome', 'b.nome')}, 1)",
@@ -174,7 +174,7 @@ _TABLES = {
         FROM block_keys a JOIN block_keys b USING (block_key) WHERE a.rec_no < b.rec_no""",
     "candidates": """
         SELECT left_id, right_id, min(block_key) AS block_key FROM meetings GROUP BY ALL""",
-    "scored": _compared("candidates"),
+    "scored": with_scores("candidates"),
     "neighbours": """
         SELECT unnest([left_id, right_id]) AS rec_no, unnest([right_id, left_id]) AS other_id
         FROM scored WHERE p > 0.5""",
@@ -231,7 +231,7 @@ _TABLES = {
     "judged": f"""
         SELECT *, answer = 'match' AS is_match, block_key IS NOT NULL AS is_candidate,
                is_candidate AND p > 0.5 AS is_link
-        FROM ({_compared("training")}) LEFT JOIN candidates USING (left_id, right_id)""",
+        FROM ({with_scores("training")}) LEFT JOIN candidates USING (left_id, right_id)""",
     "label_neighbours": """
         SELECT unnest([left_id, right_id]) AS rec_no, unnest([right_id, left_id]) AS other_id
         FROM training WHERE answer = 'match'""",
@@ -239,12 +239,14 @@ _TABLES = {
 }
 
 
-def with_tables(statement: str, register: str = "enrolments", more_keys: str = "") -> str:
+def with_tables(
+    statement: str, register: str = "enrolments", more_keys: str = "", **replaced: str
+) -> str:
     """Put before ``statement`` the shared tables that it names, built on the given register.
 
-    ``more_keys`` may select further rows for ``block_keys``.
+    ``more_keys`` may select further rows for ``block_keys``, and whole tables may be ``replaced``.
     """
-    tables = _TABLES | {"register": f"SELECT * FROM {register}"}
+    tables = _TABLES | {"register": f"SELECT * FROM {register}"} | replaced
     if more_keys:
         tables["block_keys"] += f" UNION ALL {more_keys}"
     used: list[str] = []

@@ -14,7 +14,7 @@ from rollmatch.operators.report import run_totals
 from rollmatch.plans.deduplication import deduplicate, deduplicate_table, train_and_deduplicate
 from rollmatch.plans.labelling import LABEL_BUDGET, LabelStore, replayed_session
 from rollmatch.plans.loading import Export
-from rollmatch.plans.results import store_cluster_members, store_pair_scores
+from rollmatch.plans.results import store_cluster_members, store_final_anchors, store_pair_scores
 from rollmatch.plans.training import with_similarity_predicates
 from rollmatch.session import scratch_folder
 from rollmatch.sources.database import Database
@@ -104,6 +104,12 @@ def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_cluster_members(Resolution(data.register(), data.model()), scratch_folder(spark))
 
 
+def apply_reviewer_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's pupil when answers overrule the model; records called distinct stay apart."""
+    data = Dataset(spark, data_dir)
+    return store_final_anchors(data.register(), data.labels(), data.model(), scratch_folder(spark))
+
+
 def duplicate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that sums up a run: records, pupils, clusters and reported duplicates."""
     data = Dataset(spark, data_dir)

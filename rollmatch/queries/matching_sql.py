@@ -1,7 +1,7 @@
 """The matching queries that have one right result, stated in DuckDB SQL."""
 
 from rollmatch.enrolment import REPORTED_FIELDS
-from rollmatch.queries.common_sql import with_tables
+from rollmatch.queries.common_sql import with_scores, with_tables
 from rollmatch.queries.loading_sql import clean_columns
 from rollmatch.queries.similarity_sql import SIMILARITY_BLOCKS
 
@@ -55,6 +55,20 @@ REPORT_WITH_SIMILAR_NAMES = with_tables(
     more_keys=f"SELECT [value_a, value_b]::VARCHAR, rec_no, NULL FROM ({SIMILARITY_BLOCKS})",
 )
 
+# A pair that was called distinct pulls down every mean that it is part of.
+ANSWERED_CLUSTERS = with_tables(
+    """
+    SELECT c.rec_no, c.anchor_id, c.cluster_size,
+           count(*) FILTER (o.anchor_id <> c.anchor_id) AS n_unmet
+    FROM clusters c LEFT JOIN label_neighbours n ON n.rec_no = c.rec_no
+    LEFT JOIN clusters o ON o.rec_no = n.other_id GROUP BY ALL""",
+    scored=f"""
+    SELECT left_id, right_id,
+           CASE answer WHEN 'match' THEN 1 WHEN 'distinct' THEN -1e9 ELSE p END AS p
+    FROM ({with_scores("candidates")})
+    FULL JOIN ({with_tables("SELECT * FROM training")}) USING (left_id, right_id)""",
+)
+
 DUPLICATE_TOTALS = with_tables("""
 SELECT count(*) AS n_records, count(DISTINCT anchor_id) AS n_pupils,
        count(DISTINCT anchor_id) FILTER (cluster_size > 1) AS n_clusters,

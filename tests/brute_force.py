@@ -26,12 +26,12 @@ def components(edges):
 
 
 def average_linkage(ids, millionths):
-    """Clusters as sorted lists, merging the best two of all at each step."""
+    """Clusters as sorted lists, merging the best two of all that no negative edge parts."""
     clusters = [[node] for node in sorted(ids)]
 
     def mean(pair):
-        total = sum(millionths.get((min(a, b), max(a, b)), 0) for a in pair[0] for b in pair[1])
-        return Fraction(total, len(pair[0]) * len(pair[1]))
+        across = [millionths.get((min(a, b), max(a, b)), 0) for a in pair[0] for b in pair[1]]
+        return Fraction(sum(across), len(across)) if min(across) >= 0 else 0
 
     while len(clusters) > 1:
         low, high = best = max(combinations(clusters, 2), key=mean)

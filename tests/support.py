@@ -88,6 +88,14 @@ def people(spark, rows):
     return small_table(spark, rows, rec_no="bigint", **texts)
 
 
+def answers_for(spark, matches, distincts):
+    """Labels that call some pairs of ids matches and others distinct."""
+    given = [(*pair, "match") for pair in matches] + [(*pair, "distinct") for pair in distincts]
+    rows = [(label_id, *answer, 1) for label_id, answer in enumerate(given)]
+    schema = "label_id bigint, left_id bigint, right_id bigint, answer string, round_no int"
+    return table(spark, rows, schema)
+
+
 def connect(folder):
     """DuckDB with a data folder's tables as views."""
     connection = duckdb.connect()

@@ -11,10 +11,10 @@ from rollmatch.operators import components, linkage
 from rollmatch.operators.clustering import Resolution, edge_sums
 from rollmatch.operators.pairs import record_pairs, score_pairs
 from rollmatch.operators.report import confident_members, duplicate_count, duplicate_report
-from rollmatch.plans.results import store_cluster_members
+from rollmatch.plans.results import store_cluster_members, store_final_anchors
 from rollmatch.sources.tables import StoredTable
 from tests import brute_force
-from tests.support import MODEL, WEIGHTS, bag, people, table
+from tests.support import MODEL, WEIGHTS, answers_for, bag, people, table
 
 EDGES = "left_id bigint, right_id bigint"
 
@@ -163,6 +163,38 @@ def test_merging_copies_first_equals_clustering_record_by_record(spark, seed, ch
     assert bag(resolution.components()) == bag((row[0], label.get(row[0], row[0])) for row in rows)
 
 
+@pytest.mark.parametrize("task_edges", [0, linkage.TASK_EDGES])
+def test_a_barred_edge_splits_even_a_dense_component(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(linkage, "TASK_EDGES", task_edges)
+    scores = dict.fromkeys(combinations(range(20), 2), 990_000) | {(3, 17): linkage.BARRED}
+    assert clusters_of(spark, scores) == [[node for node in range(20) if node != 17]]
+
+
+@pytest.mark.parametrize("seed, changed", [(1, {}), (2, {}), (3, {"miss_birth_date": 1.5})])
+def test_answers_overrule_the_model_even_between_copies(spark, tmp_path, seed, changed):
+    model, pick = replace(MODEL, weights=WEIGHTS | changed), random.Random(seed)
+    rows = brute_force.tangled_people(40, seed)
+    rows += [(2000 - place, *row[1:]) for place, row in enumerate(rows[:8] * 3)]
+    records, ids = people(spark, rows), sorted(row[0] for row in rows)
+    scored = score_pairs(record_pairs(records, model), model).collect()
+    scores = {(row.left_id, row.right_id): row.millionths for row in scored}
+    distincts = pick.sample(sorted(pair for pair in scores if scores[pair] > 900_000), 8)
+    matches = pick.sample([pair for pair in combinations(ids, 2) if pair not in distincts], 8)
+    scores |= dict.fromkeys(matches, 1_000_000) | dict.fromkeys(distincts, linkage.BARRED)
+
+    def n_unmet(node, cluster):
+        return sum(node in pair and not set(pair) <= set(cluster) for pair in matches)
+
+    expected = [
+        (node, cluster[0], len(cluster), n_unmet(node, cluster))
+        for cluster in brute_force.average_linkage(ids, scores)
+        for node in cluster
+    ]
+    replaced, unknown = [pair[::-1] for pair in distincts], [(ids[0], 5000)]
+    labels = answers_for(spark, matches * 2 + replaced + unknown, distincts)
+    assert bag(store_final_anchors(records, labels, model, str(tmp_path))) == bag(expected)
+
+
 def test_no_pair_is_scored_twice(spark, monkeypatch):
     calls = []
 

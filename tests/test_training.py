@@ -20,7 +20,7 @@ from rollmatch.queries.common_sql import with_tables
 from rollmatch.queries.training_sql import RULE_COSTS, RULE_COVERAGE
 from rollmatch.sources.dataset import Dataset
 from rollmatch.sources.tables import StoredTable
-from tests.support import FIELDS, MODEL, area_under_roc, bag, table
+from tests.support import FIELDS, MODEL, answers_for, area_under_roc, bag, table
 
 
 @pytest.fixture(scope="module")
@@ -149,13 +149,6 @@ def test_an_unreachable_recall_gives_all_coverable_matches(spark):
     assert (len(learned.rules), learned.recall) == (1, 0.5)
 
 
-def answers_for(spark, matches, distincts):
-    given = [(*pair, "match") for pair in matches] + [(*pair, "distinct") for pair in distincts]
-    rows = [(label_id, *answer, 1) for label_id, answer in enumerate(given)]
-    schema = "label_id bigint, left_id bigint, right_id bigint, answer string, round_no int"
-    return table(spark, rows, schema)
-
-
 def test_the_main_job_keeps_its_recall_target_whatever_the_rule_costs(spark, tmp_path, caplog):
     own_letter = "decode(unhex(hex(20000 + id div 2)), 'UTF-16BE') nome"
     records = spark.range(4_600).selectExpr("id rec_no", own_letter, "'f' sexo", "id matricula")
