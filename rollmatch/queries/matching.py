@@ -11,7 +11,13 @@ from rollmatch.operators.labels import PAIR
 from rollmatch.operators.linking import best_matches
 from rollmatch.operators.pairs import record_pairs, with_features
 from rollmatch.operators.report import run_totals
-from rollmatch.plans.deduplication import deduplicate, deduplicate_table, train_and_deduplicate
+from rollmatch.plans.deduplication import (
+    ask_train_and_deduplicate,
+    deduplicate,
+    deduplicate_table,
+    relearn_and_deduplicate,
+    train_and_deduplicate,
+)
 from rollmatch.plans.labelling import LABEL_BUDGET, LabelStore, replayed_session
 from rollmatch.plans.loading import Export
 from rollmatch.plans.results import store_cluster_members, store_final_anchors, store_pair_scores
@@ -61,6 +67,29 @@ def train_then_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def relearn_blocking_then_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report under the saved weights and newly learned rules that use word similarity."""
+    data = Dataset(spark, data_dir)
+    offered = [*data.predicates().values(), *data.predicates("similarity_predicates").values()]
+    records, scorer = clean_records(data.register(), LAYOUT), data.model("fields", "weights")
+    return relearn_and_deduplicate(records, data.labels(), scorer, offered, scratch_folder(spark))
+
+
+def label_train_and_report(
+    spark: SparkSession, data_dir: str, label_budget: int | None = LABEL_BUDGET
+) -> DataFrame:
+    """A run from nothing: ask until ``label_budget`` pairs are decided, train, and report."""
+    data = Dataset(spark, data_dir)
+    return ask_train_and_deduplicate(
+        clean_records(data.register(), LAYOUT),
+        data.labels(),
+        data.fields(),
+        list(data.predicates().values()),
+        scratch_folder(spark),
+        label_budget,
+    )
+
+
 def label_train_and_deduplicate(
     spark: SparkSession, data_dir: str, label_budget: int | None = LABEL_BUDGET
 ) -> DataFrame:

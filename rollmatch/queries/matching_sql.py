@@ -1,9 +1,12 @@
 """The matching queries that have one right result, stated in DuckDB SQL."""
 
+from collections.abc import Iterable
+
 from rollmatch.enrolment import REPORTED_FIELDS
-from rollmatch.queries.common_sql import with_scores, with_tables
+from rollmatch.model import SIMILARITY_KINDS
+from rollmatch.queries.common_sql import folded, with_scores, with_tables
 from rollmatch.queries.loading_sql import clean_columns
-from rollmatch.queries.similarity_sql import SIMILARITY_BLOCKS
+from rollmatch.queries.similarity_sql import SIMILARITY_BLOCKS, WORD_INDEX
 
 _MATCHED = "matricula, nome, birth_date, sexo, m_name, p_name"
 
@@ -16,7 +19,29 @@ def beside_register(table: str, key: str) -> str:
         UNION ALL SELECT 2 * {key}::HUGEINT + 1, {key}, rec_no, {_MATCHED} FROM {table})"""
 
 
-# The scored pairs of such a table that join an incoming row to another record of the register.
+def covered_pairs(rule_names: Iterable[str]) -> str:
+    """The pairs for which all predicates of some named rule hold. It reads the table ``pieces``."""
+
+    def holding(predicate: str) -> str:
+        field, kind = predicate.split(":")
+        if kind not in SIMILARITY_KINDS:
+            return f"""
+                SELECT DISTINCT a.rec_no AS left_id, b.rec_no AS right_id
+                FROM pieces a JOIN pieces b USING (field, kind, piece)
+                WHERE field = '{field}' AND kind = '{kind}' AND a.rec_no < b.rec_no"""
+        terms = f"""(
+            SELECT rec_no, word, weight FROM ({WORD_INDEX})
+            JOIN enrolments ON field_value = {folded(field)} WHERE field = '{field}')"""
+        return f"""
+            SELECT a.rec_no AS left_id, b.rec_no AS right_id
+            FROM {terms} a JOIN {terms} b USING (word) WHERE a.rec_no < b.rec_no
+            GROUP BY ALL HAVING round(sum(a.weight * b.weight), 6) >= {SIMILARITY_KINDS[kind]}"""
+
+    rules = (" INTERSECT ".join(map(holding, name.split("+"))) for name in rule_names)
+    return " UNION ".join(f"({rule})" for rule in rules)
+
+
+# The scored pairs of ``beside_register`` that join an incoming row to another record.
 INCOMING_PAIRS = """(
     SELECT any_value(own_id) FILTER (is_incoming) AS own_id,
            any_value(record_id) FILTER (is_incoming) AS record_id,
@@ -50,6 +75,11 @@ SELECT anchor_id, r.rec_no, anchor_matricula, r.matricula, score,
 FROM reported r JOIN enrolments a ON a.rec_no = anchor_id JOIN enrolments m ON m.rec_no = r.rec_no
 """)
 
+REPORT_WITH_KEY_COUNTS = with_tables("""
+SELECT anchor_id, rec_no, anchor_matricula, matricula, score, count(*) AS n_keys
+FROM reported JOIN block_keys USING (rec_no) GROUP BY ALL
+""")
+
 REPORT_WITH_SIMILAR_NAMES = with_tables(
     "SELECT anchor_id, rec_no, anchor_matricula, matricula, score FROM reported",
     more_keys=f"SELECT [value_a, value_b]::VARCHAR, rec_no, NULL FROM ({SIMILARITY_BLOCKS})",

@@ -25,6 +25,7 @@ SCHEMAS = {
     "enrolment_changes": CHANGE_SCHEMA,
     "pair_labels": LABEL_SCHEMA,
     "rule_predicates": "predicate_id bigint, field string, kind string",
+    "similarity_predicates": "predicate_id bigint, field string, kind string, min_cosine double",
     "model_rules": "rule_id bigint, field_a string, kind_a string, field_b string, kind_b string",
     "model_fields": "field string, comparator string, has_missing boolean",
     "model_weights": "feature string, weight double",
@@ -56,9 +57,9 @@ class Dataset:
     def labels(self) -> DataFrame:
         return self.table("pair_labels")
 
-    def predicates(self) -> dict[int, Predicate]:
+    def predicates(self, table: str = "rule_predicates") -> dict[int, Predicate]:
         """What blocking rules may be made of, by ascending id."""
-        rows = sorted(self.table("rule_predicates").collect())
+        rows = sorted(self.table(table).collect())
         return {row.predicate_id: Predicate(row.field, row.kind) for row in rows}
 
     def rules(self) -> tuple[Rule, ...]:
