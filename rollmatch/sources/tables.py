@@ -19,13 +19,18 @@ from rollmatch.operators.constraints import require_unique
 logger = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
-MAX_PENDING_UPSERTS = 16
+MAX_PENDING_WRITES = 16
+# The rows of a sorted table that Parquet reads or skips as one.
+PAGE_ROWS = 1_000
 
-_WRITE_NAME = re.compile(r"(\d+)-(full|part)-([\w.-]*)")
+_WRITE_NAME = re.compile(r"(\d+)-(full|part|merged)-([\w.-]*)")
 
 
 class Write(NamedTuple):
-    """One subfolder: a ``full`` copy of the table, or a ``part`` added to the writes before it."""
+    """One subfolder: a ``full`` copy of the table, or a ``part`` added to the writes before it.
+
+    A ``merged`` write stands for the parts before it, back to the number in its tag.
+    """
 
     number: int
     kind: str
@@ -35,9 +40,16 @@ class Write(NamedTuple):
     def name(self) -> str:
         return f"{self.number:08d}-{self.kind}-{self.tag}"
 
+    @property
+    def first_number(self) -> int:
+        return int(self.tag) if self.kind == "merged" else self.number
+
 
 class StoredTable:
-    """A table that can be replaced or appended to. Formats other than Parquet need a ``schema``."""
+    """A table that can be replaced or appended to. Formats other than Parquet need a ``schema``.
+
+    Its files are sorted by the column ``order``, if one is named, so that filters on it skip pages.
+    """
 
     def __init__(
         self,
@@ -45,11 +57,13 @@ class StoredTable:
         path: str,
         file_format: str = "parquet",
         schema: StructType | str | None = None,
+        order: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._format = file_format
-        self._schemas = {"full": schema, "part": schema}
+        self._order = order
+        self._schemas = dict.fromkeys(["full", "part", "merged"], schema)
         # A complete write stays complete, so its marker is looked up only once.
         self._complete: set[Write] = set()
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -61,7 +75,7 @@ class StoredTable:
 
     def holds(self, tag: str) -> bool:
         """Whether the table's present content includes a write with this tag."""
-        return any(write.tag == tag for write in self._current())
+        return bool(self._tagged(tag))
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
@@ -82,7 +96,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add ``rows`` and return them as stored. A named ``batch`` is added only once."""
-        done = [write for write in self._current() if batch and write.tag == batch]
+        done = self._tagged(batch) if batch else []
         return self._load(done) if done else self._write(rows, "part", batch)
 
     def obsolete_folders(self) -> list[str]:
@@ -108,6 +122,8 @@ class StoredTable:
         """The last complete full copy and the complete parts after it, oldest first."""
         current = []
         for write in reversed(self._writes()):
+            if current and write.number >= current[-1].first_number:
+                continue
             if write in self._complete or self._files.exists(self._marker(write)):
                 self._complete.add(write)
                 current.append(write)
@@ -115,6 +131,31 @@ class StoredTable:
                     break
         return current[::-1]
 
+    def _tagged(self, tag: str) -> list[Write]:
+        return [write for write in self._current() if write.tag == tag and write.kind != "merged"]
+
+    def _compact(self) -> None:
+        """Merge the newest writes into one, if there are more than ``MAX_PENDING_WRITES``.
+
+        A write that outweighs all newer ones together is left alone, so small batches do not
+        cause a large table to be rewritten.
+        """
+        current = self._current()
+        if len(current) <= MAX_PENDING_WRITES:
+            return
+        folders = (self._hadoop_path(self._folder(write)) for write in current)
+        sizes = [self._files.getContentSummary(folder).getLength() for folder in folders]
+        outweighed = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+        start = next(outweighed, len(current) - 2)
+        rows = self._load(current[start:]) if start else self._combine(current)
+        if self._order:
+            # The hash lets the rows of one very frequent value spread over several tasks.
+            rows = rows.repartitionByRange(self._order, F.xxhash64(*rows.columns))
+        if start:
+            self._write(rows, "merged", str(current[start].first_number))
+        else:
+            self.replace(rows)
+
     def _next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1
 
@@ -129,7 +170,11 @@ class StoredTable:
         write = Write(self._next_number(), kind, tag)
         if not _WRITE_NAME.fullmatch(write.name):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        rows.write.save(self._folder(write), self._format)
+        writer = rows.write
+        if self._order:
+            in_order = rows.sortWithinPartitions(self._order)
+            writer = in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.save(self._folder(write), self._format)
         self._schemas[kind] = rows.schema
         stored = self._load([write])
         if unique:
@@ -142,15 +187,29 @@ class StoredTable:
         self._files.create(self._marker(write), False).close()
 
 
+class BatchLog(StoredTable):
+    """An append-only table for a stream, in which earlier batches are merged as they pile up.
+
+    A merged batch loses its name. The latest one, which alone a stream can replay, never does.
+    """
+
+    def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
+        if not (batch and self.holds(batch)):
+            self._compact()
+        return super().append(rows, batch)
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key, in which an upsert writes only the rows that change.
 
-    Pending upserts are applied when the table is read, and folded into a new full copy once
-    there are ``MAX_PENDING_UPSERTS`` of them.
+    Pending upserts are applied when the table is read. They are merged with each other as they
+    pile up, and folded into a new full copy once they outweigh the last one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], order: str | None = None
+    ) -> None:
+        super().__init__(spark, path, order=order)
         self.keys = list(keys)
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
@@ -161,11 +220,9 @@ class KeyedTable(StoredTable):
 
         A key that is in both ends up with its new row. A named ``batch`` is applied only once.
         """
-        current = self._current()
-        if batch and any(write.tag == batch for write in current):
+        if batch and self.holds(batch):
             return
-        if len(current) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        self._compact()
         edits = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
@@ -173,7 +230,7 @@ class KeyedTable(StoredTable):
         self._write(edits.withColumn("_write_no", F.lit(self._next_number())), "part", batch)
 
     def _combine(self, writes: Sequence[Write]) -> DataFrame:
-        parts = [write for write in writes if write.kind == "part"]
+        parts = [write for write in writes if write.kind != "full"]
         if not parts:
             return self._load(writes)
         edits = self._load(parts)

@@ -13,9 +13,9 @@ from rollmatch.operators.constraints import KeyViolation, key_violations
 from rollmatch.sources import tables
 from rollmatch.sources.database import Database
 from rollmatch.sources.models import has_model, load_model, save_model
-from rollmatch.sources.tables import KeyedTable, StoredTable
+from rollmatch.sources.tables import BatchLog, KeyedTable, StoredTable
 from rollmatch.sources.training_files import TrainingFiles
-from tests.support import MODEL, WEIGHTS, bag, settings, table
+from tests.support import MODEL, WEIGHTS, Stopped, bag, settings, stopping_at, table
 
 SCHEMA = "rec_no bigint, name string"
 
@@ -49,7 +49,7 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
 
 @pytest.mark.parametrize("max_pending", [1, 16])
 def test_upserts_and_removals(spark, tmp_path, monkeypatch, max_pending):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", max_pending)
+    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", max_pending)
     stored = KeyedTable(spark, str(tmp_path), ["rec_no"])
     stored.replace(table(spark, [(1, "a"), (2, "b"), (3, "c")], SCHEMA))
     stored.upsert(table(spark, [(2, None), (4, "d")], SCHEMA), table(spark, [(1,), (2,)], SCHEMA))
@@ -59,6 +59,32 @@ def test_upserts_and_removals(spark, tmp_path, monkeypatch, max_pending):
     assert bag(reopened.read()) == bag([(1, "back"), (2, None), (3, "c")])
 
 
+def folders_of(rows):
+    return {Path(name).parent.name for name in rows.inputFiles()}
+
+
+def test_a_log_merges_its_batches_through_stops_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 3)
+    for number in range(9):
+        rows, log = spark.range(number, number + 1), BatchLog(spark, f"{tmp_path}/log", order="id")
+        with stopping_at("log", completed=number % 2 == 0), pytest.raises(Stopped):
+            log.append(rows, str(number))
+        assert bag(log.append(rows, str(number))) == bag([(number,)])
+        assert len(folders_of(log.read())) <= 4
+    assert bag(StoredTable(spark, log.path).read()) == bag(spark.range(9))
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 2)
+    stored = KeyedTable(spark, str(tmp_path), ["rec_no"], order="rec_no")
+    base = stored.replace(spark.range(5_000).selectExpr("id rec_no", "md5(string(id)) name"))
+    for step in range(5):
+        stored.upsert(table(spark, [(step + 1, "new")], SCHEMA), table(spark, [(step,)], SCHEMA))
+    rows = KeyedTable(spark, str(tmp_path), ["rec_no"]).read()
+    assert folders_of(base) < folders_of(rows) and len(folders_of(rows)) == 3
+    assert bag(rows.where("rec_no <= 5")) == bag([(5, "new")]) and rows.count() == 4_995
+
+
 def test_null_and_repeated_keys_are_violations(spark):
     rows = table(spark, [(1,), (1,), (2,), (None,)], SCHEMA)
     assert bag(key_violations(rows, ["rec_no"])) == bag([(1, 2), (None, 1)])
