@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.model import MatchModel, Rule
-from rollmatch.operators.joins import broadcast_if_few, lookup, only_ids, with_group_totals
+from rollmatch.operators.joins import lookup, with_group_totals
 from rollmatch.operators.profiles import keyed_records
 from rollmatch.operators.sequences import number_rows
-from rollmatch.session import measure
 
 # Equal for blocks with the same members. Two different member sets would have to agree in size,
 # in both ends and in 128 bits of hash, and no block's members need to be gathered to compare them.
@@ -29,17 +28,9 @@ def block_keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return exploded.where(F.col("block_key").isNotNull())
 
 
-def near_records(records: DataFrame, others: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``records`` that may share a key with one of ``others``.
-
-    While the ``others`` are few, this only scans ``records`` and shuffles none of them.
-    """
-    wanted, held = (
-        block_keys(rows, rules).select(F.xxhash64("block_key").alias("key_hash"), "rec_no")
-        for rows in (others, records)
-    )
-    wanted, (n_wanted,) = measure(wanted.select("key_hash").distinct(), F.count("*"))
-    return only_ids(records, held.join(broadcast_if_few(wanted, n_wanted), "key_hash", "left_semi"))
+def hashed_keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The blocking map with a ``key_hash`` for each key: enough to find who may share a block."""
+    return block_keys(records, rules).select(F.xxhash64("block_key").alias("key_hash"), "rec_no")
 
 
 def block_sizes(blocking_map: DataFrame, weight: str | None = None) -> DataFrame:

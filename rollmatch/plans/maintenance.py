@@ -15,7 +15,7 @@ from rollmatch.operators.blocking import block_keys
 from rollmatch.operators.changes import is_delete, latest_changes, newer_changes
 from rollmatch.operators.clustering import copy_millionths
 from rollmatch.operators.components import both_directions, connected_components
-from rollmatch.operators.joins import attach_sides, lookup, only_ids
+from rollmatch.operators.joins import attach_sides, lookup, only_ids, seek
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.pairs import candidates_across, find_links, likely_pairs
 from rollmatch.operators.profiles import comparable, with_keys
@@ -30,7 +30,7 @@ class StoredRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["rec_no"])
+        self.table = KeyedTable(spark, path, ["rec_no"], order="rec_no")
 
     def start_from(self, records: DataFrame) -> None:
         """Replace the register with ``records``, to which no change has been applied."""
@@ -45,7 +45,7 @@ class StoredRegister:
         """Apply ``changes``, in one step; they may repeat and may come in any order."""
         stored = self.table.read()
         latest = latest_changes(changes.select(stored.columns))
-        applied = stored.where(F.col("change_id").isNotNull())
+        applied = seek(stored.where(F.col("change_id").isNotNull()), changes)
         self.table.upsert(newer_changes(latest, applied), batch=batch)
 
     def records(self) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rollmatch.model import MatchModel
 from rollmatch.operators.evaluation import confusion, judge_pairs
-from rollmatch.operators.joins import only_ids
+from rollmatch.operators.joins import seek
 from rollmatch.operators.labels import DISTINCT, MATCH, PAIR, standing_answers
 from rollmatch.session import materialize
-from rollmatch.sources.tables import KeyedTable, StoredTable
+from rollmatch.sources.tables import BatchLog, KeyedTable, StoredTable
 from rollmatch.streaming.runner import StreamJob
 
 
@@ -27,9 +27,9 @@ class LabelMonitor(StreamJob):
     mode = "update"
 
     def __init__(self, register: DataFrame, model: MatchModel, folder: str) -> None:
-        super().__init__(folder, StoredTable(register.sparkSession, f"{folder}/answer_updates"))
+        super().__init__(folder, BatchLog(register.sparkSession, f"{folder}/answer_updates"))
         self.register, self.model = register, model
-        self.verdicts = KeyedTable(self.spark, f"{folder}/verdicts", PAIR)
+        self.verdicts = KeyedTable(self.spark, f"{folder}/verdicts", PAIR, order="left_id")
         self.weeks = StoredTable(self.spark, f"{folder}/weekly_agreement")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ class LabelMonitor(StreamJob):
         counts = _weekly_counts(verdicts)
         names = counts.columns[1:]
         if self.verdicts.exists():
-            stored = self.verdicts.read().withColumn("rec_no", F.col("left_id"))
-            replaced = only_ids(stored, verdicts, "left_id").join(verdicts, PAIR, "left_semi")
+            nearby = seek(self.verdicts.read(), verdicts, "left_id")
+            replaced = nearby.join(verdicts, PAIR, "left_semi")
             undone = _weekly_counts(replaced).select(
                 "week_start", *(-F.col(name) for name in names)
             )

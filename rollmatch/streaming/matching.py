@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from rollmatch.enrolment import NUMBER
 from rollmatch.functions.arithmetic import differs
 from rollmatch.model import MATCH_THRESHOLD, REPORT_THRESHOLD, MatchModel
-from rollmatch.operators.blocking import near_records
+from rollmatch.operators.blocking import hashed_keys
 from rollmatch.operators.changes import VERSION, is_delete
 from rollmatch.operators.cleaning import lowercase
 from rollmatch.operators.clustering import Resolution, graph_nodes
-from rollmatch.operators.joins import lookup, only_ids
+from rollmatch.operators.joins import lookup, seek
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.linking import ProfiledTable, renumbered_matches
 from rollmatch.operators.pairs import (
@@ -26,11 +26,13 @@ from rollmatch.operators.report import duplicate_report
 from rollmatch.operators.tiling import pairs_across
 from rollmatch.plans.maintenance import StoredRegister
 from rollmatch.session import materialize
-from rollmatch.sources.tables import KeyedTable, StoredTable
+from rollmatch.sources.tables import BatchLog, KeyedTable, StoredTable
 from rollmatch.streaming.runner import StreamJob, once_per_change
 
 DOUBLE_ENTRY_SPAN = timedelta(hours=24)
 
+_MEMBER = ["component_id", "rec_no"]
+
 
 def _needed(rows: DataFrame, model: MatchModel, number: str, *others: str) -> DataFrame:
     """The columns that matching reads, with the number in lower case."""
@@ -61,10 +63,10 @@ class ArrivalWarnings(StreamJob):
         number: str = NUMBER,
         threshold: float = REPORT_THRESHOLD,
     ) -> None:
-        super().__init__(folder, StoredTable(register.sparkSession, f"{folder}/arrivals"))
+        super().__init__(folder, BatchLog(register.sparkSession, f"{folder}/arrivals"))
         self.model, self.number, self.threshold = model, number, threshold
         self.register = ProfiledTable(_needed(register, model, number), model, [number])
-        self.warnings = StoredTable(self.spark, f"{folder}/warnings")
+        self.warnings = BatchLog(self.spark, f"{folder}/warnings")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         entries = _needed(feed.where(~is_delete()), self.model, self.number, "change_id")
@@ -101,11 +103,11 @@ class DoubleEntries(StreamJob):
         number: str = NUMBER,
         span: timedelta = DOUBLE_ENTRY_SPAN,
     ) -> None:
-        super().__init__(folder, StoredTable(spark, f"{folder}/inserts"))
+        super().__init__(folder, BatchLog(spark, f"{folder}/inserts", order="micros"))
         model.require_standalone_keys()
         self.model, self.number = model, number
         self.span = span // timedelta(microseconds=1)
-        self.pairs = StoredTable(spark, f"{folder}/double_entries")
+        self.pairs = BatchLog(spark, f"{folder}/double_entries")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         inserts = feed.where(F.col("op") == "insert")
@@ -148,23 +150,33 @@ class LiveReport(StreamJob):
 
     Clusters never leave their component. A batch therefore reclusters only the components that a
     changed record was in or now links to, and withdraws and rewrites just their report rows.
+
+    Two narrow tables lead to those records: ``keys`` from a block and ``members`` from a component.
+    They are only added to, and whatever they point at is checked against its present state.
     """
 
     def __init__(
         self, register: DataFrame, model: MatchModel, folder: str, number: str = NUMBER
     ) -> None:
-        super().__init__(folder, StoredTable(register.sparkSession, f"{folder}/changes"))
+        super().__init__(folder, BatchLog(register.sparkSession, f"{folder}/changes"))
         model.require_standalone_keys()
         self.model, self.number = model, number
         self.register = StoredRegister(self.spark, f"{folder}/register")
         self.affected = StoredTable(self.spark, f"{folder}/affected")
-        self.components = KeyedTable(self.spark, f"{folder}/components", ["rec_no"])
+        self.components = KeyedTable(self.spark, f"{folder}/components", ["rec_no"], order="rec_no")
+        self.keys = BatchLog(self.spark, f"{folder}/keys", order="key_hash")
+        self.members = BatchLog(self.spark, f"{folder}/members", order="component_id")
         self.report = KeyedTable(self.spark, f"{folder}/report", ["rec_no"])
         if not self.report.exists():
             self.register.start_from(_needed(register, model, number))
             resolution = Resolution(self.register.records(), model)
             self.components.replace(resolution.components())
             self.report.replace(self._report_of(resolution))
+        if not self.members.exists():
+            keys = materialize(hashed_keys(self.register.records(), model.rules))
+            self.keys.replace(keys.repartitionByRange("key_hash"))
+            members = self.components.read().select(_MEMBER)
+            self.members.replace(members.repartitionByRange(*_MEMBER))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return _needed(feed, self.model, self.number, "op", *VERSION)
@@ -172,12 +184,14 @@ class LiveReport(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         changes = self.landing.append(rows, batch)
         self.register.merge(changes, batch)
+        self.keys.append(hashed_keys(changes.where(~is_delete()), self.model.rules), batch)
         records = self.register.records()
         # Stored first, because a replay could not derive it from half-updated components.
         affected = self.affected.ensure(batch, lambda: self._affected_by(changes, records))
-        region = materialize(records.join(affected, "rec_no", "left_semi"))
-        resolution = Resolution(region, self.model)
-        self.components.upsert(resolution.components(), affected, batch)
+        resolution = Resolution(materialize(seek(records, affected)), self.model)
+        components = materialize(resolution.components())
+        self.members.append(components.select(_MEMBER), batch)
+        self.components.upsert(components, affected, batch)
         self.report.upsert(self._report_of(resolution), affected, batch)
 
     def result(self) -> DataFrame:
@@ -192,12 +206,16 @@ class LiveReport(StreamJob):
     def _affected_by(self, changes: DataFrame, records: DataFrame) -> DataFrame:
         """The changed records, and all others in a component that these left or now reach."""
         changed = changes.select("rec_no").distinct()
-        moved = materialize(only_ids(records, changed))
-        near = near_records(records, moved, self.model.rules).join(changed, "rec_no", "left_anti")
+        moved = materialize(seek(records, changed))
+        sharing = seek(self.keys.read(), hashed_keys(moved, self.model.rules), "key_hash")
+        near = seek(records, sharing.join(changed, "rec_no", "left_anti"))
         pairs = candidates_across(self._keyed_nodes(moved), self._keyed_nodes(near))
         # A profile that links to anything links to its copies, so one record finds its component.
         reached = likely_pairs(pairs, self.model, MATCH_THRESHOLD).select("right_id")
         components = self.components.read()
-        touched = only_ids(components, changed.union(reached))
-        members = lookup(components, touched.select("component_id").distinct(), ["component_id"])
+        touched = materialize(
+            seek(components, changed.union(reached)).select("component_id").distinct()
+        )
+        listed = seek(components, seek(self.members.read(), touched, "component_id"))
+        members = lookup(listed, touched, ["component_id"])
         return members.select("rec_no").union(changed).distinct()
