@@ -61,13 +61,17 @@ def stopping_at(table_name, completed=False):
 @contextmanager
 def settings(spark, values):
     """Change session settings for a while."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def write_csv(path, lines):
