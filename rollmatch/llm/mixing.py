@@ -171,11 +171,12 @@ def mix_sources(
     ``max_repeats`` times its ``source_size``; the excess goes to the others by weight. A source
     gets its target to within about a block, and ``taken`` is a document's part of that. ``pieces``
     lists it: the ``pass_no``, the ``shard``, the source's ``block`` and the tokens from ``start``
-    up to ``end``. Runs with one seed and as many shuffle partitions agree.
+    up to ``end``. Runs with one seed agree, whatever the cluster and its partitions.
 
     A null source is a source of its own. A null or empty text has size 0 and gives nothing, and a
     very long one spans many blocks. Repeated rows count as separate documents, and tied quotients
-    favour the source that sorts first. Other columns pass through, and an empty table stays empty.
+    favour the source that sorts first. Columns named like the results are replaced and others pass
+    through. An empty table stays empty.
     """
     if scale < 0 or min(max_repeats, n_shards, 1 if block_tokens is None else block_tokens) < 1:
         raise ValueError("the scale must not be negative; repeats, shards and blocks start at 1")

@@ -1,29 +1,35 @@
-"""Running totals within groups, of which one may hold most of the table."""
+"""Running totals within groups, where one group, or one key in it, may hold most of the table."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.llm.columns import spare_names
-from rollmatch.session import store, task_count
+from rollmatch.session import measure, store, task_count
 
 STRIPES_PER_TASK = 4
+# Rows of one rank are cut into runs of at most 2 ** RUN_BITS, if they would crowd a task.
+RUN_BITS = 16
 
 
 class Lineup:
-    """Each group's rows laid end to end in the order of a hash, each ``length`` units long.
+    """Each group's rows laid end to end in the order of a 64-bit hash, each ``length`` units long.
 
-    The hash cuts every group into stripes. A stripe is summed where its rows lie, and only these
-    sums are accumulated per group, so no task ever holds more of a group than one stripe.
+    The leading bits of this ``rank`` cut every group into stripes, so the order is the same however
+    many there are. A stripe is summed where its rows lie, and only these sums are accumulated per
+    group. No hash can part the rows of one key; if they crowd a stripe, they are summed in runs.
     """
 
     def __init__(self, rows: DataFrame, group: Column, rank: Column, length: Column) -> None:
-        self._names = spare_names(rows, "group", "stripe", "rank", "length", "base")
-        stripe = F.pmod(rank, F.lit(STRIPES_PER_TASK * task_count(rows.sparkSession)))
+        self._names = spare_names(rows, "group", "stripe", "rank", "length", "run", "base")
+        tasks = task_count(rows.sparkSession)
+        stripe = F.shiftright(rank, 64 - (STRIPES_PER_TASK * tasks - 1).bit_length())
         # Inside a struct, a null group equals itself.
         working = [F.struct(group.alias("name")), stripe, rank, length.cast("bigint")]
         self._rows = rows.withColumns(dict(zip(self._names, working)))
-        sums = self._rows.groupBy(self._names[:2]).agg(F.sum(self._names[3]))
-        self._stripes = store(sums.toDF("group", "stripe", "length"))
+        sums = self._rows.groupBy(self._names[:2]).agg(F.sum(self._names[3]), F.count("*"))
+        sums = sums.toDF("group", "stripe", "length", "n")
+        self._stripes, (n_rows, fullest) = measure(sums, F.sum("n"), F.max("n"), keep=store)
+        self._is_crowded = fullest > max(n_rows // tasks, 1 << RUN_BITS)
 
     def totals(self) -> DataFrame:
         """Each ``group`` with its ``length``."""
@@ -32,14 +38,28 @@ class Lineup:
 
     def with_offsets(self, name: str) -> DataFrame:
         """The rows, with the length of all that comes before them in their group as ``name``."""
-        group, stripe, rank, length, base = self._names
+        group, stripe, rank, length, run, base = self._names
         before = F.sum("length").over(Window.partitionBy("group").orderBy("stripe"))
         bases = self._stripes.select("group", "stripe", before - F.col("length"))
-        in_stripe = Window.partitionBy(group, stripe).orderBy(rank)
-        so_far = F.sum(length).over(in_stripe.rowsBetween(Window.unboundedPreceding, 0))
-        return (
-            self._rows.join(bases.toDF(group, stripe, base), [group, stripe])
-            .select(*(f"`{column.replace('`', '``')}`" for column in self._rows.columns), base)
-            .withColumn(name, F.col(base) + so_far - F.col(length))
-            .drop(*self._names)
+        rows, keys = self._rows, [group, stripe]
+        if self._is_crowded:
+            # Stored, because a task that is run again may meet its rows in another order.
+            own_run = F.shiftright(F.monotonically_increasing_id(), RUN_BITS)
+            rows = store(rows.withColumn(run, own_run))
+            runs = rows.groupBy(*keys, rank, run).agg(F.sum(length).alias(length))
+            bases = self._continued(runs, bases, keys, [rank, run]).drop(length)
+            keys = [*keys, rank, run]
+        placed = self._continued(rows, bases, keys, [rank])
+        return placed.withColumn(name, F.col(base)).drop(*self._names)
+
+    def _continued(
+        self, rows: DataFrame, bases: DataFrame, keys: list[str], order: list[str]
+    ) -> DataFrame:
+        """Add each row's own base, going on in ``order`` from that of its ``keys``."""
+        *_, length, _, base = self._names
+        so_far = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        # A merge join deals the rows out by all the keys, and the window shares its shuffle.
+        return rows.hint("merge").join(bases.toDF(*keys, base), keys).select(
+            *(f"`{column.replace('`', '``')}`" for column in rows.columns),
+            (F.col(base) + F.sum(length).over(so_far) - F.col(length)).alias(base),
         )

@@ -55,9 +55,9 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", seed: in
     """Add ``shard``, and ``slot``: the row's place in its shard, from 0 and without gaps.
 
     Only the key decides the shard, so texts may be null, empty or of any length. Rows with equal
-    keys, null among them, share a shard and get neighbouring slots. Slots follow a hash of the key,
-    and are the same in every run with as many shuffle partitions. Other columns pass through, and
-    an empty table stays empty.
+    keys, null among them, share a shard and get neighbouring slots, however many they are. Slots
+    follow a hash of the key, and are the same on every cluster. Columns named like the results are
+    replaced and others pass through. An empty table stays empty.
     """
     placed = rows.withColumn("shard", shard_of(F.col(key), shards, seed))
     lineup = Lineup(placed, F.col("shard"), _key_hash(F.col(key), seed), F.lit(1))

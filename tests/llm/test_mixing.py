@@ -11,7 +11,7 @@ from rollmatch.llm import queries
 from rollmatch.llm.mixing import capped_shares, mix_sources, mixed_texts, sainte_lague, word_count
 from rollmatch.session import store
 from tests.llm.support import frame
-from tests.support import bag
+from tests.support import bag, settings
 
 SCHEMA = "doc_id bigint, source string, text string"
 
@@ -88,6 +88,11 @@ def test_the_seed_alone_decides_the_choice(docs, mixed):
     assert bag(mix(docs.repartition(5))) == bag(mixed) != bag(mix(docs, seed=1))
 
 
+def test_a_larger_cluster_makes_the_same_mix(spark, docs, mixed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "37"}):
+        assert bag(mix(docs)) == bag(mixed)
+
+
 def test_texts_are_whole_documents_or_unbroken_stretches(mixed):
     originals, taken = {row.doc_id: row.text for row in mixed.collect()}, Counter()
     for row in mixed_texts(mixed).collect():
