@@ -36,6 +36,8 @@ STANDARD_ERRORS = 4.0
 
 BUCKET_ROWS = 256
 TILE_ROWS = 512
+# The tiles get a task per so many codes, if the session has fewer.
+TASK_CODES = 1 << 18
 # The hyperplanes of one table make a 32-bit key.
 KEY_BITS = range(4, 32)
 
@@ -184,8 +186,8 @@ def _tiles(coded: DataFrame) -> DataFrame:
     )
 
 
-def _linked(classes: DataFrame, search: _Search) -> DataFrame:
-    tasks = task_count(classes.sparkSession)
+def _linked(classes: DataFrame, n_classes: int, search: _Search) -> DataFrame:
+    tasks = max(task_count(classes.sparkSession), n_classes * search.n_tables // TASK_CODES)
     coded = store(classes.mapInArrow(search.encode, _CODED))
     suspects = (
         _tiles(coded)
@@ -237,7 +239,7 @@ def near_duplicate_vectors(
         keep=store,
     )
     plan = table_plan(n_classes, min_cosine, recall)
-    linked = _linked(classes, _Search(min_cosine, standard_errors, *plan, seed))
+    linked = _linked(classes, n_classes, _Search(min_cosine, standard_errors, *plan, seed))
     edges = linked.where("rec_no != root").selectExpr("rec_no AS left_id", "root AS right_id")
     facts = (
         classes.join(linked.groupBy(_CLASS).agg(F.sum("reached").alias("reached")), _CLASS, "left")

@@ -27,6 +27,7 @@ from rollmatch.llm.columns import id_or_stand_in, spare_names, whole_text
 from rollmatch.llm.parity_sketch import ParitySketcher
 from rollmatch.llm.text_arrays import Lists, run_starts, slices
 from rollmatch.operators.components import connected_components
+from rollmatch.operators.constraints import key_violations
 from rollmatch.operators.joins import broadcast_if_few, lookup, with_group_totals
 from rollmatch.session import measure, store, task_count
 
@@ -39,6 +40,8 @@ SIMILARITY_PERCENT = 80
 BIN_SHINGLES = 1 << 20
 SLICE_SHINGLES = 1 << 20
 SLICE_TEXTS = 1_000
+# The wide shuffles get a task per so many shingles, some 100 MB of text, if the session has fewer.
+TASK_SHINGLES = 1 << 24
 
 _CLASS = ["digest", "check"]
 _CELL = ["leader", "band"]
@@ -141,9 +144,13 @@ def _keep_shared(binned: pa.Table) -> pa.Table:
     return pa.table({"signature": signatures[kept], "sketch": sketches[kept]})
 
 
+def _tasks_for(rows: DataFrame, n_shingles: int) -> int:
+    return max(task_count(rows.sparkSession), n_shingles // TASK_SHINGLES)
+
+
 def _shared_signatures(texts: DataFrame, sketcher: ParitySketcher, n_shingles: int) -> DataFrame:
     """Each ``signature`` that several sketches have, once per ``sketch``."""
-    tasks = task_count(texts.sparkSession)
+    tasks = _tasks_for(texts, n_shingles)
     n_bins = max(n_shingles // BIN_SHINGLES, 2 * tasks)
     # Routes depend on the batches, so a task that is run again must meet its rows in one order.
     return store(
@@ -249,7 +256,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     return members.select(*_CELL, F.inline(places), "label", "text")
 
 
-def _search(placed: DataFrame, sketcher: ParitySketcher) -> DataFrame:
+def _search(placed: DataFrame, sketcher: ParitySketcher, n_shingles: int) -> DataFrame:
     """A spanning forest of the links in each slice or tile, as ``left_id`` and ``right_id``."""
 
     def search(tile: pa.Table) -> pa.Table:
@@ -260,23 +267,32 @@ def _search(placed: DataFrame, sketcher: ParitySketcher) -> DataFrame:
         return pa.table({"left_id": ends[:, 0], "right_id": ends[:, 1]})
 
     keys = [*_CELL, "row", "column"]
-    tiles = placed.repartition(task_count(placed.sparkSession), *keys).distinct().groupBy(keys)
+    tiles = placed.repartition(_tasks_for(placed, n_shingles), *keys).groupBy(keys)
     return store(tiles.applyInArrow(search, "left_id bigint, right_id bigint"))
 
 
-def _links(texts: DataFrame, members: DataFrame, sketcher: ParitySketcher) -> DataFrame:
+def _links(
+    texts: DataFrame, members: DataFrame, sketcher: ParitySketcher, ids_repeat: bool
+) -> DataFrame:
     """Enough links to connect whatever any link within a cell connects."""
 
     def with_texts(rows: DataFrame, n_rows: int) -> DataFrame:
-        return texts.join(broadcast_if_few(rows, n_rows), "rec_no")
+        joined = texts.join(broadcast_if_few(rows, n_rows), "rec_no")
+        # Repeats of one row would all go to one slice, so they are merged where they lie.
+        return joined.distinct() if ids_repeat else joined
 
-    is_sliced = _slice_count(F.col("n_members")) > 1
-    members, (n_rows, n_sliced) = measure(members, F.count("*"), F.count_if(is_sliced), keep=store)
-    links = _search(_overlapping_slices(with_texts(members, n_rows)), sketcher)
+    is_sliced, size = _slice_count(F.col("n_members")) > 1, F.expr("shiftleft(1L, int(band))")
+    members, (n_rows, n_sliced, n_shingles) = measure(
+        members, F.count("*"), F.count_if(is_sliced), F.sum(size), keep=store
+    )
+    links = _search(_overlapping_slices(with_texts(members, n_rows)), sketcher, n_shingles)
     if n_sliced == 0:
         return links
-    unsettled, (n_rows,) = measure(_unsettled(members, links), F.count("*"), keep=store)
-    return links.union(_search(_tiles(with_texts(unsettled, n_rows)), sketcher))
+    in_all_tiles = F.sum(2 * size * _slice_count(F.col("n_outside")))
+    unsettled, (n_rows, n_shingles) = measure(
+        _unsettled(members, links), F.count("*"), in_all_tiles, keep=store
+    )
+    return links.union(_search(_tiles(with_texts(unsettled, n_rows)), sketcher, n_shingles))
 
 
 def near_duplicate_groups(
@@ -310,7 +326,8 @@ def near_duplicate_groups(
         .agg(F.min("rec_no").alias("rec_no"))
     )
     members = _cell_members(classes, _shared_signatures(texts, sketcher, n_shingles))
-    components = connected_components(_links(texts, members, sketcher))
+    ids_repeat = not key_violations(profiles, ["rec_no"]).isEmpty()
+    components = connected_components(_links(texts, members, sketcher, ids_repeat))
     groups = classes.join(components, "rec_no", "left").select(
         *_CLASS, F.coalesce("component_id", "rec_no").alias("component_id")
     )

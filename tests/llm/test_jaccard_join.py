@@ -63,6 +63,26 @@ def test_a_crowd_of_near_copies_is_sliced_and_tiled_without_losing_a_link(spark,
     assert_same_as_sql(near_duplicate_groups(docs), sql_over(documents=docs), TEXT_GROUPS)
 
 
+def test_tasks_grow_with_the_corpus_and_a_repeated_row_travels_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", 20_000)
+    search, tasks_for, searched, n_tasks = jaccard_join._search, jaccard_join._tasks_for, [], []
+
+    def counted_search(placed, *arguments):
+        searched.append(placed.count())
+        return search(placed, *arguments)
+
+    def counted_tasks(*arguments):
+        n_tasks.append(tasks_for(*arguments))
+        return n_tasks[-1]
+
+    monkeypatch.setattr(jaccard_join, "_search", counted_search)
+    monkeypatch.setattr(jaccard_join, "_tasks_for", counted_tasks)
+    text = prose(1, 84)
+    docs = frame(spark, [(1, text)] * 3_000 + [(2, text + " more")])
+    assert bag(near_duplicate_groups(docs)) == {(1, 80, 1): 3_000, (2, 81, 1): 1}
+    assert searched == [2] and n_tasks[0] == 12
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(3, text), (3, text), (4, edited(text, 1, 0)), (None, text), (None, other)]
