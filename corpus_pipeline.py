@@ -4,6 +4,9 @@
 
 Each stage reads all that the one before it kept. Its result is written as Parquet into the shared
 folder, so a lost executor costs at most a part of one stage.
+
+Every stage reads texts whole, however long they are, turns an empty table into an empty table, and
+passes extra columns through untouched, even if an operator has a result of the same name.
 """
 
 import argparse
@@ -54,7 +57,9 @@ def _with_new_text(rows: DataFrame, text: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are not clearly in one of the languages that ``lang`` names.
 
-    If ``lang`` teaches no language at all, no text can be told foreign, and all with a letter stay.
+    Null, empty and letterless texts go. Only the text decides, so repeated rows share their fate
+    and a null elsewhere does no harm. If ``lang`` teaches no language at all, no text can be told
+    foreign, and all with a letter stay.
     """
     rows = _inputs(docs, "doc_id", "lang", "text")
     languages = train_languages(rows.where(~is_held_out()))
@@ -64,23 +69,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies keep the least id, once. Texts without words are no copies."""
+    """Of exact and near copies keep the least id, once even if its row is repeated.
+
+    Null, empty and blank texts are no copies of each other. A null id comes after all usual ones.
+    """
     return drop_near_duplicates(_ready(docs))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it. Every row stays, null texts as they are."""
+    """Mask personal data and the terms that reveal it, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. Null and empty texts stay as they are.
+    """
     return _with_new_text(sanitise(_inputs(docs, "text")), "sanitised")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or drop documents so that sources reach their weights. Repeats keep their id."""
+    """Repeat, cut or drop documents so that sources reach their weights. Repeats keep their id.
+
+    A null source is a source of its own, texts without words go, and rows with a repeated or null
+    id count as separate documents. Tied quotas favour the source that sorts first.
+    """
     mixed = standard_mix(_inputs(docs, "doc_id", "source", "text"), word_count())
     return _with_new_text(mixed_texts(mixed), "text")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and whether they decode to the text; null has no tokens."""
+    """Add ``token_ids``, ``n_tokens`` and ``round_trips``: whether they decode to the text.
+
+    These replace any columns of their names. Every row stays; a null or empty text has no tokens.
+    """
     coded = Tokenizer(spark).round_trip(_inputs(docs, "text"))
     added = {
         "token_ids": F.col("token_ids"),
