@@ -25,7 +25,12 @@ def with_candidacy(
     """Pairs of known ids with both records' views, and whether they share a block."""
     if not any(rule.needs_index for rule in model.rules):
         records = only_ids(records, pairs, *PAIR)
-    both = attach_sides(pairs, materialize(keyed_records(records, model, keep)))
+    return attach_keyed(pairs, keyed_records(records, model, keep))
+
+
+def attach_keyed(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """As ``with_candidacy``, for records that have their views and keys already."""
+    both = attach_sides(pairs, materialize(keyed))
     spent = ["left_keys", "right_keys", "left_conditions", "right_conditions"]
     return both.withColumn("is_candidate", is_covered(both)).drop(*spent)
 
@@ -34,7 +39,12 @@ def judge_pairs(
     pairs: DataFrame, records: DataFrame, model: MatchModel, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``is_candidate``, ``p`` (also for other pairs) and ``is_link`` to pairs of known ids."""
-    scored = score_pairs(with_candidacy(pairs, records, model, keep), model)
+    return with_links(with_candidacy(pairs, records, model, keep), model)
+
+
+def with_links(pairs: DataFrame, model: MatchModel) -> DataFrame:
+    """Add ``p`` and ``is_link`` to pairs that have both views and ``is_candidate``."""
+    scored = score_pairs(pairs, model)
     return scored.withColumn("is_link", F.col("is_candidate") & (F.col("p") > MATCH_THRESHOLD))
 
 

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.model import MatchModel
-from rollmatch.operators.evaluation import confusion, judge_pairs
+from rollmatch.operators.components import both_directions
+from rollmatch.operators.evaluation import attach_keyed, confusion, with_links
 from rollmatch.operators.joins import seek
 from rollmatch.operators.labels import DISTINCT, MATCH, PAIR, standing_answers
+from rollmatch.operators.profiles import keyed_records
+from rollmatch.plans.blocking import run_tag
 from rollmatch.session import materialize
 from rollmatch.sources.tables import BatchLog, KeyedTable, StoredTable
 from rollmatch.streaming.runner import StreamJob
@@ -21,14 +24,18 @@ class LabelMonitor(StreamJob):
     """Keeps weekly counts of where the model agrees with the standing answers.
 
     Spark's state holds each pair's standing answer. Only pairs with a new label are judged again,
-    and their verdict moves to the week of the answer that now stands.
+    and their verdict moves to the week of the answer that now stands. The register is keyed once
+    and stored in the order of its ids; a restart does that again only if it or the model changed.
     """
 
     mode = "update"
 
     def __init__(self, register: DataFrame, model: MatchModel, folder: str) -> None:
         super().__init__(folder, BatchLog(register.sparkSession, f"{folder}/answer_updates"))
-        self.register, self.model = register, model
+        self.model = model
+        self.keyed = StoredTable(self.spark, f"{folder}/keyed_register", order="rec_no").ensure(
+            run_tag(register, model), lambda: keyed_records(register, model)
+        )
         self.verdicts = KeyedTable(self.spark, f"{folder}/verdicts", PAIR, order="left_id")
         self.weeks = StoredTable(self.spark, f"{folder}/weekly_agreement")
 
@@ -37,7 +44,9 @@ class LabelMonitor(StreamJob):
         return standing_answers(feed).select(*PAIR, "answer", monday.alias("week_start"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        judged = judge_pairs(self.landing.append(rows, batch), self.register, self.model)
+        answers = self.landing.append(rows, batch)
+        named = seek(self.keyed, both_directions(answers))
+        judged = with_links(attach_keyed(answers, named), self.model)
         verdicts = materialize(judged.select(*PAIR, "answer", "week_start", "is_link"))
         # The weeks come first, because their change is taken from the verdicts as they stood.
         self.weeks.ensure(batch, lambda: self._weeks_after(verdicts))

@@ -24,6 +24,7 @@ from rollmatch.operators.pairs import (
 from rollmatch.operators.profiles import keyed_records, with_keys
 from rollmatch.operators.report import duplicate_report
 from rollmatch.operators.tiling import pairs_across
+from rollmatch.plans.blocking import run_tag
 from rollmatch.plans.maintenance import StoredRegister
 from rollmatch.session import materialize
 from rollmatch.sources.tables import BatchLog, KeyedTable, StoredTable
@@ -52,8 +53,17 @@ def _micros() -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, F.col("changed_at"))
 
 
+def _keys_in_ranges(records: DataFrame, model: MatchModel) -> DataFrame:
+    """A register's hashed keys, a range to each file; a very large block spans several."""
+    return materialize(hashed_keys(records, model.rules)).repartitionByRange("key_hash", "rec_no")
+
+
 class ArrivalWarnings(StreamJob):
-    """Warns when an insert or update matches a ``register`` record under another number."""
+    """Warns when an insert or update matches a ``register`` record under another number.
+
+    The register and its block keys are stored in order, so that a batch reads only the records that
+    share a block with it. A restart stores them again only if the register or the model changed.
+    """
 
     def __init__(
         self,
@@ -65,7 +75,13 @@ class ArrivalWarnings(StreamJob):
     ) -> None:
         super().__init__(folder, BatchLog(register.sparkSession, f"{folder}/arrivals"))
         self.model, self.number, self.threshold = model, number, threshold
-        self.register = ProfiledTable(_needed(register, model, number), model, [number])
+        tag = run_tag(register, model, number, also=[number])
+        self.register = StoredTable(self.spark, f"{folder}/known_records", order="rec_no").ensure(
+            tag, lambda: _needed(register, model, number)
+        )
+        self.keys = StoredTable(self.spark, f"{folder}/known_keys", order="key_hash").ensure(
+            tag, lambda: _keys_in_ranges(self.register, model)
+        )
         self.warnings = BatchLog(self.spark, f"{folder}/warnings")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -75,7 +91,9 @@ class ArrivalWarnings(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         arrived = self.landing.append(rows, batch)
         incoming = ProfiledTable(_by_change(arrived), self.model, [self.number])
-        found = renumbered_matches(incoming, self.register, self.model, self.number, self.threshold)
+        sharing = seek(self.keys, hashed_keys(arrived, self.model.rules), "key_hash")
+        near = ProfiledTable(materialize(seek(self.register, sharing)), self.model, [self.number])
+        found = renumbered_matches(incoming, near, self.model, self.number, self.threshold)
         warnings = (
             found.withColumnsRenamed({"left_id": "change_id", "right_id": "match_id"})
             .join(arrived.select("change_id", "rec_no"), "change_id")
@@ -173,8 +191,7 @@ class LiveReport(StreamJob):
             self.components.replace(resolution.components())
             self.report.replace(self._report_of(resolution))
         if not self.members.exists():
-            keys = materialize(hashed_keys(self.register.records(), model.rules))
-            self.keys.replace(keys.repartitionByRange("key_hash"))
+            self.keys.replace(_keys_in_ranges(self.register.records(), model))
             members = self.components.read().select(_MEMBER)
             self.members.replace(members.repartitionByRange(*_MEMBER))
 

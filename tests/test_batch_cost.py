@@ -5,8 +5,8 @@ import pytest
 from rollmatch.operators import joins
 from rollmatch.plans import maintenance
 from rollmatch.sources import tables
-from rollmatch.streaming import ingest, matching
-from tests.support import MODEL, SMALL_LAYOUT, bag, settings, table
+from rollmatch.streaming import ingest, labels, matching
+from tests.support import MODEL, SMALL_LAYOUT, answers_for, bag, settings, table
 
 PAGE_ROWS = 100
 
@@ -32,7 +32,7 @@ def scanned(monkeypatch):
         counts.append(rows_scanned(found))
         return found
 
-    for module in (ingest, matching, maintenance):
+    for module in (ingest, labels, matching, maintenance):
         monkeypatch.setattr(module, "seek", counted_seek)
     monkeypatch.setattr(tables, "PAGE_ROWS", PAGE_ROWS)
     monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 4)
@@ -68,9 +68,10 @@ def test_ingest_batches_read_no_more_as_lines_pile_up(spark, tmp_path, scanned):
     assert bag(counts) == bag([(1, n_batches * (size - 2)), (n_batches, 1)])
 
 
-def test_one_change_reads_a_few_pages_of_a_large_register(spark, tmp_path, scanned):
+@pytest.fixture(scope="module")
+def register(spark):
     # Made-up pupils, whose names are digests so that no two resemble each other.
-    register = spark.range(20_000).selectExpr(
+    return spark.range(20_000).selectExpr(
         "id rec_no",
         "md5(string(id)) nome",
         "'1/2/2010' birth_date",
@@ -78,8 +79,11 @@ def test_one_change_reads_a_few_pages_of_a_large_register(spark, tmp_path, scann
         "sha1(string(id)) m_name",
         "string(id) matricula",
     )
-    job = matching.LiveReport(register, MODEL, str(tmp_path))
-    twin = register.where("rec_no = 777").selectExpr(
+
+
+@pytest.fixture(scope="module")
+def twin(register):
+    return register.where("rec_no = 777").selectExpr(
         "* EXCEPT (rec_no, matricula)",
         "50000L rec_no",
         "'new' matricula",
@@ -87,6 +91,34 @@ def test_one_change_reads_a_few_pages_of_a_large_register(spark, tmp_path, scann
         "timestamp_ntz'2025-01-01 00:00:00' changed_at",
         "1L change_id",
     )
+
+
+def test_one_change_reads_a_few_pages_of_a_large_register(register, twin, tmp_path, scanned):
+    job = matching.LiveReport(register, MODEL, str(tmp_path))
     job.store(job.prepare(twin), "batch0")
     assert bag(job.result().select("anchor_id", "rec_no")) == bag([(777, 50_000)])
     assert 0 < sum(scanned) <= 20 * PAGE_ROWS
+
+
+def test_one_arrival_reads_a_few_pages_of_the_present_register(register, twin, tmp_path, scanned):
+    job = matching.ArrivalWarnings(register, MODEL, str(tmp_path))
+    job.store(job.prepare(twin), "batch0")
+    assert bag(job.result().select("rec_no", "match_id")) == bag([(50_000, 777)])
+    assert 0 < sum(scanned) <= 10 * PAGE_ROWS
+
+    renumbered = register.replace("777", "new", "matricula")
+    restarted = matching.ArrivalWarnings(renumbered, MODEL, str(tmp_path))
+    restarted.store(restarted.prepare(twin), "batch1")
+    assert restarted.result().count() == 1
+
+
+def test_one_label_reads_two_pages_and_a_restart_keys_nothing(spark, register, tmp_path, scanned):
+    answer = answers_for(spark, [], [(5, 19_000)]).selectExpr(
+        "*", "timestamp_ntz'2025-01-01 00:00:00' labelled_at"
+    )
+    job = labels.LabelMonitor(register, MODEL, str(tmp_path))
+    job.store(job.prepare(answer), "batch0")
+    assert bag(job.result().select("tp", "fp", "fn", "tn")) == bag([(0, 0, 0, 1)])
+    assert 0 < sum(scanned) <= 2 * PAGE_ROWS
+    restarted = labels.LabelMonitor(register, MODEL, str(tmp_path))
+    assert sorted(restarted.keyed.inputFiles()) == sorted(job.keyed.inputFiles())
