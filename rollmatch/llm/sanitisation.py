@@ -8,11 +8,12 @@ without the entity (Sánchez and Batet, "C-sanitized: a privacy model for docume
 sanitization", 2016). Above one threshold a term is cut down to its initial, and above a second one
 it is removed.
 
-Copies of one text make all its rare words look telling. A text without any entity is therefore
-changed only on the evidence of passages that are not copies of each other.
+All three frequencies count whole texts. One text, or copies of it, make all its rare words look
+telling. Such evidence therefore changes only the texts that hold the entity; any other text is
+changed only on the evidence of several texts that are not copies of each other.
 
-Everything is a DataFrame operation. Only the passages around entities are shuffled, and the counts
-of their terms in the rest of the corpus are summed where the texts lie.
+Everything is a DataFrame operation. Only the terms of texts that hold an entity are shuffled, and
+their counts in the rest of the corpus are summed where the texts lie.
 """
 
 from collections.abc import Sequence
@@ -22,23 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once
-from rollmatch.llm.columns import let, spare_names, whole_text
-from rollmatch.llm.personal_data import (
-    DETECTORS,
-    Detector,
-    detect,
-    matches,
-    rewrite,
-    uncovered,
-    with_cutter,
-)
+from rollmatch.llm.columns import count_at_most, let, spare_names, whole_text
+from rollmatch.llm.personal_data import DETECTORS, Detector, detect, matches, rewrite, uncovered
 from rollmatch.operators.joins import broadcast_if_few, lookup
 from rollmatch.session import measure, store
 
 GENERALISED, REMOVED = "generalised", "removed"
 
-_TERM, _BETWEEN_TERMS = r"[\p{L}\p{M}\p{N}]+", r"[^\p{L}\p{M}\p{N}]+"
-# A passage is no copy if it is the first around its entity to have this share of its word pairs.
+_TERM = r"[\p{L}\p{M}\p{N}]+"
+# A text is no copy if it is the first with its entity to have this share of its word pairs.
 _NOVELTY = 0.5
 
 
@@ -46,14 +39,14 @@ _NOVELTY = 0.5
 class Policy:
     """What is protected, and how much a term may tell about it.
 
-    A term occurs with an entity if it lies within ``reach`` characters of it. The two need to do
-    so in ``min_texts`` different texts before their disclosure is believed.
+    A term occurs with an entity if one text holds both, however far apart. If they share fewer than
+    ``min_texts`` different texts, their disclosure is ignored. If they share that many which are
+    no copies of each other, it is confirmed, and holds for texts without the entity too.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     generalise_at: float = 0.9
     remove_at: float = 0.99
-    reach: int = 200
     min_texts: int = 3
 
 
@@ -61,141 +54,163 @@ def _term_id(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
 
-def _text_terms(texts: DataFrame) -> DataFrame:
-    """One row per row of ``texts`` and distinct ``term`` in its ``text``."""
-    terms = F.transform(F.regexp_extract_all("text", F.lit(_TERM), 0), _term_id)
-    return texts.withColumn("term", F.explode(F.array_distinct(terms))).drop("text")
+def _entity_id(span: Column) -> Column:
+    return F.xxhash64(span.kind, F.lower(F.regexp_replace(span.value, r"[ ()-]", "")))
 
 
-def _passages(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``entity`` and different text: its ``copies``, and the nearby ``terms`` and ``pairs``."""
+def _texts(docs: DataFrame) -> DataFrame:
+    texts = docs.select(computed_once(whole_text()).alias("text"))
+    return texts.withColumn("text_id", F.xxhash64("text"))
+
+
+def _worded(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``words``, the hashes of its terms in their order."""
+    words = F.transform(F.regexp_extract_all("text", F.lit(_TERM), 0), _term_id)
+    return texts.withColumn("words", words).drop("text")
 
-    def mention(span: Column, cut) -> Column:
-        around = cut(F.greatest(span.start - policy.reach, F.lit(0)), span.end + policy.reach + 2)
-        # The first and the last part are empty, or words that were cut through.
-        parts = F.split(around, _BETWEEN_TERMS)
-        whole = let(parts, lambda own: F.slice(own, 2, F.greatest(F.size(own) - 2, F.lit(0))))
-        entity = F.xxhash64(span.kind, F.lower(F.regexp_replace(span.value, r"[ ()-]", "")))
-        return F.struct(entity.alias("entity"), F.transform(whole, _term_id).alias("terms"))
 
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    mentions = let(
-        detect(F.col("text"), policy.detectors),
-        lambda spans: F.when(
-            F.size(spans) > 0,
-            with_cutter(padded, lambda cut: F.transform(spans, lambda span: mention(span, cut))),
-        ),
+def _text_terms(worded: DataFrame) -> DataFrame:
+    """Each row's ``text_id`` with every distinct ``term`` among its ``words``."""
+    return worded.select("text_id", F.explode(F.array_distinct("words")).alias("term"))
+
+
+def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each different text that has ``entities``, with its ``words`` and number of ``copies``."""
+    entities = F.array_distinct(F.transform(detect(F.col("text"), policy.detectors), _entity_id))
+    texts = _texts(docs).withColumn("entities", computed_once(entities))
+    return store(
+        _worded(texts.where(F.size("entities") > 0))
+        .groupBy("text_id", "entities", "words")
+        .agg(F.count("*").alias("copies"))
     )
-    pairs = "transform(terms, (term, at) -> xxhash64(term, get(terms, at + 1)))"
-    return (
-        texts.select(F.xxhash64("text").alias("text_id"), "text")
-        .select("text_id", F.posexplode(mentions).alias("place", "mention"))
-        .groupBy("mention.entity", "text_id", "place", "mention.terms")
-        .count()
-        .groupBy("entity", "text_id")
+
+
+def _mentions(holders: DataFrame) -> DataFrame:
+    """One row per ``entity`` and different text, with the entity's counts of rows and of texts.
+
+    Entities with exactly the same texts are revealed by the same terms, so the least stands for
+    them all. A long list of addresses is thus not paired with its terms once per address.
+    """
+    mentions = holders.select("text_id", "copies", F.explode("entities").alias("entity"))
+    entities = (
+        mentions.groupBy("entity")
         .agg(
-            F.max("count").alias("copies"),
-            F.expr("array_distinct(flatten(collect_list(terms))) AS terms"),
-            F.expr(f"array_distinct(flatten(collect_list({pairs}))) AS pairs"),
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("n_holders"),
+            F.struct(F.bit_xor("text_id"), F.bit_xor(F.xxhash64("text_id"))).alias("digest"),
         )
+        .groupBy("with_entity", "n_holders", "digest")
+        .agg(F.min("entity").alias("entity"))
     )
+    return lookup(mentions, entities.drop("digest"), ["entity"])
 
 
-def _associations(passages: DataFrame, policy: Policy) -> DataFrame:
-    """The terms that recur around an entity, with both counts and whether copies explain it."""
-    entities = (
-        passages.groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
-    )
-    recurring = store(lookup(passages, entities, ["entity"]))
-    novelties = (
-        recurring.select("entity", "text_id", F.explode("pairs").alias("pair"))
+def _originals(holders: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per ``entity`` and text that has any new word pair, whether the text ``is_original``."""
+    pairs = "array_distinct(transform(words, (word, at) -> xxhash64(word, get(words, at + 1))))"
+    return (
+        holders.join(mentions.select("entity", "text_id"), "text_id")
+        .select("entity", "text_id", computed_once(F.expr(pairs)).alias("pairs"))
+        .withColumn("n_pairs", F.size("pairs"))
+        .select("entity", "text_id", "n_pairs", F.explode("pairs").alias("pair"))
         .groupBy("entity", "pair")
-        .agg(F.min("text_id").alias("text_id"))
+        .agg(F.min("text_id").alias("text_id"), F.min_by("n_pairs", "text_id").alias("n_pairs"))
         .groupBy("entity", "text_id")
-        .agg(F.count("*").alias("n_new"))
+        .agg((F.count("*") >= _NOVELTY * F.max("n_pairs")).alias("is_original"))
+    )
+
+
+def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    n_docs, threshold = docs.count(), min(policy.generalise_at, policy.remove_at)
+    with_entity = F.col("with_entity")
+
+    def disclosure(together: Column, with_entity: Column) -> Column:
+        information = F.log(F.try_divide(F.lit(n_docs), with_entity))
+        mutual = information + F.log(together / F.col("with_term"))
+        return F.round(F.try_divide(mutual, information), 9)
+
+    mentions, (commonest,) = measure(
+        _mentions(holders).where(with_entity < n_docs), F.max(with_entity), keep=store
     )
+    # A term shares at most all of an entity's texts, so a too frequent one cannot reveal it.
+    frequencies, (n_terms,) = measure(
+        _text_terms(_worded(_texts(docs.where(F.lit(commonest > 0)))))
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"))
+        .where(disclosure(F.lit(commonest), F.lit(commonest)) >= threshold),
+        F.count("*"),
+        keep=store,
+    )
+    originals = _originals(holders, mentions.where(F.col("n_holders") >= policy.min_texts))
     return (
-        recurring.join(novelties, ["entity", "text_id"], "left")
-        .withColumn("is_original", F.col("n_new") >= _NOVELTY * F.size("pairs"))
-        .withColumn("term", F.explode("terms"))
-        .groupBy("entity", "with_entity", "term")
+        _text_terms(holders)
+        .join(broadcast_if_few(frequencies, n_terms), "term")
+        .join(store(mentions.join(originals, ["entity", "text_id"], "left")), "text_id")
+        .where(disclosure(with_entity, with_entity) >= threshold)
+        .groupBy("entity", "with_entity", "term", "with_term")
         .agg(
             F.sum("copies").alias("together"),
             F.count("*").alias("n_texts"),
             (F.count_if("is_original") >= policy.min_texts).alias("is_confirmed"),
         )
         .where(F.col("n_texts") >= policy.min_texts)
+        .withColumn("disclosure", disclosure(F.col("together"), with_entity))
+        .where(F.col("disclosure") >= threshold)
+        .withColumn("confirmed", F.when(F.col("is_confirmed"), F.col("disclosure")))
+        .select("entity", "term", "disclosure", "confirmed")
     )
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The hash of each ``term`` that reaches a threshold, with its highest ``disclosure``.
+    """The hashes of each ``entity`` and ``term`` whose ``disclosure`` reaches a threshold.
 
-    ``confirmed`` is the highest that does not rest on copies, if that reaches a threshold too.
+    ``confirmed`` repeats the disclosure if it rests on enough texts that are not copies. Of
+    entities that have exactly the same texts, one is listed.
     """
-    texts = docs.select(computed_once(whole_text()).alias("text"))
-    associations, (n_rows,) = measure(
-        _associations(store(_passages(texts, policy)), policy), F.count("*"), keep=store
-    )
-    wanted = broadcast_if_few(associations.select("term"), n_rows)
-    frequencies = (
-        _text_terms(texts.where(F.lit(n_rows > 0)))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-        .join(wanted, "term", "left_semi")
-    )
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.col("with_term"))
-    return (
-        lookup(associations, frequencies, ["term"])
-        .withColumn("disclosure", F.round(F.try_divide(mutual, information), 9))
-        .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
-        .groupBy("term")
-        .agg(
-            F.max("disclosure").alias("disclosure"),
-            F.expr("max(disclosure) FILTER (WHERE is_confirmed) AS confirmed"),
-        )
-    )
+    return _revealing_terms(docs, _holders(docs, policy), policy)
 
 
-def _findings(docs: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``text_id`` of a text that has any, the terms to be ``changed`` and ``removed``."""
+def _findings(docs: DataFrame, holders: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``text_id`` of a text that has any, the sorted terms ``changed`` and ``removed``."""
     terms, (n_terms, n_confirmed) = measure(terms, F.count("*"), F.count("confirmed"), keep=store)
-    has_entity = F.size(detect(F.col("text"), policy.detectors)) > 0
-    texts = (
-        docs.where(F.lit(n_terms > 0))
-        .select(computed_once(whole_text()).alias("text"))
-        .select("text", computed_once(has_entity).alias("has_entity"))
-        .where(F.col("has_entity") | F.lit(n_confirmed > 0))
-        .withColumn("text_id", F.xxhash64("text"))
+    held = holders.select("text_id", F.explode("entities").alias("entity"))
+    beside_entity = (
+        _text_terms(holders)
+        .join(broadcast_if_few(terms.drop("confirmed"), n_terms), "term")
+        .join(held, ["text_id", "entity"], "left_semi")
+        .drop("entity")
+    )
+    confirmed = terms.dropna().groupBy("term").agg(F.max("confirmed").alias("disclosure"))
+    anywhere = _text_terms(_worded(_texts(docs.where(F.lit(n_confirmed > 0))))).join(
+        broadcast_if_few(confirmed, n_confirmed), "term"
     )
-    level = F.expr("if(has_entity, disclosure, confirmed)")
-    found, (n_found,) = measure(
-        _text_terms(texts)
-        .join(broadcast_if_few(terms, n_terms), "term")
-        .where(level.isNotNull())
+    removed = F.when(F.col("disclosure") >= policy.remove_at, F.col("term"))
+    return (
+        beside_entity.unionByName(anywhere)
         .groupBy("text_id")
         .agg(
-            F.collect_set("term").alias("changed"),
-            F.collect_set(F.when(level >= policy.remove_at, F.col("term"))).alias("removed"),
-        ),
-        F.sum(F.size("changed") + 2),
-        keep=store,
+            F.sort_array(F.collect_set("term")).alias("changed"),
+            F.sort_array(F.collect_set(removed)).alias("removed"),
+        )
     )
-    return broadcast_if_few(found, n_found)
 
 
-def _term_spans(text: Column, detected: Column, changed: Column, removed: Column) -> Column:
-    """The spans of the listed terms, as far as no detected span covers them."""
+def _term_spans(
+    text: Column, detected: Column, changed: Column, removed: Column, longest: int
+) -> Column:
+    """The spans of up to ``longest`` listed terms, as far as no detected span covers them."""
+
+    def is_among(terms: Column, span: Column) -> Column:
+        return let(
+            _term_id(span.value),
+            lambda term: term.eqNullSafe(F.get(terms, count_at_most(terms, term, longest) - 1)),
+        )
 
     def judged(span: Column) -> Column:
-        is_removed = F.array_contains(removed, _term_id(span.value))
-        return span.withField("kind", F.when(is_removed, REMOVED).otherwise(GENERALISED))
+        kind = F.when(is_among(removed, span), REMOVED).otherwise(GENERALISED)
+        return span.withField("kind", kind)
 
-    words = matches(text, _TERM, GENERALISED)
-    listed = F.filter(words, lambda span: F.array_contains(changed, _term_id(span.value)))
+    listed = F.filter(matches(text, _TERM, GENERALISED), lambda span: is_among(changed, span))
     free = uncovered(F.concat(detected, F.transform(listed, judged)))
     return F.filter(free, lambda span: span.kind.isin(GENERALISED, REMOVED))
 
@@ -215,7 +230,7 @@ def sanitise(
 
     Detected spans come first, by detector and start, and become ``[EMAIL]`` and so on. Terms
     follow, first the ``generalised`` and then the ``removed`` ones. ``terms`` may be the
-    ``revealing_terms`` of a larger corpus; by default they are those of ``docs``.
+    ``revealing_terms`` of a corpus that includes ``docs``; by default they are those of ``docs``.
 
     A null or empty text has no spans and stays as it is. Time is close to linear in a text's
     length. Repeated rows count in the frequencies, but as one text towards ``min_texts``. An entity
@@ -223,10 +238,15 @@ def sanitise(
     place, the kind that sorts first is shown. Other columns pass through, and an empty table stays
     empty.
     """
-    findings = _findings(docs, revealing_terms(docs, policy) if terms is None else terms, policy)
+    holders = _holders(docs, policy)
+    terms = _revealing_terms(docs, holders, policy) if terms is None else terms
+    sizes = F.sum(F.size("changed") + 2), F.max(F.size("changed"))
+    found = _findings(docs, holders, terms, policy)
+    found, (n_found, longest) = measure(found, *sizes, keep=store)
+    findings = broadcast_if_few(found, n_found)
     working = spare_names(docs, "text", "detected", "text_id", "changed", "removed")
     text, detected, text_id, changed, removed = map(F.col, working)
-    added = F.sort_array(_term_spans(text, detected, changed, removed))
+    added = F.sort_array(_term_spans(text, detected, changed, removed, longest))
     spans = F.when(changed.isNull(), detected).otherwise(F.concat(detected, added))
     sanitised = rewrite(text, F.col("spans"), _replacement)
     return (

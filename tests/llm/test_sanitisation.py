@@ -123,6 +123,16 @@ def test_an_entity_in_every_row_and_repeated_rows_reveal_nothing(spark):
     assert all(len(row.spans) == 1 for row in sanitise(numbered(spark, texts)).collect())
 
 
+def test_a_name_far_from_its_entity_is_removed(spark):
+    texts = [f"Olm {prose(seed, 900)} zv@mail.test" for seed in range(6)]
+    texts += [f"{prose(seed, 900)} Olm zv@mail.test" for seed in range(6, 10)]
+    texts += [prose(seed, 200) for seed in range(10, 100)]
+    found = by_id(sanitise(numbered(spark, texts)))
+    assert texts[0].index("@") > 5000
+    assert all(found[n].sanitised.startswith("[REMOVED] ") for n in range(6))
+    assert all(found[n].sanitised.endswith(" [REMOVED] [EMAIL]") for n in range(6, 10))
+
+
 def test_the_query_reports_the_plain_spans(spark, small_dir):
     found = by_id(queries.personal_data_spans(spark, small_dir))
     for doc_id, doc in by_id(read_table(spark, small_dir, "documents")).items():
