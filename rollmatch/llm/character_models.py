@@ -3,10 +3,14 @@
 The smoothing follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
 Modeling", 1998. A gram is up to four 16-bit symbols in one integer, the latest in the highest bits.
 Shifting drops its earliest symbol, and masking its latest.
+
+No gram is ever dropped. A model that is too large to broadcast stays in a stored table, from which a
+join fetches the entries that some texts need.
 """
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.functions.literals import small_table
 from rollmatch.in_task import scramble, ship_with_tasks
 from rollmatch.llm.text_arrays import SPACE, Alphabet, Lists
 from rollmatch.operators.joins import lookup
@@ -41,6 +46,16 @@ class CharacterModel(NamedTuple):
     leftovers: np.ndarray
 
 
+class StoredModel(NamedTuple):
+    """The rows of ``entries`` whose ``model`` is ``name``.
+
+    Each has a ``key`` and a ``value``: a gram's share, or if it ``is_context``, a leftover.
+    """
+
+    entries: DataFrame
+    name: str
+
+
 def text_grams(alphabet: Alphabet, texts: Sequence[str]) -> Lists:
     """The gram that ends at each symbol of each text, with every gap between words one space."""
     symbols, starts = alphabet.spell(texts)
@@ -99,46 +114,75 @@ def _all_orders(counts: DataFrame) -> DataFrame:
     return counts.withColumn("n", F.lit(ORDER)).unionByName(shorter).withColumn("context", context)
 
 
-def _lowest_level(levels: Counter, max_grams: int) -> int:
-    """The lowest level of counts from which on there are no more than ``max_grams``."""
-    level = 0
-    while sum(n for (_, _, own), n in levels.items() if own >= level) > max_grams:
-        level += 1
-    return level
-
-
 def _sorted_by_hash(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes = scramble(keys.view(np.uint64))
     order = np.argsort(hashes)
     return hashes[order], values[order]
 
 
-def estimate_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
+def model_from(entries: pa.Table) -> CharacterModel:
+    """A model that is exact for all grams whose ``needed_keys`` were looked up for ``entries``."""
+    arrays = []
+    for is_context in (False, True):
+        own = entries.filter(pc.equal(entries["is_context"], is_context))
+        arrays += _sorted_by_hash(own["key"].to_numpy(), own["value"].to_numpy())
+    return CharacterModel(*arrays)
+
+
+def needed_keys(grams: np.ndarray) -> pa.Table:
+    """``is_context`` and ``key`` of all entries that the probabilities of ``grams`` can read."""
+    endings, contexts = [], []
+    for order in range(ORDER, 0, -1):
+        endings.append(pc.unique(grams).to_numpy())
+        contexts.append(pc.unique(endings[-1] % (1 << SYMBOL_BITS * (order - 1))).to_numpy())
+        grams = endings[-1] >> SYMBOL_BITS
+    keys = np.concatenate(endings + contexts).view(np.int64)
+    return pa.table({"is_context": np.arange(len(keys)) >= sum(map(len, endings)), "key": keys})
+
+
+def numbered_entries(models: dict[int, StoredModel]) -> DataFrame:
+    """The entries of stored models under each model's ``number``, with one scan per table."""
+    parts = []
+    for entries in {id(own.entries): own.entries for own in models.values()}.values():
+        rows = [(own.name, number) for number, own in models.items() if own.entries is entries]
+        numbers = small_table(entries.sparkSession, rows, model="string", number="int")
+        parts.append(entries.join(F.broadcast(numbers), "model").drop("model"))
+    return reduce(lambda so_far, more: so_far.unionByName(more), parts)
+
+
+def _entries(grams: DataFrame, orders: DataFrame) -> DataFrame:
+    """The share of every gram and the leftover of every context, under its order's discount."""
+    grams = grams.join(F.broadcast(orders), ["model", "n"])
+    contexts = grams.groupBy("model", "context").agg(
+        F.sum("count").alias("total"), (F.count("*") * F.max("discount")).alias("spared")
+    )
+    shares = lookup(grams, contexts, ["model", "context"]).selectExpr(
+        "model", "false AS is_context", "gram AS key", "(count - discount) / total AS value"
+    )
+    return shares.union(contexts.selectExpr("model", "true", "context", "spared / total"))
+
+
+def estimate_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel | StoredModel]:
     """A model for each ``model`` name, from the ``count`` of each of its longest ``gram``s.
 
-    All counts go into the estimate. If the models have over ``max_grams`` grams between them, the
-    rarest are not stored, and their share falls to the shorter grams of their context.
+    Every model keeps all its grams. In the order of their names, models are collected as far as
+    they have no more than ``max_grams`` between them, and the others stay stored.
     """
     grams = store(_all_orders(store(counts)))
-    level = F.ceil(F.log2(F.col("count") - 0.5)).alias("level")
-    levels = Counter()
-    for name, n, own, n_grams in grams.groupBy("model", "n", level).count().collect():
-        levels[name, n, max(own, 0)] += n_grams
-    totals = grams.groupBy("model", "context").agg(F.sum("count").alias("total"))
-    kept = grams.where(F.greatest(level, F.lit(0)) >= _lowest_level(levels, max_grams))
-    table = lookup(kept, totals, ["model", "context"]).toArrow().sort_by("gram")
-
-    models = {}
-    for name in sorted({name for name, _, _ in levels}):
-        own = table.filter(pc.equal(table["model"], name))
-        n, gram, context, count, total = (
-            own[column].to_numpy() for column in ("n", "gram", "context", "count", "total")
-        )
-        once, twice = (np.array([levels[name, n, own] for n in range(ORDER + 1)]) for own in (0, 1))
-        discounts = (once / (once + 2 * twice).clip(1)).clip(*DISCOUNT_RANGE)
-        contexts, firsts, places = np.unique(context, return_index=True, return_inverse=True)
-        unlisted = total[firsts] - np.bincount(places, count, len(contexts))
-        leftovers = (unlisted + np.bincount(places, discounts[n], len(contexts))) / total[firsts]
-        shares = _sorted_by_hash(gram, (count - discounts[n]) / total)
-        models[name] = CharacterModel(*shares, *_sorted_by_hash(contexts, leftovers))
-    return models
+    figures = F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
+    sizes, discounts = Counter(), []
+    for name, n, size, once, twice in grams.groupBy("model", "n").agg(*figures).collect():
+        sizes[name] += size
+        discount = np.clip(once / max(once + 2 * twice, 1), *DISCOUNT_RANGE)
+        discounts.append((name, n, float(discount)))
+    orders = small_table(counts.sparkSession, discounts, model="string", n="int", discount="double")
+    entries = store(_entries(grams, orders))
+
+    fitting, room = [], max_grams
+    for name in sorted(sizes):
+        if sizes[name] <= room:
+            fitting.append(name)
+            room -= sizes[name]
+    table = entries.where(F.col("model").isin(fitting)).toArrow()
+    collected = {name: model_from(table.filter(pc.equal(table["model"], name))) for name in fitting}
+    return {name: StoredModel(entries, name) for name in sorted(sizes)} | collected

@@ -7,7 +7,7 @@ texts show what is typical of unseen writing in the language, and read backwards
 in the same letters. Only medians are used, which junk among the training texts does not move.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,18 +22,25 @@ from rollmatch.in_task import ship_with_tasks
 from rollmatch.llm.character_models import (
     SYMBOL_BITS,
     CharacterModel,
+    StoredModel,
     cross_entropies,
     estimate_models,
+    model_from,
+    needed_keys,
+    numbered_entries,
     text_grams,
 )
 from rollmatch.llm.columns import spare_names, whole_text
 from rollmatch.llm.text_arrays import SLICE_BYTES, Alphabet, slices
+from rollmatch.session import store, task_count
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-# The grams of all models together, at 16 to 32 bytes each: the bound on what is broadcast.
+# The grams that are broadcast, at 16 to 32 bytes each. Models beyond that are read by a join,
 MAX_GRAMS = 2_000_000
+# which fetches an entry once for each bundle of texts of about this size.
+BUNDLE_BYTES = 8 << 20
 # How far the limits lie from typical texts (0) towards foreign ones and dead heats (1).
 TOLERANCE = 0.7
 # A language with fewer set-aside texts rejects only what it predicts worse than blind guessing.
@@ -56,7 +63,7 @@ class Calibration(NamedTuple):
 
 
 class Language(NamedTuple):
-    model: CharacterModel
+    model: CharacterModel | StoredModel
     calibration: Calibration = Calibration()
 
 
@@ -86,15 +93,20 @@ def _judge(entropies: np.ndarray, sizes: np.ndarray, calibrations: np.ndarray) -
     return [best, 1 / odds.sum(1), entropy, lead, is_foreign | is_mixed]
 
 
-def _verdicts(docs: DataFrame, languages: dict[str, Language], text: Column) -> Column:
+def _judging(docs: DataFrame, languages: dict[str, Language]) -> Callable[..., Iterator[pa.Array]]:
+    """What a task runs on batches of texts, given their ``entries`` of the stored models."""
     names = list(languages)
     calibrations = np.array([own.calibration for own in languages.values()])
-    arrays = [tuple(own.model) for own in languages.values()]
+    arrays = [None if isinstance(own, StoredModel) else tuple(own) for own, _ in languages.values()]
     shared = docs.sparkSession.sparkContext.broadcast(arrays)
     result = to_arrow_type(StructType.fromDDL(_RESULT))
 
-    def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        models, alphabet = [CharacterModel(*own) for own in shared.value], Alphabet()
+    def verdicts(batches: Iterable[pa.Array], entries: pa.Table | None) -> Iterator[pa.Array]:
+        alphabet = Alphabet()
+        models = [
+            CharacterModel(*own) if own else model_from(entries.filter(pc.field("number") == at))
+            for at, own in enumerate(shared.value)
+        ]
         for texts in (b[cut].to_pylist() for b in batches for cut in slices(b, 2 * SLICE_BYTES)):
             found = [(UNDETERMINED, 0.0, None, None, True)] * len(texts)
             rows = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
@@ -105,7 +117,57 @@ def _verdicts(docs: DataFrame, languages: dict[str, Language], text: Column) ->
                     found[row] = (names[best], *figures)
             yield pa.array(found, result)
 
-    return F.arrow_udf(verdicts, _RESULT).asNondeterministic()(text)
+    return verdicts
+
+
+def _bundle_keys(bundle: pa.Table) -> pa.Table:
+    alphabet, texts = Alphabet(), bundle["text"].combine_chunks()
+    grams = (text_grams(alphabet, texts[cut].to_pylist()).values for cut in slices(texts))
+    keys = needed_keys(np.concatenate([pc.unique(own).to_numpy() for own in grams]))
+    return keys.append_column("bundle", pa.repeat(bundle["bundle"][0], len(keys)))
+
+
+def _joined_verdicts(docs: DataFrame, entries: DataFrame, judging: Callable) -> DataFrame:
+    """Each different text's digest and verdict, with only its bundle's entries in memory."""
+
+    def judge_bundle(bundle: pa.Table, own: pa.Table) -> pa.Table:
+        verdicts = pa.chunked_array(judging([bundle["text"].combine_chunks()], own))
+        return pa.table({"digest": bundle["digest"], "verdict": verdicts})
+
+    texts = docs.select(whole_text().alias("text"))
+    n_bundles = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUNDLE_BYTES + 1
+    n_tasks = max(n_bundles, task_count(docs.sparkSession))
+    bundles = (
+        texts.distinct()
+        .withColumn("bundle", F.pmod(F.xxhash64("text"), F.lit(n_bundles)))
+        .repartition(n_tasks, "bundle")
+    )
+    fetched = (
+        bundles.groupBy("bundle")
+        .applyInArrow(_bundle_keys, "is_context boolean, key bigint, bundle bigint")
+        .join(entries, ["is_context", "key"])
+        .repartition(n_tasks, "bundle")
+    )
+    return store(
+        bundles.withColumn("digest", F.sha2("text", 256))
+        .groupBy("bundle")
+        .cogroup(fetched.groupBy("bundle"))
+        .applyInArrow(judge_bundle, f"digest string, verdict struct<{_RESULT}>")
+    )
+
+
+def _with_verdicts(docs: DataFrame, languages: dict[str, Language], name: str) -> DataFrame:
+    judging = _judging(docs, languages)
+    models = enumerate(own.model for own in languages.values())
+    if stored := {number: own for number, own in models if isinstance(own, StoredModel)}:
+        (digest,) = spare_names(docs, "digest")
+        found = _joined_verdicts(docs, numbered_entries(stored), judging).toDF(digest, name)
+        return docs.join(found, F.sha2(whole_text(), 256) == F.col(digest), "left").drop(digest)
+
+    def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from judging(batches, None)
+
+    return docs.withColumn(name, F.arrow_udf(verdicts, _RESULT).asNondeterministic()(whole_text()))
 
 
 def _calibrations(
@@ -167,6 +229,6 @@ def identify_languages(docs: DataFrame, languages: dict[str, Language]) -> DataF
     read. An empty table stays empty.
     """
     (name,) = spare_names(docs, "verdict")
-    judged = docs.withColumn(name, _verdicts(docs, languages, whole_text()))
+    judged = _with_verdicts(docs, languages, name)
     fields = judged.schema[name].dataType.names
     return judged.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
