@@ -33,6 +33,8 @@ GENERALISED, REMOVED = "generalised", "removed"
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # A text is no copy if it is the first with its entity to have this share of its word pairs.
 _NOVELTY = 0.5
+# Thin evidence is weighed as if the term had also been seen in this many texts without the entity.
+_SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class Policy:
     """What is protected, and how much a term may tell about it.
 
     A term occurs with an entity if one text holds both, however far apart. If they share fewer than
-    ``min_texts`` different texts, their disclosure is ignored. If they share that many which are
+    ``min_texts`` different texts, their disclosure is smoothed. If they share that many which are
     no copies of each other, it is confirmed, and holds for texts without the entity too.
     """
 
@@ -142,6 +144,8 @@ def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> Dat
         keep=store,
     )
     originals = _originals(holders, mentions.where(F.col("n_holders") >= policy.min_texts))
+    n_texts = F.col("n_texts")
+    trust = F.when(n_texts < policy.min_texts, n_texts / (n_texts + _SMOOTHING)).otherwise(1.0)
     return (
         _text_terms(holders)
         .join(broadcast_if_few(frequencies, n_terms), "term")
@@ -153,8 +157,7 @@ def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> Dat
             F.count("*").alias("n_texts"),
             (F.count_if("is_original") >= policy.min_texts).alias("is_confirmed"),
         )
-        .where(F.col("n_texts") >= policy.min_texts)
-        .withColumn("disclosure", disclosure(F.col("together"), with_entity))
+        .withColumn("disclosure", disclosure(trust * F.col("together"), with_entity))
         .where(F.col("disclosure") >= threshold)
         .withColumn("confirmed", F.when(F.col("is_confirmed"), F.col("disclosure")))
         .select("entity", "term", "disclosure", "confirmed")

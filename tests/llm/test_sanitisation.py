@@ -133,6 +133,33 @@ def test_a_name_far_from_its_entity_is_removed(spark):
     assert all(found[n].sanitised.endswith(" [REMOVED] [EMAIL]") for n in range(6, 10))
 
 
+def test_a_rare_entity_hides_its_terms_in_its_own_texts_only(spark):
+    changes = {
+        "ask Olm at a@mail.test or 10.1.2.3": "ask O. at [EMAIL] or [IP]",
+        "ask Zorvath at +1 555 010 0199": "ask Z. at [PHONE]",
+        "Zorvath at +1 555 010 0199": "Z. at [PHONE]",
+        "ask Quib at b@mail.test": "ask Q. at [EMAIL]",
+        "Quib at b@mail.test": "Q. at [EMAIL]",
+        "ask Zorvath": "ask Zorvath",
+        "ask Quib or c@mail.test": "ask Quib or [EMAIL]",
+    }
+    clean = [f"ask at {prose(seed, 5)} or" for seed in range(10_000 - len(changes))]
+    docs = numbered(spark, [*changes, *clean])
+    terms = store(revealing_terms(docs))
+    (zorvath,) = terms.where(F.col("term") == F.xxhash64(F.lit("zorvath"))).collect()
+    assert zorvath.disclosure == pytest.approx(1 + math.log(2 / 3 * 2 / 2.5) / math.log(10_000 / 2))
+    found = by_id(sanitise(docs, terms=terms))
+    assert [found[n].sanitised for n in range(len(found))] == [*changes.values(), *clean]
+
+
+def test_a_list_of_addresses_is_paired_with_its_terms_once(spark):
+    listing = " ".join(f"Name{n} box{n}@mail.test" for n in range(2000))
+    docs = numbered(spark, [listing, *["mail test"] * 200])
+    terms = store(revealing_terms(docs))
+    assert terms.count() == 4000
+    assert by_id(sanitise(docs, terms=terms))[0].sanitised == " ".join(["N. [EMAIL]"] * 2000)
+
+
 def test_the_query_reports_the_plain_spans(spark, small_dir):
     found = by_id(queries.personal_data_spans(spark, small_dir))
     for doc_id, doc in by_id(read_table(spark, small_dir, "documents")).items():
