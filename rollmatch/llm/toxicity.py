@@ -3,21 +3,24 @@
 Training is FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013).
 Each feature has its own learning rate, so a rare insult is learned from a few texts, and the L1
 term leaves all but a few weights at exactly zero. The labelled texts are dealt into shards of
-bounded size that learn side by side. A shard's state is a quadratic objective per feature, so Spark
-merges the shards by averaging their states. Scoring is one scan with the few weights broadcast.
+bounded size that are hashed side by side. The updates depend on each other, so one learner applies
+them all, reading one text's slots at a time from its disk. The model is thus the same for any
+number of shards. Scoring is one scan with the few weights broadcast.
 """
 
 import math
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import chain, repeat
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.in_task import scramble, ship_with_tasks
+from rollmatch.in_task import rows_of, scramble, ship_with_tasks
 from rollmatch.llm.columns import whole_text
 from rollmatch.llm.text_arrays import Alphabet, Lists, run_starts, slices
 from rollmatch.session import materialize
@@ -78,10 +81,10 @@ class Ftrl:
     def weights(self, z: np.ndarray, norm: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) * self.alpha / (self.beta + norm)
 
-    def learn(self, examples: list[tuple[np.ndarray, int]], values: np.ndarray) -> tuple:
+    def learn(self, examples: Iterable[tuple[np.ndarray, int]], values: np.ndarray) -> tuple:
         """The state ``z`` and ``norm`` after all passes over (features, label) examples."""
         z, norm = np.zeros(len(values)), np.zeros(len(values))
-        for features, label in examples * self.epochs:
+        for features, label in chain.from_iterable(repeat(examples, self.epochs)):
             own_z, own_norm, own_values = z[features], norm[features], values[features]
             weights = self.weights(own_z, own_norm)
             gradient = (_probability(weights @ own_values) - label) * own_values
@@ -90,22 +93,70 @@ class Ftrl:
         return z, norm
 
 
-def _learn_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
-    """A shard's state, without the features that only one text has or that hardly ever erred."""
-    shard = shard.sort_by([("order", "ascending"), ("toxic", "ascending")])
-    alphabet, texts, rows = Alphabet("LMN"), shard["text"].combine_chunks(), []
-    for cut in slices(texts):
-        rows += _features(alphabet.words(texts[cut].to_pylist())).split()
+def _pack(slots: np.ndarray) -> bytes:
+    """The gaps between ascending 24-bit slots. Their high bytes go last, where they compress."""
+    gaps = np.diff(slots, prepend=0)
+    return gaps.astype("<u2").tobytes() + (gaps >> 16).astype("u1").tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    count = len(packed) // 3
+    low, high = np.frombuffer(packed, "<u2", count), np.frombuffer(packed, "u1", count, 2 * count)
+    return (high.astype(np.intp) << 16 | low).cumsum()
+
+
+class _Examples:
+    """Labelled feature lists in a file, which can be read again and again in their keys' order."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file = file
+        self._index: list[tuple[int, int, int, int]] = []
+
+    def add(self, key: int, label: int, packed: bytes) -> None:
+        self._index.append((key, label, self._file.tell(), len(packed)))
+        self._file.write(packed)
+
+    def keep(self, is_kept: np.ndarray) -> None:
+        """Drop all other features, and number the kept ones from 0."""
+        places = np.cumsum(is_kept, dtype=np.int32)
+        index, self._index = self._index, []
+        for key, label, start, size in index:
+            own = self._read(start, size)
+            self._file.seek(start)
+            self.add(key, label, _pack(places[own[is_kept[own]]] - 1))
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, int]]:
+        return ((self._read(start, size), label) for _, label, start, size in sorted(self._index))
+
+    def _read(self, start: int, size: int) -> np.ndarray:
+        self._file.seek(start)
+        return _unpack(self._file.read(size))
+
+
+def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    alphabet = Alphabet("LMN")
+    for part in (batch[cut] for batch in batches for cut in slices(batch["text"])):
+        rows = _features(alphabet.words(part["text"].to_pylist())).split()
+        slots = pa.array(map(_pack, rows), pa.binary())
+        yield pa.record_batch({"order": part["order"], "toxic": part["toxic"], "slots": slots})
+
+
+def _learn(batches: Iterator[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
+    """The weights that all texts teach, without the features that only one of them has."""
     was_seen, recurs = np.zeros((2, 1 << HASH_BITS), bool)
     was_seen[0] = True
-    for own in rows:
-        recurs[own] = was_seen[own]
-        was_seen[own] = True
-    slots = np.flatnonzero(recurs)
-    places = np.cumsum(recurs, dtype=np.int32)
-    features = (places[own[recurs[own]]].astype(np.intp) - 1 for own in rows)
-    z, norm = ftrl.learn(list(zip(features, shard["toxic"].to_pylist())), _values(slots))
-    return pa.table({"slot": slots, "z": z, "norm": norm}).filter(norm > ftrl.l1 / 100)
+    with tempfile.TemporaryFile() as file:
+        examples = _Examples(file)
+        for order, toxic, packed in rows_of(batches):
+            own = _unpack(packed)
+            recurs[own] = was_seen[own]
+            was_seen[own] = True
+            examples.add(order, toxic, packed)
+        examples.keep(recurs)
+        slots = np.flatnonzero(recurs)
+        z, norm = ftrl.learn(examples, _values(slots))
+    active = np.abs(z) > ftrl.l1
+    yield pa.record_batch({"slot": slots[active], "weight": ftrl.weights(z[active], norm[active])})
 
 
 def train_toxicity(
@@ -125,22 +176,18 @@ def train_toxicity(
         .limit(max_labels)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    n_shards = max(math.ceil((n_bytes or 0) / SHARD_BYTES), 1)
-    states = (
-        texts.select("text", "toxic", F.xxhash64("text").alias("order"))
+    texts = texts.select("text", "toxic", F.xxhash64("text").alias("order"))
+    sizes = texts.select("order", "toxic", F.octet_length("text").alias("size")).distinct()
+    n_shards = max(math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / SHARD_BYTES), 1)
+    learned = (
+        texts.repartition(n_shards, "order")
         .distinct()
-        .withColumn("shard", F.pmod("order", F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _learn_shard(shard, ftrl), "slot bigint, z double, norm double")
-    )
-    means = states.groupBy("slot").agg(
-        *((F.sum(own) / n_shards).alias(own) for own in ("z", "norm"))
+        .mapInArrow(_hash_texts, "order bigint, toxic int, slots binary")
+        .repartition(1)
+        .mapInArrow(lambda batches: _learn(batches, ftrl), "slot bigint, weight double")
     )
-    active = means.where(F.abs("z") > ftrl.l1).toArrow().sort_by("slot")
-    slots, z, norm = (column.to_numpy() for column in active.columns)
-    return ToxicityModel(slots, ftrl.weights(z, norm).round(9))
+    slots, weights = (column.to_numpy() for column in learned.toArrow().sort_by("slot").columns)
+    return ToxicityModel(slots, weights.round(9))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

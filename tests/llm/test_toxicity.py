@@ -64,6 +64,21 @@ def test_words_and_skip_grams_are_learned_with_few_weights(spark, monkeypatch, s
     assert len(model.slots) < 500
 
 
+def test_a_rare_insult_is_learned_alike_from_one_shard_and_from_twenty(spark, monkeypatch):
+    rare = [(f"{prose(seed, 20)} snarfle {prose(-seed, 20)}", 1) for seed in range(5000, 5020)]
+    texts, truths = zip(*map(remark, range(2000)), *rare)
+    docs, labels = numbered(spark, texts), frame(spark, list(enumerate(truths)), LABELS)
+    probes = numbered(spark, [f"{prose(9000, 40)} {word}" for word in ("snarfle", "")])
+    models = []
+    for n_shards in (1, 20):
+        shard_bytes = math.ceil(len("".join(texts).encode()) / n_shards)
+        monkeypatch.setattr(toxicity, "SHARD_BYTES", shard_bytes)
+        models.append(train_toxicity(docs, labels))
+        found = by_id(score_toxicity(probes, models[-1]))
+        assert found[1].score < 0.5 < found[0].score
+    assert all(map(np.array_equal, *models))
+
+
 def test_without_labels_every_score_is_even(spark):
     docs = numbered(spark, ["some text", None])
     model = train_toxicity(docs, frame(spark, [], LABELS))
