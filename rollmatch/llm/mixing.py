@@ -5,7 +5,8 @@ and this stream is cut into blocks of one size. The blocks of the mix are seats,
 the source with the highest quotient ``target / (2 * seats + 1)`` (Balinski and Young, "Fair
 Representation", 1982). More seats never cost a source one, so every shard takes the next stretch of
 seats and gets whole-numbered quotas close to the overall proportions. A source fills its quotas
-with blocks in a seeded order, finishing one pass over its documents before it starts the next.
+with blocks in a seeded order, finishing one pass over its documents before it starts the next. Its
+last block is cut short at its target, so that a source smaller than a block still has its share.
 
 Only one total per source is collected. Documents find their own blocks by arithmetic.
 """
@@ -42,6 +43,7 @@ _PLAN = {
     "source": "string",
     "size": "bigint",
     "target": "double",
+    "quota": "bigint",
     "shard_ends": "array<bigint>",
     "passes": "array<struct<first: bigint, n_blocks: bigint, stride: bigint, shift: bigint>>",
 }
@@ -131,28 +133,28 @@ def _pieces(
 
     def draw_of(number: Column) -> Column:
         own = plan.passes[F.call_function("div", number * block, plan["size"])]
-        return own.first + ((number - own.first) * own.stride + own.shift) % own.n_blocks
+        drawn = own.first + ((number - own.first) * own.stride + own.shift) % own.n_blocks
+        # The short block at the end of the stream is drawn last.
+        return F.when(number < block_at(plan["size"] * max_repeats), drawn).otherwise(number)
 
     def in_pass(pass_no: Column) -> Column:
         start = pass_no * plan["size"] + offset
-        touched = F.filter(
-            F.sequence(block_at(start), block_at(start + size - 1)),
-            lambda number: number < block_at(plan["size"] * max_repeats),
-        )
+        touched = F.sequence(block_at(start), block_at(start + size - 1))
 
         def piece(number: Column, draw: Column) -> Column:
+            length = F.least(plan.quota - draw * block, F.lit(block))
             return F.struct(
                 pass_no.alias("pass_no"),
                 count_at_most(plan.shard_ends, draw, n_shards).alias("shard"),
                 draw.alias("block"),
                 F.greatest(number * block - start, F.lit(0)).alias("start"),
-                F.least((number + 1) * block - start, size).alias("end"),
+                F.least(number * block + length - start, size).alias("end"),
             )
 
         return F.transform(touched, lambda n: let(draw_of(n), lambda draw: piece(n, draw)))
 
     passes = F.filter(F.lit(list(range(max_repeats))), lambda _: size > 0)
-    return F.filter(F.flatten(F.transform(passes, in_pass)), lambda piece: piece.shard < n_shards)
+    return F.filter(F.flatten(F.transform(passes, in_pass)), lambda piece: piece.start < piece.end)
 
 
 def mix_sources(
@@ -169,9 +171,10 @@ def mix_sources(
 
     Sources share the mix by ``weights``, in which an unlisted source has 0. No ``target`` exceeds
     ``max_repeats`` times its ``source_size``; the excess goes to the others by weight. A source
-    gets its target to within about a block, and ``taken`` is a document's part of that. ``pieces``
+    gets its target, rounded up to a token, and ``taken`` is a document's part of that. ``pieces``
     lists it: the ``pass_no``, the ``shard``, the source's ``block`` and the tokens from ``start``
-    up to ``end``. Runs with one seed agree, whatever the cluster and its partitions.
+    up to ``end``. Runs with one seed agree, whatever the cluster and its partitions. If
+    ``block_tokens`` is given, every block has just that size, and targets are met to about a block.
 
     A null source is a source of its own. A null or empty text has size 0 and gives nothing, and a
     very long one spans many blocks. Repeated rows count as separate documents, and tied quotients
@@ -192,14 +195,20 @@ def mix_sources(
     votes = [Fraction(weights.get(name, 0)) for name in sizes]
     targets = capped_shares(Fraction(scale) * sum(sizes.values()), votes, caps)
     block = block_tokens or _block_size(targets)
-    n_blocks, capacities = round(sum(targets) / block), [cap // block for cap in caps]
+    if block_tokens:
+        limits = [cap - cap % block for cap in caps]
+    else:
+        limits = [math.ceil(target) for target in targets]
+    capacities = [-(-limit // block) for limit in limits]
+    n_blocks = round(sum(targets) / block) if block_tokens else sum(capacities)
     houses = [n_blocks * (shard + 1) // n_shards for shard in range(n_shards)]
-    shard_ends = zip(*(sainte_lague(house, targets, capacities) for house in houses))
+    shard_ends = list(zip(*(sainte_lague(house, targets, capacities) for house in houses)))
+    quotas = (min(ends[-1] * block, limit) for ends, limit in zip(shard_ends, limits))
     passes = (
         _passes(tokens, block, max_repeats, random.Random(f"{seed} {name!r}"))
         for name, tokens in sizes.items()
     )
-    rows = zip(sizes, sizes.values(), map(float, targets), shard_ends, passes)
+    rows = zip(sizes, sizes.values(), map(float, targets), quotas, shard_ends, passes)
 
     working = spare_names(sized, "plan", "offset")
     plan, offset = map(F.col, working)

@@ -1,5 +1,6 @@
 """Apportionment against seat-by-seat counting, and the mix against its targets."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -7,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.llm import queries
+from rollmatch.llm import mixing, queries
 from rollmatch.llm.mixing import capped_shares, mix_sources, mixed_texts, sainte_lague, word_count
 from rollmatch.session import store
 from tests.llm.support import frame
@@ -101,6 +102,19 @@ def test_texts_are_whole_documents_or_unbroken_stretches(mixed):
     assert taken == dict(mixed.where("taken > 0").groupBy("doc_id").sum("taken").collect())
 
 
+@pytest.mark.parametrize("weight", [1, 0.001])
+def test_a_source_smaller_than_a_block_gets_its_target(spark, monkeypatch, weight):
+    monkeypatch.setattr(mixing, "MAX_BLOCKS", 16)
+    rows = [(n, "ab"[n % 2], "w " * 101) for n in range(60)] + [(60, None, "x y z " * 5)]
+    weights = {"a": 5, "b": 2, None: weight}
+    mixed = store(mix_sources(frame(spark, rows, SCHEMA), weights, word_count(), 1.5, 2))
+    taken = Counter()
+    for row in mixed_texts(mixed).collect():
+        taken[row.source] += len(row.text.split())
+    assert taken[None] > 0
+    assert taken == {row.source: math.ceil(row.target) for row in mixed.collect()}
+
+
 def test_the_query_comes_near_every_target(spark, small_dir):
     rows, taken = queries.source_mix(spark, small_dir).collect(), defaultdict(int)
     for row in rows:
