@@ -14,7 +14,7 @@ _PLACE_MASK = (1 << 33) - 1
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 1 without gaps, in no particular order but the same on every read."""
+    """Number the rows from 1 without gaps, the same on every read; sorted rows in their order."""
     placed = materialize(
         rows.withColumns(
             {

@@ -1,37 +1,61 @@
-"""Tables in a relational database, over JDBC. Connection settings never stand in the code."""
+"""Tables in a relational database, over JDBC. Connection settings never stand in the code.
 
-import re
+Executors never write to a live table, because a task that is lost just after its commit would add
+its rows again. They fill a staging table, which is counted, and then renamed or copied over inside
+the database. One job at a time may write to a table.
+"""
+
+import logging
 import uuid
-from collections.abc import Iterable, Mapping
-from contextlib import closing
-from dataclasses import dataclass, field
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import count, pairwise
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollmatch.session import MissingSetting, measure, runs_on_one_machine, scratch_folder
+from rollmatch.sources.chunks import CHUNK_ROWS, FIRST_ROW, Chunk, Ledger, Wave, Waves
+from rollmatch.sources.jdbc import Jdbc
+
+logger = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.rollmatch.jdbc."
-BATCH_ROWS = 30_000
-FETCH_ROWS = 10_000
 WRITE_ATTEMPTS = 3
+# A table with these columns has each appended row stamped with its ledger entry.
+STAMPS = {"chunk_no": "bigint", "run_no": "int"}
+
+# Databases index only short texts, and may take two spellings for one. A text in a key is
+# therefore enforced through its digest, in a column with this suffix.
+_DIGEST_SUFFIX = "__sha256"
+
+# Told of each chunk that is written and not yet committed. If it raises, the chunk is undone.
+Watcher = Callable[[Chunk], None]
+
 
-# The class of SQLSTATE codes that a missing table raises.
-_UNKNOWN_OBJECT = "42"
+def log_progress(chunk: Chunk) -> None:
+    """The watcher that lets every chunk commit."""
+    done = chunk.first_row + chunk.n_rows
+    logger.info("chunk %d: %d of %d rows", chunk.chunk_no, done, chunk.batch_rows)
 
 
 @dataclass(frozen=True)
-class Database:
-    """A database given by Spark's JDBC ``options``, used over up to ``connections`` at a time."""
+class Database(Jdbc):
+    """A database used over up to ``connections`` at a time, ``chunk_rows`` to a transaction."""
 
-    spark: SparkSession
-    options: Mapping[str, str] = field(repr=False)
     connections: int = 8
+    chunk_rows: int = CHUNK_ROWS
+
+    def __post_init__(self) -> None:
+        if min(self.connections, self.chunk_rows) < 1:
+            raise ValueError("a database needs a connection, and a chunk a row")
 
     @classmethod
-    def from_session(cls, spark: SparkSession, embedded_if_unset: bool = False) -> "Database":
+    def from_session(
+        cls, spark: SparkSession, embedded_if_unset: bool = False, chunk_rows: int = CHUNK_ROWS
+    ) -> "Database":
         """Take ``url``, ``user`` and so on from the settings under ``spark.rollmatch.jdbc.``.
 
         With ``embedded_if_unset``, a local session without a URL gets a new Derby database that
@@ -47,43 +71,60 @@ class Database:
             if not (embedded_if_unset and runs_on_one_machine(spark)):
                 raise MissingSetting(f"set {SETTING_PREFIX}url to a database that executors reach")
             options["url"] = _embedded_url(spark)
-        return cls(spark, options, connections)
-
-    def replace_table(self, rows: DataFrame, table: str, key: str = "rec_no") -> None:
-        """Drop and recreate ``table`` from ``rows``, indexed by ``key``. A failed insert raises."""
-        self._fill(rows, table)
-        statements = [f"CREATE INDEX {_new_name('by_key')} ON {table} ({self._quoted(key)})"]
-        if self._exists(f"{table}_batches"):
-            statements.append(f"DELETE FROM {table}_batches")
-        self._transact(*statements)
+        return cls(spark, options, connections, chunk_rows)
 
-    def append_table(self, rows: DataFrame, table: str, batch: str = "") -> None:
-        """Add all of ``rows`` to ``table``, or none. A named ``batch`` is added only once.
+    def replace_table(self, rows: DataFrame, table: str, key: Sequence[str] = ("rec_no",)) -> None:
+        """Make ``rows`` the content of ``table``, with ``key`` as its primary key.
 
-        Executors fill a staging table. One transaction then copies it and enters the batch in
-        ``<table>_batches``, so neither a repeated task nor a repeated call can double a row.
+        The earlier table and its ledger stay until the new rows are complete and the database has
+        accepted their key. A failed insert, and a null or repeated key, raise.
+        """
+        types = dict(rows.dtypes)
+        enforced = [name + _DIGEST_SUFFIX * (types[name] == "string") for name in key]
+        rows, (n_rows,) = measure(_with_digests(rows, enforced), F.count("*"))
+        waves = Waves(rows, 0, n_rows, self.chunk_rows, self.connections)
+        with self._staged(table, rows.schema, waves, enforced) as staging:
+            if key:
+                self.execute(f"ALTER TABLE {staging} ADD PRIMARY KEY ({self.quoted(*enforced)})")
+            replaced = [*Ledger(self, table).tables(), *filter(self.exists, [table])]
+            drops = (f"DROP TABLE {name}" for name in replaced)
+            self.execute(*drops, self.renaming(staging, table))
+
+    def append_table(
+        self, rows: DataFrame, table: str, batch: str = "", watch: Watcher = log_progress
+    ) -> None:
+        """Add ``rows`` to ``table`` in chunks, each committed together with its ledger entry.
+
+        A chunk that fails leaves no row and raises; the chunks before it stay. Calling this again
+        with the same rows and the same ``batch`` name adds only what is missing, whatever the
+        order of the rows, the cluster or the chunk size. A missing table is made without a key.
         """
-        batch = batch or _new_name("batch")
-        ledger, staging = f"{table}_batches", _new_name("staged")
-        if not re.fullmatch(r"[\w.-]{1,200}", batch):
-            raise ValueError(
-                f"a batch name may hold only letters, digits, '_', '.', '-': {batch!r}"
-            )
-        if not self._exists(ledger):
-            self._transact(f"CREATE TABLE {ledger} (batch VARCHAR(200) PRIMARY KEY)")
-        if self._count(f"{ledger} WHERE batch = '{batch}'"):
-            return
-        self._fill(rows, staging)
-        columns = ", ".join(map(self._quoted, rows.columns))
-        try:
-            if not self._exists(table):
-                self._write(rows.limit(0), table, "append")
-            self._transact(
-                f"INSERT INTO {ledger} VALUES ('{batch}')",
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-            )
-        finally:
-            self._transact(f"DROP TABLE {staging}")
+        batch, ledger = batch or _new_name("batch"), Ledger(self, table)
+        if not self.exists(table):
+            self.replace_table(rows.limit(0), table, key=())
+        run_no, declared = ledger.begin(batch), self.scan(table).columns
+        rows = _with_digests(rows, declared)
+        rows, (n_rows, digest) = measure(rows, F.count("*"), _content_digest(rows.columns))
+        start = ledger.committed_rows(batch, digest)
+        stamps = [name for name in STAMPS if name in declared and name not in rows.columns]
+        numbers = count(ledger.next_chunk_no())
+
+        def commit(chunk: Chunk, staging: str) -> None:
+            values = [self.quoted(*rows.columns), *(str(getattr(chunk, name)) for name in stamps)]
+            with self.transaction() as run:
+                run(ledger.entry(chunk, batch, digest))
+                run(
+                    f"INSERT INTO {table} ({self.quoted(*rows.columns, *stamps)}) "
+                    f"SELECT {', '.join(values)} FROM {staging} "
+                    f"WHERE {self.quoted(FIRST_ROW)} = {chunk.first_row}"
+                )
+                watch(chunk)
+
+        in_order = rows.orderBy(*rows.columns)
+        for wave in Waves(in_order, start, n_rows, self.chunk_rows, self.connections):
+            with self._staged(table, wave.rows.schema, [wave]) as staging:
+                for first_row, size in wave.sizes.items():
+                    commit(Chunk(next(numbers), run_no, first_row, size, n_rows), staging)
 
     def read_table(self, table: str, key: str = "rec_no") -> DataFrame:
         """Scan all of ``table`` in parallel, each connection one range of the integer ``key``.
@@ -91,77 +132,54 @@ class Database:
         Ids often come in far-apart runs, so the ranges are cut at quantiles of the key, which a
         first scan of that column alone finds.
         """
-        column = self._quoted(key)
+        column, shares = self.quoted(key), None
 
         def ranges(cuts: Iterable[int]) -> list[str]:
             cuts = sorted(set(cuts))
             inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
             return [f"{column} IS NULL", f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
 
-        ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) key_ends"
-        (low, high), parts = self._scan(ends).first(), range(1, self.connections)
-        if low is None or not parts:
-            return self._scan(table)
-        keys = self._scan(table, ranges(low + (high - low) * n // self.connections for n in parts))
-        quantiles = F.percentile_approx(key, [n / self.connections for n in parts])
-        return self._scan(table, ranges(keys.agg(quantiles).first()[0]))
-
-    def _fill(self, rows: DataFrame, table: str) -> None:
-        """Write ``table`` anew.
-
-        An executor that is lost just after its commit has its share inserted again, so the rows
-        are counted afterwards, and written once more if there are too many.
-        """
-        rows, (n_rows,) = measure(rows.repartition(self.connections), F.count("*"))
+        low, high = self.first(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
+        parts = range(1, self.connections)
+        if low is not None and parts:
+            even = ranges(low + (high - low) * n // self.connections for n in parts)
+            quantiles = F.percentile_approx(key, [n / self.connections for n in parts])
+            shares = ranges(self.scan(table, even).agg(quantiles).first()[0])
+        rows = self.scan(table, shares)
+        return rows.drop(*(name for name in rows.columns if name.endswith(_DIGEST_SUFFIX)))
+
+    @contextmanager
+    def _staged(
+        self, table: str, schema: StructType, waves: Iterable[Wave], key: Sequence[str] = ()
+    ) -> Iterator[str]:
+        """Yield the name of a new table beside ``table`` that holds each row of the waves once."""
+        namespace, dot, _ = table.rpartition(".")
         for _ in range(WRITE_ATTEMPTS):
-            self._write(rows, table, "overwrite")
-            if self._count(table) == n_rows:
-                return
-        raise RuntimeError(f"{table} does not hold the {n_rows} rows that were written to it")
-
-    def _count(self, source: str) -> int:
-        return self._scan(f"(SELECT COUNT(*) AS n FROM {source}) counted").first()[0]
-
-    def _dialect(self):
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-
-    def _quoted(self, column: str) -> str:
-        return self._dialect().quoteIdentifier(column)
-
-    def _connect(self) -> closing:
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({"dbtable": "none", **self.options})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        return closing(self._dialect().createConnectionFactory(options).apply(-1))
-
-    def _exists(self, table: str) -> bool:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            try:
-                statement.executeQuery(self._dialect().getTableExistsQuery(table)).close()
-            except Py4JJavaError as error:
-                if str(error.java_exception.getSQLState()).startswith(_UNKNOWN_OBJECT):
-                    return False
-                raise
-        return True
-
-    def _transact(self, *statements: str) -> None:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            connection.setAutoCommit(False)
+            staging, n_sent = namespace + dot + _new_name("staged"), 0
+            self.execute(self.creation(staging, schema, key))
             try:
-                for text in statements:
-                    statement.executeUpdate(text)
-                connection.commit()
+                for wave in waves:
+                    self.insert(wave.rows.select(schema.names), staging)
+                    n_sent += sum(wave.sizes.values())
+                if self.first(f"SELECT COUNT(*) AS n FROM {staging}")[0] == n_sent:
+                    yield staging
+                    return
             finally:
-                connection.rollback()
+                if self.exists(staging):
+                    self.execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"the database does not hold the {n_sent} rows sent for {table}")
+
+
+def _with_digests(rows: DataFrame, declared: Iterable[str]) -> DataFrame:
+    """Add the digest columns among the ``declared`` ones."""
+    names = [name for name in declared if name.endswith(_DIGEST_SUFFIX)]
+    return rows.withColumns({n: F.sha2(n.removesuffix(_DIGEST_SUFFIX), 256) for n in names})
 
-    def _scan(self, table: str, shares: list[str] | None = None) -> DataFrame:
-        properties = {"fetchsize": str(FETCH_ROWS), **self.options}
-        url = properties.pop("url")
-        return self.spark.read.jdbc(url, table, predicates=shares, properties=properties)
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        properties = {"batchsize": str(BATCH_ROWS), **self.options}
-        rows.write.jdbc(properties.pop("url"), table, mode, properties)
+def _content_digest(columns: Sequence[str]) -> Column:
+    """Equal for equal rows in any order. A sum, because repeated rows would cancel in an XOR."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return (F.sum(row_hash.cast("decimal(38,0)")) % (1 << 62)).cast("bigint")
 
 
 def _new_name(stem: str) -> str:
