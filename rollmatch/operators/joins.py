@@ -1,8 +1,6 @@
 """Joins that add one row's columns to many, and the size check that guards every broadcast."""
 
-import heapq
 from collections.abc import Iterable, Sequence
-from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +9,6 @@ from rollmatch.functions.literals import small_table
 from rollmatch.session import measure
 
 BROADCAST_CELLS = 4_000_000
-# Up to so many keys are collected and covered with so many ranges; more keys get a single range.
-SEEK_KEYS = 100_000
-SEEK_RANGES = 64
 
 
 def side(rows: DataFrame, name: str, unprefixed: Sequence[str] = ()) -> DataFrame:
@@ -30,7 +25,10 @@ def attach_sides(pairs: DataFrame, records: DataFrame, within: Sequence[str] = (
 
 
 def fits_broadcast(numbers: DataFrame, n_rows: int) -> bool:
-    """Whether a counted table of fixed-width columns is within some 32 MB."""
+    """Whether a counted table of fixed-width columns has at most 32 MB of values.
+
+    As a hash table for a join, such a table takes up to about four times that.
+    """
     return n_rows * len(numbers.columns) <= BROADCAST_CELLS
 
 
@@ -50,33 +48,6 @@ def only_ids(records: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     return records.join(broadcast_if_few(ids, n_ids), "rec_no", "left_semi")
 
 
-def _covering_ranges(keys: Iterable[int]) -> Iterable[tuple[int, int]]:
-    """At most ``SEEK_RANGES`` closed ranges that hold all ``keys``, cut at their widest gaps."""
-    keys = sorted(keys)
-    gaps = (gap for gap in pairwise(keys) if gap[1] - gap[0] > 1)
-    widest = heapq.nlargest(SEEK_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
-    ends = [keys[0], *chain.from_iterable(sorted(widest)), keys[-1]]
-    return zip(ends[::2], ends[1::2])
-
-
-def seek(table: DataFrame, rows: DataFrame, key: str = "rec_no") -> DataFrame:
-    """The rows of a ``table`` whose integer ``key`` occurs in ``rows``; null finds nothing.
-
-    Ranges around the keys are pushed into the scan. If the table is sorted by the key, a batch
-    whose keys are few, or lie in a few runs, reads only their pages, however large the table is.
-    """
-    figures = F.count("*"), F.min(key), F.max(key)
-    keys, (n_keys, least, greatest) = measure(rows.select(key).dropna().distinct(), *figures)
-    if n_keys == 0:
-        return table.limit(0)
-    ranges = [(least, greatest)]
-    if n_keys <= SEEK_KEYS:
-        ranges = _covering_ranges(row[0] for row in keys.collect())
-    tests = (f"(`{key}` >= {low}L AND `{key}` <= {high}L)" for low, high in ranges)
-    found = table.where(" OR ".join(tests)).join(broadcast_if_few(keys, n_keys), key, "left_semi")
-    return found.select(table.columns)
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``table``, which has one row per key; a null key finds a null key.
 

@@ -12,7 +12,8 @@ from rollmatch.operators.cleaning import clean_records
 from rollmatch.operators.constraints import require_unique
 from rollmatch.session import materialize
 from rollmatch.sources.export_files import read_export
-from rollmatch.sources.tables import KeyedTable, StoredTable
+from rollmatch.sources.keyed_tables import KeyedTable
+from rollmatch.sources.tables import StoredTable
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Keeping stored tables in step with changes to the register, without rebuilding them.
 
-Each update writes only the rows that it changes, and can be repeated after a failure.
+Each update rewrites only the buckets that it changes, and can be repeated after a failure.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,12 @@ from rollmatch.operators.blocking import block_keys
 from rollmatch.operators.changes import is_delete, latest_changes, newer_changes
 from rollmatch.operators.clustering import copy_millionths
 from rollmatch.operators.components import both_directions, connected_components
-from rollmatch.operators.joins import attach_sides, lookup, only_ids, seek
+from rollmatch.operators.joins import attach_sides, lookup, only_ids
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.pairs import candidates_across, find_links, likely_pairs
 from rollmatch.operators.profiles import comparable, with_keys
 from rollmatch.session import materialize
-from rollmatch.sources.tables import KeyedTable
+from rollmatch.sources.keyed_tables import KeyedTable
 
 
 class StoredRegister:
@@ -30,7 +30,7 @@ class StoredRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["rec_no"], order="rec_no")
+        self.table = KeyedTable(spark, path, ["rec_no"])
 
     def start_from(self, records: DataFrame) -> None:
         """Replace the register with ``records``, to which no change has been applied."""
@@ -43,27 +43,32 @@ class StoredRegister:
 
     def merge(self, changes: DataFrame, batch: str = "") -> None:
         """Apply ``changes``, in one step; they may repeat and may come in any order."""
-        stored = self.table.read()
-        latest = latest_changes(changes.select(stored.columns))
-        applied = seek(stored.where(F.col("change_id").isNotNull()), changes)
+        latest = latest_changes(changes.select(self.table.read().columns))
+        applied = self.table.matching(changes).where(F.col("change_id").isNotNull())
         self.table.upsert(newer_changes(latest, applied), batch=batch)
 
-    def records(self) -> DataFrame:
-        """The records that are not deleted, each with its ``last_change_id`` if it has one."""
-        present = self.table.read().where(~is_delete()).drop("changed_at", "op")
+    def records(self, among: DataFrame | None = None) -> DataFrame:
+        """The records that are not deleted, each with its ``last_change_id`` if it has one.
+
+        Given rows with a ``rec_no``, only those records are looked up.
+        """
+        stored = self.table.read() if among is None else self.table.matching(among)
+        present = stored.where(~is_delete()).drop("changed_at", "op")
         return present.withColumnRenamed("change_id", "last_change_id")
 
 
 def update_blocking_map(table: KeyedTable, latest: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rekey the records with a ``latest`` change; return the keys added or removed (``effect``)."""
     MatchModel(rules=tuple(rules)).require_standalone_keys()
-    before = only_ids(table.read(), latest).withColumn("sign", F.lit(-1))
+    stored = table.matching(latest) if table.keys[0] == "rec_no" else only_ids(table.read(), latest)
+    before = stored.withColumn("sign", F.lit(-1))
     after = block_keys(latest.where(~is_delete()), rules).withColumn("sign", F.lit(1))
     balance = before.unionByName(after).groupBy(*table.keys).agg(F.sum("sign").alias("sign"))
     edits = materialize(balance.where(F.col("sign") != 0))
     is_added = F.col("sign") > 0
     table.upsert(edits.where(is_added).drop("sign"), removed=edits.where(~is_added))
-    return edits.select(*table.keys, F.when(is_added, "added").otherwise("removed").alias("effect"))
+    effect = F.when(is_added, "added").otherwise("removed")
+    return edits.select("block_key", "rec_no", effect.alias("effect"))
 
 
 class StoredComponents:
@@ -118,7 +123,8 @@ class StoredComponents:
         fresh = materialize(self._keyed(arrivals.join(stored, "profile", "left_anti")))
         everyone = self._as_nodes(stored.unionByName(fresh))
         pairs = candidates_across(self._as_nodes(fresh), everyone).where("left_id != right_id")
-        self.links.upsert(likely_pairs(pairs, self.model, self.threshold).select(*lower_id_first()))
+        found = likely_pairs(pairs, self.model, self.threshold)
+        self.links.upsert(found.select(*lower_id_first()).distinct())
         self.profiles.upsert(fresh)
 
     def _affected(self, latest: DataFrame, arrivals: DataFrame, links: DataFrame) -> DataFrame:

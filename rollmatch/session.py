@@ -62,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet into the shared folder, and read them back.
 
     A checkpoint keeps the size that the optimizer estimated, and every join multiplies such
@@ -71,7 +71,7 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

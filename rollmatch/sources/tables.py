@@ -10,8 +10,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollmatch.operators.constraints import require_unique
@@ -19,18 +18,12 @@ from rollmatch.operators.constraints import require_unique
 logger = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
-MAX_PENDING_WRITES = 16
-# The rows of a sorted table that Parquet reads or skips as one.
-PAGE_ROWS = 1_000
 
-_WRITE_NAME = re.compile(r"(\d+)-(full|part|merged)-([\w.-]*)")
+_WRITE_NAME = re.compile(r"(\d+)-(full|part)-([\w.-]*)")
 
 
 class Write(NamedTuple):
-    """One subfolder: a ``full`` copy of the table, or a ``part`` added to the writes before it.
-
-    A ``merged`` write stands for the parts before it, back to the number in its tag.
-    """
+    """One subfolder: a ``full`` copy of the table, or a ``part`` added to the writes before it."""
 
     number: int
     kind: str
@@ -40,16 +33,9 @@ class Write(NamedTuple):
     def name(self) -> str:
         return f"{self.number:08d}-{self.kind}-{self.tag}"
 
-    @property
-    def first_number(self) -> int:
-        return int(self.tag) if self.kind == "merged" else self.number
-
 
 class StoredTable:
-    """A table that can be replaced or appended to. Formats other than Parquet need a ``schema``.
-
-    Its files are sorted by the column ``order``, if one is named, so that filters on it skip pages.
-    """
+    """A table that can be replaced or appended to. Formats other than Parquet need a schema."""
 
     def __init__(
         self,
@@ -57,13 +43,11 @@ class StoredTable:
         path: str,
         file_format: str = "parquet",
         schema: StructType | str | None = None,
-        order: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._format = file_format
-        self._order = order
-        self._schemas = dict.fromkeys(["full", "part", "merged"], schema)
+        self._schemas = dict.fromkeys(["full", "part"], schema)
         # A complete write stays complete, so its marker is looked up only once.
         self._complete: set[Write] = set()
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -79,10 +63,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
-        writes = self._current()
-        if not writes:
-            raise FileNotFoundError(f"no complete table at {self.path}")
-        return self._combine(writes)
+        return self._load(self._readable())
 
     def replace(self, rows: DataFrame, tag: str = "", unique: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table and return it as stored, unless ``unique`` is not its key."""
@@ -110,20 +91,19 @@ class StoredTable:
     def _marker(self, write: Write):
         return self._hadoop_path(f"{self._folder(write)}/{COMPLETE_MARKER}")
 
+    def _names_in(self, folder: str) -> list[str]:
+        root = self._hadoop_path(folder)
+        listed = self._files.listStatus(root) if self._files.exists(root) else []
+        return [status.getPath().getName() for status in listed]
+
     def _writes(self) -> list[Write]:
-        root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(root))
-        found = filter(None, map(_WRITE_NAME.fullmatch, names))
+        found = filter(None, map(_WRITE_NAME.fullmatch, self._names_in(self.path)))
         return sorted(Write(int(match[1]), match[2], match[3]) for match in found)
 
     def _current(self) -> list[Write]:
         """The last complete full copy and the complete parts after it, oldest first."""
         current = []
         for write in reversed(self._writes()):
-            if current and write.number >= current[-1].first_number:
-                continue
             if write in self._complete or self._files.exists(self._marker(write)):
                 self._complete.add(write)
                 current.append(write)
@@ -131,117 +111,34 @@ class StoredTable:
                     break
         return current[::-1]
 
+    def _readable(self) -> list[Write]:
+        if not (writes := self._current()):
+            raise FileNotFoundError(f"no complete table at {self.path}")
+        return writes
+
     def _tagged(self, tag: str) -> list[Write]:
-        return [write for write in self._current() if write.tag == tag and write.kind != "merged"]
-
-    def _compact(self) -> None:
-        """Merge the newest writes into one, if there are more than ``MAX_PENDING_WRITES``.
-
-        A write that outweighs all newer ones together is left alone, so small batches do not
-        cause a large table to be rewritten.
-        """
-        current = self._current()
-        if len(current) <= MAX_PENDING_WRITES:
-            return
-        folders = (self._hadoop_path(self._folder(write)) for write in current)
-        sizes = [self._files.getContentSummary(folder).getLength() for folder in folders]
-        outweighed = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
-        start = next(outweighed, len(current) - 2)
-        rows = self._load(current[start:]) if start else self._combine(current)
-        if self._order:
-            # The hash lets the rows of one very frequent value spread over several tasks.
-            rows = rows.repartitionByRange(self._order, F.xxhash64(*rows.columns))
-        if start:
-            self._write(rows, "merged", str(current[start].first_number))
-        else:
-            self.replace(rows)
-
-    def _next_number(self) -> int:
-        return max((write.number for write in self._writes()), default=0) + 1
+        return [write for write in self._current() if write.tag == tag]
+
+    def _next_write(self, kind: str, tag: str) -> Write:
+        write = Write(max((write.number for write in self._writes()), default=0) + 1, kind, tag)
+        if not _WRITE_NAME.fullmatch(write.name):
+            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
+        return write
 
     def _load(self, writes: Sequence[Write]) -> DataFrame:
         folders = [self._folder(write) for write in writes]
         return self.spark.read.load(folders, self._format, self._schemas[writes[0].kind])
 
-    def _combine(self, writes: Sequence[Write]) -> DataFrame:
-        return self._load(writes)
-
     def _write(self, rows: DataFrame, kind: str, tag: str, unique: Sequence[str] = ()) -> DataFrame:
-        write = Write(self._next_number(), kind, tag)
-        if not _WRITE_NAME.fullmatch(write.name):
-            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        writer = rows.write
-        if self._order:
-            in_order = rows.sortWithinPartitions(self._order)
-            writer = in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS)
-        writer.save(self._folder(write), self._format)
+        write = self._next_write(kind, tag)
+        rows.write.save(self._folder(write), self._format)
         self._schemas[kind] = rows.schema
         stored = self._load([write])
         if unique:
             require_unique(stored, unique)
         self._mark_complete(write)
-        logger.info("stored %s", self._folder(write))
         return stored
 
     def _mark_complete(self, write: Write) -> None:
         self._files.create(self._marker(write), False).close()
-
-
-class BatchLog(StoredTable):
-    """An append-only table for a stream, in which earlier batches are merged as they pile up.
-
-    A merged batch loses its name. The latest one, which alone a stream can replay, never does.
-    """
-
-    def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
-        if not (batch and self.holds(batch)):
-            self._compact()
-        return super().append(rows, batch)
-
-
-class KeyedTable(StoredTable):
-    """A table with one row per key, in which an upsert writes only the rows that change.
-
-    Pending upserts are applied when the table is read. They are merged with each other as they
-    pile up, and folded into a new full copy once they outweigh the last one.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order: str | None = None
-    ) -> None:
-        super().__init__(spark, path, order=order)
-        self.keys = list(keys)
-
-    def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
-        raise TypeError("a keyed table takes rows through upsert")
-
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, batch: str = "") -> None:
-        """Drop the keys in ``removed`` and add or replace ``rows``, in one step.
-
-        A key that is in both ends up with its new row. A named ``batch`` is applied only once.
-        """
-        if batch and self.holds(batch):
-            return
-        self._compact()
-        edits = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            edits = edits.unionByName(gone, allowMissingColumns=True)
-        self._write(edits.withColumn("_write_no", F.lit(self._next_number())), "part", batch)
-
-    def _combine(self, writes: Sequence[Write]) -> DataFrame:
-        parts = [write for write in writes if write.kind != "full"]
-        if not parts:
-            return self._load(writes)
-        edits = self._load(parts)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_write_no"), "_removed")
-        latest = (
-            edits.withColumn("_place", F.row_number().over(newest_first))
-            .where((F.col("_place") == 1) & ~F.col("_removed"))
-            .drop("_place", "_removed", "_write_no")
-        )
-        if len(parts) == len(writes):
-            return latest
-        base = self._load(writes[:1])
-        untouched = base.join(edits.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(latest).select(base.columns)
+        logger.info("stored %s", self._folder(write))

@@ -6,31 +6,33 @@ from rollmatch.enrolment import LAYOUT
 from rollmatch.layout import Layout
 from rollmatch.operators import export_lines
 from rollmatch.operators.cleaning import clean_values
-from rollmatch.operators.joins import seek
 from rollmatch.session import materialize
 from rollmatch.sources.export_files import number_lines
-from rollmatch.sources.tables import BatchLog, KeyedTable
+from rollmatch.sources.keyed_tables import KeyedTable
+from rollmatch.sources.tables import StoredTable
 from rollmatch.streaming.runner import StreamJob
 
 
 class ExportIngest(StreamJob):
     """Keeps a clean table and a quarantine for the feed that ``stream_export`` gives.
 
-    All data lines are kept in ``lines``, since a later file may contradict any of them: the record
-    is then withdrawn, and its earlier lines go to the quarantine too. The lines are sorted by key,
-    and a batch reads back only the ranges that its own keys lie in.
+    Every line with a key is kept in ``lines``, since a later file may contradict it: the record is
+    then withdrawn, and its earlier lines go to the quarantine too. A batch reads back only the
+    buckets that its own keys fall in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = LAYOUT) -> None:
-        super().__init__(folder, BatchLog(spark, f"{folder}/lines", order="rec_no"))
+        super().__init__(folder, StoredTable(spark, f"{folder}/arrivals"))
         self.layout = layout
+        self.lines = KeyedTable(spark, f"{folder}/lines", ["rec_no", "file_path", "line_no"])
         self.clean = KeyedTable(spark, f"{folder}/clean", ["rec_no"])
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_path", "line_no"])
 
     def store(self, rows: DataFrame, batch: str) -> None:
         layout = self.layout
-        arrived = self.landing.append(export_lines.parse_lines(number_lines(rows), layout), batch)
-        related = seek(self.landing.read(), arrived)
+        arrived = self.land(export_lines.parse_lines(number_lines(rows), layout), batch)
+        self.lines.upsert(export_lines.well_formed(arrived), batch=batch)
+        related = self.lines.matching(arrived)
         by_key = materialize(export_lines.lines_by_key(related))
         refused = export_lines.malformed_lines(arrived, layout).union(
             export_lines.conflicting_lines(related, by_key)

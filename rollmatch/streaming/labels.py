@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from rollmatch.model import MatchModel
 from rollmatch.operators.components import both_directions
 from rollmatch.operators.evaluation import attach_keyed, confusion, with_links
-from rollmatch.operators.joins import seek
 from rollmatch.operators.labels import DISTINCT, MATCH, PAIR, standing_answers
 from rollmatch.operators.profiles import keyed_records
 from rollmatch.plans.blocking import run_tag
 from rollmatch.session import materialize
-from rollmatch.sources.tables import BatchLog, KeyedTable, StoredTable
+from rollmatch.sources.keyed_tables import KeyedTable
+from rollmatch.sources.tables import StoredTable
 from rollmatch.streaming.runner import StreamJob
 
 
@@ -25,18 +25,17 @@ class LabelMonitor(StreamJob):
 
     Spark's state holds each pair's standing answer. Only pairs with a new label are judged again,
     and their verdict moves to the week of the answer that now stands. The register is keyed once
-    and stored in the order of its ids; a restart does that again only if it or the model changed.
+    and stored in buckets of its ids; a restart does that again only if it or the model changed.
     """
 
     mode = "update"
 
     def __init__(self, register: DataFrame, model: MatchModel, folder: str) -> None:
-        super().__init__(folder, BatchLog(register.sparkSession, f"{folder}/answer_updates"))
+        super().__init__(folder, StoredTable(register.sparkSession, f"{folder}/answer_updates"))
         self.model = model
-        self.keyed = StoredTable(self.spark, f"{folder}/keyed_register", order="rec_no").ensure(
-            run_tag(register, model), lambda: keyed_records(register, model)
-        )
-        self.verdicts = KeyedTable(self.spark, f"{folder}/verdicts", PAIR, order="left_id")
+        self.keyed = KeyedTable(self.spark, f"{folder}/keyed_register", ["rec_no"])
+        self.keyed.ensure(run_tag(register, model), lambda: keyed_records(register, model))
+        self.verdicts = KeyedTable(self.spark, f"{folder}/verdicts", PAIR)
         self.weeks = StoredTable(self.spark, f"{folder}/weekly_agreement")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -44,8 +43,8 @@ class LabelMonitor(StreamJob):
         return standing_answers(feed).select(*PAIR, "answer", monday.alias("week_start"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        answers = self.landing.append(rows, batch)
-        named = seek(self.keyed, both_directions(answers))
+        answers = self.land(rows, batch)
+        named = self.keyed.matching(both_directions(answers))
         judged = with_links(attach_keyed(answers, named), self.model)
         verdicts = materialize(judged.select(*PAIR, "answer", "week_start", "is_link"))
         # The weeks come first, because their change is taken from the verdicts as they stood.
@@ -57,8 +56,7 @@ class LabelMonitor(StreamJob):
         counts = _weekly_counts(verdicts)
         names = counts.columns[1:]
         if self.verdicts.exists():
-            nearby = seek(self.verdicts.read(), verdicts, "left_id")
-            replaced = nearby.join(verdicts, PAIR, "left_semi")
+            replaced = self.verdicts.matching(verdicts).join(verdicts, PAIR, "left_semi")
             undone = _weekly_counts(replaced).select(
                 "week_start", *(-F.col(name) for name in names)
             )

@@ -12,7 +12,7 @@ from rollmatch.operators.blocking import hashed_keys
 from rollmatch.operators.changes import VERSION, is_delete
 from rollmatch.operators.cleaning import lowercase
 from rollmatch.operators.clustering import Resolution, graph_nodes
-from rollmatch.operators.joins import lookup, seek
+from rollmatch.operators.joins import lookup
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.linking import ProfiledTable, renumbered_matches
 from rollmatch.operators.pairs import (
@@ -27,11 +27,13 @@ from rollmatch.operators.tiling import pairs_across
 from rollmatch.plans.blocking import run_tag
 from rollmatch.plans.maintenance import StoredRegister
 from rollmatch.session import materialize
-from rollmatch.sources.tables import BatchLog, KeyedTable, StoredTable
+from rollmatch.sources.keyed_tables import KeyedTable
+from rollmatch.sources.tables import StoredTable
 from rollmatch.streaming.runner import StreamJob, once_per_change
 
 DOUBLE_ENTRY_SPAN = timedelta(hours=24)
 
+_BLOCK_KEY = ["key_hash", "rec_no"]
 _MEMBER = ["component_id", "rec_no"]
 
 
@@ -53,16 +55,11 @@ def _micros() -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, F.col("changed_at"))
 
 
-def _keys_in_ranges(records: DataFrame, model: MatchModel) -> DataFrame:
-    """A register's hashed keys, a range to each file; a very large block spans several."""
-    return materialize(hashed_keys(records, model.rules)).repartitionByRange("key_hash", "rec_no")
-
-
 class ArrivalWarnings(StreamJob):
     """Warns when an insert or update matches a ``register`` record under another number.
 
-    The register and its block keys are stored in order, so that a batch reads only the records that
-    share a block with it. A restart stores them again only if the register or the model changed.
+    The register and its block keys are stored in buckets, and a batch compares only the records
+    that share a block with it. A restart stores them again only if register or model changed.
     """
 
     def __init__(
@@ -73,26 +70,25 @@ class ArrivalWarnings(StreamJob):
         number: str = NUMBER,
         threshold: float = REPORT_THRESHOLD,
     ) -> None:
-        super().__init__(folder, BatchLog(register.sparkSession, f"{folder}/arrivals"))
+        super().__init__(folder, StoredTable(register.sparkSession, f"{folder}/arrivals"))
         self.model, self.number, self.threshold = model, number, threshold
         tag = run_tag(register, model, number, also=[number])
-        self.register = StoredTable(self.spark, f"{folder}/known_records", order="rec_no").ensure(
-            tag, lambda: _needed(register, model, number)
-        )
-        self.keys = StoredTable(self.spark, f"{folder}/known_keys", order="key_hash").ensure(
-            tag, lambda: _keys_in_ranges(self.register, model)
-        )
-        self.warnings = BatchLog(self.spark, f"{folder}/warnings")
+        self.register = KeyedTable(self.spark, f"{folder}/known_records", ["rec_no"])
+        self.keys = KeyedTable(self.spark, f"{folder}/known_keys", _BLOCK_KEY)
+        known = self.register.ensure(tag, lambda: _needed(register, model, number))
+        self.keys.ensure(tag, lambda: hashed_keys(known, model.rules))
+        self.warnings = StoredTable(self.spark, f"{folder}/warnings")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         entries = _needed(feed.where(~is_delete()), self.model, self.number, "change_id")
         return once_per_change(entries)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        arrived = self.landing.append(rows, batch)
+        arrived = self.land(rows, batch)
         incoming = ProfiledTable(_by_change(arrived), self.model, [self.number])
-        sharing = seek(self.keys, hashed_keys(arrived, self.model.rules), "key_hash")
-        near = ProfiledTable(materialize(seek(self.register, sharing)), self.model, [self.number])
+        sharing = self.keys.matching(hashed_keys(arrived, self.model.rules))
+        known = materialize(self.register.matching(sharing))
+        near = ProfiledTable(known, self.model, [self.number])
         found = renumbered_matches(incoming, near, self.model, self.number, self.threshold)
         warnings = (
             found.withColumnsRenamed({"left_id": "change_id", "right_id": "match_id"})
@@ -121,11 +117,12 @@ class DoubleEntries(StreamJob):
         number: str = NUMBER,
         span: timedelta = DOUBLE_ENTRY_SPAN,
     ) -> None:
-        super().__init__(folder, BatchLog(spark, f"{folder}/inserts", order="micros"))
+        super().__init__(folder, StoredTable(spark, f"{folder}/arrivals"))
         model.require_standalone_keys()
         self.model, self.number = model, number
         self.span = span // timedelta(microseconds=1)
-        self.pairs = BatchLog(spark, f"{folder}/double_entries")
+        self.inserts = KeyedTable(spark, f"{folder}/inserts", ["slot", "rec_no"])
+        self.pairs = StoredTable(spark, f"{folder}/double_entries")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         inserts = feed.where(F.col("op") == "insert")
@@ -134,16 +131,14 @@ class DoubleEntries(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         entries = _by_change(rows).withColumns({"micros": _micros(), "batch": F.lit(batch)})
         keep = ["record_id", self.number, "micros", "batch"]
-        arrived = self.landing.append(keyed_records(entries, self.model, keep), batch)
-        first, last = arrived.agg(F.min("micros"), F.max("micros")).fillna(0).first()
-        in_period = F.col("micros").between(first - self.span, last + self.span)
-        nearby = self.landing.read().where(in_period)
-
+        arrived = self.land(keyed_records(entries, self.model, keep), batch)
         slot = F.call_function("div", F.col("micros"), F.lit(self.span))
         adjacent = F.explode(F.array(slot - 1, slot, slot + 1))
+        self.inserts.upsert(arrived.withColumn("slot", slot), batch=batch)
+        nearby = self.inserts.matching(arrived.select(adjacent.alias("slot")))
         formed = pairs_across(
             memberships(arrived).withColumn("slot", adjacent),
-            memberships(nearby).withColumn("slot", slot),
+            memberships(nearby),
             ["block_key", "slot"],
         )
         pairs = in_first_shared_block(formed).where(
@@ -176,14 +171,14 @@ class LiveReport(StreamJob):
     def __init__(
         self, register: DataFrame, model: MatchModel, folder: str, number: str = NUMBER
     ) -> None:
-        super().__init__(folder, BatchLog(register.sparkSession, f"{folder}/changes"))
+        super().__init__(folder, StoredTable(register.sparkSession, f"{folder}/changes"))
         model.require_standalone_keys()
         self.model, self.number = model, number
         self.register = StoredRegister(self.spark, f"{folder}/register")
         self.affected = StoredTable(self.spark, f"{folder}/affected")
-        self.components = KeyedTable(self.spark, f"{folder}/components", ["rec_no"], order="rec_no")
-        self.keys = BatchLog(self.spark, f"{folder}/keys", order="key_hash")
-        self.members = BatchLog(self.spark, f"{folder}/members", order="component_id")
+        self.components = KeyedTable(self.spark, f"{folder}/components", ["rec_no"])
+        self.keys = KeyedTable(self.spark, f"{folder}/keys", _BLOCK_KEY)
+        self.members = KeyedTable(self.spark, f"{folder}/members", _MEMBER)
         self.report = KeyedTable(self.spark, f"{folder}/report", ["rec_no"])
         if not self.report.exists():
             self.register.start_from(_needed(register, model, number))
@@ -191,23 +186,22 @@ class LiveReport(StreamJob):
             self.components.replace(resolution.components())
             self.report.replace(self._report_of(resolution))
         if not self.members.exists():
-            self.keys.replace(_keys_in_ranges(self.register.records(), model))
-            members = self.components.read().select(_MEMBER)
-            self.members.replace(members.repartitionByRange(*_MEMBER))
+            self.keys.replace(hashed_keys(self.register.records(), model.rules))
+            self.members.replace(self.components.read().select(_MEMBER))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return _needed(feed, self.model, self.number, "op", *VERSION)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        changes = self.landing.append(rows, batch)
+        changes = self.land(rows, batch)
         self.register.merge(changes, batch)
-        self.keys.append(hashed_keys(changes.where(~is_delete()), self.model.rules), batch)
-        records = self.register.records()
+        new_keys = hashed_keys(changes.where(~is_delete()), self.model.rules)
+        self.keys.upsert(new_keys.distinct(), batch=batch)
         # Stored first, because a replay could not derive it from half-updated components.
-        affected = self.affected.ensure(batch, lambda: self._affected_by(changes, records))
-        resolution = Resolution(materialize(seek(records, affected)), self.model)
+        affected = self.affected.ensure(batch, lambda: self._affected_by(changes))
+        resolution = Resolution(materialize(self.register.records(affected)), self.model)
         components = materialize(resolution.components())
-        self.members.append(components.select(_MEMBER), batch)
+        self.members.upsert(components.select(_MEMBER), batch=batch)
         self.components.upsert(components, affected, batch)
         self.report.upsert(self._report_of(resolution), affected, batch)
 
@@ -220,19 +214,17 @@ class LiveReport(StreamJob):
     def _keyed_nodes(self, records: DataFrame) -> DataFrame:
         return materialize(with_keys(graph_nodes(records, self.model), self.model.rules))
 
-    def _affected_by(self, changes: DataFrame, records: DataFrame) -> DataFrame:
+    def _affected_by(self, changes: DataFrame) -> DataFrame:
         """The changed records, and all others in a component that these left or now reach."""
         changed = changes.select("rec_no").distinct()
-        moved = materialize(seek(records, changed))
-        sharing = seek(self.keys.read(), hashed_keys(moved, self.model.rules), "key_hash")
-        near = seek(records, sharing.join(changed, "rec_no", "left_anti"))
+        moved = materialize(self.register.records(changed))
+        sharing = self.keys.matching(hashed_keys(moved, self.model.rules))
+        near = self.register.records(sharing.join(changed, "rec_no", "left_anti"))
         pairs = candidates_across(self._keyed_nodes(moved), self._keyed_nodes(near))
         # A profile that links to anything links to its copies, so one record finds its component.
         reached = likely_pairs(pairs, self.model, MATCH_THRESHOLD).select("right_id")
-        components = self.components.read()
-        touched = materialize(
-            seek(components, changed.union(reached)).select("component_id").distinct()
-        )
-        listed = seek(components, seek(self.members.read(), touched, "component_id"))
+        touched = self.components.matching(changed.union(reached))
+        touched = materialize(touched.select("component_id").distinct())
+        listed = self.components.matching(self.members.matching(touched))
         members = lookup(listed, touched, ["component_id"])
         return members.select("rec_no").union(changed).distinct()

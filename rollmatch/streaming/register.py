@@ -12,7 +12,7 @@ from rollmatch.functions.features import read_view
 from rollmatch.functions.text import blank_to_empty
 from rollmatch.operators.changes import VERSION, is_delete, latest_changes
 from rollmatch.operators.cleaning import clean_values
-from rollmatch.sources.tables import KeyedTable
+from rollmatch.sources.keyed_tables import KeyedTable
 from rollmatch.streaming.runner import StreamJob, once_per_change
 
 LATE_AFTER = "interval 24 hours"

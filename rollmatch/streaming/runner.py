@@ -44,6 +44,10 @@ class StreamJob(ABC):
         """The streaming transformation, including any state that Spark keeps."""
         return feed
 
+    def land(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Store a batch in place of the one before, which can no longer be replayed."""
+        return self.landing.ensure(batch, lambda: rows)
+
     @abstractmethod
     def store(self, rows: DataFrame, batch: str) -> None:
         """Bring the tables up to date with one batch of prepared rows."""

@@ -1,60 +1,48 @@
-"""What a stream batch reads back depends on the batch, and not on the history before it."""
+"""A stream batch reads back the buckets that its own keys fall in, and no others."""
+
+from pathlib import Path
 
 import pytest
 
-from rollmatch.operators import joins
-from rollmatch.plans import maintenance
-from rollmatch.sources import tables
+from rollmatch.sources.keyed_tables import BUCKETS_SETTING, KeyedTable
 from rollmatch.streaming import ingest, labels, matching
 from tests.support import MODEL, SMALL_LAYOUT, answers_for, bag, settings, table
 
-PAGE_ROWS = 100
-
-
-def rows_scanned(rows):
-    """How many rows the Parquet readers decode to compute ``rows``."""
-    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        rows = rows.select("*")
-        rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    nodes = map(leaves.apply, range(leaves.size()))
-    scans = [node for node in nodes if "parquet" in node.nodeName()]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+N_BUCKETS = 32
 
 
 @pytest.fixture
-def scanned(monkeypatch):
-    """The rows decoded by each of the jobs' lookups in their stored tables, in turn."""
-    counts = []
+def scanned(spark, monkeypatch):
+    """How many buckets each of the jobs' lookups in their stored tables reads, in turn."""
+    counts, lookup = [], KeyedTable.matching
 
-    def counted_seek(*arguments):
-        found = joins.seek(*arguments)
-        counts.append(rows_scanned(found))
+    def counted_lookup(stored, rows):
+        found = lookup(stored, rows)
+        counts.append(len({Path(own).parent for own in found.inputFiles() if stored.path in own}))
         return found
 
-    for module in (ingest, labels, matching, maintenance):
-        monkeypatch.setattr(module, "seek", counted_seek)
-    monkeypatch.setattr(tables, "PAGE_ROWS", PAGE_ROWS)
-    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 4)
-    return counts
+    monkeypatch.setattr(KeyedTable, "matching", counted_lookup)
+    with settings(spark, {BUCKETS_SETTING: str(N_BUCKETS)}):
+        yield counts
 
 
-@pytest.mark.parametrize("most_keys, most_ranges", [(100, 64), (100, 2), (1, 64)])
-def test_seeking_finds_exactly_the_keys(spark, monkeypatch, most_keys, most_ranges):
-    monkeypatch.setattr(joins, "SEEK_KEYS", most_keys)
-    monkeypatch.setattr(joins, "SEEK_RANGES", most_ranges)
-    found = [(-(2**63),), (0,), (1,), (7,), (7,), (2**63 - 1,)]
-    stored = table(spark, [*found, (None,), (3,), (-9,)], "rec_no bigint")
-    wanted = table(spark, [*found, (None,), (50,)], "rec_no bigint")
-    assert bag(joins.seek(stored, wanted)) == bag(found)
-    assert joins.seek(stored, wanted.limit(0)).isEmpty()
+@pytest.mark.parametrize("n_buckets", ["1", "32"])
+def test_a_lookup_finds_exactly_the_keys(spark, tmp_path, n_buckets):
+    schema = "rec_no bigint, line_no int"
+    found = [(-(2**63), 1), (0, 1), (1, 1), (7, 1), (7, 2), (2**63 - 1, 1)]
+    stored = KeyedTable(spark, str(tmp_path), ["rec_no", "line_no"])
+    with settings(spark, {BUCKETS_SETTING: n_buckets}):
+        stored.replace(table(spark, [*found, (3, 1), (-9, 1)], schema))
+    wanted = table(spark, [*found, (None,), (50,)], schema)
+    assert bag(stored.matching(wanted)) == bag(found)
+    assert stored.matching(wanted.limit(0)).isEmpty()
 
 
-def test_ingest_batches_read_no_more_as_lines_pile_up(spark, tmp_path, scanned):
-    job, n_batches, size = ingest.ExportIngest(spark, str(tmp_path), SMALL_LAYOUT), 8, 1_000
-    for number in range(n_batches):
+def test_a_small_export_reads_back_few_buckets_of_the_lines_before_it(spark, tmp_path, scanned):
+    job, sizes = ingest.ExportIngest(spark, str(tmp_path), SMALL_LAYOUT), [1_000, 1_000, 3]
+    for number, size in enumerate(sizes):
         # After the header come one line that every file repeats, and then new records.
-        key = f"if(id = 1, 1, id + {number * size})"
+        key = f"if(id = 1, 1, id + {number * 1_000})"
         text = spark.range(0, size, 1, 1).selectExpr(
             f"'{number}' file_path",
             f"'{number}' file_name",
@@ -62,10 +50,9 @@ def test_ingest_batches_read_no_more_as_lines_pile_up(spark, tmp_path, scanned):
             f"concat({key}, ',2020,A,,') line_text",
         )
         job.store(text, f"batch{number}")
-    assert len(scanned) == n_batches and size - 1 <= min(scanned)
-    assert max(scanned) <= size + 5 * PAGE_ROWS
+    assert len(scanned) == len(sizes) and 0 < scanned[-1] <= 2
     counts = job.result().groupBy("n_lines").count()
-    assert bag(counts) == bag([(1, n_batches * (size - 2)), (n_batches, 1)])
+    assert bag(counts) == bag([(1, sum(sizes) - 2 * len(sizes)), (len(sizes), 1)])
 
 
 @pytest.fixture(scope="module")
@@ -93,18 +80,18 @@ def twin(register):
     )
 
 
-def test_one_change_reads_a_few_pages_of_a_large_register(register, twin, tmp_path, scanned):
+def test_one_change_reads_few_buckets_of_a_large_register(register, twin, tmp_path, scanned):
     job = matching.LiveReport(register, MODEL, str(tmp_path))
     job.store(job.prepare(twin), "batch0")
     assert bag(job.result().select("anchor_id", "rec_no")) == bag([(777, 50_000)])
-    assert 0 < sum(scanned) <= 20 * PAGE_ROWS
+    assert 0 < max(scanned) <= len(MODEL.rules)
 
 
-def test_one_arrival_reads_a_few_pages_of_the_present_register(register, twin, tmp_path, scanned):
+def test_one_arrival_reads_few_buckets_of_the_present_register(register, twin, tmp_path, scanned):
     job = matching.ArrivalWarnings(register, MODEL, str(tmp_path))
     job.store(job.prepare(twin), "batch0")
     assert bag(job.result().select("rec_no", "match_id")) == bag([(50_000, 777)])
-    assert 0 < sum(scanned) <= 10 * PAGE_ROWS
+    assert 0 < sum(scanned) <= len(MODEL.rules) + 1
 
     renumbered = register.replace("777", "new", "matricula")
     restarted = matching.ArrivalWarnings(renumbered, MODEL, str(tmp_path))
@@ -112,13 +99,13 @@ def test_one_arrival_reads_a_few_pages_of_the_present_register(register, twin, t
     assert restarted.result().count() == 1
 
 
-def test_one_label_reads_two_pages_and_a_restart_keys_nothing(spark, register, tmp_path, scanned):
+def test_one_label_reads_two_buckets_and_a_restart_keys_none(spark, register, tmp_path, scanned):
     answer = answers_for(spark, [], [(5, 19_000)]).selectExpr(
         "*", "timestamp_ntz'2025-01-01 00:00:00' labelled_at"
     )
     job = labels.LabelMonitor(register, MODEL, str(tmp_path))
     job.store(job.prepare(answer), "batch0")
     assert bag(job.result().select("tp", "fp", "fn", "tn")) == bag([(0, 0, 0, 1)])
-    assert 0 < sum(scanned) <= 2 * PAGE_ROWS
+    assert 0 < sum(scanned) <= 2
     restarted = labels.LabelMonitor(register, MODEL, str(tmp_path))
     assert sorted(restarted.keyed.inputFiles()) == sorted(job.keyed.inputFiles())

@@ -13,7 +13,8 @@ from rollmatch.plans.labelling import LabelStore
 from rollmatch.plans.maintenance import StoredComponents, StoredRegister, update_blocking_map
 from rollmatch.queries import labelling_sql, maintenance_sql, matching_sql
 from rollmatch.sources.dataset import Dataset
-from rollmatch.sources.tables import KeyedTable, StoredTable
+from rollmatch.sources.keyed_tables import KeyedTable
+from rollmatch.sources.tables import StoredTable
 from tests import brute_force
 from tests.support import MODEL, Stopped, assert_same_as_sql, bag, people, stopping_at
 

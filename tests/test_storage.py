@@ -1,5 +1,6 @@
-"""Stored tables, models, training files and databases survive stops and repeats."""
+"""Stored tables, models and training files survive stops and repeats."""
 
+import random
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 from rollmatch import session
 from rollmatch.model import ModelError, Predicate, Rule
 from rollmatch.operators.constraints import KeyViolation, key_violations
-from rollmatch.sources import tables
-from rollmatch.sources.database import Database
+from rollmatch.sources.keyed_tables import BUCKETS_SETTING, KeyedTable
 from rollmatch.sources.models import has_model, load_model, save_model
-from rollmatch.sources.tables import BatchLog, KeyedTable, StoredTable
+from rollmatch.sources.tables import StoredTable
 from rollmatch.sources.training_files import TrainingFiles
 from tests.support import MODEL, WEIGHTS, Stopped, bag, settings, stopping_at, table
 
@@ -47,11 +47,11 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
     assert stored.read().count() == 4
 
 
-@pytest.mark.parametrize("max_pending", [1, 16])
-def test_upserts_and_removals(spark, tmp_path, monkeypatch, max_pending):
-    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", max_pending)
+@pytest.mark.parametrize("n_buckets", ["1", "16"])
+def test_upserts_and_removals(spark, tmp_path, n_buckets):
     stored = KeyedTable(spark, str(tmp_path), ["rec_no"])
-    stored.replace(table(spark, [(1, "a"), (2, "b"), (3, "c")], SCHEMA))
+    with settings(spark, {BUCKETS_SETTING: n_buckets}):
+        stored.replace(table(spark, [(1, "a"), (2, "b"), (3, "c")], SCHEMA))
     stored.upsert(table(spark, [(2, None), (4, "d")], SCHEMA), table(spark, [(1,), (2,)], SCHEMA))
     stored.upsert(table(spark, [(1, "back")], SCHEMA), table(spark, [(4,), (9,)], SCHEMA), "last")
     stored.upsert(table(spark, [(1, "replayed")], SCHEMA), batch="last")
@@ -59,30 +59,49 @@ def test_upserts_and_removals(spark, tmp_path, monkeypatch, max_pending):
     assert bag(reopened.read()) == bag([(1, "back"), (2, None), (3, "c")])
 
 
-def folders_of(rows):
-    return {Path(name).parent.name for name in rows.inputFiles()}
-
-
-def test_a_log_merges_its_batches_through_stops_and_replays(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 3)
+def test_a_log_keeps_its_batches_through_stops_and_replays(spark, tmp_path):
     for number in range(9):
-        rows, log = spark.range(number, number + 1), BatchLog(spark, f"{tmp_path}/log", order="id")
+        rows, log = spark.range(number, number + 1), StoredTable(spark, f"{tmp_path}/log")
         with stopping_at("log", completed=number % 2 == 0), pytest.raises(Stopped):
             log.append(rows, str(number))
         assert bag(log.append(rows, str(number))) == bag([(number,)])
-        assert len(folders_of(log.read())) <= 4
     assert bag(StoredTable(spark, log.path).read()) == bag(spark.range(9))
 
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 2)
-    stored = KeyedTable(spark, str(tmp_path), ["rec_no"], order="rec_no")
-    base = stored.replace(spark.range(5_000).selectExpr("id rec_no", "md5(string(id)) name"))
+def test_a_keyed_table_equals_a_dictionary_through_stops_and_replays(spark, tmp_path):
+    dice, expected = random.Random(0), {}
     for step in range(5):
-        stored.upsert(table(spark, [(step + 1, "new")], SCHEMA), table(spark, [(step,)], SCHEMA))
+        stored = KeyedTable(spark, f"{tmp_path}/keyed", ["rec_no"])
+        new = dict.fromkeys(dice.sample(range(12), 4 if step < 4 else 0), str(step))
+        gone = dice.sample(range(12), 4 if step < 4 else 12)
+        edits = table(spark, new.items(), SCHEMA), table(spark, zip(gone), SCHEMA), str(step)
+        with stopping_at("keyed", completed=step % 2 == 0), pytest.raises(Stopped):
+            stored.upsert(*edits)
+        assert step % 2 == 0 or bag(stored.read()) == bag(expected.items())
+        stored.upsert(*edits)
+        expected = {key: name for key, name in expected.items() if key not in gone} | new
+        assert bag(stored.read()) == bag(expected.items())
+    assert not expected and stored.read().columns == ["rec_no", "name"]
+    assert len(stored.obsolete_folders()) == len(list(Path(stored.path).iterdir())) - 1
+
+
+def test_a_small_upsert_rewrites_only_its_buckets(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["rec_no"])
+    with settings(spark, {BUCKETS_SETTING: "20"}):
+        base = stored.replace(spark.range(5_000).selectExpr("id rec_no", "md5(string(id)) name"))
+    stored.upsert(table(spark, [(1, "new")], SCHEMA), table(spark, [(0,)], "rec_no int"))
     rows = KeyedTable(spark, str(tmp_path), ["rec_no"]).read()
-    assert folders_of(base) < folders_of(rows) and len(folders_of(rows)) == 3
-    assert bag(rows.where("rec_no <= 5")) == bag([(5, "new")]) and rows.count() == 4_995
+    assert len(rows.inputFiles()) == 20 and len({*rows.inputFiles()} - {*base.inputFiles()}) <= 2
+    assert bag(rows.where("rec_no <= 1")) == bag([(1, "new")]) and rows.count() == 4_999
+    assert stored.obsolete_folders() == []
+
+
+def test_several_tasks_write_the_bucket_of_a_very_frequent_key(spark, tmp_path):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) block", "id rec_no")
+    stored = KeyedTable(spark, str(tmp_path), ["block", "rec_no"])
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        stored.replace(rows)
+    assert len(stored.read().where("block = 0").groupBy(F.input_file_name()).count().collect()) > 1
 
 
 def test_null_and_repeated_keys_are_violations(spark):
@@ -116,57 +135,6 @@ def test_absent_training_files_are_no_labels(spark, tmp_path):
     assert labels.isEmpty() and "right_nome" in labels.columns
 
 
-@pytest.fixture
-def database(spark):
-    """A database inside the tests' own process, reached through the session's settings."""
-    url = Database.from_session(spark, embedded_if_unset=True).options["url"]
-    with settings(spark, {"spark.rollmatch.jdbc.url": url}):
-        return Database.from_session(spark)
-
-
-def test_the_database_trip_loses_nothing(spark, database):
-    rows = [(-(2**63), None), (0, ""), (5, "ação \t "), (2**63 - 1, "é\U0001d400" * 40_000)]
-    for _ in range(2):
-        database.replace_table(table(spark, rows[:2], SCHEMA), "people")
-    database.append_table(table(spark, rows[2:], SCHEMA), "people")
-    assert bag(database.read_table("people")) == bag(rows)
-
-
-def test_a_replayed_batch_or_task_adds_nothing(spark, database, monkeypatch):
-    write, repeats = Database._write, iter([True])
-    first, second = (table(spark, [(rec_no, "x")], SCHEMA) for rec_no in (1, None))
-
-    def write_twice_once(self, rows, name, mode):
-        write(self, rows, name, mode)
-        if next(repeats, False):
-            write(self, rows, name, "append")
-
-    monkeypatch.setattr(Database, "_write", write_twice_once)
-    for rows, batch in [(first, "a"), (first, "a"), (second, "b")]:
-        database.append_table(rows, "people", batch)
-    assert bag(database.read_table("people")) == bag([(1, "x"), (None, "x")])
-    database.replace_table(first.limit(0), "people")
-    database.append_table(first, "people", "a")
-    assert bag(database.read_table("people")) == bag([(1, "x")])
-
-
-def test_connections_read_even_ranges_of_far_apart_ids(spark, database):
-    database.replace_table(spark.range(800).selectExpr("id + id div 700 * 1000000 rec_no"), "runs")
-    shares = database.read_table("runs").groupBy(F.spark_partition_id()).count().collect()
-    assert sum(n for _, n in shares) == 800 and max(n for _, n in shares) <= 110
-
-
-def test_a_failed_insert_fails_the_job(spark, database):
-    database.replace_table(table(spark, [(1,)], "rec_no int"), "narrow")
-    with pytest.raises(Exception, match="outside the range"):
-        database.append_table(table(spark, [(2**40,)], "rec_no bigint"), "narrow")
-
-
-def test_a_database_must_be_named(spark):
-    with pytest.raises(session.MissingSetting):
-        Database.from_session(spark)
-
-
 def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert session.scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
