@@ -1,4 +1,4 @@
-"""The command line: load, label, train, dedupe, stream and query."""
+"""The command line: load, label, train, block, dedupe, identify, stream and query."""
 
 import argparse
 import inspect
@@ -24,13 +24,17 @@ from rollmatch.model import (
     usual_predicates,
 )
 from rollmatch.operators.cleaning import clean_values
+from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.constraints import KeyViolation
 from rollmatch.operators.labels import LABEL_COLUMNS, TooFewLabels
+from rollmatch.plans.database_blocking import MAP_TABLE, block_table
 from rollmatch.plans.deduplication import deduplicate, stored_or_trained_model
+from rollmatch.plans.identities import PupilIds
 from rollmatch.plans.labelling import LabelStore, draw_pool, labelling_session
 from rollmatch.plans.loading import load_export
 from rollmatch.plans.training import train_model, with_similarity_predicates
 from rollmatch.session import MissingSetting, start_session
+from rollmatch.sources.chunks import CHUNK_ROWS
 from rollmatch.sources.database import Database
 from rollmatch.sources.dataset import CHANGE_SCHEMA, LABEL_SCHEMA
 from rollmatch.sources.export_files import stream_export
@@ -114,6 +118,14 @@ def _train(spark: SparkSession, args: Arguments) -> None:
         print(f"rule {rule.rule_id}: {rule}")
 
 
+def _block(spark: SparkSession, args: Arguments) -> None:
+    """Fill the blocking map beside a register in the database, or finish it after a stop."""
+    database = Database.from_session(spark, chunk_rows=args.chunk_rows)
+    rules = load_model(spark, args.model).rules
+    keys = block_table(database, args.table, rules, args.map_table, resume=not args.afresh)
+    print(f"{keys.count()} keys in {args.map_table}")
+
+
 def _dedupe(spark: SparkSession, args: Arguments) -> None:
     """Report the pupils held under several numbers, training first if no model is saved."""
     records = _records(spark, args)
@@ -128,6 +140,15 @@ def _dedupe(spark: SparkSession, args: Arguments) -> None:
     print(f"{report.count()} duplicate pairs, stored in {args.folder}/report")
 
 
+def _identify(spark: SparkSession, args: Arguments) -> None:
+    """Give every record a pupil id that lasts from one run to the next."""
+    clusters = Resolution(_records(spark, args), _saved_model(spark, args)).clusters()
+    ids = PupilIds(spark, f"{args.folder}/pupil_ids")
+    pupils = ids.carry_over(clusters).where("rec_no = anchor_id")
+    n_pupils, n_kept = pupils.selectExpr("count(*)", "count(inherited_id)").first()
+    print(f"{n_pupils} pupils, {n_kept} with an earlier id; {ids.retired().count()} ids retired")
+
+
 def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
     folder = f"{args.folder}/streams/{args.job}"
     if args.job in PLAIN_STREAMS:
@@ -164,7 +185,9 @@ _COMMANDS = {
     "load": _load,
     "label": _label,
     "train": _train,
+    "block": _block,
     "dedupe": _dedupe,
+    "identify": _identify,
     "stream": _stream,
     "query": _query,
 }
@@ -179,7 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    load, label, train, dedupe, stream, query = subparsers = [
+    load, label, train, block, dedupe, identify, stream, query = subparsers = [
         commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for name, run in _COMMANDS.items()
     ]
@@ -189,10 +212,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*PLAIN_STREAMS, *MATCHING_STREAMS, "doubles"])
     for command in (load, stream):
         command.add_argument("source", help="the input file or folder")
-    for command in (load, label, train, dedupe, stream):
+    for command in (load, label, train, dedupe, identify, stream):
         command.add_argument("folder", help="where tables, labels and the model are kept")
         command.add_argument("--table", help="a database table that holds the clean register")
-    for command in (label, train, dedupe, stream):
+    for command in (label, train, dedupe, identify, stream):
         command.add_argument("--register", help="a Parquet register, in place of the loaded one")
     for command in (label, train, dedupe):
         command.add_argument("--fields", nargs="+", default=CORE_FIELDS, help="fields to compare")
@@ -201,11 +224,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--block-on", nargs="+", default=CORE_FIELDS, help="fields for rules")
         command.add_argument("--similarity", action="store_true", help="offer similarity rules")
         command.add_argument("--recall", type=float, default=RECALL_TARGET, help="of the rules")
-    for command in (dedupe, stream):
+    for command in (dedupe, identify, stream):
         command.add_argument("--model", help="a saved model, in place of the folder's")
 
     load.add_argument("--truncate", action="store_true", help="cut over-wide values")
     label.add_argument("--batch", type=int, default=10, help="questions between refits")
+    block.add_argument("table", help="the database table that holds the clean register")
+    block.add_argument("model", help="the saved model whose rules give the keys")
+    block.add_argument("--map-table", default=MAP_TABLE, help="the table for the keys")
+    block.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS, help="rows per transaction")
+    block.add_argument("--afresh", action="store_true", help="discard what a stopped run added")
     dedupe.add_argument("--threshold", type=float, default=MATCH_THRESHOLD, help="to cluster")
     dedupe.add_argument("--min-score", type=float, default=REPORT_THRESHOLD, help="to report")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.model import MatchModel
 from rollmatch.operators.blocking import block_keys
-from rollmatch.operators.changes import VERSION, latest_changes
+from rollmatch.operators.changes import VERSION, apply_changes, latest_changes
+from rollmatch.operators.clustering import Resolution
 from rollmatch.plans import maintenance
-from rollmatch.session import materialize, scratch_folder
+from rollmatch.plans.identities import PupilIds
+from rollmatch.session import materialize, scratch_folder, store
 from rollmatch.sources.dataset import Dataset
-from rollmatch.sources.tables import KeyedTable
+from rollmatch.sources.keyed_tables import KeyedTable
 
 
 def _latest(data: Dataset, model: MatchModel) -> DataFrame:
@@ -29,7 +31,7 @@ def update_blocking_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the changes add to and remove from the stored blocking map."""
     data = Dataset(spark, data_dir)
     rules = data.rules()
-    table = KeyedTable(spark, scratch_folder(spark), ["block_key", "rec_no"])
+    table = KeyedTable(spark, scratch_folder(spark), ["rec_no", "block_key"])
     table.replace(block_keys(data.register(), rules))
     return maintenance.update_blocking_map(table, _latest(data, MatchModel(rules=rules)), rules)
 
@@ -41,3 +43,13 @@ def update_match_components(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = maintenance.StoredComponents(spark, scratch_folder(spark), model)
     stored.start_from(data.register())
     return stored.update(_latest(data, model))
+
+
+def carry_over_pupil_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's lasting pupil id after all changes, beside the id that it had before them."""
+    data, ids = Dataset(spark, data_dir), PupilIds(spark, scratch_folder(spark))
+    model = data.model()
+    register = data.register().select("rec_no", *model.field_names)
+    ids.carry_over(Resolution(register, model).clusters())
+    changed = store(apply_changes(register, _latest(data, model)))
+    return ids.carry_over(Resolution(changed, model).clusters())

@@ -33,6 +33,9 @@ def test_load_train_and_report(spark, folder, small_dir, capsys):
     assert main(["stream", "doubles", f"{small_dir}/enrolment_changes.parquet", folder]) == 0
     assert "left_change_id" in capsys.readouterr().out
 
+    assert main(["identify", folder]) == 0
+    assert "pupils, 0 with an earlier id; 0 ids retired" in capsys.readouterr().out
+
 
 def test_console_labelling_continues_where_it_stopped(spark, small_dir, tmp_path, monkeypatch):
     command = ["label", str(tmp_path), "--register", f"{small_dir}/enrolments.parquet"]
