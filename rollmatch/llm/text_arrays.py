@@ -26,6 +26,15 @@ class Lists(NamedTuple):
     values: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def from_binary(cls, entries: pa.Array, dtype: type = np.uint8) -> "Lists":
+        """The numbers in the bytes of each text or binary value, none of them null."""
+        entries = entries.cast(pa.large_binary())
+        _, offsets, content = entries.buffers()
+        ends = np.frombuffer(offsets, np.int64)[entries.offset :][: len(entries) + 1]
+        values = np.frombuffer(content, np.uint8)[ends[0] : ends[-1]].view(dtype)
+        return cls(values, np.diff(ends) // values.itemsize)
+
     @property
     def starts(self) -> np.ndarray:
         return np.cumsum(self.sizes) - self.sizes
@@ -54,10 +63,26 @@ class Lists(NamedTuple):
         """The same lists with only the ``kept`` values."""
         return Lists(self.values[kept], Lists(kept, self.sizes).reduce(np.add, np.int64))
 
+    def take(self, numbers: np.ndarray) -> "Lists":
+        """The lists with these ``numbers``, which may repeat."""
+        sizes = self.sizes[numbers]
+        shifts = np.repeat(self.starts[numbers] - (np.cumsum(sizes) - sizes), sizes)
+        return Lists(self.values[shifts + np.arange(len(shifts))], sizes)
+
     def to_arrow(self) -> pa.ListArray:
         offsets = pa.array(np.r_[0, np.cumsum(self.sizes)], pa.int32())
         return pa.ListArray.from_arrays(offsets, self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """Each list as the bytes of its numbers."""
+        offsets = (np.r_[0, np.cumsum(self.sizes)] * self.values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self.sizes), buffers)
+
+    def code_points(self) -> np.ndarray:
+        """The characters of lists of UTF-8 bytes, end to end."""
+        return np.frombuffer(str(self.values, "utf-8").encode("utf-32-le"), np.uint32)
+
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
@@ -105,6 +130,13 @@ def spaced_words(texts: pa.Array) -> Lists:
     return _hash_words(units, in_word, _starts_when_joined(encoded))
 
 
+def lines(texts: pa.Array) -> Lists:
+    """The hashes of each text's lines that are not empty."""
+    encoded, gap = texts.cast(pa.large_binary()).to_pylist(), b"\n" * GAP
+    units = np.frombuffer(gap.join([b"", *encoded, b""]), np.uint8)
+    return _hash_words(units, units != gap[0], _starts_when_joined(encoded))
+
+
 class Alphabet:
     """Turns texts into 16-bit symbols: lower case for some Unicode categories, else a space.
 

@@ -4,6 +4,7 @@ import random
 
 import duckdb
 import pyarrow as pa
+import xxhash
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,14 @@ def edited(text, n_edits, seed):
     return " ".join(parts)
 
 
+def spark_hash(*parts):
+    """Spark's ``xxhash64`` of values given as bytes."""
+    state = 42
+    for part in parts:
+        state = xxhash.xxh64_intdigest(part, state)
+    return state - (state >> 63 << 64)
+
+
 def by_id(rows, key="doc_id"):
     return {row[key]: row for row in rows.collect()}
 
