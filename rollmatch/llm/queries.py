@@ -13,8 +13,10 @@ from rollmatch.llm.jaccard_join import near_duplicate_groups
 from rollmatch.llm.language_id import identify_languages, train_languages
 from rollmatch.llm.mixing import Source, mix_sources, word_count
 from rollmatch.llm.personal_data import DETECTORS
+from rollmatch.llm.quality import score_quality, train_quality
 from rollmatch.llm.sanitisation import sanitise
 from rollmatch.llm.sharding import assign_shards, shard_of
+from rollmatch.llm.text_statistics import with_statistics
 from rollmatch.llm.toxicity import score_toxicity, train_toxicity
 from rollmatch.session import store
 
@@ -22,6 +24,8 @@ N_SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
 MIX_REPEATS = 2
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +71,24 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, under a model that has seen no label of the held-out ids."""
     docs = read_documents(spark, data_dir)
     model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    return score_toxicity(docs, model).select(
-        "doc_id",
-        is_held_out().alias("held_out"),
-        "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"),
-    )
+    return _predictions(score_toxicity(docs, model), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, under a model that has seen no label of the held-out ids."""
+    described = with_statistics(read_documents(spark, data_dir))
+    described = store(described.select("doc_id", "statistics"))
+    model = train_quality(described, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return _predictions(score_quality(described, model), GOOD_FROM)
 
 
 def _weights_in_turn(sources: Sequence[Source]) -> dict[Source, int]:
