@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollmatch.operators.constraints import require_unique
-from rollmatch.session import measure, store, task_count
+from rollmatch.session import measure, store
 from rollmatch.sources.tables import StoredTable, Write
 
 BUCKETS_SETTING = "spark.rollmatch.buckets"
 
+_SIZING_SETTINGS = (BUCKETS_SETTING, "spark.sql.shuffle.partitions")
 _BUCKET = "key_bucket"
 _LISTING_FILE = "_BUCKETS.json"
 
@@ -33,8 +34,9 @@ class _Listing(NamedTuple):
 class KeyedTable(StoredTable):
     """A table with one row per value of ``keys``, none of them null, bucketed by the first.
 
-    ``replace`` fixes the number of buckets: ``spark.rollmatch.buckets``, or else one per shuffle
-    partition. More buckets make a small upsert cheaper, and a large one write more files.
+    ``replace`` fixes the number of buckets: ``spark.rollmatch.buckets``, or else the shuffle
+    partitions if those are set, or else the cores. More buckets make a small upsert cheaper, and a
+    large one write more files.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -54,7 +56,8 @@ class KeyedTable(StoredTable):
         return found.select(listing.schema.names)
 
     def replace(self, rows: DataFrame, tag: str = "", unique: Sequence[str] = ()) -> DataFrame:
-        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or task_count(self.spark))
+        settings = (self.spark.conf.get(name, None) for name in _SIZING_SETTINGS)
+        n_buckets = int(next(filter(None, settings), self.spark.sparkContext.defaultParallelism))
         return self._write_buckets(rows, _Listing(rows.schema, n_buckets, {}), "full", tag, unique)
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:

@@ -108,4 +108,4 @@ def test_one_label_reads_two_buckets_and_a_restart_keys_none(spark, register, tm
     assert bag(job.result().select("tp", "fp", "fn", "tn")) == bag([(0, 0, 0, 1)])
     assert 0 < sum(scanned) <= 2
     restarted = labels.LabelMonitor(register, MODEL, str(tmp_path))
-    assert sorted(restarted.keyed.inputFiles()) == sorted(job.keyed.inputFiles())
+    assert restarted.keyed.obsolete_folders() == [] and restarted.keyed.read().count() == 20_000
