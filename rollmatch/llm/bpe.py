@@ -1,75 +1,61 @@
 """Encode, re-encode and decode a text column with a byte-level BPE rank file.
 
 The ids are those of the tiktoken library without special tokens, found by the prefix tables of
-``bpe_vocabulary``. Rows are handled where they lie, with the vocabulary broadcast once.
+``bpe_vocabulary``. Rows are handled where they lie, with the vocabulary broadcast once. A worker
+holds those few megabytes and one slice of texts, each distinct piece of which it encodes once.
 """
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from os.path import commonprefix
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.in_task import ship_with_tasks
-from rollmatch.llm.bpe_vocabulary import PrefixEncoder, Vocabulary
+from rollmatch.llm.bpe_pieces import SPLIT_PATTERN, Splitter
+from rollmatch.llm.bpe_vocabulary import PrefixEncoder, Vocabulary, read_ranks
 from rollmatch.llm.columns import spare_names, whole_text
 from rollmatch.llm.text_arrays import Lists, slices
+from rollmatch.llm.workers import tidy
 
 ship_with_tasks(__name__)
 
-# The pattern that cuts a text into separately encoded pieces for the 50k rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-REMEMBERED_PIECES = 500_000
-LONGEST_REMEMBERED = 64
-
 _IDS = pa.list_(pa.int32())
-
-
-class _PieceIds(dict):
-    """The packed ids of a piece, remembered for a bounded number of short pieces."""
-
-    def __init__(self, encoder: PrefixEncoder) -> None:
-        self._encoder = encoder
-
-    def __missing__(self, piece: str) -> bytes:
-        tokens = self._encoder.tokens(self._encoder.last_tokens(piece.encode()))
-        ids = pack(f"<{len(tokens)}I", *tokens)
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= LONGEST_REMEMBERED:
-            self[piece] = ids
-        return ids
+_ROUND_TRIP_TYPES = {
+    "token_ids": "array<int>",
+    "packed_ids": "binary",
+    "decoded": "binary",
+    "round_trips": "boolean",
+}
 
 
 class _Codec:
     """Encodes and decodes one slice of rows after another inside a task."""
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str) -> None:
-        self._split = regex.compile(pattern).findall
-        self._piece_ids = _PieceIds(PrefixEncoder(vocabulary))
-        self._unknown = max(vocabulary.spellings) + 1
-        spellings = map(vocabulary.spellings.get, range(self._unknown + 1))
-        self._spellings = pa.array(list(spellings), pa.binary())
-
-    def pack(self, texts: pa.Array) -> list[bytes]:
-        ids_of, split = self._piece_ids.__getitem__, self._split
-        return [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
-
-    @staticmethod
-    def unpack(packed: list[bytes]) -> pa.Array:
-        sizes = np.array([len(ids) // 4 for ids in packed])
-        return Lists(np.frombuffer(b"".join(packed), "<i4"), sizes).to_arrow()
+    def __init__(self, vocabulary: tuple, splitter: tuple) -> None:
+        vocabulary = Vocabulary(*vocabulary)
+        self.encoder, self.split = PrefixEncoder(vocabulary), Splitter(*splitter).split
+        self._unknown = len(vocabulary.lengths) - 1
+        spellings = Lists(vocabulary.spelt, vocabulary.lengths).to_binary()
+        self._spellings = pc.if_else(vocabulary.lengths > 0, spellings, None)
+
+    def _ids(self, texts: pa.Array) -> Lists:
+        pieces = self.split(texts)
+        distinct = pieces.values.dictionary_encode()
+        encoded = self.encoder.encode(Lists.from_binary(distinct.dictionary))
+        by_piece = encoded.to_arrow().take(distinct.indices)
+        ends = by_piece.offsets.to_numpy()[pieces.offsets.to_numpy()]
+        return Lists(by_piece.values.to_numpy(), np.diff(ends))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self.unpack(self.pack(texts))
+        return self._ids(texts).to_arrow()
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(self._unknown).to_numpy()
@@ -78,11 +64,12 @@ class _Codec:
         joined = pc.binary_join(Lists(tokens, sizes).to_arrow(), pa.scalar(b""))
         return pc.if_else(lists.is_valid(), joined, None)
 
-    def round_trip(self, texts: pa.Array) -> pa.Array:
-        packed = self.pack(texts)
-        ids = self.unpack(packed)
-        columns = [ids, pa.array(packed, pa.binary()), self.decode(ids)]
-        return pa.StructArray.from_arrays(columns, ["token_ids", "packed_ids", "decoded"])
+    def round_trip(self, texts: pa.Array, results: Sequence[str]) -> pa.Array:
+        ids = self._ids(texts)
+        found = {"token_ids": ids.to_arrow(), "packed_ids": ids.to_binary()}
+        found["decoded"] = self.decode(found["token_ids"])
+        found["round_trips"] = pc.equal(found["decoded"], texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([found[name] for name in results], results)
 
 
 def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -117,23 +104,25 @@ class Tokenizer:
 
     A null text counts as empty and has no tokens. Time is linear in a text's length, even if it
     is one endless word. Repeated rows get equal results, other columns pass through, and an empty
-    table stays empty. What is a letter follows the Unicode version of the ``regex`` package.
+    table stays empty. In the usual ``pattern``, letters and numbers are those of Unicode 16.
     """
 
     def __init__(
         self, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN
     ) -> None:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
-            self._tables = spark.sparkContext.broadcast(tuple(Vocabulary.from_lines(lines)))
-        self._pattern = pattern
+            vocabulary = Vocabulary.from_ranks(read_ranks(lines))
+        tables = tuple(vocabulary), tuple(Splitter.of(pattern))
+        self._tables = spark.sparkContext.broadcast(tables)
 
     def _apply(
         self, step: Callable[[_Codec, pa.Array], pa.Array], to: Column, gives: str
     ) -> Column:
-        tables, pattern = self._tables, self._pattern
+        tables = self._tables
 
+        @tidy
         def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(Vocabulary(*tables.value), pattern)
+            codec = _Codec(*tables.value)
             return (step(codec, batch[cut]) for batch in batches for cut in slices(batch))
 
         # The optimizer would otherwise repeat the call in every expression that reads its result.
@@ -150,13 +139,17 @@ class Tokenizer:
         """
         return rows.withColumn("decoded", self._apply(_Codec.decode, F.col("token_ids"), "binary"))
 
-    def round_trip(self, docs: DataFrame) -> DataFrame:
-        """``encode`` and ``decode`` in one Python worker, which halves the memory of a task.
+    def round_trip(
+        self, docs: DataFrame, results: Sequence[str] = ("token_ids", "round_trips")
+    ) -> DataFrame:
+        """``encode`` and ``decode`` in one Python worker, which sends back only the ``results``.
 
-        Also adds ``packed_ids``: the ids as little-endian 32-bit numbers, as token files hold them.
+        Beside ``token_ids`` and ``decoded`` there are ``round_trips``, whether the decoded bytes
+        are the text's, and ``packed_ids``: little-endian 32-bit numbers, as token files hold them.
         """
-        gives = "token_ids array<int>, packed_ids binary, decoded binary"
-        return _with_fields(docs, self._apply(_Codec.round_trip, whole_text(), gives))
+        gives = ", ".join(f"{name} {_ROUND_TRIP_TYPES[name]}" for name in results)
+        step = partial(_Codec.round_trip, results=list(results))
+        return _with_fields(docs, self._apply(step, whole_text(), gives))
 
     def with_prefix_tables(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``, and ``last_tokens`` with one id per byte, for use by ``reencode``."""
@@ -170,21 +163,22 @@ class Tokenizer:
         Only the bytes from the first difference to the end of the last changed piece are encoded,
         yet the ids are exactly those of encoding ``text`` afresh.
         """
-        tables, pattern = self._tables, self._pattern
+        tables = self._tables
 
+        @tidy
         def updated(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            split = regex.compile(pattern).findall
-            encoder = PrefixEncoder(Vocabulary(*tables.value))
-
-            def update(text: str, old: str, table: list[int] | None) -> list[int]:
-                if table is None or len(table) != len(old.encode()):
-                    old, table = "", []
-                before, after = ([piece.encode() for piece in split(own)] for own in (old, text))
-                return edited_table(encoder, before, table, after)
-
-            for columns in batches:
-                for cut in slices(columns[0]):
-                    found = list(map(update, *(column[cut].to_pylist() for column in columns)))
+            codec = _Codec(*tables.value)
+            encoder = codec.encoder
+
+            def update(new: list[bytes], old: list[bytes], table: list[int] | None) -> list[int]:
+                if table is None or len(table) != sum(map(len, old)):
+                    old, table = [], []
+                return edited_table(encoder, old, table, new)
+
+            for texts, old_texts, old_tables in batches:
+                for cut in slices(texts):
+                    columns = codec.split(texts[cut]), codec.split(old_texts[cut]), old_tables[cut]
+                    found = list(map(update, *(column.to_pylist() for column in columns)))
                     arrays = [pa.array(found, _IDS), pa.array(map(encoder.tokens, found), _IDS)]
                     yield pa.StructArray.from_arrays(arrays, ["last_tokens", "token_ids"])
 

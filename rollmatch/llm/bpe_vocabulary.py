@@ -1,10 +1,12 @@
 """Byte-level BPE by dynamic programming over prefixes.
 
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are the
-encoding of their own bytes. Each prefix of a text therefore has one valid last token: the token
-that ends there and may follow the last token of what precedes it (van Antwerpen and Neubeck, "So
-many tokens, so little time", 2024). A table of these last tokens holds the encodings of all
-prefixes, and bytes that are appended never change it.
+Each prefix of a text has one valid last token, and what precedes that token is encoded as if it
+stood alone (van Antwerpen and Neubeck, "So many tokens, so little time", 2024). A table of these
+last tokens holds the encodings of all prefixes, and bytes that are appended never change it.
+
+The next entry starts as the new byte and grows to the left. The token before it was built up from
+its own last byte, merge by merge. The entry absorbs the earliest of those stages with which it has
+a merge that comes before the following stage; on a tie the merge on the left comes first.
 """
 
 import base64
@@ -12,33 +14,68 @@ import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 from rollmatch.in_task import ship_with_tasks
+from rollmatch.llm.text_arrays import Lists
 
 ship_with_tasks(__name__)
 
-REMEMBERED_PAIRS = 500_000
+# Array operations pay off only while at least this many pieces advance together.
+MIN_ABREAST = 32
+
+
+def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
+    """Read a rank file, with a token in base64 and its rank on each line."""
+    entries = filter(None, map(bytes.split, lines))
+    return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
 class Vocabulary(NamedTuple):
-    """The id of each token, and each id's bytes and the two ids that it was merged from."""
+    """A rank file as flat arrays, of about 100 bytes a token.
 
-    ranks: dict[bytes, int]
-    spellings: dict[int, bytes]
-    parents: dict[int, tuple[int, int]]
+    ``spelt`` holds the tokens' bytes end to end. ``lengths`` and ``parents``, the two ids that a
+    token was merged from, go by id; their last entry stands for no token. ``merges`` is a hash
+    table with linear probing that leads from two parents to their token.
+    """
+
+    spelt: np.ndarray
+    lengths: np.ndarray
+    parents: np.ndarray
+    merges: np.ndarray
+    byte_ids: np.ndarray
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int]) -> "Vocabulary":
         """Take ids that are also merge ranks. Every token must be reachable by earlier merges."""
-        if any(ranks.get(bytes([byte]), 256) > 255 for byte in range(256)):
+        byte_ids = np.array([ranks.get(bytes([byte]), 256) for byte in range(256)])
+        if byte_ids.max() > 255:
             raise ValueError("the first 256 ranks must be the single bytes")
-        parents = {rank: _last_merge(token, ranks) for token, rank in ranks.items() if token[1:]}
-        return cls(ranks, {rank: token for token, rank in ranks.items()}, parents)
+        no_token = max(ranks.values()) + 1
+        lengths, parents = np.zeros(no_token + 1, np.int64), np.full(no_token + 1, -1)
+        merges = np.full(8 << no_token.bit_length(), no_token)
+        for token, rank in ranks.items():
+            lengths[rank] = len(token)
+            if len(token) > 1:
+                parents[rank] = pair = _pair(*_last_merge(token, ranks))
+                slot = _slot(pair, len(merges))
+                while merges[slot] != no_token:
+                    slot -= 1
+                merges[slot] = rank
+        spelt = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
+        return cls(spelt, lengths, parents, merges, byte_ids)
 
-    @classmethod
-    def from_lines(cls, lines: Iterable[bytes]) -> "Vocabulary":
-        """Read a rank file, with a token in base64 and its rank on each line."""
-        entries = filter(None, map(bytes.split, lines))
-        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in entries})
+
+def _pair(left, right):
+    return left << 32 | right
+
+
+def _right_of(pair):
+    return pair & 0xFFFFFFFF
+
+
+def _slot(pair, n_slots: int):
+    return pair * 0x2545F4914F6CDD1D >> 38 & n_slots - 1
 
 
 def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
@@ -53,47 +90,24 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
 
 
 class PrefixEncoder:
-    """Builds and reads tables of last tokens."""
+    """Builds and reads tables of last tokens: of one piece, or of many side by side."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._ranks, self._spellings, self._parents = vocabulary
-        self._verdicts: dict[tuple[int, int], bool] = {}
-
-    def may_follow(self, left: int, right: int) -> bool:
-        """Whether BPE leaves two tokens as they are.
-
-        Their merges are undone from the latest back. At no stage may the two tokens at the seam
-        have a merge that comes before the one just undone; on a tie the leftmost comes first.
-        """
-        spellings, parents, limit = self._spellings, self._parents, math.inf
-        while self._ranks.get(spellings[left] + spellings[right], math.inf) >= limit:
-            if left > right and left in parents:
-                limit, left = left, parents[left][1]
-            elif right in parents:
-                limit, right = right + 1, parents[right][0]
-            else:
-                return True
-        return False
+        self._vocabulary, self._no_token = vocabulary, len(vocabulary.lengths) - 1
+        # Single entries are read much faster through a view, which gives plain integers.
+        self._entries = Vocabulary(*map(memoryview, vocabulary))
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of every prefix of ``piece``, going on from those already ``known``."""
-        table, id_of, verdicts = list(known), self._ranks.get, self._verdicts
-        if len(verdicts) > REMEMBERED_PAIRS:
-            verdicts.clear()
-        for end in range(len(table) + 1, len(piece) + 1):
-            for start in range(end - 1, -1, -1):
-                token = id_of(piece[start:end])
-                if token is None:
-                    continue
-                if start == 0:
-                    break
-                pair = table[start - 1], token
-                fits = verdicts.get(pair)
-                if fits is None:
-                    fits = verdicts[pair] = self.may_follow(*pair)
-                if fits:
+        table, lengths = list(known), self._entries.lengths
+        for byte in piece[len(table) :]:
+            last = self._entries.byte_ids[byte]
+            while lengths[last] <= len(table):
+                grown = self._grow(table[-lengths[last]], last)
+                if grown == self._no_token:
                     break
-            table.append(token)
+                last = grown
+            table.append(last)
         return table
 
     def tokens(self, table: Sequence[int]) -> list[int]:
@@ -101,5 +115,69 @@ class PrefixEncoder:
         found, end = [], len(table)
         while end:
             found.append(table[end - 1])
-            end -= len(self._spellings[found[-1]])
+            end -= self._entries.lengths[found[-1]]
         return found[::-1]
+
+    def encode(self, pieces: Lists) -> Lists:
+        """The tokens of many pieces of bytes. Their tables advance together, a byte at a time."""
+        lengths, starts, sizes = self._vocabulary.lengths, pieces.starts, pieces.sizes
+        table = self._vocabulary.byte_ids[pieces.values]
+        ends_token = np.zeros(len(table), bool)
+        longest = np.sort(sizes)[-MIN_ABREAST] if len(sizes) >= MIN_ABREAST else 0
+        for start, size in zip(starts[sizes > longest], sizes[sizes > longest]):
+            own = self.tokens(self.last_tokens(pieces.values[start : start + size].tobytes()))
+            places = start + np.cumsum(lengths[own]) - 1
+            table[places], ends_token[places] = own, True
+
+        starts, sizes = starts[sizes <= longest], sizes[sizes <= longest]
+        for n_before in range(1, longest):
+            places = starts[sizes > n_before] + n_before
+            last = table[places]
+            while len(places):
+                grown = self._grow_all(table[places - lengths[last]], last)
+                has_grown = np.flatnonzero(grown != self._no_token)
+                places, last = places[has_grown], grown[has_grown]
+                table[places] = last
+                has_room = np.flatnonzero(lengths[last] <= n_before)
+                places, last = places[has_room], last[has_room]
+        places = starts + sizes - 1
+        while len(inside := np.flatnonzero(places >= starts)):
+            places, starts = places[inside], starts[inside]
+            ends_token[places] = True
+            places -= lengths[table[places]]
+        return Lists(table.astype(np.int32), pieces.sizes).where(ends_token)
+
+    def _grow(self, before: int, last: int) -> int:
+        """What ``last`` becomes by absorbing a stage of the token ``before`` it; else no token."""
+        parents, merges = self._entries.parents, self._entries.merges
+        grown = following = self._no_token
+        # A stage that ended before ``last`` was made cannot have met it.
+        while following > max(last, 255):
+            pair = _pair(before, last)
+            slot = _slot(pair, len(merges))
+            while parents[merges[slot]] not in (pair, -1):
+                slot -= 1
+            if merges[slot] < following:
+                grown = merges[slot]
+            following, before = before, _right_of(parents[before])
+        return grown
+
+    def _grow_all(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """``_grow`` for arrays."""
+        grown, places = self._merge_all(_pair(before, last)), np.arange(len(last))
+        while len(going_on := np.flatnonzero(before > np.maximum(last, 255))):
+            places, following, last = places[going_on], before[going_on], last[going_on]
+            before = _right_of(self._vocabulary.parents[following])
+            merged = self._merge_all(_pair(before, last))
+            in_time = np.flatnonzero(merged < following)
+            grown[places[in_time]] = merged[in_time]
+        return grown
+
+    def _merge_all(self, pairs: np.ndarray, n_probes: int = 0) -> np.ndarray:
+        """The token of each pair of parents, or no token."""
+        parents, merges = self._vocabulary.parents, self._vocabulary.merges
+        found = merges[_slot(pairs, len(merges)) - n_probes]
+        wrong = np.flatnonzero((found != self._no_token) & (parents[found] != pairs))
+        if len(wrong):
+            found[wrong] = self._merge_all(pairs[wrong], n_probes + 1)
+        return found

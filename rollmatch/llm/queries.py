@@ -40,10 +40,10 @@ def text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    coded = Tokenizer(spark).round_trip(read_documents(spark, data_dir))
+    coded = Tokenizer(spark).round_trip(read_documents(spark, data_dir), ["packed_ids", "decoded"])
     return coded.select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

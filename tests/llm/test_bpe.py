@@ -6,13 +6,16 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from rollmatch.llm import queries
-from rollmatch.llm.bpe import RANK_FILE, SPLIT_PATTERN, Tokenizer
-from rollmatch.llm.bpe_vocabulary import PrefixEncoder, Vocabulary
+from rollmatch.llm.bpe import RANK_FILE, Tokenizer
+from rollmatch.llm.bpe_pieces import SPLIT_PATTERN, Splitter
+from rollmatch.llm.bpe_vocabulary import PrefixEncoder, Vocabulary, read_ranks
 from rollmatch.llm.corpus import read_table
 from tests.llm.support import by_id, frame, numbered, prose
 
@@ -24,15 +27,15 @@ def jumble(seed, length):
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
+def ranks():
     lines = Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines()
-    return Vocabulary.from_lines(lines)
+    return read_ranks(lines)
 
 
 @pytest.fixture(scope="module")
-def expected_ids(vocabulary):
+def expected_ids(ranks):
     encoding = tiktoken.Encoding(
-        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return lambda text: encoding.encode_ordinary(text or "")
 
@@ -42,10 +45,10 @@ def tokenizer(spark):
     return Tokenizer(spark)
 
 
-def test_one_table_holds_the_encoding_of_every_prefix(vocabulary):
-    encoder = PrefixEncoder(vocabulary)
+def test_one_table_holds_the_encoding_of_every_prefix(ranks):
+    encoder = PrefixEncoder(Vocabulary.from_ranks(ranks))
     unsplit = tiktoken.Encoding(
-        "own", pat_str=r"(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}
     )
     for text in ["a" * 70, " " * 70, "=-" * 40, "." * 70, *(jumble(n, 40) for n in range(300))]:
         table = encoder.last_tokens(text.encode())
@@ -63,6 +66,23 @@ def test_odd_texts_encode_as_tiktoken_does_and_decode_to_themselves(spark, token
         assert row.decoded == (texts[doc_id] or "").encode()
 
 
+def test_pieces_equal_the_matches_of_the_pattern():
+    parts = [*"'s'd't'mlrve   \n\t.1", "ll", "re", "ve", "é", "\xa0", "😀"]
+    texts = ["".join(random.Random(seed).choices(parts, k=seed % 9)) for seed in range(30_000)]
+    expected = [[piece.encode() for piece in regex.findall(SPLIT_PATTERN, own)] for own in texts]
+    for pattern in (SPLIT_PATTERN, f"({SPLIT_PATTERN})"):
+        assert Splitter.of(pattern).split(pa.array(texts)).to_pylist() == expected
+
+
+def test_every_code_point_encodes_as_tiktoken_does(spark, tokenizer, expected_ids):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["'s".join([*characters[at : at + 4096], ""]) for at in range(0, len(characters), 4096)]
+    found = tokenizer.round_trip(numbered(spark, texts), ["packed_ids", "round_trips"])
+    for row in found.drop("text").collect():
+        assert np.frombuffer(row.packed_ids, "<u4").tolist() == expected_ids(texts[row.doc_id])
+        assert row.round_trips
+
+
 def test_unknown_and_null_ids_decode_to_null(spark, tokenizer):
     rows = frame(
         spark, [([64],), ([],), (None,), ([None],), ([-1],), ([10**6],)], "token_ids array<int>"
