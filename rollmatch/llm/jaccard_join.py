@@ -26,6 +26,7 @@ from rollmatch.in_task import scramble, ship_with_tasks
 from rollmatch.llm.columns import id_or_stand_in, spare_names, whole_text
 from rollmatch.llm.parity_sketch import ParitySketcher
 from rollmatch.llm.text_arrays import Lists, run_starts, slices
+from rollmatch.llm.workers import tidy
 from rollmatch.operators.components import connected_components
 from rollmatch.operators.constraints import key_violations
 from rollmatch.operators.joins import broadcast_if_few, lookup, with_group_totals
@@ -156,7 +157,7 @@ def _shared_signatures(texts: DataFrame, sketcher: ParitySketcher, n_shingles: i
     return store(
         texts.sortWithinPartitions("rec_no", "text")
         .select("text")
-        .mapInArrow(partial(_bin_signatures, sketcher, n_bins), _BINNED)
+        .mapInArrow(tidy(partial(_bin_signatures, sketcher, n_bins)), _BINNED)
         .repartition(tasks, "route")
         .groupBy("route")
         .applyInArrow(_keep_shared, "signature bigint, sketch bigint")
@@ -317,9 +318,8 @@ def near_duplicate_groups(
         id_or_stand_in("doc_id", whole_text()).alias("rec_no"),
         whole_text().alias("text"),
     )
-    profiles, (n_shingles,) = measure(
-        texts.mapInArrow(partial(_profile, sketcher), _PROFILE), F.sum("n_shingles"), keep=store
-    )
+    profiles = texts.mapInArrow(tidy(partial(_profile, sketcher)), _PROFILE)
+    profiles, (n_shingles,) = measure(profiles, F.sum("n_shingles"), keep=store)
     classes = store(
         profiles.where("n_shingles > 0")
         .groupBy(*_CLASS, "band", "spares")

@@ -32,6 +32,7 @@ from rollmatch.llm.character_models import (
 )
 from rollmatch.llm.columns import spare_names, whole_text
 from rollmatch.llm.text_arrays import SLICE_BYTES, Alphabet, slices
+from rollmatch.llm.workers import tidy
 from rollmatch.session import store, task_count
 
 ship_with_tasks(__name__)
@@ -67,6 +68,7 @@ class Language(NamedTuple):
     calibration: Calibration = Calibration()
 
 
+@tidy
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     alphabet = Alphabet()
     for batch in batches:
@@ -164,6 +166,7 @@ def _with_verdicts(docs: DataFrame, languages: dict[str, Language], name: str) -
         found = _joined_verdicts(docs, numbered_entries(stored), judging).toDF(digest, name)
         return docs.join(found, F.sha2(whole_text(), 256) == F.col(digest), "left").drop(digest)
 
+    @tidy
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from judging(batches, None)
 
