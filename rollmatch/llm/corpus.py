@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Up to this size, a table in a single file is likely to be a single row group, and so one task.
 SMALL_FILE_BYTES = 64 << 20
 TASK_BYTES = 1 << 20
+NARROW_TASK_ROWS = 250_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +22,11 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(min(cores, n_bytes // TASK_BYTES))
 
 
+def in_few_tasks(narrow: DataFrame, n_rows: int) -> DataFrame:
+    """Give a counted table of short rows just the tasks that it fills; one needs no shuffles."""
+    return narrow.coalesce(n_rows // NARROW_TASK_ROWS + 1)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(read_table(spark, data_dir, "documents"))
 

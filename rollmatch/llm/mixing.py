@@ -2,51 +2,38 @@
 
 Each source's documents are shuffled and laid end to end, as often as the source may be repeated,
 and this stream is cut into blocks of one size. The blocks of the mix are seats, and each goes to
-the source with the highest quotient ``target / (2 * seats + 1)`` (Balinski and Young, "Fair
-Representation", 1982). More seats never cost a source one, so every shard takes the next stretch of
-seats and gets whole-numbered quotas close to the overall proportions. A source fills its quotas
-with blocks in a seeded order, finishing one pass over its documents before it starts the next. Its
-last block is cut short at its target, so that a source smaller than a block still has its share.
+the source with the highest quotient ``target / (2 * seats + 1)``. More seats never cost a source
+one, so every shard takes the next stretch of seats and gets whole-numbered quotas close to the
+overall proportions. A source fills its quotas with a run of blocks, from one that the seed picks.
+It thus finishes a pass over its documents before it starts the next, and cuts only a few of them.
 
-Only one total per source is collected. Documents find their own blocks by arithmetic.
+The plan is a table with a row per source. Documents find their own blocks by arithmetic, at a cost
+that does not depend on the size of a block.
 """
 
-import heapq
-import math
-import random
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once
 from rollmatch.functions.literals import small_table
+from rollmatch.llm.apportionment import filling_levels, sainte_lague, share_at
 from rollmatch.llm.columns import count_at_most, let, spare_names, whole_text
+from rollmatch.llm.corpus import in_few_tasks
 from rollmatch.llm.offsets import Lineup
+from rollmatch.operators.joins import broadcast_if_few, lookup
+from rollmatch.operators.sequences import number_rows
+from rollmatch.session import measure, store
 
-Source = str | None
-# Weights by source, or a function from the sorted sources to their weights.
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+# Weights by source, or an expression over ``source``, ``source_size`` and ``source_no``, which
+# numbers the sources from 1 in the order of their code points, with null last.
+Weights = Mapping[str | None, float] | Column
 
 WORD = r"[^\x20\x09-\x0D]+"
-
-# Sources times shards: the size of the plan, which is broadcast.
-MAX_QUOTAS = 1_000_000
-# Unless it is given, the block size is chosen so that the smallest target has this many blocks,
 BLOCKS_PER_TARGET = 256
-# as far as that keeps the whole mix within this many, and a block within this many tokens.
-MAX_BLOCKS = 1 << 22
-MAX_BLOCK_TOKENS = 1 << 16
 
-_PLAN = {
-    "source": "string",
-    "size": "bigint",
-    "target": "double",
-    "quota": "bigint",
-    "shard_ends": "array<bigint>",
-    "passes": "array<struct<first: bigint, n_blocks: bigint, stride: bigint, shift: bigint>>",
-}
+_OF_THE_SOURCE = ("source_size", "target", "block_tokens", "quotas")
 
 
 def word_count() -> Column:
@@ -54,107 +41,73 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
 
 
-def capped_shares(
-    total: Fraction, weights: Sequence[Fraction], caps: Sequence[Fraction | int]
-) -> list[Fraction]:
-    """Share ``total`` by weight; what exceeds a cap is shared among the others in turn."""
-    shares = [Fraction(0)] * len(weights)
-    weight_left = sum(weights)
-    takers = [place for place, weight in enumerate(weights) if weight > 0]
-    for place in sorted(takers, key=lambda place: caps[place] / weights[place]):
-        shares[place] = min(Fraction(caps[place]), total * weights[place] / weight_left)
-        total -= shares[place]
-        weight_left -= weights[place]
-    return shares
+def _targets(sizes: DataFrame, weights: Weights, scale: float, max_repeats: int) -> DataFrame:
+    """Each source with its ``target``, and the ``cap`` that its repeats set on it."""
+    sizes, (n_sources, n_tokens) = measure(sizes, F.count("*"), F.sum("source_size"), keep=store)
+    in_order = in_few_tasks(sizes, n_sources).orderBy(F.asc_nulls_last("source"))
+    sources = number_rows(in_order, "source_no")
+    if isinstance(weights, Mapping):
+        listed = small_table(sizes.sparkSession, weights.items(), source="string", votes="double")
+        sources, weights = lookup(sources, listed, ["source"], "left"), F.col("votes")
+    sources = in_few_tasks(sources, n_sources).withColumns(
+        {"votes": F.zeroifnull(weights.cast("double")), "cap": F.col("source_size") * max_repeats}
+    )
+    if not sources.where("votes < 0").isEmpty():
+        raise ValueError("weights must not be negative")
+    (level,) = filling_levels(sources, [scale * n_tokens])
+    return sources.withColumn("target", share_at(F.lit(level)))
 
 
-def sainte_lague(n_seats: int, votes: Sequence[Fraction], caps: Sequence[int]) -> list[int]:
-    """Give each seat to the highest quotient, on a tie to the first, and to none beyond its cap.
+def _plan(sources: DataFrame, n_shards: int, block: int | None, seed: int) -> DataFrame:
+    """Each source's ``quotas`` of blocks per shard, and their ``bounds`` in its stream."""
+    target = F.col("target")
+    figures = F.count("*"), F.sum(target.cast("decimal(38,6)")), F.min(F.nullifzero(target))
+    sources, (n_sources, n_tokens, smallest) = measure(sources, *figures, keep=store)
+    block = block or max(int(smallest // BLOCKS_PER_TARGET), 1)
+    n_blocks = round(n_tokens / block)
+    houses = [n_blocks * (shard + 1) // n_shards for shard in range(n_shards)]
+    parties = sources.selectExpr(
+        "source_no AS party", "target AS votes", f"(cap + {block - 1}) div {block} AS cap"
+    )
+    apportioned = sainte_lague(parties, n_sources, houses).withColumnRenamed("party", "source_no")
+
+    seats = F.array_prepend("seats", F.lit(0).cast("bigint"))
+    per_pass = F.expr(f"greatest(source_size div {block}, 1)")
+    start = F.pmod(F.xxhash64(F.lit(seed), "source"), per_pass) * block
+    return in_few_tasks(sources, n_sources).join(apportioned, "source_no").select(
+        "source",
+        "source_size",
+        "target",
+        F.lit(block).cast("bigint").alias("block_tokens"),
+        F.transform("seats", lambda so_far, shard: so_far - seats[shard]).alias("quotas"),
+        F.transform(seats, lambda so_far: start + F.least(so_far * block, "cap")).alias("bounds"),
+    )
 
-    Rounded proportional shares are the method's own result for their sum. Starting from those of a
-    slightly smaller house leaves only about one seat per party to be handed out singly.
-    """
-    assured = capped_shares(Fraction(max(n_seats - len(votes), 0)), votes, caps)
-    seats = [math.ceil(share - Fraction(1, 2)) for share in assured]
-    claims: list[tuple[Fraction, int]] = []
-
-    def claim(party: int) -> None:
-        if votes[party] > 0 and seats[party] < caps[party]:
-            heapq.heappush(claims, (-votes[party] / (2 * seats[party] + 1), party))
-
-    for party in range(len(votes)):
-        claim(party)
-    for _ in range(n_seats - sum(seats)):
-        if not claims:
-            break
-        _, party = heapq.heappop(claims)
-        seats[party] += 1
-        claim(party)
-    return seats
-
-
-def _block_size(targets: Sequence[Fraction]) -> int:
-    smallest = min(filter(None, targets), default=0)
-    wanted = max(smallest // BLOCKS_PER_TARGET, sum(targets) // MAX_BLOCKS, 1)
-    return min(wanted, MAX_BLOCK_TOKENS)
-
-
-def _passes(size: int, block: int, max_repeats: int, dice: random.Random) -> list[dict]:
-    """For each pass over a source, the blocks that start in it and a permutation of them."""
-    capacity = size * max_repeats // block
-    firsts = [min(-(-size * done // block), capacity) for done in range(max_repeats + 1)]
-    passes = []
-    for first, end in zip(firsts, firsts[1:]):
-        n_blocks = max(end - first, 1)
-        stride = dice.randint(1, min(n_blocks, 2**62 // n_blocks))
-        while math.gcd(stride, n_blocks) > 1:
-            stride -= 1
-        shift = dice.randrange(n_blocks)
-        passes.append({"first": first, "n_blocks": n_blocks, "stride": stride, "shift": shift})
-    return passes
-
-
-def _source_sizes(lineup: Lineup, n_shards: int) -> dict[Source, int]:
-    """Sources in the order of their code points, null last."""
-    most = MAX_QUOTAS // n_shards
-    found = lineup.totals().limit(most + 1).collect()
-    if len(found) > most:
-        raise ValueError(f"a mix of {n_shards} shards can have at most {most} sources")
-    return dict(sorted(found, key=lambda row: (row.group is None, row.group or "")))
-
-
-def _pieces(
-    plan: Column, offset: Column, size: Column, block: int, max_repeats: int, n_shards: int
-) -> Column:
-    """A document's overlaps with the chosen blocks, by pass and then in the order of its text."""
-
-    def block_at(token: Column) -> Column:
-        return F.call_function("div", token, F.lit(block))
-
-    def draw_of(number: Column) -> Column:
-        own = plan.passes[F.call_function("div", number * block, plan["size"])]
-        drawn = own.first + ((number - own.first) * own.stride + own.shift) % own.n_blocks
-        # The short block at the end of the stream is drawn last.
-        return F.when(number < block_at(plan["size"] * max_repeats), drawn).otherwise(number)
-
-    def in_pass(pass_no: Column) -> Column:
-        start = pass_no * plan["size"] + offset
-        touched = F.sequence(block_at(start), block_at(start + size - 1))
-
-        def piece(number: Column, draw: Column) -> Column:
-            length = F.least(plan.quota - draw * block, F.lit(block))
-            return F.struct(
-                pass_no.alias("pass_no"),
-                count_at_most(plan.shard_ends, draw, n_shards).alias("shard"),
-                draw.alias("block"),
-                F.greatest(number * block - start, F.lit(0)).alias("start"),
-                F.least(number * block + length - start, size).alias("end"),
-            )
 
-        return F.transform(touched, lambda n: let(draw_of(n), lambda draw: piece(n, draw)))
+def _pieces(plan: Column, offset: Column, size: Column, max_repeats: int, n_shards: int) -> Column:
+    """A document's overlaps with each shard's blocks, by pass and then in the order of its text."""
 
-    passes = F.filter(F.lit(list(range(max_repeats))), lambda _: size > 0)
-    return F.filter(F.flatten(F.transform(passes, in_pass)), lambda piece: piece.start < piece.end)
+    def shard_at(token: Column) -> Column:
+        shard = count_at_most(plan.bounds, token, n_shards + 1) - 1
+        return F.least(F.greatest(shard, F.lit(0)), F.lit(n_shards - 1))
+
+    def in_pass(pass_no: Column, start: Column) -> Column:
+        return F.transform(
+            F.sequence(shard_at(start), shard_at(start + size - 1)),
+            lambda shard: F.struct(
+                pass_no.alias("pass_no"),
+                shard.alias("shard"),
+                F.greatest(plan.bounds[shard] - start, F.lit(0)).alias("start"),
+                F.least(plan.bounds[shard + 1] - start, size).alias("end"),
+            ),
+        )
+
+    # The run of blocks starts inside the first pass, and so may reach into one more.
+    passes = F.filter(F.lit(list(range(max_repeats + 1))), lambda _: size > 0)
+    overlaps = F.transform(
+        passes, lambda n: let(n * plan.source_size + offset, lambda start: in_pass(n, start))
+    )
+    return F.filter(F.flatten(overlaps), lambda piece: piece.start < piece.end)
 
 
 def mix_sources(
@@ -169,12 +122,14 @@ def mix_sources(
 ) -> DataFrame:
     """Add what a mix of ``scale`` times the corpus takes from each document of ``size`` tokens.
 
-    Sources share the mix by ``weights``, in which an unlisted source has 0. No ``target`` exceeds
-    ``max_repeats`` times its ``source_size``; the excess goes to the others by weight. A source
-    gets its target, rounded up to a token, and ``taken`` is a document's part of that. ``pieces``
-    lists it: the ``pass_no``, the ``shard``, the source's ``block`` and the tokens from ``start``
-    up to ``end``. Runs with one seed agree, whatever the cluster and its partitions. If
-    ``block_tokens`` is given, every block has just that size, and targets are met to about a block.
+    Any number of sources share the mix by ``weights``, in which an unlisted source has 0. No
+    ``target`` exceeds ``max_repeats`` times its ``source_size``; the excess goes to the others by
+    weight. A source gives each shard its ``quotas`` of blocks of ``block_tokens``; only the block
+    in which it runs out of repeats is shorter. That meets its target to about a block. Unless it is
+    given, a block is the smallest target over ``BLOCKS_PER_TARGET``, and at least one token.
+
+    ``taken`` is a document's part, and ``pieces`` lists it: the ``pass_no``, the ``shard``, and the
+    tokens from ``start`` up to ``end``. Runs with one seed agree, whatever the cluster.
 
     A null source is a source of its own. A null or empty text has size 0 and gives nothing, and a
     very long one spans many blocks. Repeated rows count as separate documents, and tied quotients
@@ -186,40 +141,23 @@ def mix_sources(
     sized = docs.withColumn("size", computed_once(F.greatest(size.cast("bigint"), F.lit(0))))
     source, size = F.col("source").cast("string"), F.col("size")
     lineup = Lineup(sized, source, F.xxhash64(F.lit(seed), "doc_id", size), size)
-    sizes = _source_sizes(lineup, n_shards)
-    weights = weights(list(sizes)) if callable(weights) else weights
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
-
-    caps = [max_repeats * tokens for tokens in sizes.values()]
-    votes = [Fraction(weights.get(name, 0)) for name in sizes]
-    targets = capped_shares(Fraction(scale) * sum(sizes.values()), votes, caps)
-    block = block_tokens or _block_size(targets)
-    if block_tokens:
-        limits = [cap - cap % block for cap in caps]
-    else:
-        limits = [math.ceil(target) for target in targets]
-    capacities = [-(-limit // block) for limit in limits]
-    n_blocks = round(sum(targets) / block) if block_tokens else sum(capacities)
-    houses = [n_blocks * (shard + 1) // n_shards for shard in range(n_shards)]
-    shard_ends = list(zip(*(sainte_lague(house, targets, capacities) for house in houses)))
-    quotas = (min(ends[-1] * block, limit) for ends, limit in zip(shard_ends, limits))
-    passes = (
-        _passes(tokens, block, max_repeats, random.Random(f"{seed} {name!r}"))
-        for name, tokens in sizes.items()
-    )
-    rows = zip(sizes, sizes.values(), map(float, targets), quotas, shard_ends, passes)
+    sources = _targets(lineup.totals().toDF("source", "source_size"), weights, scale, max_repeats)
+    cells = 2 * n_shards + 12 + F.zeroifnull(F.octet_length("source")) / 8
+    plans = _plan(sources, n_shards, block_tokens, seed)
+    plans, (n_sources, n_cells) = measure(plans, F.count("*"), F.sum(cells), keep=store)
+    plans = in_few_tasks(plans, n_sources * n_shards)
+    in_one_pass = F.transform("bounds", lambda bound: F.try_mod(bound, "source_size"))
+    cuts = plans.select("source", F.explode(in_one_pass)).toDF("group", "cut")
 
     working = spare_names(sized, "plan", "offset")
     plan, offset = map(F.col, working)
-    plans = small_table(docs.sparkSession, rows, **_PLAN).select(F.struct("*").alias(working[0]))
-    pieces = let(plan, lambda own: _pieces(own, offset, size, block, max_repeats, n_shards))
+    plans = broadcast_if_few(plans.select(F.struct("*").alias(working[0])), n_cells)
     no_tokens = F.lit(0).cast("bigint")
     return (
-        lineup.with_offsets(working[1])
-        .join(F.broadcast(plans), source.eqNullSafe(plan.source))
-        .withColumns({"source_size": plan["size"], "target": plan.target})
-        .withColumn("pieces", computed_once(pieces))
+        lineup.with_rough_offsets(working[1], cuts)
+        .join(plans, source.eqNullSafe(plan.source))
+        .withColumns({name: plan[name] for name in _OF_THE_SOURCE})
+        .withColumn("pieces", computed_once(_pieces(plan, offset, size, max_repeats, n_shards)))
         .withColumn("taken", F.aggregate("pieces", no_tokens, lambda n, p: n + p.end - p.start))
         .drop(*working)
     )

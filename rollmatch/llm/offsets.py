@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.llm.columns import spare_names
+from rollmatch.llm.corpus import in_few_tasks
+from rollmatch.operators.joins import BROADCAST_CELLS
 from rollmatch.session import measure, store, task_count
 
 STRIPES_PER_TASK = 4
@@ -11,6 +13,12 @@ STRIPES_PER_TASK = 4
 RUN_BITS = 16
 
 
+def _with_bases(stripes: DataFrame) -> DataFrame:
+    """Add each stripe's ``base``: the length of those before it in its group."""
+    so_far = F.sum("length").over(Window.partitionBy("group").orderBy("stripe"))
+    return stripes.withColumn("base", so_far - F.col("length"))
+
+
 class Lineup:
     """Each group's rows laid end to end in the order of a 64-bit hash, each ``length`` units long.
 
@@ -28,20 +36,49 @@ class Lineup:
         self._rows = rows.withColumns(dict(zip(self._names, working)))
         sums = self._rows.groupBy(self._names[:2]).agg(F.sum(self._names[3]), F.count("*"))
         sums = sums.toDF("group", "stripe", "length", "n")
-        self._stripes, (n_rows, fullest) = measure(sums, F.sum("n"), F.max("n"), keep=store)
+        figures = F.count("*"), F.sum("n"), F.max("n")
+        self._stripes, (self._n_stripes, n_rows, fullest) = measure(sums, *figures, keep=store)
         self._is_crowded = fullest > max(n_rows // tasks, 1 << RUN_BITS)
 
     def totals(self) -> DataFrame:
         """Each ``group`` with its ``length``."""
-        by_group = self._stripes.groupBy(F.col("group.name").alias("group"))
-        return by_group.agg(F.sum("length").alias("length"))
+        by_group = in_few_tasks(self._stripes, self._n_stripes).groupBy("group.name")
+        return by_group.sum("length").toDF("group", "length")
 
     def with_offsets(self, name: str) -> DataFrame:
         """The rows, with the length of all that comes before them in their group as ``name``."""
+        return self._with_offsets(self._rows, name)
+
+    def with_rough_offsets(self, name: str, cuts: DataFrame) -> DataFrame:
+        """Like ``with_offsets``, but only as exact as is needed to place each row among ``cuts``.
+
+        These are rows of a ``group`` and a ``cut``, an offset in it. Only the stripes that hold a
+        cut are shuffled and sorted. Any other row stays where it lies, and gets the offset at which
+        the last such stripe before it ends; that puts all of it between the same two cuts.
+        """
+        group, stripe, *_, marks = self._names
+        cut, end = F.col("cut"), F.col("base") + F.col("length")
+        cut_stripes = (
+            _with_bases(in_few_tasks(self._stripes, self._n_stripes))
+            .join(cuts.select(F.struct(F.col("group").alias("name")).alias("group"), cut), "group")
+            .where((cut >= F.col("base")) & (cut < end))
+            .groupBy(F.col("group").alias(group))
+            .agg(F.collect_set(F.struct("stripe", end.alias("end"))).alias(marks))
+        )
+        cells = 4 + 4 * F.size(marks) + F.octet_length(F.col(group).cast("string")) / 8
+        cut_stripes, (n_cells,) = measure(cut_stripes, F.sum(cells), keep=store)
+        if n_cells > BROADCAST_CELLS:
+            return self.with_offsets(name)
+        rows = self._rows.join(F.broadcast(cut_stripes), group, "left")
+        is_cut = F.array_contains(F.col(marks).stripe, F.col(stripe)).eqNullSafe(True)
+        earlier = F.filter(marks, lambda mark: mark.stripe < F.col(stripe))
+        rough = rows.where(~is_cut).withColumn(name, F.zeroifnull(F.array_max(earlier.end)))
+        exact = self._with_offsets(rows.where(is_cut).drop(marks), name)
+        return rough.drop(*self._names).union(exact)
+
+    def _with_offsets(self, rows: DataFrame, name: str) -> DataFrame:
         group, stripe, rank, length, run, base = self._names
-        before = F.sum("length").over(Window.partitionBy("group").orderBy("stripe"))
-        bases = self._stripes.select("group", "stripe", before - F.col("length"))
-        rows, keys = self._rows, [group, stripe]
+        bases, keys = _with_bases(self._stripes).select("group", "stripe", "base"), [group, stripe]
         if self._is_crowded:
             # Stored, because a task that is run again may meet its rows in another order.
             own_run = F.shiftright(F.monotonically_increasing_id(), RUN_BITS)

@@ -1,8 +1,5 @@
 """Each corpus operator applied to a whole table of a corpus folder, with a compact report."""
 
-from collections.abc import Sequence
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +8,7 @@ from rollmatch.llm.corpus import is_held_out, read_documents, read_table
 from rollmatch.llm.embedding_dedup import near_duplicate_vectors
 from rollmatch.llm.jaccard_join import near_duplicate_groups
 from rollmatch.llm.language_id import identify_languages, train_languages
-from rollmatch.llm.mixing import Source, mix_sources, word_count
+from rollmatch.llm.mixing import mix_sources, word_count
 from rollmatch.llm.personal_data import DETECTORS
 from rollmatch.llm.quality import score_quality, train_quality
 from rollmatch.llm.sanitisation import sanitise
@@ -91,21 +88,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(described, model), GOOD_FROM)
 
 
-def _weights_in_turn(sources: Sequence[Source]) -> dict[Source, int]:
-    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
-
-
 def standard_mix(docs: DataFrame, size: Column) -> DataFrame:
     """One and a half times the corpus, its sources weighing 5, 2 and 1 in turn, none over twice."""
-    return mix_sources(docs, _weights_in_turn, size, MIX_SCALE, MIX_REPEATS, N_SHARDS)
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("source_no") - 1) % len(SOURCE_WEIGHTS)]
+    return mix_sources(docs, weight, size, MIX_SCALE, MIX_REPEATS, N_SHARDS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the standard mix takes from each document, beside its source's target."""
+    """The words that the standard mix takes from each document, beside its source's target.
+
+    ``quotas`` lists the blocks of ``block_tokens`` words that the source gives to each shard.
+    """
     docs = read_documents(spark, data_dir)
     sized = store(docs.select("doc_id", "source", word_count().alias("size")))
-    mixed = standard_mix(sized, F.col("size"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    quotas = F.array_join(F.col("quotas").cast("array<string>"), ",").alias("quotas")
+    return standard_mix(sized, F.col("size")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "block_tokens", quotas
+    )
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

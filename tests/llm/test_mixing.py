@@ -1,20 +1,21 @@
 """Apportionment against seat-by-seat counting, and the mix against its targets."""
 
-import math
 import random
 from collections import Counter, defaultdict
-from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.llm import mixing, queries
-from rollmatch.llm.mixing import capped_shares, mix_sources, mixed_texts, sainte_lague, word_count
+from rollmatch.llm import apportionment, offsets, queries
+from rollmatch.llm.apportionment import filling_levels, sainte_lague, share_at
+from rollmatch.llm.mixing import mix_sources, mixed_texts, word_count
 from rollmatch.session import store
 from tests.llm.support import frame
 from tests.support import bag, settings
 
 SCHEMA = "doc_id bigint, source string, text string"
+PARTIES = "party bigint, votes double, cap bigint"
 
 
 def seat_by_seat(n_seats, votes, caps):
@@ -26,19 +27,21 @@ def seat_by_seat(n_seats, votes, caps):
     return seats
 
 
-def test_apportionment_equals_handing_out_one_seat_at_a_time():
-    dice = random.Random(0)
-    for _ in range(400):
-        votes = [Fraction(dice.choice([0, 1, 1, 3, 5, 40])) for _ in range(dice.randint(0, 7))]
-        caps = [dice.choice([0, 2, 9, 100]) for _ in votes]
-        n_seats = dice.randrange(60)
-        assert sainte_lague(n_seats, votes, caps) == seat_by_seat(n_seats, votes, caps)
+@pytest.mark.parametrize("n_parties", [0, 1, 7, 25])
+def test_apportionment_equals_handing_out_one_seat_at_a_time(spark, monkeypatch, n_parties):
+    monkeypatch.setattr(apportionment, "_RUN_SEATS", 3)
+    dice, houses = random.Random(n_parties), [*range(100), 400, 10_000]
+    votes = dice.choices([0, 1, 1, 3, 5, 40], k=n_parties)
+    caps = dice.choices([0, 2, 9, 100], k=n_parties)
+    parties = frame(spark, zip(range(n_parties), votes, caps), PARTIES)
+    expected = zip(*(seat_by_seat(house, votes, caps) for house in houses))
+    assert bag(sainte_lague(parties, n_parties, houses)) == bag(enumerate(expected))
 
 
-def test_excess_is_shared_again_until_no_cap_is_exceeded():
-    weights = list(map(Fraction, [5, 2, 1, 0]))
-    assert capped_shares(Fraction(80), weights, [10, 40, 100, 5]) == [10, 40, 30, 0]
-    assert capped_shares(Fraction(500), weights, [10, 40, 100, 5]) == [10, 40, 100, 0]
+def test_excess_is_shared_again_until_no_cap_is_exceeded(spark):
+    parties = frame(spark, zip(range(4), [5, 2, 1, 0], [10, 40, 100, 5]), PARTIES)
+    shares = (share_at(F.lit(level)) for level in filling_levels(parties, [80, 500]))
+    assert [*zip(*parties.select(*shares).collect())] == [(10, 40, 30, 0), (10, 40, 100, 0)]
 
 
 @pytest.fixture(scope="module")
@@ -65,24 +68,34 @@ def mixed(docs):
     return store(mix(docs))
 
 
+def assert_quotas_go_seat_by_seat(rows, n_shards, quotas_of):
+    facts = {row.source: row for row in rows}
+    sources = [facts[name] for name in sorted(facts, key=lambda name: (name is None, name))]
+    (block,), targets = {row.block_tokens for row in rows}, [row.target for row in sources]
+    caps = [-(-2 * row.source_size // block) for row in sources]
+    houses = [round(sum(targets) / block) * (shard + 1) // n_shards for shard in range(n_shards)]
+    expected = zip(*(seat_by_seat(house, targets, caps) for house in houses))
+    for source, seats in zip(sources, expected):
+        assert tuple(accumulate(quotas_of(source))) == seats
+        taken = sum(row.taken for row in rows if row.source == source.source)
+        assert taken == min(seats[-1] * block, 2 * source.source_size)
+
+
 def test_every_shard_holds_its_quota_of_equal_blocks(mixed):
-    rows, blocks = mixed.collect(), Counter()
+    rows, tokens = mixed.collect(), Counter()
     for row in rows:
         assert row.size == len((row.text or "").split()) and row._plan == 1
         assert row.taken == sum(piece.end - piece.start for piece in row.pieces) <= 2 * row.size
         for piece in row.pieces:
-            blocks[row.source, piece.shard, piece.block] += piece.end - piece.start
-    assert set(blocks.values()) == {50}
-    sources = ["b", "hot", "silent", "unlisted", None]
+            tokens[row.source, piece.shard] += piece.end - piece.start
     facts = {row.source: row for row in rows}
-    targets = [Fraction(facts[name].target).limit_denominator(1000) for name in sources]
-    caps = [2 * facts[name].source_size // 50 for name in sources]
     assert facts[None].target == 2 * facts[None].source_size and facts["unlisted"].target == 0
-    assert len(blocks) == round(0.9 * sum(row.size for row in rows) / 50)
-    for shard in range(4):
-        so_far = Counter(source for source, own, _ in blocks if own <= shard)
-        expected = seat_by_seat(len(blocks) * (shard + 1) // 4, targets, caps)
-        assert [so_far[name] for name in sources] == expected
+    n_blocks = sum(sum(row.quotas) for row in facts.values())
+    assert n_blocks == round(0.9 * sum(row.size for row in rows) / 50)
+    for source, row in facts.items():
+        due = [min(50 * seats, 2 * row.source_size) for seats in accumulate(row.quotas)]
+        assert [*accumulate(tokens[source, shard] for shard in range(4))] == due
+    assert_quotas_go_seat_by_seat(rows, 4, lambda row: row.quotas)
 
 
 def test_the_seed_alone_decides_the_choice(docs, mixed):
@@ -94,6 +107,11 @@ def test_a_larger_cluster_makes_the_same_mix(spark, docs, mixed):
         assert bag(mix(docs)) == bag(mixed)
 
 
+def test_sorting_all_rows_makes_the_same_mix(docs, mixed, monkeypatch):
+    monkeypatch.setattr(offsets, "BROADCAST_CELLS", 0)
+    assert bag(mix(docs)) == bag(mixed)
+
+
 def test_texts_are_whole_documents_or_unbroken_stretches(mixed):
     originals, taken = {row.doc_id: row.text for row in mixed.collect()}, Counter()
     for row in mixed_texts(mixed).collect():
@@ -103,8 +121,7 @@ def test_texts_are_whole_documents_or_unbroken_stretches(mixed):
 
 
 @pytest.mark.parametrize("weight", [1, 0.001])
-def test_a_source_smaller_than_a_block_gets_its_target(spark, monkeypatch, weight):
-    monkeypatch.setattr(mixing, "MAX_BLOCKS", 16)
+def test_a_tiny_source_gets_its_target(spark, weight):
     rows = [(n, "ab"[n % 2], "w " * 101) for n in range(60)] + [(60, None, "x y z " * 5)]
     weights = {"a": 5, "b": 2, None: weight}
     mixed = store(mix_sources(frame(spark, rows, SCHEMA), weights, word_count(), 1.5, 2))
@@ -112,12 +129,22 @@ def test_a_source_smaller_than_a_block_gets_its_target(spark, monkeypatch, weigh
     for row in mixed_texts(mixed).collect():
         taken[row.source] += len(row.text.split())
     assert taken[None] > 0
-    assert taken == {row.source: math.ceil(row.target) for row in mixed.collect()}
+    assert taken == pytest.approx({row.source: row.target for row in mixed.collect()}, abs=1)
+
+
+def test_two_hundred_thousand_sources_meet_their_targets(spark):
+    docs = spark.range(200_000).selectExpr("id doc_id", "concat('host', id) source")
+    mixed = queries.standard_mix(docs, 1 + F.col("doc_id") % 900)
+    errors = "count(*)", "max(abs(taken - target))", "abs(sum(taken) - 1.5 * sum(size))"
+    assert tuple(map(float, mixed.selectExpr(*errors).first())) == pytest.approx(
+        (200_000, 0, 0), abs=0.99
+    )
 
 
-def test_the_query_comes_near_every_target(spark, small_dir):
+def test_the_query_follows_its_quotas_to_every_target(spark, small_dir):
     rows, taken = queries.source_mix(spark, small_dir).collect(), defaultdict(int)
     for row in rows:
         taken[row.source_size, row.target] += row.taken
     assert sum(target for _, target in taken) == pytest.approx(1.5 * sum(row.size for row in rows))
     assert all(n == pytest.approx(target, rel=0.01) for (_, target), n in taken.items())
+    assert_quotas_go_seat_by_seat(rows, 8, lambda row: map(int, row.quotas.split(",")))
