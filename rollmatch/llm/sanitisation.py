@@ -13,7 +13,8 @@ telling. Such evidence therefore changes only the texts that hold the entity; an
 changed only on the evidence of several texts that are not copies of each other.
 
 Everything is a DataFrame operation. Only the terms of texts that hold an entity are shuffled, and
-their counts in the rest of the corpus are summed where the texts lie.
+their counts in the rest of the corpus are summed where the texts lie. A directory of addresses
+costs in proportion to its length; see ``cooccurrence``.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.arithmetic import computed_once
 from rollmatch.llm.columns import count_at_most, let, spare_names, whole_text
+from rollmatch.llm.cooccurrence import cooccurrences, texts_digest
 from rollmatch.llm.personal_data import DETECTORS, Detector, detect, matches, rewrite, uncovered
 from rollmatch.operators.joins import broadcast_if_few, lookup
 from rollmatch.session import measure, store
@@ -31,7 +33,7 @@ from rollmatch.session import measure, store
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-# A text is no copy if it is the first with its entity to have this share of its word pairs.
+# A text is no copy if it is the first with its commonest entity to have this share of its pairs.
 _NOVELTY = 0.5
 # Thin evidence is weighed as if the term had also been seen in this many texts without the entity.
 _SMOOTHING = 0.5
@@ -82,8 +84,9 @@ def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
     texts = _texts(docs).withColumn("entities", computed_once(entities))
     return store(
         _worded(texts.where(F.size("entities") > 0))
-        .groupBy("text_id", "entities", "words")
-        .agg(F.count("*").alias("copies"))
+        .groupBy("text_id")
+        .agg(F.first("entities"), F.first("words"), F.count("*"))
+        .toDF("text_id", "entities", "words", "copies")
     )
 
 
@@ -91,7 +94,7 @@ def _mentions(holders: DataFrame) -> DataFrame:
     """One row per ``entity`` and different text, with the entity's counts of rows and of texts.
 
     Entities with exactly the same texts are revealed by the same terms, so the least stands for
-    them all. A long list of addresses is thus not paired with its terms once per address.
+    them all.
     """
     mentions = holders.select("text_id", "copies", F.explode("entities").alias("entity"))
     entities = (
@@ -99,7 +102,7 @@ def _mentions(holders: DataFrame) -> DataFrame:
         .agg(
             F.sum("copies").alias("with_entity"),
             F.count("*").alias("n_holders"),
-            F.struct(F.bit_xor("text_id"), F.bit_xor(F.xxhash64("text_id"))).alias("digest"),
+            texts_digest().alias("digest"),
         )
         .groupBy("with_entity", "n_holders", "digest")
         .agg(F.min("entity").alias("entity"))
@@ -108,16 +111,17 @@ def _mentions(holders: DataFrame) -> DataFrame:
 
 
 def _originals(holders: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Per ``entity`` and text that has any new word pair, whether the text ``is_original``."""
+    """Per text that has any new word pair, whether it ``is_original``."""
+    commonest = F.max(F.struct("n_holders", "entity")).entity.alias("entity")
     pairs = "array_distinct(transform(words, (word, at) -> xxhash64(word, get(words, at + 1))))"
     return (
-        holders.join(mentions.select("entity", "text_id"), "text_id")
+        holders.join(mentions.groupBy("text_id").agg(commonest), "text_id")
         .select("entity", "text_id", computed_once(F.expr(pairs)).alias("pairs"))
         .withColumn("n_pairs", F.size("pairs"))
         .select("entity", "text_id", "n_pairs", F.explode("pairs").alias("pair"))
         .groupBy("entity", "pair")
         .agg(F.min("text_id").alias("text_id"), F.min_by("n_pairs", "text_id").alias("n_pairs"))
-        .groupBy("entity", "text_id")
+        .groupBy("text_id")
         .agg((F.count("*") >= _NOVELTY * F.max("n_pairs")).alias("is_original"))
     )
 
@@ -144,22 +148,17 @@ def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> Dat
         keep=store,
     )
     originals = _originals(holders, mentions.where(F.col("n_holders") >= policy.min_texts))
-    n_texts = F.col("n_texts")
+    shared = cooccurrences(
+        mentions.join(originals, "text_id", "left"),
+        _text_terms(holders).join(broadcast_if_few(frequencies, n_terms), "term"),
+        disclosure(with_entity, with_entity) >= threshold,
+    )
+    n_texts, is_confirmed = F.col("n_texts"), F.col("n_originals") >= policy.min_texts
     trust = F.when(n_texts < policy.min_texts, n_texts / (n_texts + _SMOOTHING)).otherwise(1.0)
     return (
-        _text_terms(holders)
-        .join(broadcast_if_few(frequencies, n_terms), "term")
-        .join(store(mentions.join(originals, ["entity", "text_id"], "left")), "text_id")
-        .where(disclosure(with_entity, with_entity) >= threshold)
-        .groupBy("entity", "with_entity", "term", "with_term")
-        .agg(
-            F.sum("copies").alias("together"),
-            F.count("*").alias("n_texts"),
-            (F.count_if("is_original") >= policy.min_texts).alias("is_confirmed"),
-        )
-        .withColumn("disclosure", disclosure(trust * F.col("together"), with_entity))
+        shared.withColumn("disclosure", disclosure(trust * F.col("together"), with_entity))
         .where(F.col("disclosure") >= threshold)
-        .withColumn("confirmed", F.when(F.col("is_confirmed"), F.col("disclosure")))
+        .withColumn("confirmed", F.when(is_confirmed, F.col("disclosure")))
         .select("entity", "term", "disclosure", "confirmed")
     )
 
@@ -168,13 +167,14 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hashes of each ``entity`` and ``term`` whose ``disclosure`` reaches a threshold.
 
     ``confirmed`` repeats the disclosure if it rests on enough texts that are not copies. Of
-    entities that have exactly the same texts, one is listed.
+    entities that have exactly the same texts, one is listed. Of those that share nothing but the
+    same long lists of entities with a term, the one that it tells most about is.
     """
     return _revealing_terms(docs, _holders(docs, policy), policy)
 
 
 def _findings(docs: DataFrame, holders: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``text_id`` of a text that has any, the sorted terms ``changed`` and ``removed``."""
+    """Per ``text_id`` with anything to hide, the sorted terms ``changed`` and ``removed``."""
     terms, (n_terms, n_confirmed) = measure(terms, F.count("*"), F.count("confirmed"), keep=store)
     held = holders.select("text_id", F.explode("entities").alias("entity"))
     beside_entity = (
@@ -190,6 +190,7 @@ def _findings(docs: DataFrame, holders: DataFrame, terms: DataFrame, policy: Pol
     removed = F.when(F.col("disclosure") >= policy.remove_at, F.col("term"))
     return (
         beside_entity.unionByName(anywhere)
+        .unionByName(holders.select("text_id"), allowMissingColumns=True)
         .groupBy("text_id")
         .agg(
             F.sort_array(F.collect_set("term")).alias("changed"),
@@ -250,12 +251,14 @@ def sanitise(
     working = spare_names(docs, "text", "detected", "text_id", "changed", "removed")
     text, detected, text_id, changed, removed = map(F.col, working)
     added = F.sort_array(_term_spans(text, detected, changed, removed, longest))
-    spans = F.when(changed.isNull(), detected).otherwise(F.concat(detected, added))
+    spans = F.when(F.size(changed) > 0, F.concat(detected, added)).otherwise(detected)
+    # Every text was searched once already, and those without a finding need no second search.
+    redetected = F.when(changed.isNotNull(), detect(text, policy.detectors)).otherwise(F.array())
     sanitised = rewrite(text, F.col("spans"), _replacement)
     return (
         docs.withColumn(working[0], computed_once(whole_text()))
         .join(findings.toDF(*working[2:]), F.xxhash64(text) == text_id, "left")
-        .withColumn(working[1], computed_once(detect(text, policy.detectors)))
+        .withColumn(working[1], computed_once(redetected))
         .withColumn("spans", computed_once(spans))
         .withColumn("sanitised", F.when(F.col("text").isNotNull(), sanitised))
         .drop(*working)

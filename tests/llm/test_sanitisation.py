@@ -7,16 +7,18 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import zip_longest
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.llm import queries
+from rollmatch.llm import cooccurrence, queries
 from rollmatch.llm.corpus import read_table
 from rollmatch.llm.personal_data import detect, rewrite
-from rollmatch.llm.sanitisation import revealing_terms, sanitise
+from rollmatch.llm.sanitisation import Policy, revealing_terms, sanitise
 from rollmatch.session import store
-from tests.llm.support import by_id, edited, numbered, prose, runs_python
+from tests.llm.support import by_id, edited, numbered, prose, runs_python, spark_hash
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -160,6 +162,78 @@ def test_a_list_of_addresses_is_paired_with_its_terms_once(spark):
     assert by_id(sanitise(docs, terms=terms))[0].sanitised == " ".join(["N. [EMAIL]"] * 2000)
 
 
+def plain_term_spans(texts, policy):
+    """The spans that the method adds, from the disclosure of every entity by every term."""
+    copies = Counter(sorted(texts, key=lambda text: spark_hash(text.encode())))
+    words = {text: re.findall(r"[^\W_]+", text.lower()) for text in copies}
+    entities = {text: {span[3] for span in plain_spans(text)} for text in copies}
+    holders, seen, originals = defaultdict(set), defaultdict(set), set()
+    for text in copies:
+        for item in (*words[text], *entities[text]):
+            holders[item].add(text)
+
+    def standing(entity):
+        alike = (other for other in every_entity if holders[other] == holders[entity])
+        return len(holders[entity]), min(spark_hash(b"email", own.encode()) for own in alike)
+
+    every_entity = set().union(*entities.values())
+    for text in filter(entities.get, copies):
+        commonest = max(map(standing, entities[text]))
+        pairs = set(zip_longest(words[text], words[text][1:]))
+        if 2 * len(pairs - seen[commonest]) >= len(pairs):
+            originals.add(text)
+        seen[commonest] |= pairs
+
+    def disclosure(entity, term, text):
+        shared = holders[entity] & holders[term]
+        if text not in shared and len(shared & originals) < policy.min_texts:
+            return 0
+        trust = len(shared) / (len(shared) + 0.5) if len(shared) < policy.min_texts else 1
+        groups = shared, holders[entity], holders[term]
+        together, with_entity, with_term = (sum(map(copies.get, group)) for group in groups)
+        return 1 + math.log(trust * together / with_term) / math.log(len(texts) / with_entity)
+
+    def spans(text):
+        uncovered = re.sub(PATTERNS["email"], lambda address: " " * len(address[0]), text)
+        for term in re.finditer(r"[^\W_]+", uncovered.lower()):
+            most = max(disclosure(entity, term[0], text) for entity in every_entity)
+            if most >= policy.generalise_at:
+                yield "removed" if most >= policy.remove_at else "generalised", *term.span()
+
+    return [sorted(spans(text)) for text in texts]
+
+
+def test_added_spans_equal_the_disclosure_of_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "FEW_ENTITIES", 2)
+    dice, policy, texts = random.Random(0), Policy(generalise_at=0.8, remove_at=0.95), []
+    for number in range(150):
+        people = dice.sample(range(120), dice.choice([1] * 12 + [2, 2, 4, 25]))
+        parts = [f"Name{n}" for n in people if dice.random() < 0.9] + prose(number, 4).split()
+        parts += [f"box{n}@mail.test" for n in people if dice.random() < 0.8]
+        texts += [" ".join(dice.sample(parts, len(parts)))] * dice.choice([1, 1, 1, 3])
+    texts += [f"{text} again" for text in texts[::9]] + ["nothing"] * 2000
+    expected = plain_term_spans(texts, policy)
+    assert {span[0] for spans in expected for span in spans} == {"generalised", "removed"}
+    for doc_id, row in by_id(sanitise(numbered(spark, texts), policy)).items():
+        assert [span[:3] for span in row.spans if span.kind != "email"] == expected[doc_id]
+
+
+def test_directories_of_addresses_that_also_occur_elsewhere_cost_their_length(spark, monkeypatch):
+    paired, pairs_across = [], cooccurrence.pairs_across
+
+    def counted_pairs(*arguments):
+        pairs = pairs_across(*arguments)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(cooccurrence, "pairs_across", counted_pairs)
+    entries = [f"Name{n} box{n}@mail.test" for n in range(20_000)]
+    directories = [" ".join(entries), " ".join(reversed(entries))]
+    found = by_id(sanitise(numbered(spark, directories + entries)).select("doc_id", "sanitised"))
+    assert found[0].sanitised == " ".join([found[2].sanitised] * 20_000)
+    assert found[2].sanitised == "[REMOVED] [EMAIL]" and sum(paired) <= 3 * len(entries)
+
+
 def test_the_query_reports_the_plain_spans(spark, small_dir):
     found = by_id(queries.personal_data_spans(spark, small_dir))
     for doc_id, doc in by_id(read_table(spark, small_dir, "documents")).items():
