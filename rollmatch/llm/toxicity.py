@@ -2,35 +2,44 @@
 
 Training is FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013).
 Each feature has its own learning rate, so a rare insult is learned from a few texts, and the L1
-term leaves all but a few weights at exactly zero. The labelled texts are dealt into shards of
-bounded size that are hashed side by side. The updates depend on each other, so one learner applies
-them all, reading one text's slots at a time from its disk. The model is thus the same for any
-number of shards. Scoring is one scan with the few weights broadcast.
+term leaves all but a few weights at exactly zero. The labelled texts are hashed once and stored as
+mini-batches. For each, tasks sum the gradients of their texts under the same weights, and the total
+updates one state, so the model is the same on any cluster. Scoring is one scan with the few weights
+broadcast.
+
+In a step over many texts, the hundreds of common words that they share would all correct the same
+error, and overshoot it together. A feature's value therefore says how unevenly the two classes have
+it (after Wang and Manning, "Baselines and Bigrams", 2012), which keeps such words quiet.
 """
 
 import math
-import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
-from typing import BinaryIO, NamedTuple
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.in_task import rows_of, scramble, ship_with_tasks
+from rollmatch.in_task import scramble, ship_with_tasks
 from rollmatch.llm.columns import whole_text
 from rollmatch.llm.text_arrays import Alphabet, Lists, run_starts, slices
-from rollmatch.session import materialize
+from rollmatch.llm.workers import tidy
+from rollmatch.session import materialize, measure, store
 
 ship_with_tasks(__name__)
 
 # The hash has this many slots, which bounds the model. Slot 0, the intercept, is in every text.
 HASH_BITS = 24
 MAX_LABELS = 200_000
-SHARD_BYTES = 24 << 20
+# A slot becomes a feature once this many different toxic texts have it.
+MIN_TOXIC_TEXTS = 3
+# The tasks of one step hand back at most this many sums between them, or one set of them.
+GATHERED_SUMS = 1 << 23
+# Errors are rounded to multiples of this, so that their sums are exact in any order.
+_ERROR_UNIT = 2.0**-24
 
 # Each word is paired with the next one, and with the one after that.
 PAIR_DISTANCES = (1, 2)
@@ -65,6 +74,12 @@ def _values(slots: np.ndarray) -> np.ndarray:
     return np.where(slots & 1, PAIR_VALUE, 1.0)
 
 
+def _marked(slots: np.ndarray) -> np.ndarray:
+    is_among = np.zeros(1 << HASH_BITS, bool)
+    is_among[slots] = True
+    return is_among
+
+
 def _probability(margin):
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
@@ -75,88 +90,84 @@ class Ftrl:
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 3.0
-    epochs: int = 6
+    l1: float = 2.0
+    epochs: int = 8
+    batches: int = 2
 
     def weights(self, z: np.ndarray, norm: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) * self.alpha / (self.beta + norm)
 
-    def learn(self, examples: Iterable[tuple[np.ndarray, int]], values: np.ndarray) -> tuple:
-        """The state ``z`` and ``norm`` after all passes over (features, label) examples."""
-        z, norm = np.zeros(len(values)), np.zeros(len(values))
-        for features, label in chain.from_iterable(repeat(examples, self.epochs)):
-            own_z, own_norm, own_values = z[features], norm[features], values[features]
-            weights = self.weights(own_z, own_norm)
-            gradient = (_probability(weights @ own_values) - label) * own_values
-            norm[features] = grown = np.sqrt(own_norm**2 + gradient**2)
-            z[features] = own_z + gradient - (grown - own_norm) / self.alpha * weights
-        return z, norm
-
-
-def _pack(slots: np.ndarray) -> bytes:
-    """The gaps between ascending 24-bit slots. Their high bytes go last, where they compress."""
-    gaps = np.diff(slots, prepend=0)
-    return gaps.astype("<u2").tobytes() + (gaps >> 16).astype("u1").tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    count = len(packed) // 3
-    low, high = np.frombuffer(packed, "<u2", count), np.frombuffer(packed, "u1", count, 2 * count)
-    return (high.astype(np.intp) << 16 | low).cumsum()
-
-
-class _Examples:
-    """Labelled feature lists in a file, which can be read again and again in their keys' order."""
-
-    def __init__(self, file: BinaryIO) -> None:
-        self._file = file
-        self._index: list[tuple[int, int, int, int]] = []
-
-    def add(self, key: int, label: int, packed: bytes) -> None:
-        self._index.append((key, label, self._file.tell(), len(packed)))
-        self._file.write(packed)
-
-    def keep(self, is_kept: np.ndarray) -> None:
-        """Drop all other features, and number the kept ones from 0."""
-        places = np.cumsum(is_kept, dtype=np.int32)
-        index, self._index = self._index, []
-        for key, label, start, size in index:
-            own = self._read(start, size)
-            self._file.seek(start)
-            self.add(key, label, _pack(places[own[is_kept[own]]] - 1))
-
-    def __iter__(self) -> Iterator[tuple[np.ndarray, int]]:
-        return ((self._read(start, size), label) for _, label, start, size in sorted(self._index))
-
-    def _read(self, start: int, size: int) -> np.ndarray:
-        self._file.seek(start)
-        return _unpack(self._file.read(size))
-
-
-def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alphabet = Alphabet("LMN")
-    for part in (batch[cut] for batch in batches for cut in slices(batch["text"])):
-        rows = _features(alphabet.words(part["text"].to_pylist())).split()
-        slots = pa.array(map(_pack, rows), pa.binary())
-        yield pa.record_batch({"order": part["order"], "toxic": part["toxic"], "slots": slots})
-
-
-def _learn(batches: Iterator[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
-    """The weights that all texts teach, without the features that only one of them has."""
-    was_seen, recurs = np.zeros((2, 1 << HASH_BITS), bool)
-    was_seen[0] = True
-    with tempfile.TemporaryFile() as file:
-        examples = _Examples(file)
-        for order, toxic, packed in rows_of(batches):
-            own = _unpack(packed)
-            recurs[own] = was_seen[own]
-            was_seen[own] = True
-            examples.add(order, toxic, packed)
-        examples.keep(recurs)
-        slots = np.flatnonzero(recurs)
-        z, norm = ftrl.learn(examples, _values(slots))
-    active = np.abs(z) > ftrl.l1
-    yield pa.record_batch({"slot": slots[active], "weight": ftrl.weights(z[active], norm[active])})
+    def learn(self, gradient_of: Callable[[int, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """The weights after all passes, given the ``gradient_of`` a mini-batch at some weights."""
+        z, norm = np.zeros((2, size))
+        for step in range(self.epochs * self.batches):
+            weights = self.weights(z, norm)
+            gradient = gradient_of(step % self.batches, weights)
+            grown = np.hypot(norm, gradient)
+            z, norm = z + gradient - (grown - norm) / self.alpha * weights, grown
+        return self.weights(z, norm)
+
+
+def _hashed(texts: DataFrame, slots: np.ndarray | None = None) -> DataFrame:
+    """Each different text and label with its ``features``: all slots, or places in ``slots``."""
+
+    @tidy
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alphabet, wanted = Alphabet("LMN"), None if slots is None else _marked(slots)
+        for part in (batch[cut] for batch in batches for cut in slices(batch["text"])):
+            found = _features(alphabet.words(part["text"].to_pylist()), wanted)
+            if slots is not None:
+                found = found._replace(values=np.searchsorted(slots, found.values).astype(np.int32))
+            yield part.drop_columns("text").append_column("features", found.to_binary())
+
+    return texts.distinct().mapInArrow(hash_texts, "text_id bigint, toxic int, features binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Lists, np.ndarray]]:
+    for part in (batch[cut] for batch in batches for cut in slices(batch["features"])):
+        yield Lists.from_binary(part["features"], np.int32), part["toxic"].to_numpy()
+
+
+def _recurring_slots(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Apart from the intercept, the slots in ``MIN_TOXIC_TEXTS`` examples, and their counts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, _ in _unpacked(batches):
+            yield pa.record_batch(list(np.unique_counts(found.values)), ["slot", "n"])
+
+    counts = examples.mapInArrow(counted, "slot int, n bigint").groupBy("slot").sum("n")
+    recurring = counts.toDF("slot", "n").where(f"slot > 0 AND n >= {MIN_TOXIC_TEXTS}")
+    return tuple(column.to_numpy() for column in recurring.toArrow().sort_by("slot").columns)
+
+
+def _feature_sums(
+    examples: DataFrame, size: int, amounts: Callable[[Lists, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """For each of ``size`` features, the sum of the ``amounts`` of the examples that have it."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for found, toxic in _unpacked(batches):
+            np.add.at(sums, found.values, np.repeat(amounts(found, toxic), found.sizes))
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = examples.coalesce(max(min(cores, GATHERED_SUMS // size), 1))
+    parts = tasks.mapInArrow(summed, "sums binary").collect()
+    return sum((np.frombuffer(part.sums) for part in parts), np.zeros(size))
+
+
+def _errors(margins: np.ndarray, found: Lists, toxic: np.ndarray) -> np.ndarray:
+    """How far each score lies above its label, if each feature adds one of ``margins`` to it."""
+    scores = _probability(Lists(margins[found.values], found.sizes).reduce(np.add))
+    return np.round((scores - toxic) / _ERROR_UNIT) * _ERROR_UNIT
+
+
+def _unevenness(with_feature: np.ndarray, toxic_with_feature: np.ndarray, rate: float):
+    """From 0 to 1: by how much more than chance a feature's texts depart from the toxic rate."""
+    chance = np.sqrt(with_feature * rate * (1 - rate))
+    excess = np.maximum(np.abs(toxic_with_feature - rate * with_feature) - chance, 0)
+    return excess / (with_feature + 1) / max(rate, 1 - rate)
 
 
 def train_toxicity(
@@ -175,19 +186,28 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labels)
     )
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = texts.select("text", "toxic", F.xxhash64("text").alias("order"))
-    sizes = texts.select("order", "toxic", F.octet_length("text").alias("size")).distinct()
-    n_shards = max(math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / SHARD_BYTES), 1)
-    learned = (
-        texts.repartition(n_shards, "order")
-        .distinct()
-        .mapInArrow(_hash_texts, "order bigint, toxic int, slots binary")
-        .repartition(1)
-        .mapInArrow(lambda batches: _learn(batches, ftrl), "slot bigint, weight double")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    text = whole_text()
+    texts = texts.select(F.xxhash64(text).alias("text_id"), "toxic", text.alias("text"))
+    slots, toxic_counts = _recurring_slots(_hashed(texts.where("toxic = 1")))
+    slots = np.r_[0, slots].astype(np.int32)
+    examples, (n_texts, n_toxic) = measure(
+        _hashed(texts, slots).withColumn("batch", F.pmod("text_id", F.lit(ftrl.batches))),
+        F.count("*"),
+        F.sum("toxic"),
+        keep=lambda rows: store(rows, "batch"),
     )
-    slots, weights = (column.to_numpy() for column in learned.toArrow().sort_by("slot").columns)
-    return ToxicityModel(slots, weights.round(9))
+    rate = (n_toxic + 0.5) / (n_texts + 1)
+    counts = _feature_sums(examples, len(slots), lambda _, toxic: np.ones(len(toxic)))
+    values = _values(slots) * np.r_[1, _unevenness(counts[1:], toxic_counts, rate)]
+    prior = np.where(slots == 0, math.log(rate / (1 - rate)), 0)
+
+    def gradient_of(batch: int, weights: np.ndarray) -> np.ndarray:
+        errors = partial(_errors, prior + weights * values)
+        return values * _feature_sums(examples.where(F.col("batch") == batch), len(slots), errors)
+
+    weights = (prior + ftrl.learn(gradient_of, len(slots)) * values) / _values(slots)
+    return ToxicityModel(slots[weights != 0], weights[weights != 0].round(9))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -199,10 +219,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
+    @tidy
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         (slots, weights), alphabet = shared.value, Alphabet("LMN")
-        has_weight = np.zeros(1 << HASH_BITS, bool)
-        has_weight[slots] = True
+        has_weight = _marked(slots)
         terms = np.r_[weights * _values(slots), 0.0]
         for texts in (batch[cut].to_pylist() for batch in batches for cut in slices(batch)):
             found = _features(alphabet.words(texts), has_weight)

@@ -5,40 +5,56 @@ The insults here are made up for the tests.
 
 import math
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.llm import queries, toxicity
+from rollmatch.llm import queries
 from rollmatch.llm.corpus import read_table
 from rollmatch.llm.toxicity import Ftrl, score_toxicity, train_toxicity
-from tests.llm.support import by_id, frame, numbered, prose, words
-from tests.support import area_under_roc
+from tests.llm.support import by_id, frame, numbered, prose, spark_hash, words
+from tests.support import area_under_roc, settings
 
 LABELS = "doc_id bigint, toxic int"
 
 
-def test_the_update_equals_the_rule_applied_coordinate_by_coordinate():
-    dice, ftrl = random.Random(0), Ftrl(alpha=0.5, beta=1.0, l1=0.7, epochs=2)
-    drawn = [dice.sample(range(12), 4) for _ in range(60)]
-    examples = [(np.array(features), int(min(features) == 0)) for features in drawn]
+def plain_ftrl(ftrl, batches, values, prior=0.0):
+    """The published rule, coordinate by coordinate, over batches of features and a label."""
     z, n = defaultdict(float), defaultdict(float)
 
     def weight(i):
         shrunk = math.copysign(max(abs(z[i]) - ftrl.l1, 0), z[i])
         return -shrunk / ((ftrl.beta + math.sqrt(n[i])) / ftrl.alpha)
 
-    for features, label in examples * 2:
-        gradient = 1 / (1 + math.exp(-sum(map(weight, features)))) - label
-        for i in features:
+    def score(features):
+        return 1 / (1 + math.exp(-prior - sum(weight(i) * values.get(i, 0) for i in features)))
+
+    for batch in batches * ftrl.epochs:
+        gradients = Counter()
+        for features, label in batch:
+            error = score(features) - label
+            gradients.update({i: error * values.get(i, 0) for i in features})
+        for i, gradient in gradients.items():
             sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / ftrl.alpha
             z[i] += gradient - sigma * weight(i)
             n[i] += gradient**2
-    assert ftrl.weights(*ftrl.learn(examples, np.ones(12))) == pytest.approx(
-        [*map(weight, range(12))]
-    )
+    return weight, score
+
+
+def test_the_update_equals_the_rule_applied_coordinate_by_coordinate():
+    dice, ftrl = random.Random(0), Ftrl(alpha=0.5, beta=1.0, l1=0.7, epochs=2, batches=60)
+    drawn = [dice.sample(range(12), 4) for _ in range(60)]
+    batches = [[(features, int(min(features) == 0))] for features in drawn]
+
+    def gradient_of(batch, weights):
+        ((features, label),) = batches[batch]
+        return np.isin(range(12), features) * (1 / (1 + np.exp(-weights[features].sum())) - label)
+
+    weight, _ = plain_ftrl(ftrl, batches, dict.fromkeys(range(12), 1))
+    assert ftrl.learn(gradient_of, 12) == pytest.approx([*map(weight, range(12))])
 
 
 def remark(seed):
@@ -48,9 +64,34 @@ def remark(seed):
     return f"{first} {kinds[seed % 6]} {second}", int(seed % 6 < 2)
 
 
-@pytest.mark.parametrize("shard_bytes", [10**9, 200_000])
-def test_words_and_skip_grams_are_learned_with_few_weights(spark, monkeypatch, shard_bytes):
-    monkeypatch.setattr(toxicity, "SHARD_BYTES", shard_bytes)
+def plain_features(text):
+    own = re.findall(r"[^\W_]+", text.lower())
+    pairs = {(first, gap, second) for gap in (1, 2) for first, second in zip(own, own[gap:])}
+    return {"", *own, *pairs}
+
+
+def test_scores_equal_a_learner_without_hashing_or_tasks(spark):
+    texts, truths = zip(*map(remark, range(120)))
+    batches, counts, toxic_counts = [[], []], Counter(), Counter()
+    for text, truth in zip(texts, truths):
+        batches[spark_hash(text.encode()) % 2].append((plain_features(text), truth))
+        counts.update(plain_features(text))
+        toxic_counts.update(plain_features(text) if truth else ())
+    rate = (sum(truths) + 0.5) / (len(texts) + 1)
+
+    def value(feature):
+        n, share = counts[feature], 0.5 if isinstance(feature, tuple) else 1
+        excess = abs(toxic_counts[feature] - rate * n) - math.sqrt(n * rate * (1 - rate))
+        return share * max(excess, 0) / (n + 1) / (1 - rate)
+
+    values = {own: value(own) for own, n in toxic_counts.items() if n >= 3} | {"": 1}
+    _, score = plain_ftrl(Ftrl(), batches, values, math.log(rate / (1 - rate)))
+    model = train_toxicity(numbered(spark, texts), frame(spark, enumerate(truths), LABELS))
+    for row in score_toxicity(numbered(spark, [remark(n)[0] for n in range(150)]), model).collect():
+        assert row.score == pytest.approx(score(plain_features(row.text)), abs=1e-4)
+
+
+def test_words_and_skip_grams_are_learned_with_few_weights(spark):
     texts, truths = zip(*map(remark, range(3000)))
     long = " ".join([prose(1, 10)] * 5000)
     docs = numbered(spark, [*texts, None, "", f"{long} GROBNAK"]).withColumn(
@@ -64,16 +105,16 @@ def test_words_and_skip_grams_are_learned_with_few_weights(spark, monkeypatch, s
     assert len(model.slots) < 500
 
 
-def test_a_rare_insult_is_learned_alike_from_one_shard_and_from_twenty(spark, monkeypatch):
+def test_a_rare_insult_is_learned_alike_from_one_partition_and_from_twenty(spark):
     rare = [(f"{prose(seed, 20)} snarfle {prose(-seed, 20)}", 1) for seed in range(5000, 5020)]
     texts, truths = zip(*map(remark, range(2000)), *rare)
     docs, labels = numbered(spark, texts), frame(spark, list(enumerate(truths)), LABELS)
     probes = numbered(spark, [f"{prose(9000, 40)} {word}" for word in ("snarfle", "")])
     models = []
-    for n_shards in (1, 20):
-        shard_bytes = math.ceil(len("".join(texts).encode()) / n_shards)
-        monkeypatch.setattr(toxicity, "SHARD_BYTES", shard_bytes)
-        models.append(train_toxicity(docs, labels))
+    for n_parts in (1, 20):
+        fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": n_parts}
+        with settings(spark, fixed):
+            models.append(train_toxicity(docs.repartition(n_parts), labels))
         found = by_id(score_toxicity(probes, models[-1]))
         assert found[1].score < 0.5 < found[0].score
     assert all(map(np.array_equal, *models))
@@ -85,6 +126,12 @@ def test_without_labels_every_score_is_even(spark):
     assert [row.score for row in score_toxicity(docs, model).collect()] == [0.5, 0.5]
 
 
+def test_a_score_of_exactly_a_half_is_predicted_toxic(spark, tmp_path):
+    numbered(spark, ["some text"]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.toxicity_scores(spark, str(tmp_path)).first()[2:] == (0.5, 1)
+
+
 def test_the_query_ranks_held_out_documents(spark, medium_dir):
     scored = queries.toxicity_scores(spark, medium_dir).where("held_out")
     rows = scored.join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
