@@ -2,31 +2,26 @@
 
 An archive that was compressed as one gzip stream can only be read from its start, by one task.
 ``normalise_archives`` inflates each such file once, writes every record as a gzip member of its
-own, and lists the members' offsets in a sidecar index. From then on Spark splits the *index*, and
-any task can fetch any record.
+own, and lists the members' offsets in a sidecar index. The new archives have a bounded size, so
+they spread over tasks, and a task inflates just the records that it is asked for.
 
-Files are streamed, one record in memory at a time, through the file systems of ``pyarrow.fs``. Each
-is written under a hidden name and renamed when complete, so a lost task leaves nothing
-half-written.
+Spark itself opens all files (see ``gzip_files``). A task streams its sources, however large, and
+holds one new archive at a time.
 """
 
-import gzip
 import io
 import json
 import posixpath
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
-from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +29,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollmatch.in_task import rows_of, ship_with_tasks
+from rollmatch.llm.gzip_files import (
+    Rejoined,
+    file_path,
+    filled_files,
+    read_files,
+    read_inflated,
+    write_files,
+)
 from rollmatch.llm.warc_records import (
     IDENTICAL_PAYLOAD,
     DamagedArchive,
@@ -44,21 +47,25 @@ from rollmatch.llm.warc_records import (
     read_records,
 )
 from rollmatch.operators.joins import broadcast_if_few
-from rollmatch.session import materialize, measure
+from rollmatch.session import measure, store
 
 ship_with_tasks(__name__)
 
 ARCHIVE_SUFFIX = ".warc.gz"
-INDEX_SUFFIX = ".index.jsonl"
+INDEX_SUFFIX = ".index.jsonl.gz"
 COMPRESSION_LEVEL = 1
+# An archive is closed with the record that takes it to this size.
+ARCHIVE_BYTES = 32 << 20
 
 INDEX_SCHEMA = "offset bigint, length bigint, record_type string, record_id string, url string"
+# The last line of an index is about its archive as a whole.
+SUMMARY_SCHEMA = "source string, n_records bigint, n_bytes bigint, damage string"
 RECORD_SCHEMA = (
     "record_id string, record_type string, url string, date string, page_id bigint, "
     "refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 )
 
-_BUFFER_BYTES = 1 << 20
+_FILE_SCHEMA = "name string, content binary"
 _BATCH_BYTES = 8 << 20
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 # The characters that stand for themselves in a URI (RFC 3986), besides letters and digits.
@@ -68,37 +75,17 @@ _HTTP_HEAD = (
 )
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Find a path as Spark spells it, that is without escapes."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
-
-
-def _make_new_folder(folder: str) -> None:
-    files, path = _locate(folder)
-    if files.get_file_info(path).type != FileType.NotFound:
-        raise FileExistsError(f"archives go into a new folder, but {folder} exists")
-    files.create_dir(path)
-
-
-@contextmanager
-def _published(target: str) -> Iterator[BinaryIO]:
-    files, path = _locate(target)
-    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
-    with files.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
-        yield stream
-    files.move(draft, path)
-
-
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Batches of bounded size, from rows whose last value may be a large payload."""
     held, n_bytes = [], 0
-    for row in chain(rows, [None]):
-        if held and (row is None or n_bytes >= _BATCH_BYTES):
+    for row in rows:
+        held.append(row)
+        n_bytes += 1024 + (len(row[-1]) if isinstance(row[-1], bytes) else 0)
+        if n_bytes >= _BATCH_BYTES:
             yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
             held, n_bytes = [], 0
-        if row is not None:
-            held.append(row)
-            n_bytes += 1024 + (len(row[-1]) if isinstance(row[-1], bytes) else 0)
+    if held:
+        yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
 
 
 def _map_rows(rows: DataFrame, work, schema: str) -> DataFrame:
@@ -128,14 +115,15 @@ def _page_record(page: tuple, date: str) -> bytes:
     return frame(fields, _HTTP_HEAD % size + payload)
 
 
-def _write_partition(folder: str, date: str, level: int, pages: Iterator[tuple]) -> Iterator[tuple]:
-    target = f"{folder}/pages-{TaskContext.get().partitionId():06d}{ARCHIVE_SUFFIX}"
-    deflater, n_records = zlib.compressobj(level, wbits=_GZIP_WINDOW), 0
-    with _published(target) as archive:
-        for n_records, page in enumerate(pages, 1):
-            archive.write(deflater.compress(_page_record(page, date)))
-        archive.write(deflater.flush())
-    yield target, n_records
+def _whole_streams(date: str, level: int, limit: int, pages: Iterator[tuple]) -> Iterator[tuple]:
+    for number, first_page in enumerate(pages):
+        deflater, content = zlib.compressobj(level, wbits=_GZIP_WINDOW), bytearray()
+        for page in chain([first_page], pages):
+            content += deflater.compress(_page_record(page, date))
+            if len(content) >= limit:
+                break
+        name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}{ARCHIVE_SUFFIX}"
+        yield name, b"".join([content, deflater.flush()])
 
 
 def write_archives(
@@ -144,18 +132,18 @@ def write_archives(
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     level: int = COMPRESSION_LEVEL,
-) -> DataFrame:
-    """Write a record per row of ``page_id``, ``url`` and ``html``, a gzip stream per partition.
+    archive_bytes: int = ARCHIVE_BYTES,
+) -> None:
+    """Write a record per row of ``page_id``, ``url`` and ``html`` into a new folder of archives.
 
     Among equal payloads of ``min_revisit_bytes`` or more, the largest id is the response, and the
-    others revisit it without a payload. Returns each file's ``path`` and ``n_records``.
+    others revisit it without a payload. Each archive is compressed as a whole.
 
     A null ``html`` is the empty payload, and payloads of any length are written whole. A missing
     ``url`` is ``about:blank``, and characters that no URI may hold are escaped. A null id is lower
     than any other. Rows that tie for the largest id are all responses. Other columns are ignored.
     An empty table gives no records.
     """
-    _make_new_folder(folder)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("bigint"),
@@ -179,43 +167,53 @@ def write_archives(
         .select("page_id", "url", "digest", "size", "refers_to", "payload")
     )
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
-    write = partial(_write_partition, folder, f"{moment:%Y-%m-%dT%H:%M:%SZ}", level)
-    return materialize(_map_rows(records, write, "path string, n_records bigint"))
-
+    streams = partial(_whole_streams, f"{moment:%Y-%m-%dT%H:%M:%SZ}", level, archive_bytes)
+    write_files(_map_rows(records, streams, _FILE_SCHEMA), folder)
 
-def _index_line(record: Record, offset: int, length: int) -> bytes:
-    entry = {
-        "offset": offset,
-        "length": length,
-        "record_type": record.fields.get("warc-type"),
-        "record_id": record.fields.get("warc-record-id"),
-        "url": record.fields.get("warc-target-uri"),
-    }
-    return json.dumps(entry).encode() + b"\n"
 
+class _Normalised:
+    """A new archive in the making: one gzip member per record, and the lines of its index."""
 
-def _normalise_files(folder: str, level: int, sources: Iterator[tuple]) -> Iterator[tuple]:
-    for (source,) in sources:
+    def __init__(self, source: str, number: int, level: int) -> None:
         stem = posixpath.basename(source).removesuffix(ARCHIVE_SUFFIX)
         origin = uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:16]
-        target = f"{folder}/{stem}-{origin}{ARCHIVE_SUFFIX}"
-        files, path = _locate(source)
-        n_records, offset, damage = 0, 0, None
-        # The index is closed last, so it never names a file that is not there.
-        with (
-            _published(target + INDEX_SUFFIX) as index,
-            _published(target) as archive,
-            files.open_input_stream(path, None, _BUFFER_BYTES) as compressed,
-        ):
-            try:
-                for record in read_records(gzip.GzipFile(fileobj=compressed, mode="rb")):
-                    member = zlib.compress(record.content, level, _GZIP_WINDOW)
-                    archive.write(member)
-                    index.write(_index_line(record, offset, len(member)))
-                    n_records, offset = n_records + 1, offset + len(member)
-            except DamagedArchive as error:
-                damage = str(error)
-        yield source, target, n_records, offset, damage
+        self._name = f"{stem}-{origin}-{number:05d}{ARCHIVE_SUFFIX}"
+        self._source, self._level = source, level
+        self.content, self._lines = bytearray(), []
+
+    def add(self, record: Record) -> None:
+        member = zlib.compress(record.content, self._level, _GZIP_WINDOW)
+        entry = {
+            "offset": len(self.content),
+            "length": len(member),
+            "record_type": record.fields.get("warc-type"),
+            "record_id": record.fields.get("warc-record-id"),
+            "url": record.fields.get("warc-target-uri"),
+        }
+        self._lines.append(json.dumps(entry))
+        self.content += member
+
+    def files(self, damage: str | None = None) -> Iterator[tuple[str, bytes]]:
+        sizes = {"n_records": len(self._lines), "n_bytes": len(self.content)}
+        summary = json.dumps({"source": self._source, **sizes, "damage": damage})
+        index = "\n".join([*self._lines, summary, ""]).encode()
+        yield self._name, bytes(self.content)
+        yield self._name + INDEX_SUFFIX, zlib.compress(index, self._level, _GZIP_WINDOW)
+
+
+def _normalise_streams(level: int, limit: int, pieces: Iterator[tuple]) -> Iterator[tuple]:
+    for source, own in groupby(pieces, key=itemgetter(0)):
+        archives = (_Normalised(source, number, level) for number in count())
+        archive, damage = next(archives), None
+        try:
+            for record in read_records(io.BufferedReader(Rejoined(map(itemgetter(1), own)))):
+                if len(archive.content) >= limit:
+                    yield from archive.files()
+                    archive = next(archives)
+                archive.add(record)
+        except DamagedArchive as error:
+            damage = str(error)
+        yield from archive.files(damage)
 
 
 def normalise_archives(
@@ -224,34 +222,40 @@ def normalise_archives(
     folder: str,
     level: int = COMPRESSION_LEVEL,
     salvage: bool = False,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
     """Rewrite every ``.warc.gz`` file under ``source`` into a new ``folder``, with its index.
 
-    Records keep their bytes and their order, however the source was cut into gzip members.
-    Returns each file's ``source``, new ``path``, ``n_records``, ``n_bytes`` and ``damage``. A
-    damaged file keeps the records before the damage; unless ``salvage`` is set, it is also an
-    error.
+    Records keep their bytes and their order, however the source was cut into gzip members; a
+    large source becomes several numbered archives. Returns each archive's ``source``, ``path``,
+    ``n_records``, ``n_bytes`` and ``damage``. A damaged file keeps the records before the damage,
+    and one that gives nothing has no path. Unless ``salvage`` is set, damage is also an error.
     """
-    _make_new_folder(folder)
-    listing = spark.read.load(
-        source, "binaryFile", pathGlobFilter=f"*{ARCHIVE_SUFFIX}", recursiveFileLookup=True
-    )
-    schema = "source string, path string, n_records bigint, n_bytes bigint, damage string"
-    work = partial(_normalise_files, folder, level)
-    report, (n_damaged,) = measure(
-        _map_rows(listing.select("path"), work, schema), F.count("damage")
+    work = partial(_normalise_streams, level, archive_bytes)
+    write_files(_map_rows(read_inflated(spark, source, ARCHIVE_SUFFIX), work, _FILE_SCHEMA), folder)
+    summaries = _index_lines(spark, folder, SUMMARY_SCHEMA).dropna(subset="source")
+    report = (
+        filled_files(spark, source, ARCHIVE_SUFFIX)
+        .toDF("source")
+        .join(summaries, "source", "left")
+        .withColumn("damage", F.expr("if(path IS NULL, 'nothing can be inflated', damage)"))
+        .select("source", "path", "n_records", "n_bytes", "damage")
     )
+    report, (n_damaged,) = measure(report.fillna(0), F.count("damage"))
     if n_damaged and not salvage:
         first = report.where("damage IS NOT NULL").first()
         raise DamagedArchive(f"{n_damaged} damaged, such as {first.source}: {first.damage}")
     return report
 
 
+def _index_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    lines = spark.read.json(folder, schema, pathGlobFilter=f"*{INDEX_SUFFIX}")
+    return lines.withColumn("path", F.left(file_path(), F.length(file_path()) - len(INDEX_SUFFIX)))
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the normalised archives: its file's ``path``, and the index entry."""
-    entries = spark.read.json(folder, INDEX_SCHEMA, pathGlobFilter=f"*{INDEX_SUFFIX}")
-    sidecar = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return entries.withColumn("path", F.left(sidecar, F.length(sidecar) - len(INDEX_SUFFIX)))
+    return _index_lines(spark, folder, INDEX_SCHEMA).dropna(subset="offset")
 
 
 def _describe(record: Record) -> tuple:
@@ -270,21 +274,23 @@ def _describe(record: Record) -> tuple:
     return *names, number("page-id"), number("refers-to-page-id"), *content
 
 
-def _fetch(entries: Iterator[tuple]) -> Iterator[tuple]:
-    for source, members in groupby(entries, key=itemgetter(0)):
-        files, path = _locate(source)
-        with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as archive:
-            for _, offset, length in members:
-                archive.seek(offset)
-                content = zlib.decompress(archive.read(length), _GZIP_WINDOW)
-                yield _describe(next(read_records(io.BytesIO(content))))
+def _fetch(archives: Iterator[tuple]) -> Iterator[tuple]:
+    for content, members in archives:
+        for offset, length in members:
+            record = zlib.decompress(content[offset : offset + length], _GZIP_WINDOW)
+            yield _describe(next(read_records(io.BytesIO(record))))
 
 
 def fetch_records(index: DataFrame) -> DataFrame:
     """The records that the rows of ``read_index``, or any selection of them, point to.
 
     Size and digest are those of the payload as it was read. A revisit has no payload, and states
-    those of the payload that it ``refers_to``.
+    those of the payload that it ``refers_to``. Only the archives that hold these records are read.
+    The entries are broadcast to them if they are few, and else meet them in a shuffle.
     """
-    entries = index.select("path", "offset", "length").sortWithinPartitions("path", "offset")
-    return _map_rows(entries, _fetch, RECORD_SCHEMA)
+    members = F.sort_array(F.collect_list(F.array("offset", "length"))).alias("members")
+    cells = 3 * F.size("members") + F.octet_length("path") / 16
+    wanted, (n_cells,) = measure(index.groupBy("path").agg(members), F.sum(cells), keep=store)
+    archives = read_files(index.sparkSession, (own.path for own in wanted.select("path").collect()))
+    joined = archives.join(broadcast_if_few(wanted, n_cells), "path")
+    return _map_rows(joined.select("content", "members"), _fetch, RECORD_SCHEMA)

@@ -1,9 +1,7 @@
 """The framing of WARC 1.1 records (ISO 28500), for streams inside tasks."""
 
 import base64
-import gzip
 import hashlib
-import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
@@ -90,9 +88,8 @@ def _read_block(stream: BinaryIO, declared: str) -> bytes:
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an inflated stream, one in memory at a time."""
-    try:
-        while head := _read_head(stream):
-            fields = _parse_head(head)
-            yield Record(head, _read_block(stream, fields.get("content-length", "")), fields)
-    except (EOFError, zlib.error, gzip.BadGzipFile) as error:
-        raise DamagedArchive(str(error)) from error
+    while head := _read_head(stream):
+        fields = _parse_head(head)
+        yield Record(head, _read_block(stream, fields.get("content-length", "")), fields)
+        if stream.read(1) not in (b"\r", b"\n"):
+            raise DamagedArchive("a record is not closed by an empty line")

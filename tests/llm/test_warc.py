@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -61,8 +62,10 @@ def test_every_record_becomes_one_member_at_its_listed_offset(spark, tmp_path):
     report = normalise_archives(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
     assert len({row.path for row in report}) == 2
     for row in report:
-        content = Path(row.path).read_bytes()
-        entries = map(json.loads, Path(row.path + INDEX_SUFFIX).read_text().splitlines())
+        path = row.path.removeprefix("file:")
+        content = Path(path).read_bytes()
+        with gzip.open(path + INDEX_SUFFIX) as index:
+            *entries, _ = map(json.loads, index)
         members = [content[entry["offset"] :][: entry["length"]] for entry in entries]
         assert list(map(gzip.decompress, members)) == records
         assert b"".join(members) == content and (row.n_records, row.n_bytes) == (3, len(content))
@@ -70,6 +73,42 @@ def test_every_record_becomes_one_member_at_its_listed_offset(spark, tmp_path):
         normalise_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
 
+def test_a_round_trip_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.web.link./crawl", tmp_path.as_uri())
+    root = "viewfs://web/crawl"
+    # Line ends in every combination, at which the inflated stream is cut and rejoined.
+    htmls = ["".join(random.Random(seed).choices("\r\r\n\n\0a", k=9_000)) for seed in range(60)]
+    pages = frame(spark, [(n, None, html) for n, html in enumerate(htmls)], PAGES).coalesce(1)
+    write_archives(pages, f"{root}/whole", archive_bytes=100_000)
+    report = normalise_archives(spark, f"{root}/whole", f"{root}/members", archive_bytes=30_000)
+    sources, n_archives, largest = report.selectExpr(
+        "count(DISTINCT source)", "count(path)", "max(n_bytes)"
+    ).first()
+    assert 1 < sources < n_archives and largest < 35_000
+    assert len([*(tmp_path / "members").glob("[!.]*")]) == 2 * n_archives
+
+    index = read_index(spark, f"{root}/members")
+    records = fetch_records(index).selectExpr("page_id", "string(payload)")
+    assert bag(records) == bag(enumerate(htmls))
+    assert fetch_records(index.where("offset = 0")).count() == n_archives
+
+
+def test_a_member_of_many_megabytes_stays_whole(spark, tmp_path):
+    write_archives(frame(spark, [(1, None, "x" * 17_000_000)], PAGES), f"{tmp_path}/whole")
+    normalise_archives(spark, f"{tmp_path}/whole", f"{tmp_path}/members")
+    whole, member = (gzip.decompress(own.read_bytes()) for own in tmp_path.glob("*/p*.warc.gz"))
+    assert whole == member and len(whole) > 17_000_000
+
+
+def test_a_file_that_is_not_gzip_is_damaged_and_an_empty_stream_is_not(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "in" / "plain.warc.gz").write_bytes(resource(b"not compressed"))
+    report = normalise_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out", salvage=True)
+    ((source, *facts),) = report.collect()
+    assert source.endswith("plain.warc.gz") and facts == [None, 0, 0, "nothing can be inflated"]
+
+
 def test_damage_is_an_error_unless_the_rest_is_to_be_salvaged(spark, tmp_path):
     good = resource(b"fine")
     contents = {
