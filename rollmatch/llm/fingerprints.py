@@ -109,7 +109,8 @@ def with_fingerprint(
     The matches of the pattern ``tokens`` are the units of editing; by default white space only
     separates them. Each entry covers ``tuple_size`` k-mers, going round again in a text that has
     fewer. Equal texts, and so repeated rows, have equal fingerprints. Null, empty and blank texts
-    share one. Other columns pass through, and an empty table stays empty.
+    share one. Equal k-mers do not tie, since each is numbered by its occurrence. Other columns pass
+    through, and an empty table stays empty.
     """
     if min(k, tuple_size, n_entries) < 1:
         raise ValueError("k, the tuple size and the number of entries must be positive")

@@ -11,7 +11,7 @@ from rollmatch.llm import queries
 from rollmatch.llm.bpe import Tokenizer
 from rollmatch.llm.corpus import read_table
 from rollmatch.session import store
-from tests.llm.support import by_id
+from tests.llm.support import by_id, frame, prose
 
 
 @pytest.fixture(scope="module")
@@ -65,14 +65,59 @@ def test_the_mix_has_its_size_and_decodes_from_its_tokens(spark, stages):
     )
     decoded = Tokenizer(spark).decode(stages[5]).collect()
     assert Counter(row.decoded.decode() for row in decoded) == Counter(mixed)
+    assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in decoded)
+
+
+ODD_TEXTS = {1: None, 2: "", 3: prose(3, 60_000), 4: "a repeated row", None: "it has no id"}
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """No row has a language, one is repeated, and two columns are named like the last stage's."""
+    rows = [(n, ODD_TEXTS[n], None, None if n == 3 else "a", "own", "own") for n in [*ODD_TEXTS, 4]]
+    columns = "doc_id bigint, text string, lang string, source string"
+    return frame(spark, rows, f"{columns}, token_ids string, n_tokens string")
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [3, 4, 4, None]),
+        ("near_duplicates", [1, 2, 3, 4, None]),
+        ("personal_data", [1, 2, 3, 4, 4, None]),
+    ],
+)
+def test_the_cleaning_stages_take_odd_rows(spark, odd_docs, name, kept):
+    found, given = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, ""), by_id(odd_docs)
+    assert Counter(found.collect()) == Counter(map(given.get, kept))
+
+
+def test_the_mix_takes_odd_rows(spark, odd_docs):
+    taken = Counter()
+    for row in corpus_pipeline.mix_to_weights(spark, odd_docs, "").collect():
+        assert row.text in ODD_TEXTS[row.doc_id] and row.n_tokens == "own"
+        taken[row.doc_id] += len(row.text.split())
+    assert taken == {4: 12, None: 8, 3: 1.5 * 60_010 - 20}
+
+
+def test_encoding_takes_odd_rows(spark, odd_docs):
+    found = corpus_pipeline.encode_tokens(spark, odd_docs, "").collect()
+    assert Counter(row[:4] for row in found) == Counter(row[:4] for row in odd_docs.collect())
+    for row in found:
+        assert row.round_trips and row.n_tokens == len(row.token_ids)
+        assert bool(row.token_ids) == bool(row.text)
 
 
 @pytest.mark.parametrize(
     "query",
     [
         queries.embedding_groups,
+        queries.text_groups,
         queries.token_round_trip,
+        queries.personal_data_spans,
         queries.toxicity_scores,
+        queries.quality_scores,
+        queries.source_mix,
         queries.shard_assignment,
         queries.language_predictions,
         corpus_pipeline.run,
@@ -83,3 +128,4 @@ def test_empty_tables_give_no_rows(spark, small_dir, tmp_path, query):
         schema = pq.read_schema(f"{small_dir}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None

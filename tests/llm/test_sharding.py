@@ -1,15 +1,17 @@
 """Rendezvous shards: their balance, their stability and their slots."""
 
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.llm import queries
+from rollmatch.llm import queries, sharding
 from rollmatch.llm.corpus import read_table
 from rollmatch.llm.sharding import assign_shards, moved_rows, shard_of, write_shards
-from tests.llm.support import by_id, frame, runs_python
+from tests.llm.support import by_id, frame, runs_python, spark_hash
 from tests.support import bag
 
 
@@ -20,6 +22,26 @@ def assert_gapless(rows):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_shards_and_slots_equal_a_plain_draw_of_lots(spark):
+    weights, expected, filled = {0: 1, 3: 2.5, 4: 0.5}, {}, Counter()
+    hashes = {key: spark_hash(struct.pack("<q", 7), str(key).encode()) for key in range(-5, 500)}
+
+    def lot(key, shard):
+        drawn = spark_hash(struct.pack("<q", hashes[key]), struct.pack("<i", shard)) % 2**64
+        return weights[shard] / -math.log(((drawn >> 12) + 0.5) / 2**52)
+
+    for key in sorted(hashes, key=hashes.get):
+        shard = max(weights, key=lambda shard: lot(key, shard))
+        expected[key] = (key, shard, filled[shard])
+        filled[shard] += 1
+    assert by_id(assign_shards(spark.range(-5, 500).toDF("doc_id"), weights, seed=7)) == expected
+
+
+def test_tied_lots_go_to_the_higher_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharding.F, "xxhash64", lambda *_: F.lit(1 << 62))
+    assert spark.range(1).select(shard_of(F.col("id"), [2, 2, 1])).first()[0] == 1
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     sizes = dict(spark.range(80_000).groupBy(shard_of(F.col("id"), [1, 0, 2, 5])).count().collect())
     assert sizes == pytest.approx({0: 10_000, 2: 20_000, 3: 50_000}, rel=0.03)
