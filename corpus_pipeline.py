@@ -11,11 +11,10 @@ passes extra columns through untouched, even if an operator has a result of the
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.llm.bpe import Tokenizer
-from rollmatch.llm.columns import whole_text
 from rollmatch.llm.corpus import is_held_out, over_all_cores, read_table
 from rollmatch.llm.jaccard_join import drop_near_duplicates
 from rollmatch.llm.language_id import identify_languages, train_languages
@@ -31,27 +30,42 @@ BATCH_BYTES = 8 << 20
 def _ready(docs: DataFrame) -> DataFrame:
     """Spread a stage's input, and bound its batches for Python unless the session already does.
 
-    Workers outlive a stage and keep the memory that their largest batch took.
+    Spark reads the bound when the stage's result is written, so it has to outlast the call.
+    ``run`` takes it back at the end.
     """
     if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
         docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     return over_all_cores(docs)
 
 
+def _set_aside(docs: DataFrame) -> dict[str, str]:
+    """For each column, a name under which no operator's result can clash with it."""
+    return {name: f"given_{place}" for place, name in enumerate(docs.columns)}
+
+
 def _inputs(docs: DataFrame, *names: str) -> DataFrame:
-    """The columns that an operator reads, beside the whole ``row``, where no result can clash."""
-    return _ready(docs).select(*names, F.struct("*").alias("row"))
+    """The columns that an operator reads, beside all columns set aside."""
+    aside = _set_aside(docs)
+    return _ready(docs).toDF(*aside.values()).withColumns({own: F.col(aside[own]) for own in names})
+
+
+def _given(docs: DataFrame) -> dict[str, Column]:
+    """The columns that were set aside, by their own names."""
+    return {name: F.col(aside) for name, aside in _set_aside(docs).items()}
+
+
+def _outputs(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _with_new_text(rows: DataFrame, text: str) -> DataFrame:
-    """The original rows with another text, and its length if they state one."""
-    types = {field.name: field.dataType for field in rows.schema["row"].dataType}
-    row = F.col("row").withField("text", F.col(text))
-    if "n_chars" in types:
-        is_same = F.col(text).eqNullSafe(F.col("row.text"))
-        n_chars = F.when(is_same, F.col("row.n_chars")).otherwise(F.length(text))
-        row = row.withField("n_chars", n_chars.cast(types["n_chars"]))
-    return rows.select(row.alias("row")).select("row.*")
+def _with_new_text(rows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The rows of ``docs`` with another text, and its length if they state one."""
+    columns = _given(docs)
+    if "n_chars" in columns:
+        is_same = F.col(text).eqNullSafe(columns["text"])
+        n_chars = F.when(is_same, columns["n_chars"]).otherwise(F.length(text))
+        columns["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    return _outputs(rows, columns | {"text": F.col(text)})
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +79,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     languages = train_languages(rows.where(~is_held_out()))
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(rows, languages).where("NOT rejected").select("row.*")
+    return _outputs(identify_languages(rows, languages).where("NOT rejected"), _given(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,7 +95,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Every row stays, repeated ones too. Null and empty texts stay as they are.
     """
-    return _with_new_text(sanitise(_inputs(docs, "text")), "sanitised")
+    return _with_new_text(sanitise(_inputs(docs, "text")), docs, "sanitised")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,7 +105,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     id count as separate documents. Tied quotas favour the source that sorts first.
     """
     mixed = standard_mix(_inputs(docs, "doc_id", "source", "text"), word_count())
-    return _with_new_text(mixed_texts(mixed), "text")
+    return _with_new_text(mixed_texts(mixed), docs, "text")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -103,10 +117,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     added = {
         "token_ids": F.col("token_ids"),
         "n_tokens": F.size("token_ids").cast("bigint"),
-        "round_trips": F.col("decoded") == whole_text().cast("binary"),
+        "round_trips": F.col("round_trips"),
     }
-    kept = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
-    return coded.select(*(column.alias(name) for name, column in (kept | added).items()))
+    kept = {name: column for name, column in _given(docs).items() if name.lower() not in added}
+    return _outputs(coded, kept | added)
 
 
 STAGES = [
@@ -120,9 +134,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder. No documents give no rows."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    docs, own_bound = read_table(spark, sf_dir, "documents"), spark.conf.get(BATCH_SETTING, None)
+    try:
+        for _, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir))
+    finally:
+        if own_bound is None:
+            spark.conf.unset(BATCH_SETTING)
     return docs
 
 
