@@ -127,5 +127,7 @@ def test_empty_tables_give_no_rows(spark, small_dir, tmp_path, query):
     for name in ("documents", "embeddings", "labels"):
         schema = pq.read_schema(f"{small_dir}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
+    # The tests above call stages on their own, which leaves their bound in the session.
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
     assert query(spark, str(tmp_path)).collect() == []
     assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
