@@ -15,7 +15,6 @@ it (after Wang and Manning, "Baselines and Bigrams", 2012), which keeps such wor
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -141,26 +140,37 @@ def _recurring_slots(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _feature_sums(
-    examples: DataFrame, size: int, amounts: Callable[[Lists, np.ndarray], np.ndarray]
+    examples: DataFrame, is_wanted: np.ndarray, amounts: Callable[[Lists, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """For each of ``size`` features, the sum of the ``amounts`` of the examples that have it."""
+    """Per feature, the sum of the ``amounts`` of the examples that have it; 0 if not wanted."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size)
+        sums = np.zeros(len(is_wanted))
         for found, toxic in _unpacked(batches):
             np.add.at(sums, found.values, np.repeat(amounts(found, toxic), found.sizes))
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+        yield pa.record_batch({"sums": [sums[is_wanted].tobytes()]})
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = examples.coalesce(max(min(cores, GATHERED_SUMS // size), 1))
-    parts = tasks.mapInArrow(summed, "sums binary").collect()
-    return sum((np.frombuffer(part.sums) for part in parts), np.zeros(size))
+    tasks = examples.coalesce(max(min(cores, GATHERED_SUMS // int(is_wanted.sum())), 1))
+    totals = np.zeros(len(is_wanted))
+    for part in tasks.mapInArrow(summed, "sums binary").collect():
+        totals[is_wanted] += np.frombuffer(part.sums)
+    return totals
 
 
-def _errors(margins: np.ndarray, found: Lists, toxic: np.ndarray) -> np.ndarray:
-    """How far each score lies above its label, if each feature adds one of ``margins`` to it."""
-    scores = _probability(Lists(margins[found.values], found.sizes).reduce(np.add))
-    return np.round((scores - toxic) / _ERROR_UNIT) * _ERROR_UNIT
+def _errors_at(margins: np.ndarray) -> Callable[[Lists, np.ndarray], np.ndarray]:
+    """How far each score lies above its label, if each feature adds one of ``margins`` to it.
+
+    Nearly all margins are zero, and only the others travel to the tasks.
+    """
+    size, places, nonzero = len(margins), np.flatnonzero(margins), margins[margins != 0]
+
+    def errors(found: Lists, toxic: np.ndarray) -> np.ndarray:
+        own = np.bincount(places, nonzero, size)[found.values]
+        scores = _probability(Lists(own, found.sizes).reduce(np.add))
+        return np.round((scores - toxic) / _ERROR_UNIT) * _ERROR_UNIT
+
+    return errors
 
 
 def _unevenness(with_feature: np.ndarray, toxic_with_feature: np.ndarray, rate: float):
@@ -198,13 +208,14 @@ def train_toxicity(
         keep=lambda rows: store(rows, "batch"),
     )
     rate = (n_toxic + 0.5) / (n_texts + 1)
-    counts = _feature_sums(examples, len(slots), lambda _, toxic: np.ones(len(toxic)))
+    all_features = np.ones(len(slots), bool)
+    counts = _feature_sums(examples, all_features, lambda _, toxic: np.ones(len(toxic)))
     values = _values(slots) * np.r_[1, _unevenness(counts[1:], toxic_counts, rate)]
     prior = np.where(slots == 0, math.log(rate / (1 - rate)), 0)
 
     def gradient_of(batch: int, weights: np.ndarray) -> np.ndarray:
-        errors = partial(_errors, prior + weights * values)
-        return values * _feature_sums(examples.where(F.col("batch") == batch), len(slots), errors)
+        errors = _errors_at(prior + weights * values)
+        return values * _feature_sums(examples.where(F.col("batch") == batch), values > 0, errors)
 
     weights = (prior + ftrl.learn(gradient_of, len(slots)) * values) / _values(slots)
     return ToxicityModel(slots[weights != 0], weights[weights != 0].round(9))
