@@ -1,11 +1,17 @@
 """How many texts an entity shares with a term, without pairing all that one text holds.
 
 A text with few entities pairs each of its terms with each of them. In a *list*, a text with many,
-that would take the square of its length. But the lists cannot tell apart entities, or terms, that
-stand in exactly the same lists. Only the rarest of such a kind, its *leader*, is paired there, in
-tiles, and what two leaders share in lists holds for all that they lead.
+that would take the square of its length. Lists are therefore put into *tiers* by their length, and
+a pair is sought only in the lowest tier in which it meets. There, nothing tells apart entities, or
+terms, that stand in exactly the same lists of that tier and all higher ones. Only the rarest of
+such a kind, its *leader*, is paired, in tiles, and what two leaders share holds for all that they
+lead. A long directory thus has few leaders, however its entries differ in shorter texts.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +20,8 @@ from rollmatch.operators.tiling import pairs_across
 from rollmatch.session import measure, store
 
 FEW_ENTITIES = 8
+# A list has up to this many times the entities of the longest text of the tier below.
+TIER_RATIO = 16
 
 _PAIR = ["entity", "with_entity", "term", "with_term"]
 _LEADERS = ["entity_leader", "term_leader"]
@@ -21,6 +29,14 @@ _LEADERS = ["entity_leader", "term_leader"]
 _EVIDENCE = ["together", "n_texts", "n_originals"]
 
 
+class _Tier(NamedTuple):
+    """The ``entities`` and ``terms`` of some lists, and what their leaders have ``shared``."""
+
+    entities: DataFrame
+    terms: DataFrame
+    shared: DataFrame
+
+
 def texts_digest() -> Column:
     """An aggregate that is equal for groups with the same ``text_id`` values, each there once."""
     return F.struct(F.bit_xor("text_id"), F.bit_xor(F.xxhash64("text_id")))
@@ -36,76 +52,86 @@ def cooccurrences(mentions: DataFrame, occurrences: DataFrame, is_wanted: Column
     A pair that shares only lists may be left out, but then the term is listed with an entity that
     stands in those same lists and is at least as rare. The term tells no less about that one.
     """
-    is_list = F.count("*").over(Window.partitionBy("text_id")) > FEW_ENTITIES
+    length = F.count("*").over(Window.partitionBy("text_id")) / FEW_ENTITIES
+    tier = F.ceil(F.log(float(TIER_RATIO), F.greatest(length, F.lit(1.0)))).cast("int")
     weights = F.col("copies"), F.lit(1), F.when(F.col("is_original"), 1).otherwise(0)
-    mentions = mentions.withColumns({"is_list": is_list, **dict(zip(_EVIDENCE, weights))})
-    mentions, (n_listed,) = measure(mentions, F.count_if("is_list"), keep=store)
-    outside = (
-        occurrences.join(mentions.where("NOT is_list"), "text_id")
+    mentions = mentions.withColumns({"tier": tier, **dict(zip(_EVIDENCE, weights))})
+    mentions, (in_use,) = measure(mentions, F.expr("bit_or(shiftleft(1L, tier))"), keep=store)
+    outside = occurrences.join(mentions.where("tier = 0"), "text_id").select(*_PAIR, *_EVIDENCE)
+    levels = [level for level in range(1, in_use.bit_length()) if in_use >> level & 1]
+    tiers = _tiers(mentions.where("tier > 0"), occurrences, levels)
+    in_lists = [_rarest_in_lists(own, tiers[place + 1 :]) for place, own in enumerate(tiers)]
+    pairs = (
+        reduce(lambda so_far, more: so_far.unionByName(more, True), in_lists, outside)
         .where(is_wanted)
         .groupBy(_PAIR)
-        .agg(*(F.sum(name).alias(name) for name in _EVIDENCE))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _EVIDENCE))
     )
-    if n_listed == 0:
-        return outside
-
-    mentions = mentions.where("is_list")
-    occurrences = store(occurrences.join(mentions.select("text_id").distinct(), "text_id"))
-    entities, terms = _with_leaders(mentions, "entity"), _with_leaders(occurrences, "term")
-    inside = _among_leaders(
-        _of_leaders(mentions, entities, "entity"), _of_leaders(occurrences, terms, "term")
-    )
-    return (
-        _plus_lists(outside, inside, entities, terms)
-        .unionByName(_rarest_in_lists(inside, terms).where(is_wanted))
-        .groupBy(_PAIR)
-        .agg(*(F.max(name).alias(name) for name in _EVIDENCE))
+    return reduce(_plus_lists, tiers, pairs.withColumn("lists", F.lit(0))).drop("lists")
+
+
+def _tiers(mentions: DataFrame, occurrences: DataFrame, levels: Sequence[int]) -> list[_Tier]:
+    """The tier at each of the ``levels``, from the ``mentions`` in lists."""
+    if not levels:
+        return []
+    occurrences = store(occurrences.join(mentions.select("text_id", "tier").distinct(), "text_id"))
+    tiers = []
+    for level in levels:
+        entities, leading_mentions = _with_leaders(mentions, "entity", level)
+        terms, leading_occurrences = _with_leaders(occurrences, "term", level)
+        tiers.append(_Tier(entities, terms, _among_leaders(leading_mentions, leading_occurrences)))
+    return tiers
+
+
+def _with_leaders(listed: DataFrame, item: str, level: int) -> tuple[DataFrame, DataFrame]:
+    """Each entity or term of a tier with its frequency and leader, and the leaders' rows there."""
+    items = (
+        listed.where(F.col("tier") >= level)
+        .groupBy(item, f"with_{item}")
+        .agg(texts_digest().alias("lists"), F.min("tier").alias("lowest"))
+        .where(F.col("lowest") == level)
     )
-
-
-def _with_leaders(listed: DataFrame, item: str) -> DataFrame:
-    """Each entity or term that stands in a list, with its frequency and its leader."""
-    items = listed.groupBy(item, f"with_{item}").agg(texts_digest().alias("lists"))
     leader = F.min(F.struct(f"with_{item}", item))[item].alias(f"{item}_leader")
-    return store(with_group_totals(items, ["lists"], leader).drop("lists"))
-
-
-def _of_leaders(listed: DataFrame, items: DataFrame, item: str) -> DataFrame:
+    items = store(with_group_totals(items, ["lists"], leader).drop("lists", "lowest"))
     leaders = items.where(F.col(item) == F.col(f"{item}_leader"))
-    return store(listed.join(leaders, item, "left_semi").withColumnRenamed(item, "rec_no"))
+    leading = listed.where(F.col("tier") == level).join(leaders, item, "left_semi")
+    return items, store(leading.drop("tier").withColumnRenamed(item, "rec_no"))
 
 
 def _among_leaders(mentions: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The evidence of the ``lists`` that two leaders share."""
+    """The evidence of the ``lists`` that a leading ``entity`` and ``term`` share."""
     sums = (F.sum(f"left_{name}") for name in _EVIDENCE)
     return store(
         pairs_across(mentions, occurrences, ["text_id"])
         .groupBy("left_id", "right_id", "left_with_entity")
         .agg(texts_digest(), *sums)
-        .toDF(*_LEADERS, "with_entity", "lists", *_EVIDENCE)
+        .toDF("entity", "term", "with_entity", "lists", *_EVIDENCE)
     )
 
 
-def _plus_lists(
-    outside: DataFrame, inside: DataFrame, entities: DataFrame, terms: DataFrame
-) -> DataFrame:
-    """The pairs that meet outside of lists, with the evidence of their leaders added."""
-    in_lists = inside.select(*_LEADERS, F.struct(*_EVIDENCE).alias("in_lists"))
+def _plus_lists(pairs: DataFrame, tier: _Tier) -> DataFrame:
+    """Add to each pair's evidence and ``lists`` those of its two leaders in a tier."""
+    shared = tier.shared.select("entity", "term", F.struct("lists", *_EVIDENCE))
+    sums = {name: F.col(name) + F.zeroifnull(f"more.{name}") for name in _EVIDENCE}
     return (
-        outside.join(entities.drop("with_entity"), "entity", "left")
-        .join(terms.drop("with_term"), "term", "left")
-        # What stands in no list leads itself, or all such pairs would meet in one task.
+        pairs.join(tier.entities.drop("with_entity"), "entity", "left")
+        .join(tier.terms.drop("with_term"), "term", "left")
+        # What is not in the tier leads itself, or all such pairs would meet in one task.
         .withColumns({f"{own}_leader": F.coalesce(f"{own}_leader", own) for own in _PAIR[::2]})
-        .join(in_lists, _LEADERS, "left")
-        .selectExpr(*_PAIR, *(f"{n} + coalesce(in_lists.{n}, 0) AS {n}" for n in _EVIDENCE))
+        .join(shared.toDF(*_LEADERS, "more"), _LEADERS, "left")
+        .withColumns({**sums, "lists": F.struct("lists", F.col("more.lists").alias("higher"))})
+        .select(pairs.columns)
     )
 
 
-def _rarest_in_lists(inside: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each term with, for every set of lists that it shares with any entity, the rarest such."""
-    rarest = F.min(F.struct("with_entity", F.col("entity_leader").alias("rec_no"), *_EVIDENCE))
-    chosen = inside.groupBy("term_leader", "lists").agg(rarest.alias("rarest"))
+def _rarest_in_lists(tier: _Tier, higher: Sequence[_Tier]) -> DataFrame:
+    """Each term with, for every set of lists that it shares with any entity, the rarest such.
+
+    The sets are those that have a list of ``tier``, and perhaps ``higher`` ones.
+    """
+    rarest = F.min(F.struct("with_entity", F.col("entity").alias("rec_no")))
+    shared = reduce(_plus_lists, higher, tier.shared)
+    chosen = shared.groupBy(F.col("term").alias("term_leader"), "lists").agg(rarest.alias("rarest"))
     chosen = store(chosen.select("term_leader", "rarest.*"))
-    pairs = pairs_across(chosen, terms.withColumnRenamed("term", "rec_no"), ["term_leader"])
-    own = ["left_id", "left_with_entity", "right_id", "right_with_term"]
-    return pairs.select(*own, *(f"left_{name}" for name in _EVIDENCE)).toDF(*_PAIR, *_EVIDENCE)
+    pairs = pairs_across(chosen, tier.terms.withColumnRenamed("term", "rec_no"), ["term_leader"])
+    return pairs.select("left_id", "left_with_entity", "right_id", "right_with_term").toDF(*_PAIR)
