@@ -150,9 +150,9 @@ class Resolution:
         return materialize(keyed.withColumn("own_millionths", copy_millionths(self.model)))
 
     @cached_property
-    def _scored(self) -> tuple[DataFrame, list[int]]:
-        """The pairs that were scored in the search for links, and their number."""
-        return measure(self._likely_edges(), F.count("*"))
+    def _scored(self) -> DataFrame:
+        """The pairs that were scored in the search for links."""
+        return materialize(self._likely_edges())
 
     def _likely_edges(self) -> DataFrame:
         """Edges between profiles, among which are all links."""
@@ -160,20 +160,24 @@ class Resolution:
 
     @cached_property
     def _graph(self) -> _LinkGraph:
-        return _LinkGraph(self._scored[0].where(F.col("millionths") / MILLION > self.threshold))
+        return _LinkGraph(self._scored.where(F.col("millionths") / MILLION > self.threshold))
 
     def _loose_edges(self) -> DataFrame:
         """Every candidate pair inside a loose component, as weak pairs count towards a mean too.
 
         Only those that the search for links passed over are scored now.
         """
-        graph, (scored, (n_scored,)), pair = self._graph, self._scored, ["left_id", "right_id"]
+        graph, pair = self._graph, ["left_id", "right_id"]
+        known, (n_known,) = measure(
+            attach_sides(self._scored, graph.loose)
+            .where("left_component_id = right_component_id")
+            .select("left_component_id", *EDGE),
+            F.count("*"),
+        )
         profiles = self._profiles.join(graph.loose, "rec_no")
         pairs = candidate_pairs(profiles, ["component_id"], graph.largest_loose)
-        passed_over = pairs.join(broadcast_if_few(scored.select(pair), n_scored), pair, "left_anti")
-        known = attach_sides(scored, graph.loose).where("left_component_id = right_component_id")
-        fresh = score_pairs(passed_over, self.model).select("component_id", *EDGE)
-        return fresh.union(known.select("left_component_id", *EDGE))
+        passed_over = pairs.join(broadcast_if_few(known.select(pair), n_known), pair, "left_anti")
+        return score_pairs(passed_over, self.model).select("component_id", *EDGE).union(known)
 
     @cached_property
     def _cluster_facts(self) -> DataFrame:
