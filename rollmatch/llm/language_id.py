@@ -33,7 +33,7 @@ from rollmatch.llm.character_models import (
 from rollmatch.llm.columns import spare_names, whole_text
 from rollmatch.llm.text_arrays import SLICE_BYTES, Alphabet, slices
 from rollmatch.llm.workers import tidy
-from rollmatch.session import store, task_count
+from rollmatch.session import store
 
 ship_with_tasks(__name__)
 
@@ -129,8 +129,15 @@ def _bundle_keys(bundle: pa.Table) -> pa.Table:
     return keys.append_column("bundle", pa.repeat(bundle["bundle"][0], len(keys)))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _joined_verdicts(docs: DataFrame, entries: DataFrame, judging: Callable) -> DataFrame:
-    """Each different text's digest and verdict, with only its bundle's entries in memory."""
+    """Each different text's digest and verdict, with only its bundle's entries in memory.
+
+    Texts are shuffled once, into their bundles, and every task merges its copies before that.
+    """
 
     def judge_bundle(bundle: pa.Table, own: pa.Table) -> pa.Table:
         verdicts = pa.chunked_array(judging([bundle["text"].combine_chunks()], own))
@@ -138,23 +145,22 @@ def _joined_verdicts(docs: DataFrame, entries: DataFrame, judging: Callable) ->
 
     texts = docs.select(whole_text().alias("text"))
     n_bundles = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUNDLE_BYTES + 1
-    n_tasks = max(n_bundles, task_count(docs.sparkSession))
     bundles = (
-        texts.distinct()
-        .withColumn("bundle", F.pmod(F.xxhash64("text"), F.lit(n_bundles)))
-        .repartition(n_tasks, "bundle")
+        texts.withColumn("bundle", F.pmod(F.xxhash64("text"), F.lit(n_bundles)))
+        .groupBy("bundle")
+        .agg(F.collect_set("text").alias("texts"))
+        .select("bundle", F.explode_outer("texts").alias("text"))
     )
     fetched = (
         bundles.groupBy("bundle")
         .applyInArrow(_bundle_keys, "is_context boolean, key bigint, bundle bigint")
         .join(entries, ["is_context", "key"])
-        .repartition(n_tasks, "bundle")
     )
     return store(
-        bundles.withColumn("digest", F.sha2("text", 256))
+        bundles.withColumn("digest", _digest(F.col("text")))
         .groupBy("bundle")
         .cogroup(fetched.groupBy("bundle"))
-        .applyInArrow(judge_bundle, f"digest string, verdict struct<{_RESULT}>")
+        .applyInArrow(judge_bundle, f"digest binary, verdict struct<{_RESULT}>")
     )
 
 
@@ -164,7 +170,9 @@ def _with_verdicts(docs: DataFrame, languages: dict[str, Language], name: str) -
     if stored := {number: own for number, own in models if isinstance(own, StoredModel)}:
         (digest,) = spare_names(docs, "digest")
         found = _joined_verdicts(docs, numbered_entries(stored), judging).toDF(digest, name)
-        return docs.join(found, F.sha2(whole_text(), 256) == F.col(digest), "left").drop(digest)
+        # With the digest as a column, a text goes through the join only if it is read afterwards.
+        keyed = docs.withColumn(digest, _digest(whole_text()))
+        return keyed.join(found, digest, "left").drop(digest)
 
     @tidy
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
