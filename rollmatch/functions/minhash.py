@@ -13,7 +13,9 @@ ship_with_tasks(__name__)
 
 SEED = 1
 SKETCH_WORDS = 3
-SKETCH_BITS = 64 * SKETCH_WORDS
+# Hash functions are drawn at least this many at a time, so that most bandings share theirs.
+DRAWN_HASHES = 192
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -33,41 +35,62 @@ class Banding:
         return cls(bands, rows)
 
 
-def _minima(texts: list[str], count: int) -> np.ndarray:
-    """For ``count`` hash functions, the least hash among each text's trigrams."""
+def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all trigrams, text after text, and the place where each text starts."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    grams = scramble(points[:-2] << 42 | points[1:-1] << 21 | points[2:]).astype(np.uint32)
+    grams = scramble(points[:-2] << 42 | points[1:-1] << 21 | points[2:])
     ends = np.cumsum([len(text) for text in texts])
     grams = np.delete(grams, np.r_[ends[:-1] - 2, ends[:-1] - 1])
-    starts = np.r_[0, ends[:-1]] - 2 * np.arange(len(texts))
-    factors, offsets = np.random.default_rng(SEED).integers(1 << 32, size=(2, count), dtype="u4")
-    minima = [np.minimum.reduceat(grams * (a | 1) + b, starts) for a, b in zip(factors, offsets)]
+    return grams, np.r_[0, ends[:-1]] - 2 * np.arange(len(texts))
+
+
+def _minima(grams: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """For ``count`` hash functions, the least hash among each text's trigrams."""
+    grams = grams.astype(np.uint32)
+    shape = 2, max(count, DRAWN_HASHES)
+    functions = np.random.default_rng(SEED).integers(1 << 32, size=shape, dtype="u4").T[:count]
+    minima = [np.minimum.reduceat(grams * (a | 1) + b, starts) for a, b in functions]
     return scramble(np.stack(minima, axis=1).astype(np.uint64))
 
 
+def _sketches(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per text, ``SKETCH_WORDS`` words in which each of its trigrams sets one bit."""
+    words, bits = (grams >> 38) % SKETCH_WORDS, np.uint64(1) << (grams >> 32 & 63)
+    own = [np.bitwise_or.reduceat(bits * (words == word), starts) for word in range(SKETCH_WORDS)]
+    return np.stack(own, axis=1)
+
+
 def signature(text: Column, banding: Banding) -> Column:
-    """A struct of ``bands``, one hash per band, and ``sketch``, one bit from each minimum.
+    """A struct of ``bands``, one hash per band, and ``sketch``, one bit for each trigram.
 
-    Texts must have at least three characters.
+    Texts must have at least three characters. Only hashes of the same band may be compared.
     """
     bands, rows = banding.bands, banding.rows
 
     def as_lists(matrix: np.ndarray) -> pa.Array:
         offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))
+        return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
-    @F.arrow_udf("bands array<bigint>, sketch array<bigint>")
+    @F.arrow_udf("bands array<int>, sketch array<bigint>")
     def sign(texts: pa.Array) -> pa.Array:
-        minima = _minima(texts.to_pylist(), max(bands * rows, SKETCH_BITS))
-        hashes = minima[:, : bands * rows].reshape(-1, bands, rows).sum(axis=2, dtype=np.uint64)
-        bits = np.packbits((minima[:, :SKETCH_BITS] & 1).astype(np.uint8), axis=1).view(np.uint64)
+        grams, starts = _trigrams(texts.to_pylist())
+        minima = _minima(grams, starts, bands * rows)
+        hashes = minima.reshape(-1, bands, rows).sum(axis=2, dtype=np.uint64).astype(np.int32)
+        bits = _sketches(grams, starts).view(np.int64)
         return pa.StructArray.from_arrays([as_lists(hashes), as_lists(bits)], ["bands", "sketch"])
 
     return sign(text)
 
 
 def may_reach(left: list[Column], right: list[Column], similarity: float) -> Column:
-    """Whether two sketches are within three standard deviations of ``similarity``, or closer."""
-    chance = (1 - similarity) / 2
-    allowed = SKETCH_BITS * chance + 3 * (SKETCH_BITS * chance * (1 - chance)) ** 0.5
-    return sum(F.bit_count(a.bitwiseXOR(b)) for a, b in zip(left, right)) <= allowed
+    """Whether two texts, each given as its trigram count and its sketch, can be that similar.
+
+    A bit that only one sketch has stands for a trigram that is not shared, so no pair is lost.
+    """
+
+    def shareable(own: list[Column], other: list[Column]) -> Column:
+        lost = (F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in zip(own[1:], other[1:]))
+        return own[0] - sum(lost)
+
+    least = (left[0] + right[0]) * (similarity / (1 + similarity) - ROUNDING_MARGIN)
+    return (shareable(left, right) >= least) & (shareable(right, left) >= least)

@@ -1,14 +1,21 @@
 """Joins that add one row's columns to many, and the size check that guards every broadcast."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.literals import small_table
-from rollmatch.session import measure
+from rollmatch.session import materialize, measure
 
 BROADCAST_CELLS = 4_000_000
+# Up to this many keys are broadcast as they are; more are packed, some 16 bits to a key.
+LISTED_KEYS = 100_000
+KEYS_PER_WORD = 4
+PAGE_WORDS = 256
+
+_BITS = " | ".join(f"(1L << ((_draw >> {shift}) & 63))" for shift in (0, 6, 12, 18))
 
 
 def side(rows: DataFrame, name: str, unprefixed: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +44,49 @@ def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(numbers) if fits_broadcast(numbers, n_rows) else numbers
 
 
+class KeyFilter:
+    """Drops, without a shuffle, nearly all rows whose bigint key is not among some counted keys.
+
+    Many keys are packed into a Bloom filter of at most 32 MB. Every row with a wanted key passes,
+    and so do a few others, which the join that follows has to tell apart.
+    """
+
+    def __init__(self, keys: DataFrame, n_keys: int) -> None:
+        (self._key,) = keys.columns
+        self._table, self._n_words = keys, 0
+        if n_keys > LISTED_KEYS or not fits_broadcast(keys, n_keys):
+            self._n_words = max(min(math.ceil(n_keys / KEYS_PER_WORD), BROADCAST_CELLS), 1)
+            self._table = materialize(self._pages(keys))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that may have a wanted key, in the column that is named like the keys'."""
+        table = F.broadcast(self._table)
+        if not self._n_words:
+            return rows.join(table, self._key, "left_semi")
+        in_page = F.expr(f"_page = _word div {PAGE_WORDS}")
+        is_set = F.expr(f"(~_words[int(_word % {PAGE_WORDS})] & ({_BITS})) = 0")
+        placed = rows.selectExpr("*", *self._place())
+        return placed.join(table, in_page & is_set, "left_semi").drop("_word", "_draw")
+
+    def _place(self) -> list[str]:
+        """A key's word of the filter, and the draw that picks its four bits in that word."""
+        key = f"`{self._key}`"
+        return [f"pmod(xxhash64({key}), {self._n_words}) AS _word", f"hash({key}) >>> 8 AS _draw"]
+
+    def _pages(self, keys: DataFrame) -> DataFrame:
+        unset = keys.sparkSession.range(self._n_words).selectExpr("id", "NULL")
+        return (
+            keys.selectExpr(*self._place())
+            .union(unset)
+            .withColumn("_page", F.expr(f"_word div {PAGE_WORDS}"))
+            .repartition("_page")
+            .groupBy("_page", "_word")
+            .agg(F.expr(f"coalesce(bit_or({_BITS}), 0) AS _bits"))
+            .groupBy("_page")
+            .agg(F.expr("sort_array(collect_list(struct(_word, _bits)))._bits AS _words"))
+        )
+
+
 def only_ids(records: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     """The ``records`` whose id occurs in one of the ``columns`` of ``rows``, by default ``rec_no``.
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.joins import broadcast_if_few, fits_broadcast, side
+from rollmatch.operators.joins import KeyFilter, broadcast_if_few, side
 from rollmatch.session import measure, task_count
 
 TILE_ROWS = 1_000
@@ -28,14 +28,6 @@ def _slices(size: Column, rows: DataFrame) -> Column:
     return F.least(F.ceil(size / TILE_ROWS), F.lit(SLICES_PER_TASK * task_count(rows.sparkSession)))
 
 
-def _without_other_groups(rows: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
-    """Drop the rows outside ``groups`` if that takes no shuffle; otherwise keep them all."""
-    hashes = groups.select("_group")
-    if not fits_broadcast(hashes, n_groups):
-        return rows
-    return rows.join(F.broadcast(hashes), "_group", "left_semi")
-
-
 def _tile(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Deal rows into the slices of their own axis, and repeat them along the other."""
     return rows.withColumns(
@@ -57,8 +49,9 @@ class Tiling:
     def __init__(self, keys: Sequence[str], grids: DataFrame) -> None:
         is_large = F.expr("_row > 1 OR _column > 1")
         self._keys = keys
-        self._grids, (self._n_groups, n_large) = measure(grids, F.count("*"), F.count_if(is_large))
-        self._large = broadcast_if_few(self._grids.where(is_large), n_large)
+        grids, (n_groups, n_large) = measure(grids, F.count("*"), F.count_if(is_large))
+        self._paired = KeyFilter(grids.select("_group"), n_groups)
+        self._large = broadcast_if_few(grids.where(is_large), n_large)
         self.has_large_groups = n_large > 0
 
     @classmethod
@@ -70,20 +63,18 @@ class Tiling:
 
     @classmethod
     def across(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "Tiling":
-        """Count the groups of two tables; of ``right`` only those of ``left``, if they are few."""
+        """Count the groups of two tables; of ``right`` hardly any that ``left`` lacks."""
         slices = _slices(F.count("*"), left)
         heights = _hashed(left, keys).groupBy("_group").agg(slices.alias("_row"))
         heights, (n_groups,) = measure(heights, F.count("*"))
-        wanted = _without_other_groups(_hashed(right, keys), heights, n_groups)
+        wanted = KeyFilter(heights.select("_group"), n_groups).apply(_hashed(right, keys))
         widths = wanted.groupBy("_group").agg(slices.alias("_column"))
-        return cls(keys, heights.join(widths, "_group"))
+        # The optimizer takes exploded rows for as few as their source, and would broadcast them.
+        return cls(keys, heights.hint("merge").join(widths, "_group"))
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join the rows that were counted, leaving those without a partner out of the shuffle."""
-        left, right = (
-            _without_other_groups(_hashed(rows, self._keys), self._grids, self._n_groups)
-            for rows in (left, right)
-        )
+        left, right = (self._paired.apply(_hashed(rows, self._keys)) for rows in (left, right))
         if not self.has_large_groups:
             return _merge(left, right, ["_group", *self._keys])
         left = _tile(left.join(self._large, "_group", "left"), "_row", "_column")
@@ -95,7 +86,7 @@ class Tiling:
         """Each two of the rows that were counted, once, with the lower ``rec_no`` on the left."""
         if not self.has_large_groups:
             return self.join(rows, rows).where("left_id < right_id")
-        counted = _without_other_groups(_hashed(rows, self._keys), self._grids, self._n_groups)
+        counted = self._paired.apply(_hashed(rows, self._keys))
         sliced = counted.join(self._large, "_group", "left")
         tasks, on = task_count(rows.sparkSession), ["_group", "_row", "_column", *self._keys]
         # Only the upper triangle of the grid is formed; off its diagonal, either id may be lower.

@@ -1,8 +1,8 @@
 """Approximate joins of texts by the share of trigrams that they have in common.
 
-MinHash bands propose pairs, a bit sketch discards most wrong proposals before anything is
-shuffled, and the rest are measured exactly. A pair at the threshold is found about 19 times in
-20, a closer one more often, and no pair below the threshold is returned.
+MinHash bands propose pairs, a bit sketch discards nearly all wrong proposals and no right one
+before any is shuffled, and the rest are measured exactly. A pair at the threshold is found about
+19 times in 20, a closer one more often, and no pair below the threshold is returned.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -23,24 +23,28 @@ def _signed_values(records: DataFrame, field: str, banding: Banding) -> DataFram
     """The field's distinct folded values that have a trigram, each under its least ``rec_no``."""
     values = distinct_values(records, [field]).select("rec_no", F.col("field_value").alias("text"))
     long_enough = values.where(F.length("text") >= 3)
-    return materialize(long_enough.withColumn("signed", signature(F.col("text"), banding)))
+    text = F.col("text")
+    signed = signature(text, banding).withField("n_grams", F.size(trigrams(text)))
+    return materialize(long_enough.withColumn("signed", signed))
 
 
 def _bands(signed: DataFrame) -> DataFrame:
     sketch = [F.col("signed.sketch")[word].alias(name) for word, name in enumerate(_SKETCH)]
-    return signed.select("rec_no", *sketch, F.explode("signed.bands").alias("band"))
+    hashes = signed.select("rec_no", "signed.n_grams", *sketch, F.posexplode("signed.bands"))
+    return hashes.selectExpr("* EXCEPT (pos, col)", "(bigint(pos) << 32) + col AS band")
 
 
 def _measure(proposed: DataFrame, left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    sketches = ([F.col(f"{name}_{word}") for word in _SKETCH] for name in ("left", "right"))
+    parts = ["n_grams", *_SKETCH]
+    sketches = ([F.col(f"{name}_{part}") for part in parts] for name in ("left", "right"))
     shared = F.size(F.array_intersect("left_grams", "right_grams"))
     similarity = shared / (F.size("left_grams") + F.size("right_grams") - shared)
     return (
         proposed.where(may_reach(*sketches, threshold))
         .select("left_id", "right_id")
         .distinct()
-        .join(side(left.drop("signed"), "left"), "left_id")
-        .join(side(right.drop("signed"), "right"), "right_id")
+        .join(side(left.drop("signed"), "left").hint("merge"), "left_id")
+        .join(side(right.drop("signed"), "right").hint("merge"), "right_id")
         .withColumn("left_grams", trigrams(F.col("left_text")))
         .withColumn("right_grams", trigrams(F.col("right_text")))
         .withColumn("similarity", computed_once(similarity))

@@ -82,3 +82,27 @@ def test_predecessors_continue_across_ranges(spark):
         before = [other for other, other_key in rows if other_key == key and other < rec_no]
         expected.append((rec_no, len(before) + 1, max(before, default=None)))
     assert bag(steps.select("rec_no", "place", "previous.rec_no")) == bag(expected)
+
+
+def test_many_keys_are_packed_into_a_small_filter_that_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_CELLS", 1_000)
+    wanted = {*range(-20_000, 20_000, 10), -(2**63), 2**63 - 1}
+    extremes = table(spark, [(-(2**63),), (2**63 - 1,)], "id bigint")
+    keys, rows = (spark.range(-20_000, 20_000, step).union(extremes) for step in (10, 1))
+    passed = [row.id for row in joins.KeyFilter(keys, len(wanted)).apply(rows).collect()]
+    assert wanted <= set(passed)
+    assert len(set(passed)) == len(passed) < 1.1 * len(wanted)
+
+
+def test_the_groups_of_exploded_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_CELLS", 100)
+    rows = spark.range(50).selectExpr("id rec_no", "explode(sequence(id * 40, id * 40 + 39)) key")
+    plans, measure = [], tiling.measure
+
+    def recording(counted, *figures):
+        plans.append(plan_of(counted))
+        return measure(counted, *figures)
+
+    monkeypatch.setattr(tiling, "measure", recording)
+    assert tiling.pairs_across(rows, rows, ["key"]).count() == 2_000
+    assert plans and not [plan for plan in plans if "BroadcastHashJoin [_group" in plan]
