@@ -17,10 +17,24 @@ from pyspark.sql import functions as F
 from rollmatch.functions.features import MILLION, match_millionths, to_millionths
 from rollmatch.model import MATCH_THRESHOLD, MatchModel
 from rollmatch.operators.components import both_directions, connected_components
-from rollmatch.operators.joins import attach_sides, broadcast_if_few, lookup, with_group_totals
+from rollmatch.operators.joins import (
+    KeyFilter,
+    attach_sides,
+    broadcast_if_few,
+    fits_broadcast,
+    lookup,
+    with_group_totals,
+)
 from rollmatch.operators.linkage import EDGE, average_linkage
 from rollmatch.operators.pairs import candidate_pairs, hopeful_pairs, score_pairs
-from rollmatch.operators.profiles import collapse, comparable, with_conditions, with_keys
+from rollmatch.operators.profiles import (
+    collapse,
+    comparable,
+    digest_of,
+    with_conditions,
+    with_hashed_keys,
+    with_keys,
+)
 from rollmatch.session import materialize, measure
 
 
@@ -78,6 +92,13 @@ class _LinkGraph:
         )
         self.loose = broadcast_if_few(loose.drop("n_nodes"), n_loose)
         self.cliques = self._nodes.where("NOT is_loose")
+        is_few = fits_broadcast(self.loose, n_loose)
+        self._loose_filter = None if is_few else KeyFilter(loose.select("rec_no"), n_loose)
+
+    def in_loose_components(self, profiles: DataFrame) -> DataFrame:
+        """The loose ones of ``profiles``, with ``component_id``; the others are not shuffled."""
+        likely = self._loose_filter.apply(profiles) if self._loose_filter else profiles
+        return likely.join(self.loose, "rec_no")
 
     def components(self) -> DataFrame:
         """Each linked profile with its ``component_id`` and the records ``reached`` by a link."""
@@ -117,7 +138,7 @@ class Resolution:
 
     def linked_records(self) -> DataFrame:
         """Records with a link: ``component_id``, ``component_size`` and their own ``n_links``."""
-        loose = self._profiles.join(self._graph.loose, "rec_no")
+        loose = self._graph.in_loose_components(self._profiles)
         sized = with_group_totals(loose, ["component_id"], F.sum("copies").alias("size"))
         facts = self._graph.components().join(sized.select("rec_no", "size"), "rec_no", "left")
         return self._to_records(facts, plural_only=True).select(
@@ -143,7 +164,7 @@ class Resolution:
     def _profiles(self) -> DataFrame:
         profiles = graph_nodes(self.records, self.model, self._apart)
         if self._covered_blocks is None:
-            keyed = with_keys(profiles, self.model.rules)
+            keyed = with_hashed_keys(with_keys(profiles, self.model.rules))
         else:
             stored = self._covered_blocks.selectExpr("rec_no", "sorted_ids AS keys")
             keyed = with_conditions(profiles, self.model.rules).join(stored, "rec_no")
@@ -174,7 +195,7 @@ class Resolution:
             .select("left_component_id", *EDGE),
             F.count("*"),
         )
-        profiles = self._profiles.join(graph.loose, "rec_no")
+        profiles = materialize(graph.in_loose_components(self._profiles))
         pairs = candidate_pairs(profiles, ["component_id"], graph.largest_loose)
         passed_over = pairs.join(broadcast_if_few(known.select(pair), n_known), pair, "left_anti")
         return score_pairs(passed_over, self.model).select("component_id", *EDGE).union(known)
@@ -201,9 +222,10 @@ class Resolution:
         those together with the records that its profile has ``reached``.
         """
         alike = [*self.model.view_columns, *self._apart]
-        identity = alike if self.model.favours_copies else ["rec_no"]
+        digest = digest_of(alike) if self.model.favours_copies else {}
+        identity = list(digest) or ["rec_no"]
         cutoff = to_millionths(self.threshold)
-        profiles = self._profiles.selectExpr(
+        profiles = self._profiles.withColumns(digest).selectExpr(
             *identity,
             "rec_no AS profile_id",
             "own_millionths",
@@ -215,7 +237,7 @@ class Resolution:
         ).selectExpr("*", "coalesce(reached, 0) + other_copies AS n_tied")
         views = comparable(self.records, self.model, [*keep, *self._apart])
         how = "inner" if plural_only else "left"
-        return lookup(views, known.where("n_tied > 0"), identity, how)
+        return lookup(views.withColumns(digest), known.where("n_tied > 0"), identity, how)
 
 
 def _group_id(column: str) -> Column:

@@ -21,14 +21,19 @@ from rollmatch.operators.tiling import Tiling, pairs_across, pairs_within
 from rollmatch.session import materialize
 
 
+def _has_numbered_keys(keyed: DataFrame) -> bool:
+    return dict(keyed.dtypes)["keys"] == "array<bigint>"
+
+
 def memberships(keyed: DataFrame) -> DataFrame:
     """One row per row and entry of its ``keys``, with the entries before it as ``earlier``.
 
     Earlier keys travel as 64-bit hashes, since a long text has both many and long keys. They are
     only ever compared between the two records of one pair.
     """
+    hashes = "keys" if _has_numbered_keys(keyed) else "transform(keys, key -> xxhash64(key))"
     return (
-        keyed.selectExpr("*", "transform(keys, key -> xxhash64(key)) AS hashes")
+        keyed.selectExpr("*", f"{hashes} AS hashes")
         .selectExpr("*", "posexplode(keys) AS (place, block_key)")
         .selectExpr("* EXCEPT (keys, hashes, place)", "slice(hashes, 1, place) AS earlier")
     )
@@ -41,10 +46,23 @@ def in_first_shared_block(pairs: DataFrame) -> DataFrame:
     return pairs.where(is_first & meets_conditions(pairs)).drop(*spent)
 
 
+def _count_blocks(keyed: DataFrame) -> Tiling:
+    """The blocks that can be the first of a pair.
+
+    One with the same members as an earlier block cannot. Finding those pays if keys are numbers.
+    """
+    if not _has_numbered_keys(keyed):
+        return Tiling.within(memberships(keyed), ["block_key"])
+    marked = keyed.withColumn("mark", F.xxhash64("rec_no", "keys"))
+    return Tiling.within_distinct(memberships(marked), "block_key", "mark")
+
+
 def candidate_pairs(
     keyed: DataFrame, within: Sequence[str] = (), largest: int | None = None
 ) -> DataFrame:
     """Each two rows that share a key and agree on ``within``, with their first shared key."""
+    if not within and largest is None:
+        return in_first_shared_block(_count_blocks(keyed).self_join(memberships(keyed)))
     return in_first_shared_block(pairs_within(memberships(keyed), [*within, "block_key"], largest))
 
 
@@ -102,10 +120,9 @@ def hopeful_pairs(keyed: DataFrame, model: MatchModel, threshold: float) -> Data
 
     The sieve costs something per record and saves much per pair, so only large blocks call for it.
     """
-    tiling = Tiling.within(memberships(keyed), ["block_key"])
+    tiling = _count_blocks(keyed)
+    formed = tiling.small_pairs(memberships(keyed))
     if tiling.has_large_groups:
-        formed = tiling.self_join(memberships(with_sieve(keyed, model, threshold)))
-        formed = formed.where(passes_sieve(model, threshold))
-    else:
-        formed = tiling.self_join(memberships(keyed))
+        tiled = tiling.large_pairs(memberships(with_sieve(keyed, model, threshold)))
+        formed = formed.union(tiled.where(passes_sieve(model, threshold)).select(formed.columns))
     return score_pairs(in_first_shared_block(formed).where(may_exceed(model, threshold)), model)

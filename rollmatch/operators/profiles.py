@@ -6,7 +6,7 @@ weighted row per profile makes a million copies of a record cost as much as one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.features import SIDES, read_view
@@ -38,6 +38,15 @@ def collapse(views: DataFrame) -> DataFrame:
     return views.groupBy(*values).agg(F.min("rec_no").alias("rec_no"), F.count("*").alias("copies"))
 
 
+def digest_of(columns: Sequence[str]) -> dict[str, Column]:
+    """128 bits that stand for the values in ``columns``, as two named columns.
+
+    The hash passes over a null, so it is also told which values are missing.
+    """
+    values = [*map(F.col, columns), *map(F.isnull, columns)]
+    return {f"digest{seed}": F.xxhash64(F.lit(seed), *values) for seed in range(2)}
+
+
 def with_pieces(views: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
     """Add each predicate's piece column. Only fields with a similarity predicate are indexed."""
     plain = [predicate for predicate in predicates if not predicate.needs_index]
@@ -55,6 +64,11 @@ def with_keys(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_pieces(views, predicates_of(rules)).select(*views.columns, *added)
 
 
+def with_hashed_keys(keyed: DataFrame) -> DataFrame:
+    """Shorten ``keys`` to ascending 64-bit hashes, for jobs that never show a key."""
+    return keyed.withColumn("keys", F.expr("sort_array(transform(keys, key -> xxhash64(key)))"))
+
+
 def with_conditions(views: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add only the ``conditions``, for rows whose blocks are stored already."""
     is_needed = any(rule.needs_index for rule in rules)

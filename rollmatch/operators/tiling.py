@@ -4,8 +4,12 @@ Adaptive execution splits a join partition by its input bytes, and cannot see th
 partition yields a huge output. These joins therefore count their groups first. Each large one is
 cut into a grid of tiles, which spread over the cluster (Kolb, Thor and Rahm, "Load Balancing for
 MapReduce-based Entity Resolution", 2012). Every pair lies in exactly one tile.
+
+A row is repeated once for each tile that it is in. Tiles of a fixed size would make the repeats
+grow with the square of a group, so a tile is sized as a share of all the pairs of its join.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +20,11 @@ from rollmatch.session import measure, task_count
 
 TILE_ROWS = 1_000
 SLICES_PER_TASK = 4
+TILES_PER_TASK = 8
+# A join holds one side of a tile in memory.
+MAX_TILE_ROWS = 100_000
+# A task sorts about this many rows of a join without spilling.
+TASK_ROWS = 400_000
 
 
 def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,9 +32,9 @@ def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_group", F.xxhash64(*keys))
 
 
-def _slices(size: Column, rows: DataFrame) -> Column:
-    """A slice per ``TILE_ROWS``; beyond a few for each task, more would only repeat more rows."""
-    return F.least(F.ceil(size / TILE_ROWS), F.lit(SLICES_PER_TASK * task_count(rows.sparkSession)))
+def _slices(size: Column, rows: DataFrame, tile_rows: float) -> Column:
+    """A slice per ``tile_rows``; beyond a few for each task, more would only repeat more rows."""
+    return F.least(F.ceil(size / tile_rows), F.lit(SLICES_PER_TASK * task_count(rows.sparkSession)))
 
 
 def _tile(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -46,52 +55,89 @@ def _merge(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
 class Tiling:
     """The counted groups of a join: those that yield a pair, and the grid of each."""
 
-    def __init__(self, keys: Sequence[str], grids: DataFrame) -> None:
-        is_large = F.expr("_row > 1 OR _column > 1")
+    def __init__(self, keys: Sequence[str], sizes: DataFrame) -> None:
+        """``sizes`` has each ``_group`` with its rows on the ``_left`` and on the ``_right``."""
+        is_large = F.greatest("_left", "_right") > TILE_ROWS
+        sizes, (n_groups, n_large, n_rows, n_pairs) = measure(
+            sizes,
+            F.count("*"),
+            F.count_if(is_large),
+            F.expr("sum(_left + _right)"),
+            F.expr("sum(double(_left) * _right)"),
+        )
+        usual_tasks = task_count(sizes.sparkSession)
+        fair_side = math.sqrt(n_pairs / (TILES_PER_TASK * usual_tasks))
+        tile_rows = min(max(fair_side, TILE_ROWS), MAX_TILE_ROWS)
+        grids = sizes.where(is_large).select(
+            "_group",
+            _slices(F.col("_left"), sizes, tile_rows).alias("_row"),
+            _slices(F.col("_right"), sizes, tile_rows).alias("_column"),
+        )
         self._keys = keys
-        grids, (n_groups, n_large) = measure(grids, F.count("*"), F.count_if(is_large))
-        self._paired = KeyFilter(grids.select("_group"), n_groups)
-        self._large = broadcast_if_few(grids.where(is_large), n_large)
+        self._paired = KeyFilter(sizes.select("_group"), n_groups)
+        self._large = broadcast_if_few(grids, n_large)
+        self._tasks = max(usual_tasks, math.ceil(n_rows / TASK_ROWS))
         self.has_large_groups = n_large > 0
+        self._needs_tasks = self.has_large_groups or self._tasks > usual_tasks
 
     @classmethod
     def within(cls, rows: DataFrame, keys: Sequence[str]) -> "Tiling":
         """Count the groups of a self-join."""
-        slices = _slices(F.col("count"), rows)
         plural = _hashed(rows, keys).groupBy("_group").count().where("count > 1")
-        return cls(keys, plural.select("_group", slices.alias("_row"), slices.alias("_column")))
+        return cls(keys, plural.selectExpr("_group", "count AS _left", "count AS _right"))
+
+    @classmethod
+    def within_distinct(cls, rows: DataFrame, key: str, mark: str) -> "Tiling":
+        """As ``within``, but of small groups with the same rows only the least ``key`` is due.
+
+        The column ``mark`` holds a 64-bit hash that tells the rows apart.
+        """
+        digest = [f"bit_xor({mark}) AS _xor", f"sum({mark} >> 32) AS _sum", "count(*) AS _left"]
+        plural = rows.groupBy(key).agg(*map(F.expr, digest)).where("_left > 1")
+        if_large = F.when(F.col("_left") > TILE_ROWS, F.col(key))
+        kept = plural.groupBy("_xor", "_sum", "_left", if_large).agg(F.min(key).alias(key))
+        return cls([key], _hashed(kept, [key]).selectExpr("_group", "_left", "_left AS _right"))
 
     @classmethod
     def across(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "Tiling":
         """Count the groups of two tables; of ``right`` hardly any that ``left`` lacks."""
-        slices = _slices(F.count("*"), left)
-        heights = _hashed(left, keys).groupBy("_group").agg(slices.alias("_row"))
+        heights = _hashed(left, keys).groupBy("_group").agg(F.count("*").alias("_left"))
         heights, (n_groups,) = measure(heights, F.count("*"))
         wanted = KeyFilter(heights.select("_group"), n_groups).apply(_hashed(right, keys))
-        widths = wanted.groupBy("_group").agg(slices.alias("_column"))
+        widths = wanted.groupBy("_group").agg(F.count("*").alias("_right"))
         # The optimizer takes exploded rows for as few as their source, and would broadcast them.
         return cls(keys, heights.hint("merge").join(widths, "_group"))
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join the rows that were counted, leaving those without a partner out of the shuffle."""
+        on = self._join_columns(left)
         left, right = (self._paired.apply(_hashed(rows, self._keys)) for rows in (left, right))
-        if not self.has_large_groups:
-            return _merge(left, right, ["_group", *self._keys])
-        left = _tile(left.join(self._large, "_group", "left"), "_row", "_column")
-        right = _tile(right.join(self._large, "_group", "left"), "_column", "_row")
-        tasks, on = task_count(left.sparkSession), ["_group", "_row", "_column", *self._keys]
-        return _merge(left.repartition(tasks, *on), right.repartition(tasks, *on), on)
+        if self.has_large_groups:
+            on += ["_row", "_column"]
+            left = _tile(left.join(self._large, "_group", "left"), "_row", "_column")
+            right = _tile(right.join(self._large, "_group", "left"), "_column", "_row")
+        return _merge(self._dealt(left, on), self._dealt(right, on), on)
 
     def self_join(self, rows: DataFrame) -> DataFrame:
         """Each two of the rows that were counted, once, with the lower ``rec_no`` on the left."""
-        if not self.has_large_groups:
-            return self.join(rows, rows).where("left_id < right_id")
-        counted = self._paired.apply(_hashed(rows, self._keys))
-        sliced = counted.join(self._large, "_group", "left")
-        tasks, on = task_count(rows.sparkSession), ["_group", "_row", "_column", *self._keys]
+        pairs = self.small_pairs(rows)
+        return pairs.unionByName(self.large_pairs(rows)) if self.has_large_groups else pairs
+
+    def small_pairs(self, rows: DataFrame) -> DataFrame:
+        """The ``self_join`` of the groups that need no tiles; one shuffle serves both sides."""
+        on, small = self._join_columns(rows), self._paired.apply(_hashed(rows, self._keys))
+        if self.has_large_groups:
+            small = small.join(self._large, "_group", "left_anti")
+        dealt = self._dealt(small, on)
+        return _merge(dealt, dealt, on).where("left_id < right_id")
+
+    def large_pairs(self, rows: DataFrame) -> DataFrame:
+        """The ``self_join`` of the large groups, tile by tile."""
+        on = [*self._join_columns(rows), "_row", "_column"]
+        sliced = _hashed(rows, self._keys).join(self._large, "_group")
         # Only the upper triangle of the grid is formed; off its diagonal, either id may be lower.
         left, right = (
-            _tile(sliced, *axes).where("_row <= _column").repartition(tasks, *on)
+            self._dealt(_tile(sliced, *axes).where("_row <= _column"), on)
             for axes in (("_row", "_column"), ("_column", "_row"))
         )
         left = left.withColumn("_is_apart", F.expr("_row < _column"))
@@ -103,6 +149,15 @@ class Tiling:
         }
         return pairs.drop("left__is_apart").withColumns(in_order)
 
+    def _join_columns(self, rows: DataFrame) -> list[str]:
+        """Rows sort fastest by a number, so the hash leads unless the first key is one."""
+        leading = [] if dict(rows.dtypes)[self._keys[0]] == "bigint" else ["_group"]
+        return [*leading, *self._keys]
+
+    def _dealt(self, rows: DataFrame, on: list[str]) -> DataFrame:
+        rows = rows if "_group" in on else rows.drop("_group")
+        return rows.repartition(self._tasks, *on) if self._needs_tasks else rows
+
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], largest: int | None = None) -> DataFrame:
     """Each two rows with equal, non-null ``keys``, once, with the lower ``rec_no`` on the left.
@@ -129,7 +184,7 @@ def expand(rows: DataFrame, group: str, size: str, members: DataFrame, seed: str
     ``members`` has the columns ``group`` and ``size`` too, and ``seed`` tells its rows apart.
     Both sides know the group's size, so a large group is sliced without being counted again.
     """
-    slices = _slices(F.col(size), rows)
+    slices = _slices(F.col(size), rows, TILE_ROWS)
     rows = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     members = members.withColumn("_slice", F.pmod(F.xxhash64(seed), slices)).drop(size)
     tasks, on = task_count(rows.sparkSession), [group, "_slice"]

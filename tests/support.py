@@ -139,3 +139,28 @@ def area_under_roc(scores, truths):
 def plan_of(rows):
     """The physical plan as text; after ``collect`` it is the plan that was run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_shuffled(rows):
+    """Run a query, and count the rows that its shuffles wrote."""
+    return shuffle_total(rows, "shuffleRecordsWritten")
+
+
+def shuffle_total(rows, metric):
+    """Run a query, and add up one metric of its shuffles."""
+    rows.collect()
+    written, waiting = {}, [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "ReusedExchangeExec":
+            waiting.append(node.child())
+        elif kind == "ShuffleExchangeExec":
+            written[node.id()] = node.metrics().apply(metric).value()
+        children = node.children()
+        waiting += [children.apply(place) for place in range(children.size())]
+    return sum(written.values())
