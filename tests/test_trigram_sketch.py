@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.minhash import SKETCH_WORDS, Banding, may_reach, signature
 from rollmatch.functions.text import trigrams
+from rollmatch.operators import joins
 from rollmatch.operators.joins import side
+from rollmatch.operators.trigram_join import similar_texts
 from tests.brute_force import trigram_set
-from tests.support import table
+from tests.support import rows_shuffled, table
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
@@ -36,3 +38,12 @@ def test_the_sketch_loses_no_similar_pair_and_stops_distant_ones(spark, threshol
     distant = {pair for pair in passed if similarity[pair] < threshold - 0.15}
     assert similar and similar <= passed
     assert len(distant) < len(similar) / 5
+
+
+def test_lone_bands_are_not_shuffled_when_shared_ones_are_too_many_to_list(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_CELLS", 150)
+    # Made-up names: digests, twenty of which come again with one more letter.
+    name = "concat(md5(string(id % 2000)), if(id < 2000, '', 'x')) name"
+    found = similar_texts(spark.range(2_020).selectExpr("id rec_no", name), "name", 0.7)
+    assert rows_shuffled(found) < 3 * 2_020
+    assert found.count() == 20
