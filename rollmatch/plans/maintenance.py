@@ -18,7 +18,7 @@ from rollmatch.operators.components import both_directions, connected_components
 from rollmatch.operators.joins import attach_sides, lookup, only_ids
 from rollmatch.operators.labels import PAIR
 from rollmatch.operators.pairs import candidates_across, find_links, likely_pairs
-from rollmatch.operators.profiles import comparable, with_keys
+from rollmatch.operators.profiles import comparable, with_hashed_keys, with_keys
 from rollmatch.session import materialize
 from rollmatch.sources.keyed_tables import KeyedTable
 
@@ -96,7 +96,7 @@ class StoredComponents:
     def start_from(self, records: DataFrame) -> None:
         """Replace the tables with the links and components of ``records``."""
         members = materialize(self._with_profile(records))
-        profiles = self.profiles.replace(self._keyed(members))
+        profiles = self.profiles.replace(self._keyed(members).drop("keys"))
         found = find_links(self._as_nodes(profiles), self.model, self.threshold)
         links = self.links.replace(found.select(PAIR))
         self.components.replace(self._connect(members, profiles, links))
@@ -121,11 +121,12 @@ class StoredComponents:
         """Score the profiles that are not stored yet; their links are stored before they are."""
         stored = self.profiles.read()
         fresh = materialize(self._keyed(arrivals.join(stored, "profile", "left_anti")))
-        everyone = self._as_nodes(stored.unionByName(fresh))
-        pairs = candidates_across(self._as_nodes(fresh), everyone).where("left_id != right_id")
+        arrived = self._as_nodes(fresh)
+        everyone = self._as_nodes(stored).union(arrived)
+        pairs = candidates_across(arrived, everyone).where("left_id != right_id")
         found = likely_pairs(pairs, self.model, self.threshold)
         self.links.upsert(found.select(*lower_id_first()).distinct())
-        self.profiles.upsert(fresh)
+        self.profiles.upsert(fresh.select(stored.columns))
 
     def _affected(self, latest: DataFrame, arrivals: DataFrame, links: DataFrame) -> DataFrame:
         """The stored rows of each component that a changed record leaves, copies or links to."""
@@ -145,9 +146,10 @@ class StoredComponents:
         copies_link = copy_millionths(self.model) > to_millionths(self.threshold)
         return keyed.withColumn("copies_link", copies_link)
 
-    @staticmethod
-    def _as_nodes(profiles: DataFrame) -> DataFrame:
-        return profiles.drop("copies_link").withColumnRenamed("profile", "rec_no")
+    def _as_nodes(self, profiles: DataFrame) -> DataFrame:
+        """Keys take more room than the values that they follow from, so they are not stored."""
+        views = profiles.select(F.col("profile").alias("rec_no"), *self.model.view_columns)
+        return materialize(with_hashed_keys(with_keys(views, self.model.rules)))
 
     @staticmethod
     def _connect(members: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:

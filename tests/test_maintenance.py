@@ -85,3 +85,15 @@ def test_a_restart_keeps_finished_stages_and_replaces_stale_ones(spark, odd_dir,
     assert bag(row_counts(restarted)) == bag(row_counts(undisturbed))
     scored = restarted["scored_pairs"].withColumn("is_link", F.col("p") > 0.5)
     assert_same_as_sql(scored, odd_sql, matching_sql.SCORED_PAIRS)
+
+
+@pytest.mark.parametrize("has_old_keys", [False, True])
+def test_components_are_updated_without_stored_block_keys(spark, tmp_path, has_old_keys):
+    family = ("1/1/2011", "f", "florusa")
+    stored = StoredComponents(spark, str(tmp_path), MODEL)
+    stored.start_from(people(spark, [(1, "zula bretelo", *family)]))
+    assert "keys" not in stored.profiles.read().columns
+    if has_old_keys:
+        stored.profiles.replace(stored.profiles.read().withColumn("keys", F.array(F.lit("1:a"))))
+    arrival = people(spark, [(2, "zula bretela", *family)]).withColumn("op", F.lit("insert"))
+    assert bag(stored.update(arrival)) == bag([(2, None, 1)])
