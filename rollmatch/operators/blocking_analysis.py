@@ -14,7 +14,7 @@ from rollmatch.operators.evaluation import with_candidacy
 from rollmatch.operators.joins import lookup
 from rollmatch.operators.labels import is_match
 from rollmatch.operators.pairs import weighted_pairs
-from rollmatch.operators.profiles import keyed_profiles, keyed_records
+from rollmatch.operators.profiles import keyed_profiles, keyed_records, with_hashed_keys
 from rollmatch.session import materialize
 
 
@@ -79,8 +79,8 @@ def rule_contribution(records: DataFrame, model: MatchModel) -> DataFrame:
         return F.transform(own, lambda key: F.xxhash64(key))
 
     names = {f"rule{place}": rule for place, rule in enumerate(model.rules)}
-    profiles = keyed_profiles(records, model)
-    profiles = materialize(profiles.withColumns({name: hashes(r) for name, r in names.items()}))
+    by_rule = {name: hashes(rule) for name, rule in names.items()}
+    profiles = materialize(with_hashed_keys(keyed_profiles(records, model).withColumns(by_rule)))
     found = {name: F.arrays_overlap(f"left_{name}", f"right_{name}") for name in names}
     pairs = weighted_pairs(profiles).withColumn("is_link", _is_link(model)).withColumns(found)
 
