@@ -58,10 +58,11 @@ class Tiling:
     def __init__(self, keys: Sequence[str], sizes: DataFrame) -> None:
         """``sizes`` has each ``_group`` with its rows on the ``_left`` and on the ``_right``."""
         is_large = F.greatest("_left", "_right") > TILE_ROWS
-        sizes, (n_groups, n_large, n_rows, n_pairs) = measure(
+        sizes, (n_groups, n_large, tallest, n_rows, n_pairs) = measure(
             sizes,
             F.count("*"),
             F.count_if(is_large),
+            F.max("_left"),
             F.expr("sum(_left + _right)"),
             F.expr("sum(double(_left) * _right)"),
         )
@@ -76,6 +77,8 @@ class Tiling:
         self._keys = keys
         self._paired = KeyFilter(sizes.select("_group"), n_groups)
         self._large = broadcast_if_few(grids, n_large)
+        self._sliced = broadcast_if_few(grids.where("_row > 1"), n_large)
+        self._has_sliced_groups = tallest > tile_rows
         self._tasks = max(usual_tasks, math.ceil(n_rows / TASK_ROWS))
         self.has_large_groups = n_large > 0
         self._needs_tasks = self.has_large_groups or self._tasks > usual_tasks
@@ -86,6 +89,12 @@ class Tiling:
         plural = _hashed(rows, keys).groupBy("_group").count().where("count > 1")
         return cls(keys, plural.selectExpr("_group", "count AS _left", "count AS _right"))
 
+    @classmethod
+    def of_counts(cls, plural: DataFrame, keys: Sequence[str]) -> "Tiling":
+        """For a self-join whose groups of several rows are known, each with its ``count``."""
+        sizes = _hashed(plural, keys).selectExpr("_group", "count AS _left", "count AS _right")
+        return cls(keys, sizes)
+
     @classmethod
     def within_distinct(cls, rows: DataFrame, key: str, mark: str) -> "Tiling":
         """As ``within``, but of small groups with the same rows only the least ``key`` is due.
@@ -119,22 +128,33 @@ class Tiling:
         return _merge(self._dealt(left, on), self._dealt(right, on), on)
 
     def self_join(self, rows: DataFrame) -> DataFrame:
-        """Each two of the rows that were counted, once, with the lower ``rec_no`` on the left."""
-        pairs = self.small_pairs(rows)
-        return pairs.unionByName(self.large_pairs(rows)) if self.has_large_groups else pairs
+        """Each two of the rows that were counted, once, with the lower ``rec_no`` on the left.
+
+        A large group that fits one tile goes with the small ones, whose rows are shuffled once.
+        """
+        if not self._has_sliced_groups:
+            return self._whole_pairs(rows)
+        tiled = self._tiled_pairs(rows, self._sliced)
+        return self._whole_pairs(rows, self._sliced).unionByName(tiled)
 
     def small_pairs(self, rows: DataFrame) -> DataFrame:
         """The ``self_join`` of the groups that need no tiles; one shuffle serves both sides."""
+        return self._whole_pairs(rows, self._large if self.has_large_groups else None)
+
+    def large_pairs(self, rows: DataFrame) -> DataFrame:
+        """The ``self_join`` of the large groups, tile by tile."""
+        return self._tiled_pairs(rows, self._large)
+
+    def _whole_pairs(self, rows: DataFrame, left_out: DataFrame | None = None) -> DataFrame:
         on, small = self._join_columns(rows), self._paired.apply(_hashed(rows, self._keys))
-        if self.has_large_groups:
-            small = small.join(self._large, "_group", "left_anti")
+        if left_out is not None:
+            small = small.join(left_out, "_group", "left_anti")
         dealt = self._dealt(small, on)
         return _merge(dealt, dealt, on).where("left_id < right_id")
 
-    def large_pairs(self, rows: DataFrame) -> DataFrame:
-        """The ``self_join`` of the large groups, tile by tile."""
+    def _tiled_pairs(self, rows: DataFrame, grids: DataFrame) -> DataFrame:
         on = [*self._join_columns(rows), "_row", "_column"]
-        sliced = _hashed(rows, self._keys).join(self._large, "_group")
+        sliced = _hashed(rows, self._keys).join(grids, "_group")
         # Only the upper triangle of the grid is formed; off its diagonal, either id may be lower.
         left, right = (
             self._dealt(_tile(sliced, *axes).where("_row <= _column"), on)

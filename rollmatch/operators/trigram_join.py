@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from rollmatch.functions.arithmetic import computed_once
 from rollmatch.functions.minhash import SKETCH_WORDS, Banding, may_reach, signature
 from rollmatch.functions.text import trigrams
+from rollmatch.operators.band_counts import shared_bands
 from rollmatch.operators.joins import side
-from rollmatch.operators.tiling import pairs_across, pairs_within
+from rollmatch.operators.tiling import Tiling, pairs_across
 from rollmatch.operators.word_index import distinct_values
 from rollmatch.session import materialize
 
 _SKETCH = [f"sketch{word}" for word in range(SKETCH_WORDS)]
+_BAND = "(bigint(pos) << 32) + hash AS band"
 
 
 def _signed_values(records: DataFrame, field: str, banding: Banding) -> DataFrame:
@@ -30,8 +32,9 @@ def _signed_values(records: DataFrame, field: str, banding: Banding) -> DataFram
 
 def _bands(signed: DataFrame) -> DataFrame:
     sketch = [F.col("signed.sketch")[word].alias(name) for word, name in enumerate(_SKETCH)]
-    hashes = signed.select("rec_no", "signed.n_grams", *sketch, F.posexplode("signed.bands"))
-    return hashes.selectExpr("* EXCEPT (pos, col)", "(bigint(pos) << 32) + col AS band")
+    each_band = F.posexplode("signed.bands").alias("pos", "hash")
+    hashes = signed.select("rec_no", "signed.n_grams", *sketch, each_band)
+    return hashes.selectExpr("* EXCEPT (pos, hash)", _BAND)
 
 
 def _measure(proposed: DataFrame, left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -56,7 +59,9 @@ def _measure(proposed: DataFrame, left: DataFrame, right: DataFrame, threshold:
 def similar_texts(records: DataFrame, field: str, threshold: float) -> DataFrame:
     """Pairs of a field's distinct folded values: ``left_text``, ``right_text``, ``similarity``."""
     signed = _signed_values(records, field, Banding.for_threshold(threshold))
-    return _measure(pairs_within(_bands(signed), ["band"]), signed, signed, threshold)
+    shared = shared_bands(signed.select("signed.bands"), signed.count()).selectExpr(_BAND, "count")
+    proposed = Tiling.of_counts(shared, ["band"]).self_join(_bands(signed))
+    return _measure(proposed, signed, signed, threshold)
 
 
 def nearest_texts(
