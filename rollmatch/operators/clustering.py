@@ -195,7 +195,8 @@ class Resolution:
     def _loose_edges(self) -> DataFrame:
         """Every candidate pair inside a loose component, as weak pairs count towards a mean too.
 
-        Only those that the search for links passed over are scored now.
+        Only those that the search for links passed over are scored now. Blocks are cut by
+        component and counted anew, as most are then left with one member or with another's.
         """
         graph, pair = self._graph, ["left_id", "right_id"]
         known, (n_known,) = measure(
@@ -204,8 +205,12 @@ class Resolution:
             .select("left_component_id", *EDGE),
             F.count("*"),
         )
-        profiles = materialize(self._loose_profiles())
-        pairs = candidate_pairs(profiles, ["component_id"], graph.largest_loose)
+        own_keys = F.expr("sort_array(transform(keys, key -> xxhash64(component_id, key)))")
+        profiles = materialize(self._loose_profiles().withColumn("keys", own_keys))
+        # As an equality, this test would become a join key and cost both sides another shuffle.
+        is_inside = F.expr("(left_component_id ^ right_component_id) = 0")
+        pairs = candidate_pairs(profiles).where(is_inside)
+        pairs = pairs.withColumnRenamed("left_component_id", "component_id")
         passed_over = pairs.join(broadcast_if_few(known.select(pair), n_known), pair, "left_anti")
         return score_pairs(passed_over, self.model).select("component_id", *EDGE).union(known)
 
