@@ -60,13 +60,20 @@ class KeyFilter:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that may have a wanted key, in the column that is named like the keys'."""
+        return self._join(rows, "left_semi")
+
+    def rejected(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that ``apply`` drops, none of which has a wanted key."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         table = F.broadcast(self._table)
         if not self._n_words:
-            return rows.join(table, self._key, "left_semi")
+            return rows.join(table, self._key, how)
         in_page = F.expr(f"_page = _word div {PAGE_WORDS}")
         is_set = F.expr(f"(~_words[int(_word % {PAGE_WORDS})] & ({_BITS})) = 0")
         placed = rows.selectExpr("*", *self._place())
-        return placed.join(table, in_page & is_set, "left_semi").drop("_word", "_draw")
+        return placed.join(table, in_page & is_set, how).drop("_word", "_draw")
 
     def _place(self) -> list[str]:
         """A key's word of the filter, and the draw that picks its four bits in that word."""
@@ -87,6 +94,29 @@ class KeyFilter:
         )
 
 
+class KeySet:
+    """Some counted keys of any type, by which ``rows`` are picked without shuffling the others."""
+
+    def __init__(self, rows: DataFrame, keys: DataFrame, n_keys: int) -> None:
+        typed = (F.col(name).cast(rows.schema[name].dataType) for name in keys.columns)
+        key_hash = F.xxhash64(*typed).alias("_key_hash")
+        self._rows, self._keys, self._columns = rows.select("*", key_hash), keys, rows.columns
+        self._filter = KeyFilter(keys.select(key_hash), n_keys)
+
+    def rows_inside(self) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._checked("left_semi")
+
+    def rows_outside(self) -> DataFrame:
+        """The rows that have none of the keys."""
+        rejected = self._filter.rejected(self._rows).select(self._columns)
+        return rejected.union(self._checked("left_anti"))
+
+    def _checked(self, how: str) -> DataFrame:
+        likely = self._filter.apply(self._rows)
+        return likely.join(self._keys, self._keys.columns, how).select(self._columns)
+
+
 def only_ids(records: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     """The ``records`` whose id occurs in one of the ``columns`` of ``rows``, by default ``rec_no``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollmatch.operators.constraints import require_unique
+from rollmatch.operators.joins import KeySet
 from rollmatch.session import measure, store
 from rollmatch.sources.tables import StoredTable
 
@@ -50,10 +51,8 @@ class KeyedTable(StoredTable):
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose first key occurs in that column of ``rows``; null finds nothing."""
         listing, key = self._listing(), self.keys[0]
-        wanted = rows.select(key).dropna().distinct()
-        wanted, (buckets,) = measure(wanted, F.collect_set(self._bucket(listing)), keep=store)
-        found = self._scan(listing, buckets or []).join(wanted, key, "left_semi")
-        return found.select(listing.schema.names)
+        wanted, n_wanted, buckets = self._locate(rows.select(key).dropna().distinct(), listing)
+        return KeySet(self._scan(listing, buckets), wanted, n_wanted).rows_inside()
 
     def replace(self, rows: DataFrame, tag: str = "", unique: Sequence[str] = ()) -> DataFrame:
         settings = (self.spark.conf.get(name, None) for name in _SIZING_SETTINGS)
@@ -76,9 +75,9 @@ class KeyedTable(StoredTable):
         listing, edits = self._listing(), rows.withColumn("_is_new", F.lit(True))
         if removed is not None:
             edits = edits.unionByName(removed.select(self.keys), allowMissingColumns=True)
-        edits, (touched,) = measure(edits, F.collect_set(self._bucket(listing)), keep=store)
-        touched = set(touched or [])
-        staying = self._scan(listing, touched).join(edits.select(self.keys), self.keys, "left_anti")
+        edits, n_edits, touched = self._locate(edits, listing)
+        held = self._scan(listing, touched)
+        staying = KeySet(held, edits.select(self.keys), n_edits).rows_outside()
         merged = staying.unionByName(edits.where("_is_new").drop("_is_new"))
         others = {bucket: name for bucket, name in listing.holders.items() if bucket not in touched}
         merged = merged.select(*(F.col(own.name).cast(own.dataType) for own in staying.schema))
@@ -94,6 +93,12 @@ class KeyedTable(StoredTable):
         key = listing.schema[self.keys[0]]
         return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(listing.n_buckets))
 
+    def _locate(self, rows: DataFrame, listing: _Listing) -> tuple[DataFrame, int, set[int]]:
+        """Store ``rows``, and return them with their number and the buckets that they fall in."""
+        figures = F.count("*"), F.collect_set(self._bucket(listing))
+        stored, (n_rows, buckets) = measure(rows, *figures, keep=store)
+        return stored, n_rows, set(buckets or [])
+
     def _scan(self, listing: _Listing, buckets: Collection[int]) -> DataFrame:
         held = ((bucket, listing.holders.get(bucket)) for bucket in sorted(buckets))
         folders = [f"{self.path}/{name}/{_BUCKET}={bucket}" for bucket, name in held if name]

@@ -21,7 +21,7 @@ from rollmatch.operators.pairs import (
     likely_pairs,
     memberships,
 )
-from rollmatch.operators.profiles import keyed_records, with_keys
+from rollmatch.operators.profiles import keyed_records, with_hashed_keys, with_keys
 from rollmatch.operators.report import duplicate_report
 from rollmatch.operators.tiling import pairs_across
 from rollmatch.plans.blocking import run_tag
@@ -166,6 +166,7 @@ class LiveReport(StreamJob):
 
     Two narrow tables lead to those records: ``keys`` from a block and ``members`` from a component.
     They are only added to, and whatever they point at is checked against its present state.
+    The keys of changed records go to ``added_keys``, so no batch rewrites those of the register.
     """
 
     def __init__(
@@ -178,6 +179,7 @@ class LiveReport(StreamJob):
         self.affected = StoredTable(self.spark, f"{folder}/affected")
         self.components = KeyedTable(self.spark, f"{folder}/components", ["rec_no"])
         self.keys = KeyedTable(self.spark, f"{folder}/keys", _BLOCK_KEY)
+        self.added_keys = KeyedTable(self.spark, f"{folder}/added_keys", _BLOCK_KEY)
         self.members = KeyedTable(self.spark, f"{folder}/members", _MEMBER)
         self.report = KeyedTable(self.spark, f"{folder}/report", ["rec_no"])
         if not self.report.exists():
@@ -195,10 +197,10 @@ class LiveReport(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         changes = self.land(rows, batch)
         self.register.merge(changes, batch)
-        new_keys = hashed_keys(changes.where(~is_delete()), self.model.rules)
-        self.keys.upsert(new_keys.distinct(), batch=batch)
         # Stored first, because a replay could not derive it from half-updated components.
         affected = self.affected.ensure(batch, lambda: self._affected_by(changes))
+        new_keys = hashed_keys(changes.where(~is_delete()), self.model.rules)
+        self.added_keys.upsert(new_keys.distinct(), batch=batch)
         resolution = Resolution(materialize(self.register.records(affected)), self.model)
         components = materialize(resolution.components())
         self.members.upsert(components.select(_MEMBER), batch=batch)
@@ -212,15 +214,23 @@ class LiveReport(StreamJob):
         return duplicate_report(resolution, self.number).select("anchor_id", "rec_no", "score")
 
     def _keyed_nodes(self, records: DataFrame) -> DataFrame:
-        return materialize(with_keys(graph_nodes(records, self.model), self.model.rules))
+        keyed = with_keys(graph_nodes(records, self.model), self.model.rules)
+        return materialize(with_hashed_keys(keyed))
+
+    def _block_mates(self, nodes: DataFrame) -> DataFrame:
+        """The ``rec_no`` of each record that has had one of the keys of ``nodes``."""
+        wanted = nodes.select(F.explode("keys").alias("key_hash"))
+        found = self.keys.matching(wanted)
+        if self.added_keys.exists():
+            found = found.union(self.added_keys.matching(wanted))
+        return found.select("rec_no")
 
     def _affected_by(self, changes: DataFrame) -> DataFrame:
         """The changed records, and all others in a component that these left or now reach."""
         changed = changes.select("rec_no").distinct()
-        moved = materialize(self.register.records(changed))
-        sharing = self.keys.matching(hashed_keys(moved, self.model.rules))
-        near = self.register.records(sharing.join(changed, "rec_no", "left_anti"))
-        pairs = candidates_across(self._keyed_nodes(moved), self._keyed_nodes(near))
+        moved = self._keyed_nodes(self.register.records(changed))
+        near = self.register.records(self._block_mates(moved).join(changed, "rec_no", "left_anti"))
+        pairs = candidates_across(moved, self._keyed_nodes(near))
         # A profile that links to anything links to its copies, so one record finds its component.
         reached = likely_pairs(pairs, self.model, MATCH_THRESHOLD).select("right_id")
         touched = self.components.matching(changed.union(reached))
