@@ -101,7 +101,12 @@ def model_errors(judged: DataFrame) -> DataFrame:
 def stage_quality(pairs: DataFrame, resolution: Resolution) -> DataFrame:
     """Precision and recall on decided ``pairs`` after each stage of a resolution."""
     judged = judge_pairs(pairs, resolution.records, resolution.model)
-    placed = attach_sides(attach_sides(judged, resolution.components()), resolution.clusters())
+    judged = materialize(judged.select(*PAIR, "answer", "is_candidate", "p"))
+    components, clusters = (
+        only_ids(groups, judged, *PAIR)
+        for groups in (resolution.components(), resolution.clusters().select("rec_no", "anchor_id"))
+    )
+    placed = attach_sides(judged, materialize(components.join(clusters, "rec_no")))
     accepted = {
         "candidates": F.col("is_candidate"),
         "links": F.col("is_candidate") & (F.col("p") > resolution.threshold),
