@@ -4,6 +4,7 @@
 ``matricula`` is expected in lower case.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,15 @@ from rollmatch.functions.features import read_view
 from rollmatch.functions.text import is_blank, parse_date
 from rollmatch.model import Field
 from rollmatch.operators.clustering import Resolution
-from rollmatch.operators.joins import attach_sides, lookup, with_group_totals
+from rollmatch.operators.joins import attach_sides, broadcast_if_few, lookup, with_group_totals
 from rollmatch.operators.labels import is_match
 from rollmatch.operators.report import with_verdict
 from rollmatch.operators.sequences import with_predecessor
-from rollmatch.operators.tiling import pairs_within
-from rollmatch.session import materialize
+from rollmatch.operators.tiling import TASK_ROWS, pairs_within
+from rollmatch.session import materialize, measure, task_count
+
+# A cluster of up to this many records is voted on inside one task.
+GATHERED_RECORDS = 1_000
 
 
 def duplicates_by_school(resolution: Resolution) -> DataFrame:
@@ -96,12 +100,37 @@ def shared_numbers(clusters: DataFrame) -> DataFrame:
 
 
 def merged_records(clusters: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """One row per cluster with each field's commonest value; ties go to the newest record."""
-    names = [field.name for field in fields]
+    """One row per cluster with each field's commonest value; ties go to the newest record.
+
+    Records are shuffled once, to their cluster. Only the votes of large clusters are spread by
+    value, which takes two shuffles of a row per field.
+    """
+    is_large = F.col("count") > GATHERED_RECORDS
+    large, (n_records, n_large) = measure(
+        clusters.groupBy("anchor_id").count(),
+        F.sum("count"),
+        F.count_if(is_large),
+        keep=lambda sizes: materialize(sizes.where(is_large).select("anchor_id")),
+    )
     as_text = [read_view(field.view).cast("string").alias(field.name) for field in fields]
+    values = clusters.select("anchor_id", "rec_no", *as_text)
+    tasks = max(task_count(clusters.sparkSession), math.ceil(n_records * len(fields) / TASK_ROWS))
+    if not n_large:
+        return _commonest_values(values.repartition(tasks, "anchor_id"), fields)
+    large = broadcast_if_few(large.toDF("large_id"), n_large)
+    in_large = F.expr("anchor_id <=> large_id")
+    gathered, spread = (values.join(large, in_large, how) for how in ("anti", "semi"))
+    merged = _commonest_values(gathered.repartition(tasks, "anchor_id"), fields)
+    return merged.union(_commonest_values(spread, fields))
+
+
+def _commonest_values(values: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    names = [field.name for field in fields]
+    # Unlike unpivot, stack lets Spark see that rows are still partitioned by cluster.
+    cells = (cell for name in names for cell in (F.lit(name), F.col(name)))
+    each_field = F.stack(F.lit(len(names)), *cells).alias("field", "value")
     votes = (
-        clusters.select("anchor_id", "rec_no", *as_text)
-        .unpivot(["anchor_id", "rec_no"], names, "field", "value")
+        values.select("anchor_id", "rec_no", each_field)
         .groupBy("anchor_id", "field", "value")
         .agg(F.count("*").alias("votes"), F.max("rec_no").alias("newest"))
     )
