@@ -25,7 +25,7 @@ def test_bands_are_counted_without_a_shuffled_row_for_each(spark, monkeypatch, r
 
 def test_large_groups_that_fit_one_tile_are_shuffled_once(spark, monkeypatch):
     monkeypatch.setattr(tiling, "TILE_ROWS", 5)
-    rows = spark.range(2_000).selectExpr("id rec_no", "id div 10 key").checkpoint()
+    rows = spark.range(2_000).selectExpr("id rec_no", "id div 10 key")
     pairs = tiling.pairs_within(rows, ["key"])
     assert rows_shuffled(pairs) == 2_000
     assert pairs.count() == 200 * 45
