@@ -26,6 +26,7 @@ from rollmatch.operators.joins import (
     lookup,
     only_ids,
     with_group_totals,
+    with_id_flag,
 )
 from rollmatch.operators.linkage import EDGE, average_linkage
 from rollmatch.operators.pairs import candidate_pairs, hopeful_pairs, score_pairs
@@ -102,6 +103,10 @@ class _LinkGraph:
         likely = self._loose_filter.apply(profiles) if self._loose_filter else profiles
         return likely.join(self.loose, "rec_no")
 
+    def with_link_flag(self, profiles: DataFrame) -> DataFrame:
+        """Add ``is_linked``: whether a profile has a link to another."""
+        return with_id_flag(profiles, self._nodes, "is_linked")
+
     def components(self) -> DataFrame:
         """Each linked profile with its ``component_id`` and the records ``reached`` by a link."""
         return self._nodes.join(self.loose, "rec_no", "left").selectExpr(
@@ -227,31 +232,64 @@ class Resolution:
         cliques = graph.cliques.selectExpr("*", "first_id AS anchor_id", "NULL AS size")
         return refined.union(cliques.select(columns))
 
+    @property
+    def _digest(self) -> dict[str, Column]:
+        return digest_of([*self.model.view_columns, *self._apart])
+
+    @cached_property
+    def _copied(self) -> tuple[DataFrame, KeyFilter]:
+        """The profiles of several records by their digest, and a filter that those records pass."""
+        cutoff, digest = to_millionths(self.threshold), self._digest
+        plural = self._profiles.where("copies > 1").withColumns(digest)
+        plural, (n_plural,) = measure(
+            plural.selectExpr(
+                *digest,
+                "rec_no AS profile_id",
+                "own_millionths",
+                f"if(own_millionths > {cutoff}, copies - 1, 0) AS other_copies",
+            ),
+            F.count("*"),
+        )
+        return plural, KeyFilter(plural.select(min(digest)), n_plural)
+
+    def _with_profiles(self, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The records that may be tied to another, with their ``profile_id``, and all the others.
+
+        Only copies are joined to their profile; any other record is its own.
+        """
+        plural, has_copies = self._copied
+        digest = self._digest
+        views = comparable(self.records, self.model, [*keep, *self._apart]).withColumns(digest)
+        rows = views.select("rec_no", *keep, *digest)
+        single = self._graph.with_link_flag(has_copies.rejected(rows))
+        likely = (
+            lookup(has_copies.apply(rows), plural, list(digest), "left")
+            .unionByName(single.where("is_linked"), allowMissingColumns=True)
+            .withColumn("profile_id", F.coalesce("profile_id", "rec_no"))
+            .fillna(0, ["own_millionths", "other_copies"])
+            .drop(*digest, "is_linked")
+        )
+        return likely, single.where("NOT is_linked").select("rec_no", *keep)
+
     def _to_records(
         self, facts: DataFrame, keep: Sequence[str] = (), plural_only: bool = False
     ) -> DataFrame:
         """Hand facts about linked profiles to each of their records.
 
         ``other_copies`` counts the copies of itself that a record is linked to, and ``n_tied``
-        those together with the records that its profile has ``reached``.
+        those together with the records that its profile has ``reached``. A record that is tied to
+        none has neither ``n_tied`` nor ``profile_id``.
         """
-        alike = [*self.model.view_columns, *self._apart]
-        digest = digest_of(alike) if self.model.favours_copies else {}
-        identity = list(digest) or ["rec_no"]
-        cutoff = to_millionths(self.threshold)
-        profiles = self._profiles.withColumns(digest).selectExpr(
-            *identity,
-            "rec_no AS profile_id",
-            "own_millionths",
-            f"if(own_millionths > {cutoff}, copies - 1, 0) AS other_copies",
-        )
-        facts = facts.withColumnRenamed("rec_no", "linked_id")
-        known = profiles.join(
-            broadcast_if_few(facts, self._graph.n_nodes), F.expr("profile_id = linked_id"), "left"
-        ).selectExpr("*", "coalesce(reached, 0) + other_copies AS n_tied")
-        views = comparable(self.records, self.model, [*keep, *self._apart])
-        how = "inner" if plural_only else "left"
-        return lookup(views.withColumns(digest), known.where("n_tied > 0"), identity, how)
+        facts = facts.withColumnRenamed("rec_no", "profile_id")
+        facts = broadcast_if_few(facts, self._graph.n_nodes)
+        likely, lone = self._with_profiles(keep)
+        placed = lookup(likely, facts, ["profile_id"], "left")
+        placed = placed.withColumn("n_tied", F.expr("coalesce(reached, 0) + other_copies"))
+        is_tied = F.col("n_tied") > 0
+        if plural_only:
+            return placed.where(is_tied)
+        if_tied = {name: F.when(is_tied, F.col(name)) for name in ("n_tied", "profile_id")}
+        return placed.withColumns(if_tied).unionByName(lone, allowMissingColumns=True)
 
 
 class IndexedResolution(Resolution):

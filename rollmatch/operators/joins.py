@@ -128,6 +128,26 @@ def only_ids(records: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     return records.join(broadcast_if_few(ids, n_ids), "rec_no", "left_semi")
 
 
+def with_id_flag(records: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: whether a record's ``rec_no`` is exactly one of those in ``ids``.
+
+    Each 64 neighbouring ids share a word of bits, so far more fit a broadcast than as rows. If the
+    words are still too many, only the records that are likely to have one are shuffled.
+    """
+    word, bit = F.expr("bigint(rec_no) >> 6").alias("_id_word"), "(1L << int(rec_no & 63))"
+    words = ids.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _id_bits"))
+    words, (n_words,) = measure(words, F.count("*"))
+    placed = records.select("*", word)
+    if fits_broadcast(words, n_words):
+        placed = placed.join(F.broadcast(words), "_id_word", "left")
+    else:
+        has_word = KeyFilter(words.select("_id_word"), n_words)
+        likely = has_word.apply(placed).join(words, "_id_word", "left")
+        placed = likely.unionByName(has_word.rejected(placed), allowMissingColumns=True)
+    is_set = F.expr(f"coalesce((_id_bits & {bit}) != 0, false)")
+    return placed.withColumn(name, is_set).drop("_id_word", "_id_bits")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``table``, which has one row per key; a null key finds a null key.
 
