@@ -16,8 +16,14 @@ from rollmatch.functions.features import read_view
 from rollmatch.functions.text import is_blank, parse_date
 from rollmatch.model import Field
 from rollmatch.operators.clustering import Resolution
-from rollmatch.operators.joins import attach_sides, broadcast_if_few, lookup, with_group_totals
-from rollmatch.operators.labels import is_match
+from rollmatch.operators.joins import (
+    attach_sides,
+    broadcast_if_few,
+    lookup,
+    only_ids,
+    with_group_totals,
+)
+from rollmatch.operators.labels import PAIR, is_match
 from rollmatch.operators.report import with_verdict
 from rollmatch.operators.sequences import with_predecessor
 from rollmatch.operators.tiling import TASK_ROWS, pairs_within
@@ -168,8 +174,10 @@ def doubtful_clusters(resolution: Resolution, pairs: DataFrame) -> DataFrame:
         F.min("least_p").alias("least_p"),
         F.count_distinct(parse_date(F.col("birth_date"))).alias("n_birth_dates"),
     )
+    distinct = materialize(pairs.where(~is_match()).select(PAIR))
+    answered = materialize(only_ids(members.select("rec_no", "anchor_id"), distinct, *PAIR))
     refused = (
-        attach_sides(pairs.where(~is_match()), members.select("rec_no", "anchor_id"))
+        attach_sides(distinct, answered)
         .where(F.col("left_anchor_id") == F.col("right_anchor_id"))
         .groupBy(F.col("left_anchor_id").alias("anchor_id"))
         .agg(F.count("*").alias("n_refused"))

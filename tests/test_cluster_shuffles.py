@@ -1,12 +1,12 @@
 """What follows from clusters is worked out with few shuffled rows, also without broadcasts."""
 
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
-from rollmatch.operators import joins
+from rollmatch.operators import joins, pupils
 from rollmatch.operators.clustering import Resolution
-from tests.support import MODEL, bag, rows_shuffled, settings
+from tests.support import MODEL, answers_for, bag, rows_shuffled, settings
 
 N_RECORDS = 1_000
 
@@ -75,3 +75,14 @@ def test_id_flags_are_exact_for_close_and_for_scattered_ids(spark, gap):
     flagged = joins.with_id_flag(records, listed.union(listed), "is_wanted")
     assert rows_shuffled(flagged) < 0.3 * len(ids)
     assert bag(flagged) == bag((n, n is not None and n in wanted) for n in ids)
+
+
+def test_only_answered_members_are_joined_to_the_refused_pairs(spark):
+    members = spark.range(N_RECORDS).selectExpr(
+        "id rec_no", "id - id % 10 anchor_id", "10 cluster_size", "0.9D least_p", "'' birth_date"
+    )
+    resolved = Mock(threshold=0.5, members=lambda keep: members)
+    pairs = answers_for(spark, [(20, 21)], [(0, 1), (0, 2), (9, 10), (30, -1)])
+    queue, n_shuffled = run_counted(spark, lambda: pupils.doubtful_clusters(resolved, pairs))
+    assert n_shuffled < 0.5 * N_RECORDS
+    assert queue == bag([(0, 10, 0.9, 0, 2)])
