@@ -7,7 +7,7 @@ from rollmatch.functions.features import MILLION
 from rollmatch.model import MATCH_THRESHOLD, MatchModel
 from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.components import both_directions
-from rollmatch.operators.joins import attach_sides, broadcast_if_few, only_ids
+from rollmatch.operators.joins import attach_sides, broadcast_if_few, only_ids, with_id_flag
 from rollmatch.operators.labels import PAIR, is_match, training_pairs
 from rollmatch.operators.linkage import BARRED
 from rollmatch.session import measure
@@ -32,9 +32,9 @@ class AnsweredResolution(Resolution):
     ) -> None:
         verdicts = training_pairs(labels, records.select("rec_no")).select(*PAIR, "answer")
         self._verdicts, (self._n_verdicts,) = measure(verdicts, F.count("*"))
-        answered = both_directions(self._verdicts).selectExpr("rec_no", "rec_no AS answered_id")
-        answered = broadcast_if_few(answered.distinct(), 2 * self._n_verdicts)
-        super().__init__(records.join(answered, "rec_no", "left"), model, threshold)
+        flagged = with_id_flag(records, both_directions(self._verdicts), "is_answered")
+        marked = flagged.withColumn("answered_id", F.expr("if(is_answered, rec_no, NULL)"))
+        super().__init__(marked.drop("is_answered"), model, threshold)
 
     def with_unmet_matches(self, clusters: DataFrame) -> DataFrame:
         """Add ``n_unmet``: the records called a match for this one that have another anchor."""
@@ -42,7 +42,8 @@ class AnsweredResolution(Resolution):
         anchors = only_ids(clusters.select("rec_no", "anchor_id"), matches, *PAIR)
         parted = attach_sides(matches, anchors).where("left_anchor_id != right_anchor_id")
         counts = both_directions(parted).groupBy("rec_no").agg(F.count("*").alias("n_unmet"))
-        counts = broadcast_if_few(counts, 2 * self._n_verdicts)
+        counts, (n_counts,) = measure(counts, F.count("*"))
+        counts = broadcast_if_few(counts, n_counts)
         return clusters.join(counts, "rec_no", "left").fillna({"n_unmet": 0})
 
     def _likely_edges(self) -> DataFrame:

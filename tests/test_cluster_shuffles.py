@@ -6,7 +6,8 @@ import pytest
 
 from rollmatch.operators import joins, pupils
 from rollmatch.operators.clustering import Resolution
-from tests.support import MODEL, answers_for, bag, rows_shuffled, settings
+from rollmatch.operators.verdicts import AnsweredResolution
+from tests.support import MODEL, answers_for, bag, rows_shuffled, settings, table
 
 N_RECORDS = 1_000
 
@@ -86,3 +87,17 @@ def test_only_answered_members_are_joined_to_the_refused_pairs(spark):
     queue, n_shuffled = run_counted(spark, lambda: pupils.doubtful_clusters(resolved, pairs))
     assert n_shuffled < 0.5 * N_RECORDS
     assert queue == bag([(0, 10, 0.9, 0, 2)])
+
+
+def test_many_answers_are_marked_and_counted_without_shuffling_the_register(spark, register):
+    labels = answers_for(spark, [(n, n + 1) for n in range(100, 130, 2)], [(0, 1)])
+    answered = AnsweredResolution(register, labels, MODEL)
+    marked = answered.records.select("rec_no", "answered_id")
+    assert rows_shuffled(marked) == 0
+    ids = {0, 1, *range(100, 130)}
+    assert bag(marked) == bag((n, n if n in ids else None) for n in range(N_RECORDS))
+
+    clusters = register.selectExpr("rec_no", "if(rec_no = 101, -1, rec_no div 2) anchor_id")
+    counted, n_shuffled = run_counted(spark, lambda: answered.with_unmet_matches(clusters))
+    assert n_shuffled < 0.5 * N_RECORDS
+    assert {row[0]: row[2] for row in counted} == {n: n in (100, 101) for n in range(N_RECORDS)}
