@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.functions.literals import constant
-from rollmatch.operators.joins import lookup
-from rollmatch.session import materialize
+from rollmatch.operators.joins import broadcast_if_few, lookup
+from rollmatch.session import materialize, measure
+
+# A group of up to this many rows is put in order inside one task.
+WINDOW_ROWS = 1_000
 
 # monotonically_increasing_id keeps a row's place within its partition in these low bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -36,17 +39,39 @@ def with_predecessor(
 ) -> DataFrame:
     """Add ``place`` (from 1) within the ordered group, and the row before as struct ``previous``.
 
-    The rows are cut into ranges, so a large group spans several. Each range is numbered on its
-    own and then continued from a one-row summary of the ranges before it.
+    ``rows`` is read more than once. Small groups are shuffled once, and only large ones are spread.
+    """
+    sizes = rows.groupBy(F.col(group).alias("_large")).count()
+    large, (n_large,) = measure(sizes.where(F.col("count") > WINDOW_ROWS), F.count("*"))
+    if not n_large:
+        return _in_window(rows, [group], order, carried)
+    large, in_large = broadcast_if_few(large, n_large), F.col(group).eqNullSafe(F.col("_large"))
+    gathered, spread = (rows.join(large, in_large, how) for how in ("anti", "semi"))
+    placed = _in_window(gathered, [group], order, carried)
+    return placed.unionByName(_across_ranges(spread, group, order, carried))
+
+
+def _in_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], carried: Sequence[str]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {"place": F.row_number().over(window), "previous": F.lag(F.struct(*carried)).over(window)}
+    )
+
+
+def _across_ranges(
+    rows: DataFrame, group: str, order: Sequence[Column], carried: Sequence[str]
+) -> DataFrame:
+    """Cut the rows into ranges, so that a large group spans several.
+
+    Each range is numbered on its own and then continued from a one-row summary of those before it.
     """
     ranged = materialize(
         rows.repartitionByRange(F.col(group), *order).withColumn("_range", F.spark_partition_id())
     )
     row = F.struct(*carried)
-    in_range = Window.partitionBy(group, "_range").orderBy(*order)
-    local = ranged.withColumns(
-        {"place": F.row_number().over(in_range), "previous": F.lag(row).over(in_range)}
-    )
+    local = _in_window(ranged, [group, "_range"], order, carried)
     across = Window.partitionBy(group).orderBy("_range")
     carry_over = (
         local.groupBy(group, "_range")

@@ -4,7 +4,7 @@ from unittest.mock import Mock, patch
 
 import pytest
 
-from rollmatch.operators import joins, pupils
+from rollmatch.operators import joins, pupils, sequences
 from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.verdicts import AnsweredResolution
 from tests.support import MODEL, answers_for, bag, rows_shuffled, settings, table
@@ -101,3 +101,22 @@ def test_many_answers_are_marked_and_counted_without_shuffling_the_register(spar
     counted, n_shuffled = run_counted(spark, lambda: answered.with_unmet_matches(clusters))
     assert n_shuffled < 0.5 * N_RECORDS
     assert {row[0]: row[2] for row in counted} == {n: n in (100, 101) for n in range(N_RECORDS)}
+
+
+def test_a_history_shuffles_the_records_of_small_clusters_once(spark, register):
+    members = register.selectExpr("*", "rec_no - rec_no % 10 anchor_id")
+    steps, n_shuffled = run_counted(
+        spark, lambda: pupils.enrolment_history(members).select("rec_no", "step_no", "previous_id")
+    )
+    assert n_shuffled < 1.2 * N_RECORDS
+    assert steps == bag((n, n % 10 + 1, n - 1 if n % 10 else None) for n in range(N_RECORDS))
+
+
+def test_large_groups_are_continued_across_ranges_beside_small_ones(spark):
+    key = "CASE WHEN id < 1500 THEN NULL WHEN id < 3000 THEN 0 ELSE id div 2 END key"
+    rows = spark.range(3_100).selectExpr("id", key)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        steps = sequences.with_predecessor(rows, "key", [rows.id], ["id"])
+        found = bag(steps.select("id", "place", "previous.id"))
+    places = ((n, n % (1_500 if n < 3_000 else 2)) for n in range(3_100))
+    assert found == bag((n, before + 1, n - 1 if before else None) for n, before in places)
