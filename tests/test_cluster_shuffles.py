@@ -6,6 +6,7 @@ import pytest
 
 from rollmatch.operators import joins, pupils, sequences
 from rollmatch.operators.clustering import Resolution
+from rollmatch.operators.report import run_totals
 from rollmatch.operators.verdicts import AnsweredResolution
 from tests.support import MODEL, answers_for, bag, rows_shuffled, settings, table
 
@@ -120,3 +121,9 @@ def test_large_groups_are_continued_across_ranges_beside_small_ones(spark):
         found = bag(steps.select("id", "place", "previous.id"))
     places = ((n, n % (1_500 if n < 3_000 else 2)) for n in range(3_100))
     assert found == bag((n, before + 1, n - 1 if before else None) for n, before in places)
+
+
+def test_totals_count_lone_records_without_joining_them_to_themselves(resolution):
+    totals = run_totals(resolution, "matricula")
+    assert rows_shuffled(totals) < 0.3 * N_RECORDS
+    assert bag(totals) == bag([(N_RECORDS, N_RECORDS - 20, 10, 10, 10)])
