@@ -36,16 +36,22 @@ GATHERED_RECORDS = 1_000
 def duplicates_by_school(resolution: Resolution) -> DataFrame:
     """Per ``inep``: records, pupils, reported members, and those anchored at another school."""
     is_reported = F.col("is_reported")
-    schools = (
-        with_verdict(resolution, NUMBER, ["inep"])
+    clustered = (
+        with_verdict(resolution, NUMBER, ["inep"], plural_only=True)
         .groupBy("inep")
         .agg(
-            F.count("*").alias("n_records"),
-            F.count_distinct("anchor_id").alias("n_pupils"),
+            (F.count("*") - F.count_distinct("anchor_id")).alias("n_surplus"),
             F.count_if(is_reported).alias("n_reported"),
             F.count_if(is_reported & differs("inep", "anchor_inep")).alias("n_elsewhere"),
         )
     )
+    listed = resolution.records.groupBy("inep").agg(F.count("*").alias("n_records"))
+    n_pupils = F.expr("n_records - n_surplus AS n_pupils")
+    schools = (
+        lookup(listed, clustered, ["inep"], "left")
+        .fillna(0, clustered.drop("inep").columns)
+        .select("inep", "n_records", n_pupils, "n_reported", "n_elsewhere")
+    )
     return schools.withColumn("reported_share", F.col("n_reported") / F.col("n_records"))
 
 

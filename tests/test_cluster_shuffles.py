@@ -127,3 +127,9 @@ def test_totals_count_lone_records_without_joining_them_to_themselves(resolution
     totals = run_totals(resolution, "matricula")
     assert rows_shuffled(totals) < 0.3 * N_RECORDS
     assert bag(totals) == bag([(N_RECORDS, N_RECORDS - 20, 10, 10, 10)])
+
+
+def test_schools_count_lone_records_without_joining_them_to_themselves(resolution):
+    schools = pupils.duplicates_by_school(resolution)
+    assert rows_shuffled(schools) < 0.3 * N_RECORDS
+    assert bag(schools) == bag([("a", 990, 980, 0, 0, 0.0), ("b", 10, 10, 10, 10, 1.0)])
