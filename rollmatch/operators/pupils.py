@@ -100,13 +100,13 @@ def number_crosswalk(clusters: DataFrame) -> DataFrame:
 def shared_numbers(clusters: DataFrame) -> DataFrame:
     """The numbers that two or more clusters use, with those clusters' anchors."""
     return (
-        _number_use(clusters)
+        clusters.where(~is_blank(F.col(NUMBER)))
         .groupBy(NUMBER)
         .agg(
-            F.sum("n_records").alias("n_records"),
-            F.count("*").alias("n_pupils"),
-            F.sort_array(F.collect_list("anchor_id")).alias("anchor_ids"),
+            F.count("*").alias("n_records"),
+            F.sort_array(F.collect_set("anchor_id")).alias("anchor_ids"),
         )
+        .select(NUMBER, "n_records", F.expr("bigint(size(anchor_ids)) AS n_pupils"), "anchor_ids")
         .where(F.col("n_pupils") > 1)
     )
 

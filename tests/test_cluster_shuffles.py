@@ -44,6 +44,11 @@ def resolution(register):
     return Resolution(register, MODEL)
 
 
+@pytest.fixture(scope="module")
+def clusters(resolution):
+    return resolution.clusters(["ano", "inep", "matricula"]).localCheckpoint()
+
+
 def run_counted(spark, build):
     """The rows of ``build()``, and how many were shuffled for them and for its checkpoints."""
     frame, shuffled = type(spark.range(0)), []
@@ -133,3 +138,9 @@ def test_schools_count_lone_records_without_joining_them_to_themselves(resolutio
     schools = pupils.duplicates_by_school(resolution)
     assert rows_shuffled(schools) < 0.3 * N_RECORDS
     assert bag(schools) == bag([("a", 990, 980, 0, 0, 0.0), ("b", 10, 10, 10, 10, 1.0)])
+
+
+def test_shared_numbers_are_found_in_one_shuffle(clusters):
+    shared = pupils.shared_numbers(clusters)
+    assert rows_shuffled(shared) <= N_RECORDS
+    assert bag(shared) == bag([("2", 2, 2, [0, 999])])
