@@ -55,11 +55,17 @@ def duplicates_by_school(resolution: Resolution) -> DataFrame:
     return schools.withColumn("reported_share", F.col("n_reported") / F.col("n_records"))
 
 
+def _without_lone_records(clusters: DataFrame) -> DataFrame:
+    """Leave out the records that ``cluster_size``, if given, shows to be alone in their cluster."""
+    return clusters.where("cluster_size > 1") if "cluster_size" in clusters.columns else clusters
+
+
 def cross_school_duplicates(clusters: DataFrame) -> DataFrame:
     """Per year and two schools: the pupils that both list, and those under different numbers."""
     number = F.struct(NUMBER)
     stays = materialize(
-        clusters.where(F.col("ano").isNotNull() & ~is_blank(F.col("inep")))
+        _without_lone_records(clusters)
+        .where(F.col("ano").isNotNull() & ~is_blank(F.col("inep")))
         .groupBy("anchor_id", "ano", "inep")
         .agg(
             F.min("rec_no").alias("rec_no"), F.min(number).alias("low"), F.max(number).alias("high")

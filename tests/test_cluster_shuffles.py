@@ -144,3 +144,9 @@ def test_shared_numbers_are_found_in_one_shuffle(clusters):
     shared = pupils.shared_numbers(clusters)
     assert rows_shuffled(shared) <= N_RECORDS
     assert bag(shared) == bag([("2", 2, 2, [0, 999])])
+
+
+def test_lone_records_are_not_searched_for_a_second_school(spark, clusters):
+    schools, n_shuffled = run_counted(spark, lambda: pupils.cross_school_duplicates(clusters))
+    assert n_shuffled < 0.2 * N_RECORDS
+    assert schools == bag([(2020, "a", "b", 10, 10)])
