@@ -17,6 +17,7 @@ from rollmatch.functions.text import is_blank, parse_date
 from rollmatch.model import Field
 from rollmatch.operators.clustering import Resolution
 from rollmatch.operators.joins import (
+    KeyFilter,
     attach_sides,
     broadcast_if_few,
     lookup,
@@ -80,27 +81,28 @@ def cross_school_duplicates(clusters: DataFrame) -> DataFrame:
     )
 
 
-def _number_use(clusters: DataFrame) -> DataFrame:
-    """One row per cluster and number that is not blank."""
-    return (
-        clusters.where(~is_blank(F.col(NUMBER)))
-        .groupBy("anchor_id", NUMBER)
-        .agg(F.count("*").alias("n_records"), F.min("rec_no").alias("first_id"))
-    )
-
-
 def number_crosswalk(clusters: DataFrame) -> DataFrame:
     """Each cluster's surplus numbers, with the number it keeps: that of its first record with one.
 
     ``is_shared`` warns that another cluster uses the surplus number too.
     """
-    used = materialize(_number_use(clusters))
-    kept = F.min_by(NUMBER, "first_id").alias(f"kept_{NUMBER}")
-    surplus = with_group_totals(used, ["anchor_id"], kept).where(differs(NUMBER, f"kept_{NUMBER}"))
-    sharing = used.groupBy(NUMBER).agg((F.count("*") > 1).alias("is_shared"))
-    return lookup(surplus, sharing, [NUMBER]).select(
-        "anchor_id", NUMBER, f"kept_{NUMBER}", "n_records", "is_shared"
+    kept = f"kept_{NUMBER}"
+    needed = ("rec_no", "anchor_id", "cluster_size", NUMBER)
+    numbered = clusters.select([name for name in needed if name in clusters.columns])
+    numbered = materialize(numbered.where(~is_blank(F.col(NUMBER))))
+    first_number = F.min_by(NUMBER, "rec_no").alias(kept)
+    surplus, (n_surplus,) = measure(
+        with_group_totals(_without_lone_records(numbered), ["anchor_id"], first_number)
+        .where(differs(NUMBER, kept))
+        .groupBy("anchor_id", NUMBER, kept)
+        .agg(F.count("*").alias("n_records")),
+        F.count("*"),
     )
+    number_hash = F.xxhash64(NUMBER).alias("number_hash")
+    is_surplus = KeyFilter(surplus.select(number_hash), n_surplus)
+    holders = is_surplus.apply(numbered.select(NUMBER, number_hash)).groupBy(NUMBER).count()
+    is_shared = (F.col("count") > F.col("n_records")).alias("is_shared")
+    return lookup(surplus, holders, [NUMBER]).select(*surplus.columns, is_shared)
 
 
 def shared_numbers(clusters: DataFrame) -> DataFrame:

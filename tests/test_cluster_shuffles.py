@@ -150,3 +150,9 @@ def test_lone_records_are_not_searched_for_a_second_school(spark, clusters):
     schools, n_shuffled = run_counted(spark, lambda: pupils.cross_school_duplicates(clusters))
     assert n_shuffled < 0.2 * N_RECORDS
     assert schools == bag([(2020, "a", "b", 10, 10)])
+
+
+def test_a_crosswalk_shuffles_lone_records_only_if_they_hold_a_surplus_number(spark, clusters):
+    crosswalk, n_shuffled = run_counted(spark, lambda: pupils.number_crosswalk(clusters))
+    assert n_shuffled < 0.2 * N_RECORDS
+    assert crosswalk == bag((n, str(n + 2), str(n), 1, n == 0) for n in range(0, 30, 3))
