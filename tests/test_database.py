@@ -72,6 +72,16 @@ def test_a_database_must_be_named(spark):
         Database.from_session(spark)
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://", "file://localhost"])
+def test_the_embedded_database_opens_under_any_spelling_of_its_folder(spark, tmp_path, prefix):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("rollmatch.session.shared_folder", lambda _: f"{prefix}{tmp_path}")
+        database = Database.from_session(spark, embedded_if_unset=True)
+    database.replace_table(table(spark, [(1, "x")], SCHEMA), "people")
+    assert bag(database.read_table("people")) == bag([(1, "x")])
+    assert len(list(tmp_path.glob("*/service.properties"))) == 1
+
+
 @pytest.fixture
 def transactions(monkeypatch):
     """The most rows that one table got from each transaction, of a task or of the job itself."""
